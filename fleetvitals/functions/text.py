@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetvitals.metrics import METRICS, Metric
+from fleetvitals.metrics import CLS, LCP, Metric
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -27,7 +27,7 @@ def ascii_lower(text: Column) -> Column:
 
 def trim_white_space(text: Column) -> Column:
     """Trim all Unicode white space; Spark's ``trim`` alone leaves tabs and no-break spaces."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def strip_slashes(origin: Column) -> Column:
@@ -58,11 +58,16 @@ def bare_host(origin: Column) -> Column:
 
 def format_value(value: Column, metric: Metric) -> Column:
     """A value as a report shows it: '2,100ms', '0.050' or 'N/A'."""
-    digits = F.format_number(value, metric.report_decimals)
-    shown = F.concat(digits, F.lit(metric.unit)) if metric.unit else F.translate(digits, ",", "")
+    if metric.unit:
+        shown = F.concat(F.format_number(value, metric.report_decimals), F.lit(metric.unit))
+    else:
+        # Java shows 0.0005 as 0.000, although that double lies above the half.
+        value = F.when(F.abs(value) == 0.0005, value * 2).otherwise(value)
+        shown = F.translate(F.format_number(value, metric.report_decimals), ",", "")
     return F.coalesce(shown, F.lit(MISSING))
 
 
 def format_metric_value(value: Column, metric_name: Column) -> Column:
     """``format_value`` for rows that name their metric in a column."""
-    return F.coalesce(*(F.when(metric_name == m.name, format_value(value, m)) for m in METRICS))
+    in_milliseconds = format_value(value, LCP)
+    return F.when(metric_name == CLS.name, format_value(value, CLS)).otherwise(in_milliseconds)

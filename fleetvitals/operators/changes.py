@@ -9,14 +9,14 @@ result: both sides are filtered first, counts are products, and top lists are pr
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import previous_month
 from fleetvitals.functions.text import format_metric_value, without_scheme
 from fleetvitals.metrics import CORE, LCP, Metric
-from fleetvitals.operators.skew import ascending, many_to_many_join, top_per_group
+from fleetvitals.operators.skew import CROWDED_ROWS, ascending, many_to_many_join, top_per_group
 from fleetvitals.operators.slices import resolve_month, stack
 from fleetvitals.schemas import SERIES_KEY
 
@@ -134,21 +134,27 @@ def _all_moves(fact: DataFrame, month: int | None, changes: Sequence[Change]) ->
     return _as_feed(many_to_many_join(_as_current(current), _as_previous(previous), _MOVE_KEY))
 
 
-def _moved_series(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Per category and series that moved: its ``widest`` move and its pairs of ends, unformed."""
-    is_high = F.col("is_high")
-    return (
+def _leaders(current: DataFrame, previous: DataFrame, k: int) -> tuple[list[Row], dict[str, int]]:
+    """Per category: the ``k`` series with the widest move, and the number of pairs of ends.
+
+    Both come from one aggregation, which counts a series' pairs without forming them.
+    """
+    is_high, pairs = F.col("is_high"), F.col("pairs")
+    moved = (
         stack(current, previous)
-        .groupBy(*_MOVE_KEY)
+        .groupBy(*_MOVE_KEY, "scale")
         .agg(
             (F.count_if(is_high) * F.count_if(~is_high)).alias("pairs"),
             F.max(F.when(is_high, F.col("value"))).alias("highest"),
             F.min(F.when(~is_high, F.col("value"))).alias("lowest"),
-            F.max("scale").alias("scale"),
         )
-        .where(F.col("highest") > F.col("lowest"))
-        .select(*_MOVE_KEY, "pairs", _delta("highest", "lowest").alias("widest"))
+        .where((pairs > 0) & (F.col("highest") > F.col("lowest")))
     )
+    order = [_delta("highest", "lowest").desc(), *SERIES_KEY]
+    leaders = top_per_group(moved, ["category"], order, k).select(*_MOVE_KEY, "pairs")
+    totals = moved.groupBy("category").agg(F.sum(pairs).alias("total"))
+    rows = stack(leaders, totals).collect()
+    return [row for row in rows if row.pairs], {row.category: row.total for row in rows if row.total}
 
 
 def _outermost(ends: DataFrame, k: int) -> DataFrame:
@@ -166,19 +172,19 @@ def _outermost(ends: DataFrame, k: int) -> DataFrame:
 
 
 def _widest_moves(
-    current: DataFrame, previous: DataFrame, k: int, ties: Sequence[str]
+    current: DataFrame, previous: DataFrame, leaders: Sequence[Row], k: int, ties: Sequence[str]
 ) -> DataFrame:
     """The ``k`` widest moves per category, with ``place``.
 
-    They can only come from the ``k`` series whose own widest move ranks first, so at most
-    ``k`` keys per category are broadcast, and only their rows are paired.
+    They can only come from the ``_leaders``, at most ``k`` series per category, so only those
+    are read again and paired. The filter on their origins reaches the clustered files.
     """
-    order = [F.desc("widest"), *SERIES_KEY]
-    shortlist = top_per_group(_moved_series(current, previous), ["category"], order, k)
-    keys = F.broadcast(shortlist.select(*_MOVE_KEY))
-    current, previous = (
-        _outermost(ends.join(keys, list(_MOVE_KEY), "left_semi"), k) for ends in (current, previous)
-    )
+    origins = list({row.origin for row in leaders})
+    keys = ["\n".join(row[name] for name in _MOVE_KEY) for row in leaders]
+    leads = F.col("origin").isin(origins) & F.concat_ws("\n", *_MOVE_KEY).isin(keys)
+    current, previous = current.where(leads), previous.where(leads)
+    if any(row.pairs > CROWDED_ROWS**2 for row in leaders):
+        current, previous = _outermost(current, k), _outermost(previous, k)
     later, earlier = F.col("current_value"), F.col("prev_value")
     moves = (
         _as_current(current)
@@ -195,7 +201,8 @@ def largest_increases(
     """The ``k`` pairs whose p75 rose most, whether or not they crossed a limit."""
     current, previous = _ends(fact, resolve_month(fact, month), [Change(metric, "increase")])
     ties = ["dealer_name", "current_value", "prev_value"]
-    return _widest_moves(current, previous, k, ties).drop("place")
+    leaders, _ = _leaders(current, previous, k)
+    return _widest_moves(current, previous, leaders, k, ties).drop("place")
 
 
 def regressions(fact: DataFrame, month: int | None = None) -> DataFrame:
@@ -231,30 +238,19 @@ def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
     """
     month = resolve_month(fact, month)
     current, previous = _ends(fact, month, REPORTED)
-    is_listed_only = F.col("category") == LCP_INCREASE.category
-    counted = _moved_series(current, previous).select(
-        "category", F.when(~is_listed_only, F.col("pairs")).alias("n")
-    )
-    listed = _widest_moves(
-        current, previous, LISTED_INCREASES, ["prev_value", "current_value"]
-    ).select(
-        "category",
-        F.when(is_listed_only, 1).alias("n"),
-        F.struct("place", describe_move().alias("text")).alias("example"),
-    )
-    by_category = (
-        stack(counted, listed)
-        .groupBy("category")
-        .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("example"))["text"].alias("texts"))
+    leaders, totals = _leaders(current, previous, LISTED_INCREASES)
+    ties = ["prev_value", "current_value"]
+    listed = _widest_moves(current, previous, leaders, LISTED_INCREASES, ties).select(
+        "category", F.struct("place", describe_move().alias("text")).alias("example")
     )
 
     def entry(change: Change) -> dict[str, Column]:
-        own = F.col("category") == change.category
-        texts = F.slice(F.max(F.when(own, F.col("texts"))), 1, change.examples)
-        n = F.coalesce(F.max(F.when(own, F.col("n"))), F.lit(0))
-        return {"n": n, "examples": F.concat_ws(", ", texts)}
+        own = F.when(F.col("category") == change.category, F.col("example"))
+        texts = F.slice(F.sort_array(F.collect_list(own))["text"], 1, change.examples)
+        n = F.lit(totals.get(change.category, 0)) if change.crosses_limits else F.count(own)
+        return {"n": n.cast("long"), "examples": F.concat_ws(", ", texts)}
 
     quiet = "no_changes" if has_previous_month(fact, month) else "no_previous_month"
-    return by_category.agg(
+    return listed.agg(
         vitals.as_rows("category", {change.category: entry(change) for change in REPORTED})
     ).withColumn("status", F.when(F.col("n") > 0, "changes").otherwise(quiet))

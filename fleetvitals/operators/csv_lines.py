@@ -12,31 +12,28 @@ from fleetvitals.schemas import SITE_LIST_COLUMNS
 
 # A field is wholly quoted with inner quotes doubled, or has no quotes. The possessive
 # quantifiers keep matching linear and off the stack on lines of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_QUOTED = rf"\A(?:(?:{_FIELD}),)*+\z"
-_NEXT_FIELD = rf"({_FIELD}),"
+_INSIDE_QUOTES, _PLAIN = r'(?:[^"]++|"")*+', r'[^",]*+'
+_WELL_QUOTED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|{_PLAIN}),)*+\z'
+_NEXT_FIELD = rf'"?+((?<="){_INSIDE_QUOTES}|{_PLAIN})"?+,'
 
 
 def _split(line: Column) -> Column:
-    """The line's fields, still quoted; null if the quoting is bad."""
+    """The line's fields without their outer quotes; null if the quoting is bad."""
     terminated = F.concat(line, F.lit(","))
-    return F.when(
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
         terminated.rlike(_WELL_QUOTED), F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD))
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _without_line_end(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("text", F.regexp_replace("line", r"\r\z", ""))
+    line = F.col("line")
+    shortened = F.left(line, F.length(line) - 1)
+    return lines.withColumn("text", F.when(line.endswith("\r"), shortened).otherwise(line))
 
 
 def usable_headers(lines: DataFrame) -> DataFrame:
     """Per file whose header names ``origin``: its ``width`` and the ``positions`` of the columns."""
-    names = F.transform(_split(F.regexp_replace("text", r"\A\x{FEFF}", "")), _unquote)
+    names = _split(F.regexp_replace("text", r"\A\x{FEFF}", ""))
     positions = (F.array_position("names", name).cast("int") - 1 for name in SITE_LIST_COLUMNS)
     return (
         _without_line_end(lines.where(F.col("line_no") == 1))
@@ -69,14 +66,15 @@ def parse_site_lists(lines: DataFrame) -> DataFrame:
     )
 
     def value(index: int) -> Column:
-        field = F.get("fields", F.col("positions")[index])
-        return F.when((F.col("status") == "ok") & ~field.isin("", '""'), _unquote(field))
+        field = F.get("fields", F.get("positions", index))
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
     return (
         _without_line_end(lines.where((F.col("line_no") != 1) & ~F.col("line").isin("", "\r")))
         .join(usable_headers(lines), "file_id", "left")
         .withColumn("fields", _split(F.col("text")))
         .withColumn("status", status)
+        .withColumn("fields", F.when(F.col("status") == "ok", F.col("fields")))
         .select(
             *("file_id", "line_no", "status"),
             *(value(index).alias(name) for index, name in enumerate(SITE_LIST_COLUMNS)),

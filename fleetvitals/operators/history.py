@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import month_key
 from fleetvitals.metrics import CORE, DEVICES, LCP, Metric
-from fleetvitals.operators.series import along_series, month_before, series_months, with_month_before
+from fleetvitals.operators.series import (
+    along_series,
+    month_before,
+    series_months,
+    with_month_before,
+)
 from fleetvitals.operators.skew import ascending, first_per_group
 from fleetvitals.operators.slices import latest_month
 from fleetvitals.schemas import SERIES_KEY, SITE_ATTRIBUTES
@@ -136,17 +141,12 @@ def regression_recovery(fact: DataFrame, devices: Sequence[str] = DEVICES) -> Da
     """Every fall from good to poor in history, with the first later month that was good again."""
     # A running frame over the reversed series takes one pass; a frame that reaches to the
     # end would be recomputed for every row.
-    later_months = (
-        Window.partitionBy(*SERIES_KEY)
-        .orderBy(F.desc("step"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    next_good = {
-        f"next_good_{m.name}": F.min(F.when(vitals.is_good(m, F.col(m.name)), F.col("step"))).over(
-            later_months
-        )
-        for m in CORE
-    }
+    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("step"))
+    from_now_on = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    context = {f"prev_{name}": F.lead(name).over(newest_first) for name in ("step", *_CORE_NAMES)}
+    for m in CORE:
+        good_step = F.when(vitals.is_good(m, F.col(m.name)), F.col("step"))
+        context[f"next_good_{m.name}"] = F.min(good_step).over(from_now_on)
 
     def fall(metric: Metric) -> dict[str, Column]:
         before, after = F.col(f"prev_{metric.name}"), F.col(metric.name)
@@ -159,8 +159,8 @@ def regression_recovery(fact: DataFrame, devices: Sequence[str] = DEVICES) -> Da
 
     months = series_months(fact, devices, **{m.name: F.max(m.p75) for m in CORE})
     return (
-        with_month_before(months, *_CORE_NAMES)
-        .withColumns(next_good)
+        months.withColumns(context)
+        .where(F.col("prev_step") == F.col("step") - 1)
         .select(*SERIES_KEY, "yyyymm", "step", vitals.per_metric(CORE, fall))
         .where("fell")
         .select(

@@ -27,17 +27,20 @@ def origin_variant_matches(registry: DataFrame, source: DataFrame) -> DataFrame:
             F.max("yyyymm").alias("last_month"),
             F.bool_or("is_active").alias("is_active"),
         )
-        .withColumn("host", bare_host(F.col("origin")))
     )
-    unmatched = origins.where(F.col("is_active") & (F.col("months") == 0) & (F.col("host") != ""))
-    spellings = origins.where(F.col("months") > 0).select(
-        "host",
+    host, is_published = bare_host(F.col("origin")), F.col("last_month").isNotNull()
+    # Conditions on the aggregates keep Spark from deriving the host of every raw source row.
+    unmatched = origins.select(
+        F.when(F.col("is_active") & (F.col("months") == 0), host).alias("host"), "origin"
+    )
+    spellings = origins.select(
+        F.when(is_published, host).alias("host"),
         F.col("origin").alias("source_origin"),
         "months",
         "last_month",
         F.col("is_active").isNotNull().alias("already_registered"),
     )
-    return unmatched.select("host", "origin").join(spellings, "host").drop("host")
+    return unmatched.join(spellings, "host").where(F.col("host") != "").drop("host")
 
 
 def dealer_site_clusters(registry: DataFrame) -> DataFrame:

@@ -58,59 +58,51 @@ def worst_per_metric(fact: DataFrame, month: int | None = None, k: int = 5) -> D
     )
 
 
-def _tie_key(row: Column) -> Column:
-    """A struct that compares as ``ascending`` sorts the report's columns."""
-    return F.struct(
-        *(
-            part.alias(f"{name}_{i}")
-            for name in _REPORT_COLUMNS
-            for i, part in enumerate((row[name].isNull(), row[name]))
-        )
-    )
+def _sort_position() -> Column:
+    """A row's core values, missing ones lowest, and a ``tie`` that compares like ``ascending``."""
+    values = (f"coalesce({m.p75}, double('-inf')) AS {m.name}" for m in CORE)
+    tie = (f"{name} IS NULL AS no_{name}, {name}" for name in _REPORT_COLUMNS)
+    return F.expr(f"struct({', '.join(values)}, struct({', '.join(tie)}) AS tie)")
 
 
 def worst_ranks(fact: DataFrame, month: int | None = None, k: int = 5) -> DataFrame:
     """The rows among the ``k`` worst on any core metric, with their month-wide rank on all three.
 
-    Numbering the month three times would sort it in one task. Only ``3 * k`` rows can be shown,
-    so those are found first, and one pass counts for each how many rows come before it.
+    Numbering the month three times would sort it in one task. At most ``3 * k`` rows can be
+    shown, so those are found first, and one pass counts for each how many rows come before it.
     """
     rows = month_rows(fact, month).select(*_REPORT_COLUMNS)
-    whole_row = F.struct(*_REPORT_COLUMNS)
-    position = F.struct(
-        _tie_key(whole_row).alias("tie"),
-        *(F.coalesce(m.p75, F.lit(float("-inf"))).alias(m.name) for m in CORE),
-    ).alias("position")
+    position = _sort_position().alias("position")
 
     # Equal rows take consecutive ranks, so a finalist is a distinct row and how often it shows.
+    finalist = F.struct(position, F.struct(*_REPORT_COLUMNS).alias("row"), "copies")
     finalists = (
         _worst(rows, CORE, k)
         .groupBy(*_REPORT_COLUMNS)
         .agg(F.greatest(*(F.count_if(F.col("metric") == m.name) for m in CORE)).alias("copies"))
-        .agg(F.sort_array(F.collect_list(F.struct(position, whole_row.alias("row"), "copies"))))
+        .agg(F.sort_array(F.collect_list(finalist)))
         .scalar()
     )
 
-    def rows_ahead(slot: int) -> Column:
-        theirs = f"get(finalists, {slot}).position"
-        counters = (
-            f"count_if(position.{m.name} > {theirs}.{m.name} OR "
-            f"position.{m.name} = {theirs}.{m.name} AND position.tie < {theirs}.tie) AS {m.name}"
-            for m in CORE
-        )
-        return F.expr(f"struct({', '.join(counters)})")
+    def rows_ahead(metric: Metric) -> Column:
+        own, theirs = F.col("position"), F.col("finalist.position")
+        tied = own[metric.name] == theirs[metric.name]
+        ahead = F.when(tied, own.tie < theirs.tie).otherwise(own[metric.name] > theirs[metric.name])
+        return F.count_if(ahead).alias(metric.name)
 
     return (
-        rows.select(position, finalists.alias("finalists"))
-        .agg(F.array(*map(rows_ahead, range(len(CORE) * k))).alias("ahead"))
-        .select("ahead", finalists.alias("finalist"))
-        .select(F.inline(F.arrays_zip("finalist", "ahead")))
+        rows.select(position)
+        .select("position", F.posexplode(finalists).alias("slot", "finalist"))
+        .groupBy("slot")
+        .agg(*map(rows_ahead, CORE))
+        .withColumn("finalist", F.get(finalists, "slot"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "finalist.copies")))
         .select(
             "finalist.row.*",
-            *((F.col(f"ahead.{m.name}") + F.col("copy")).alias(f"{m.name}_rank") for m in CORE),
+            *((F.col(m.name) + F.col("copy")).alias(f"{m.name}_rank") for m in CORE),
         )
         .orderBy("lcp_rank")
+        .limit(len(CORE) * k)
     )
 
 

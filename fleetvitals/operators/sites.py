@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import month_start
-from fleetvitals.metrics import ALL_P75, CORE, DEVICES, LCP, METRICS, Metric
+from fleetvitals.metrics import ALL_P75, CORE, DEVICES, LCP, METRICS, RATINGS, Metric
 from fleetvitals.operators.fleet import p75_trend
 from fleetvitals.operators.skew import ascending, first_per_group
 from fleetvitals.operators.slices import month_rows, on_devices, site_latest, slice_fact
-from fleetvitals.schemas import NAVIGATION_TYPES
+from fleetvitals.schemas import FACT_KEY, NAVIGATION_TYPES
 
 INFO_COLUMNS = ("dealer_name", "oem_brand", "state", "platform_version")
 SHOWN_NAVIGATION_TYPES = tuple(kind for kind in NAVIGATION_TYPES if kind != "restore")
 
+# All that the panels about a site's newest month read.
+LATEST_MONTH_COLUMNS = (
+    *FACT_KEY,
+    *INFO_COLUMNS,
+    *ALL_P75,
+    *(f"nav_{kind}" for kind in SHOWN_NAVIGATION_TYPES),
+)
+
 
 def site_info(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """Per site: its newest month and the attributes frozen in one row of that month."""
@@ -82,27 +90,25 @@ def traffic_weighted_experience(
 
     def device_means(metric: Metric) -> list[Column]:
         complete = vitals.bucket_units(metric).isNotNull()
-        return [F.avg(F.when(complete, exact.units(name))).alias(name) for name in metric.buckets]
+        repeats = F.count_if(complete)
+        return [
+            F.try_divide(F.sum(F.when(complete, exact.units(bucket))), repeats).alias(bucket)
+            for bucket in metric.buckets
+        ]
 
-    def shares(metric: Metric) -> dict[str, Column]:
-        good, middle, poor = map(F.sum, metric.buckets)
-        whole = good + middle + poor
-        return {
-            "devices": F.count(metric.buckets[0]),
-            "good": F.try_divide(good * 100, whole),
-            "needs_improvement": F.try_divide(middle * 100, whole),
-            "poor": F.try_divide(poor * 100, whole),
-            "has_loads": whole > 0,
-        }
+    def page_loads(metric: Metric) -> dict[str, Column]:
+        totals = dict(zip(RATINGS, map(F.sum, metric.buckets)))
+        return {"devices": F.count(metric.buckets[0]), **totals}
 
+    whole = sum(map(F.col, RATINGS))
     return (
         slice_fact(fact, devices=devices, origin=origin)
         .groupBy("origin", "yyyymm", "device")
         .agg(*(column for m in CORE for column in device_means(m)))
         .groupBy("origin", "yyyymm")
-        .agg(vitals.per_metric(CORE, shares))
-        .where("has_loads")
-        .drop("has_loads")
+        .agg(vitals.per_metric(CORE, page_loads))
+        .where(whole > 0)
+        .withColumns({name: F.col(name) * 100 / whole for name in RATINGS})
     )
 
 
@@ -163,5 +169,7 @@ def site_history(
     return (
         slice_fact(fact.where(F.col("origin") == origin), month, devices, not_null=not_null)
         .select("origin", "yyyymm", "device", "platform_version", *ALL_P75)
+        # A sort samples its input first; the shuffle keeps that from scanning the history twice.
+        .hint("rebalance")
         .orderBy("yyyymm", "device", *ALL_P75)
     )

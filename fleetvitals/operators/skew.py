@@ -28,9 +28,8 @@ def top_per_group(
     For ``k`` up to 1000 Spark plans this with a partial group limit: each input partition
     passes at most ``k`` rows of a group to the shuffle, however large the group is.
     """
-    numbered = rows.withColumn(
-        place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    )
+    group = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(group))
     return numbered.where(F.col(place) <= k).withColumn(place, F.col(place).cast("long"))
 
 
@@ -46,41 +45,44 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct non-null ``value``, the number of rows ``at`` it."""
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("at"))
+
+
+def _running(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the sum of ``at`` over a group's earlier rows as ``below``, and over all as ``total``."""
+    group = Window.partitionBy(*keys).orderBy(order)
+    so_far = F.sum("at").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("at").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counts.withColumns({"below": so_far - F.col("at"), "total": total})
+
+
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct non-null ``value``, the rows ``below`` it, ``at`` it and in ``total``.
+    """Per group and distinct ``value``: how many rows are ``below`` it, ``at`` it and in ``total``.
 
-    That is all an exact rank or median needs, and no group is ever sorted whole. Values are
-    counted, then cut into narrow logarithmic bands. One window runs within each band and
-    another over the band totals, of which a group has a few thousand at most.
+    These give exact ranks within a few huge groups, none of which is ever sorted whole. Values
+    are counted, then cut into narrow logarithmic bands. One window runs within each band and
+    another over the band totals, of which a group has a few thousand.
     """
-    number = F.col(value)
-    counts = (
-        rows.where(number.isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("at"))
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD))
-    )
-    group = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum("at").alias("_size"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("_size").over(group) - F.col("_size")).alias("_below_band"),
-            F.sum("_size").over(whole_group).alias("total"),
-        )
-    )
-    within_band = F.sum("at").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    below = F.col("_below_band") + within_band - F.col("at")
-    return counts.join(bands, [*keys, "_band"]).select(
-        *keys, value, below.alias("below"), "at", "total"
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    counts = _histogram(rows, keys, value).withColumn("_band", F.coalesce(band, F.lit(0)))
+    banded = [*keys, "_band"]
+    bands = _running(counts.groupBy(*banded).agg(F.sum("at").alias("at")), keys, "_band")
+    return (
+        _running(counts, banded, value)
+        .drop("total")
+        .join(bands.select(*banded, F.col("below").alias("_offset"), "total"), banded)
+        .select(*keys, value, (F.col("_offset") + F.col("below")).alias("below"), "at", "total")
     )
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group with non-null keys, the median of the non-null ``value`` in the column ``name``."""
+    """Per group, the median of the non-null ``value`` in the column ``name``.
+
+    It is read off a histogram. A group brings one row per distinct value to its task, a number
+    that the range of the measurement bounds, not the size of the group.
+    """
 
     def value_at(position: Column) -> Column:
         holds = (F.col("below") < position) & (position <= F.col("below") + F.col("at"))
@@ -88,7 +90,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     middle = (F.col("total") + 1) / 2
     median = (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
-    return cumulative_counts(rows, keys, value).groupBy(*keys).agg(median.alias(name))
+    counts = _running(_histogram(rows, keys, value), keys, value)
+    return counts.groupBy(*keys).agg(median.alias(name))
 
 
 def _with_group_aggregate(

@@ -1,7 +1,7 @@
 WITH measured AS (
     SELECT
         origin, device, yyyymm // 100 * 12 + yyyymm % 100 AS step, m.*,
-        if(metric = 'cls', printf('%.3f', p75), format('{:,}ms', round_even(p75, 0)::BIGINT)) AS shown
+        if(metric = 'cls', printf('%.3f', p75), printf('%,.0fms', p75)) AS shown
     FROM cwv_monthly, (
         VALUES ('lcp', p75_lcp, 2500, 4000, 0), ('inp', p75_inp, 200, 500, 0),
             ('cls', p75_cls, 0.1, 0.25, 3)

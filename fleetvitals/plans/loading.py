@@ -5,17 +5,18 @@ started again. A month appears, or replaces its old rows, only once all its rows
 """
 
 import logging
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.extraction import LOAD, REPLACE, SKIP, enrich, plan_backfill
 from fleetvitals.operators.slices import month_rows, resolve_month
-from fleetvitals.session import first_line, small_frame
+from fleetvitals.session import first_line, run_together, small_frame
 from fleetvitals.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -95,17 +96,15 @@ def load_month(
 def _load_isolating_failures(
     warehouse: Warehouse, rows: DataFrame, months: Sequence[int]
 ) -> dict[int, int | Exception]:
-    """Load all ``months`` in one job. If that fails, halve them until the bad ones stand alone."""
+    """Load all ``months`` in one job. If that fails, load each on its own to find the bad ones."""
     try:
         return warehouse.fact.replace(rows, months)
     except Exception as error:
         if len(months) == 1:
             return {months[0]: error}
-    middle = len(months) // 2
-    return {
-        **_load_isolating_failures(warehouse, rows, months[:middle]),
-        **_load_isolating_failures(warehouse, rows, months[middle:]),
-    }
+        log.warning("loading the months one by one after %s", first_line(error))
+    alone = (partial(_load_isolating_failures, warehouse, rows, [month]) for month in months)
+    return dict(ChainMap(*run_together(warehouse.spark, *alone)))
 
 
 def backfill(

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_CONCURRENT_ACTIONS = 8
+
 # Results do not depend on these settings; they only make the jobs faster and quieter.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -77,7 +79,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All of them finish before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

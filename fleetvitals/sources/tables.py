@@ -1,6 +1,6 @@
 """Parquet tables in the session catalog, written so that a failed job leaves the old rows.
 
-Plain Parquet has no locks, so each table must have one writer at a time.
+Plain Parquet has no locks, so a table, or a partition of one, must have one writer at a time.
 """
 
 import json

@@ -36,6 +36,11 @@ def _stream(rows: DataFrame, job: Callable[[Warehouse, Feed], StreamingQuery]) -
     return warehouse
 
 
+def _fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row, without the 38 columns that no stream reads and a replay would only copy."""
+    return read_fact(spark, folder).select(*FACT_KEY, *CORE_P75, "extracted_at")
+
+
 def stream_source_ingest(
     spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -47,19 +52,19 @@ def stream_source_ingest(
 
 def stream_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly pass rates per device, kept current while fact rows arrive."""
-    warehouse = _stream(read_fact(spark, folder), vitals.track_pass_rates)
+    warehouse = _stream(_fact_rows(spark, folder), vitals.track_pass_rates)
     return vitals.pass_rates_table(warehouse).read()
 
 
 def stream_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every regression and improvement, raised once when both of its months have arrived."""
-    warehouse = _stream(read_fact(spark, folder), vitals.raise_change_alerts)
+    warehouse = _stream(_fact_rows(spark, folder), vitals.raise_change_alerts)
     return vitals.alerts_table(warehouse).read()
 
 
 def stream_site_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Every site and device's newest measurements, kept current while fact rows arrive."""
-    warehouse = _stream(read_fact(spark, folder), vitals.track_site_status)
+    warehouse = _stream(_fact_rows(spark, folder), vitals.track_site_status)
     return vitals.site_status_table(warehouse).read().drop("extracted_at")
 
 

@@ -25,7 +25,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream."""
-        reader = spark.readStream.schema(schema)
+        # By default Spark ignores a file that is stamped a week earlier than the newest one.
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)

@@ -13,8 +13,9 @@ from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import month_index, month_key, next_month, previous_month
 from fleetvitals.metrics import CORE, CORE_P75
 from fleetvitals.operators.changes import IMPROVEMENTS, REGRESSIONS
+from fleetvitals.operators.extraction import month_row_counts
 from fleetvitals.operators.skew import first_per_group
-from fleetvitals.operators.slices import months_in, on_devices, stack
+from fleetvitals.operators.slices import on_devices, stack
 from fleetvitals.schemas import FACT_KEY, SERIES_KEY
 from fleetvitals.sources.tables import PartitionedTable, SwapTable
 from fleetvitals.sources.warehouse import Warehouse
@@ -24,6 +25,9 @@ from fleetvitals.streaming.runner import Feed, each_batch
 _ALERTS = (*REGRESSIONS, *IMPROVEMENTS)
 _STATUS_COLUMNS = (*SERIES_KEY, "yyyymm", *CORE_P75, "extracted_at")
 
+# Up to this many rows, a batch's sites are broadcast as hashes of eight bytes each.
+_BROADCAST_ROWS = 1_000_000
+
 
 def pass_rates_table(warehouse: Warehouse) -> SwapTable:
     """The core pass rates per month and device."""
@@ -118,7 +122,7 @@ def raise_change_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append each alert to ``alerts_table`` once, as soon as both of its months have arrived.
 
     Either month may come first, in any batch. A batch leaves two bytes of evidence per row in a
-    table, then looks only at the months next to its own.
+    table, then looks only at the months next to its own, and if it is small, only at its sites.
     """
     schema = "yyyymm long, origin string, device string, opens byte, closes byte"
     evidence = warehouse.partitioned_table(
@@ -127,13 +131,17 @@ def raise_change_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     alerts = alerts_table(warehouse)
 
     def apply(batch: DataFrame) -> None:
-        arrived = months_in(batch)
+        arrived = dict(month_row_counts(batch).collect())
         if not arrived:
             return
         evidence.append(batch)
+        relevant = evidence.read()
+        if sum(arrived.values()) <= _BROADCAST_ROWS:
+            sites = F.broadcast(batch.select(F.xxhash64("origin").alias("site")).distinct())
+            relevant = relevant.join(sites, F.xxhash64("origin") == F.col("site"), "left_semi")
         months = sorted({*arrived, *map(next_month, arrived)})
         known = alerts.read().where(F.col("yyyymm").isin(months))
-        raised = _alerts_in(evidence.read(), months)
+        raised = _alerts_in(relevant, months)
         alerts.append(raised.join(known, [*FACT_KEY, "category"], "left_anti"))
 
     rows = _evidence(feed.read(warehouse.spark, schemas.FACT))
