@@ -16,7 +16,13 @@ from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import previous_month
 from fleetvitals.functions.text import format_metric_value, without_scheme
 from fleetvitals.metrics import CORE, LCP, Metric
-from fleetvitals.operators.skew import CROWDED_ROWS, ascending, many_to_many_join, top_per_group
+from fleetvitals.operators.skew import (
+    CROWDED_ROWS,
+    ascending,
+    many_to_many_join,
+    top_per_group,
+    unpack_copies,
+)
 from fleetvitals.operators.slices import resolve_month, stack
 from fleetvitals.schemas import SERIES_KEY
 
@@ -56,7 +62,8 @@ LCP_INCREASE = Change(LCP, "increase")
 REPORTED = (*REGRESSIONS, LCP_INCREASE, *IMPROVEMENTS)
 
 _MOVE_KEY = ("category", *SERIES_KEY)
-_FEED_COLUMNS = (*_MOVE_KEY, "dealer_name", "current_value", "prev_value", "delta")
+_FEED_TIES = (*SERIES_KEY, "dealer_name", "current_value", "prev_value")
+_FEED_COLUMNS = ("category", *_FEED_TIES, "delta")
 
 
 def has_previous_month(fact: DataFrame, month: int | None) -> bool:
@@ -78,9 +85,8 @@ def month_pairs(fact: DataFrame, month: int | None = None) -> DataFrame:
         *SERIES_KEY, *(F.col(m.p75).alias(f"prev_{m.name}") for m in CORE)
     )
     values = [f"{side}_{m.name}" for m in CORE for side in ("current", "prev")]
-    return many_to_many_join(current, previous, SERIES_KEY).select(
-        *SERIES_KEY, "dealer_name", *values
-    )
+    pairs = unpack_copies(many_to_many_join(current, previous, SERIES_KEY))
+    return pairs.select(*SERIES_KEY, "dealer_name", *values)
 
 
 def _ends(
@@ -125,13 +131,15 @@ def _as_previous(ends: DataFrame) -> DataFrame:
     return ends.select(*_MOVE_KEY, F.col("value").alias("prev_value"))
 
 
-def _as_feed(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("delta", _delta("current_value", "prev_value")).select(*_FEED_COLUMNS)
+def _as_feed(pairs: DataFrame, *more: str) -> DataFrame:
+    moves = pairs.withColumn("delta", _delta("current_value", "prev_value"))
+    return moves.select(*_FEED_COLUMNS, *more)
 
 
 def _all_moves(fact: DataFrame, month: int | None, changes: Sequence[Change]) -> DataFrame:
     current, previous = _ends(fact, month, changes)
-    return _as_feed(many_to_many_join(_as_current(current), _as_previous(previous), _MOVE_KEY))
+    pairs = many_to_many_join(_as_current(current), _as_previous(previous), _MOVE_KEY)
+    return _as_feed(pairs, "copies")
 
 
 def _leaders(current: DataFrame, previous: DataFrame, k: int) -> tuple[list[Row], dict[str, int]]:
@@ -191,7 +199,7 @@ def _widest_moves(
         .join(_as_previous(previous), list(_MOVE_KEY))
         .where(F.when(F.col("is_high"), later > earlier).otherwise(later < earlier))
     )
-    order = [F.abs("delta").desc(), *ascending(*SERIES_KEY, *ties)]
+    order = [F.abs("delta").desc(), *ascending(*ties)]
     return top_per_group(_as_feed(moves), ["category"], order, k)
 
 
@@ -200,22 +208,22 @@ def largest_increases(
 ) -> DataFrame:
     """The ``k`` pairs whose p75 rose most, whether or not they crossed a limit."""
     current, previous = _ends(fact, resolve_month(fact, month), [Change(metric, "increase")])
-    ties = ["dealer_name", "current_value", "prev_value"]
     leaders, _ = _leaders(current, previous, k)
-    return _widest_moves(current, previous, leaders, k, ties).drop("place")
+    return _widest_moves(current, previous, leaders, k, _FEED_TIES).drop("place")
 
 
 def regressions(fact: DataFrame, month: int | None = None) -> DataFrame:
     """Pairs that fell from good to poor on a core metric, plus the ten largest LCP increases."""
     month = resolve_month(fact, month)
-    feed = stack(_all_moves(fact, month, REGRESSIONS), largest_increases(fact, month))
-    return feed.orderBy("category", F.desc("delta"), *SERIES_KEY)
+    increases = largest_increases(fact, month).withColumn("copies", F.lit(1))
+    feed = stack(_all_moves(fact, month, REGRESSIONS), increases)
+    return unpack_copies(feed, ["category", F.desc("delta"), *_FEED_TIES])
 
 
 def improvements(fact: DataFrame, month: int | None = None) -> DataFrame:
     """Pairs that rose from poor to good on a core metric, the largest gain first."""
     feed = _all_moves(fact, resolve_month(fact, month), IMPROVEMENTS)
-    return feed.orderBy("category", "delta", *SERIES_KEY)
+    return unpack_copies(feed, ["category", "delta", *_FEED_TIES])
 
 
 def describe_move() -> Column:
@@ -239,7 +247,7 @@ def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
     month = resolve_month(fact, month)
     current, previous = _ends(fact, month, REPORTED)
     leaders, totals = _leaders(current, previous, LISTED_INCREASES)
-    ties = ["prev_value", "current_value"]
+    ties = [*SERIES_KEY, "prev_value", "current_value"]
     listed = _widest_moves(current, previous, leaders, LISTED_INCREASES, ties).select(
         "category", F.struct("place", describe_move().alias("text")).alias("example")
     )

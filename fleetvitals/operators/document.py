@@ -38,10 +38,11 @@ def _rate(stat: str) -> Column:
 
 
 def _metric_line(metric: Metric) -> Column:
-    mean = f"avg_{metric.p75}"
+    rate, mean = f"{metric.name}_pass_rate", f"avg_{metric.p75}"
     return F.format_string(
-        f"{metric.name.upper()}: %s good, mean p75 %s%s",
-        _rate(f"{metric.name}_pass_rate"),
+        f"{metric.name.upper()}: %s good%s, mean p75 %s%s",
+        _percentage(rate),
+        _change(rate, 1, " pp"),
         format_value(F.col(mean), metric),
         _change(mean, metric.report_decimals, metric.unit),
     )

@@ -94,6 +94,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return counts.groupBy(*keys).agg(median.alias(name))
 
 
+def _lane_of(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(LANES))
+
+
 def _with_group_aggregate(
     rows: DataFrame,
     key: str,
@@ -103,7 +107,7 @@ def _with_group_aggregate(
     name: str,
 ) -> DataFrame:
     """An aggregate over a window, but with groups salted into lanes. Only lane results meet."""
-    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(LANES)))
+    salted = rows.withColumn("_lane", _lane_of(salt))
     lanes = (
         salted.groupBy(key, "_lane")
         .agg(per_lane.alias(name))
@@ -122,36 +126,56 @@ def with_group_count(rows: DataFrame, key: str, member: str, name: str) -> DataF
     return _with_group_aggregate(rows, key, member, F.count("*"), F.sum, name)
 
 
+def _bundles(rows: DataFrame) -> DataFrame:
+    """Exact copies packed into numbered bundles, each standing for up to ``CROWDED_ROWS`` rows.
+
+    A hash cannot tell copies apart and a random salt would not survive a task retry, but the
+    bundle number does both.
+    """
+    copies, size = F.col("count"), F.lit(CROWDED_ROWS)
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("_bundle", F.explode(F.sequence(F.lit(0), copies - 1, size)))
+        .select(*rows.columns, "_bundle", F.least(copies - F.col("_bundle"), size).alias("copies"))
+    )
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join for results in which repeats on both sides must multiply.
+    """Inner equi-join where repeats multiply. Each result row stands for ``copies`` equal pairs.
 
     Adaptive execution splits a join by the size of its input, so it misses a key whose few
     megabytes of repeats multiply into a huge output. One counting job looks for such a key.
-    Without one this is a plain join; with one, the key's left rows are dealt into lanes and
-    its right rows are repeated once per lane in use.
+    Without one this is a plain join. With one, copies are bundled, a key's left rows are dealt
+    into lanes, and its right rows are repeated once per lane in use.
     """
     if left.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS).isEmpty():
-        return left.join(right, list(keys))
+        return left.join(right, list(keys)).withColumn("copies", F.lit(1))
 
-    # Copies cannot be told apart by a hash, and a random salt would not survive a task retry.
-    # So they are counted, dealt out in numbered bundles and unpacked after the join.
-    copies, start = F.col("count"), F.col("_start")
-    bundles = (
-        left.groupBy(*left.columns)
-        .count()
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(CROWDED_ROWS))))
-        .select(
-            *left.columns,
-            F.least(copies - start, F.lit(CROWDED_ROWS)).alias("_copies"),
-            F.pmod(F.xxhash64(*left.columns, start), F.lit(LANES)).alias("_lane"),
-        )
-    )
     lane = [*keys, "_lane"]
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    right_per_lane = right.join(bundles.select(*lane).distinct(), list(keys))
+    dealt = _bundles(left).withColumn("_lane", _lane_of(*left.columns, "_bundle"))
+    partners = (
+        _bundles(right)
+        .select(*right.columns, F.col("copies").alias("_partners"))
+        .join(dealt.select(*lane).distinct(), list(keys))
+    )
+    tasks = _cluster_cores(left)
     return (
-        bundles.repartition(tasks, *lane)
-        .join(right_per_lane.repartition(tasks, *lane), lane)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .drop("_lane", "_copies", "_copy")
+        dealt.repartition(tasks, *lane)
+        .join(partners.repartition(tasks, *lane), lane)
+        .withColumn("copies", F.col("copies") * F.col("_partners"))
+        .drop("_lane", "_bundle", "_partners")
     )
+
+
+def unpack_copies(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+    """Repeat each row ``copies`` times, sorting by ``order`` first, while they are still few."""
+    if order:
+        rows = rows.repartitionByRange(_cluster_cores(rows), *order).sortWithinPartitions(*order)
+    repeated = rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.drop("copies")
+
+
+def _cluster_cores(rows: DataFrame) -> int:
+    """A task count for shuffles that adaptive execution must not merge, because rows grow after."""
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -15,28 +15,26 @@ _DIALECT = {
 
 
 def _numbered(scanned: DataFrame, per_file: bool) -> DataFrame:
-    """Add ``file``, ``file_id`` and ``line_no`` to rows read straight from files.
+    """Add ``file_id``, the path, and ``line_no`` to rows read straight from files.
 
     Row ids ascend within each split of a file, so a row's number is its offset in its split
     plus the sizes of the earlier splits. The window sees one row per split, not per line.
     """
-    split = ["file", "split_start"]
+    split = ["file_id", "split_start"]
     rows = scanned.select(
         "*",
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    in_order = Window.partitionBy("file").orderBy(*split) if per_file else Window.orderBy(*split)
+    in_order = Window.partitionBy(*(["file_id"] if per_file else [])).orderBy(*split)
     lines_before = F.sum("lines").over(in_order) - F.col("lines")
     offsets = (
         rows.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
         .select(*split, (lines_before - F.col("first_id") + 1).alias("offset"))
     )
-    return rows.join(offsets, split).withColumns(
-        {"file_id": F.xxhash64("file"), "line_no": F.col("row_id") + F.col("offset")}
-    )
+    return rows.join(offsets, split).withColumn("line_no", F.col("row_id") + F.col("offset"))
 
 
 def read_registry_csv(
@@ -67,6 +65,6 @@ def write_registry_csv(listed: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as ``file``, ``file_id``, ``line_no`` and ``line``, numbered per file."""
+    """The files at ``path`` as ``file_id``, ``line_no`` and ``line``, numbered per file."""
     lines = _numbered(spark.read.text(path, lineSep="\n"), per_file=True)
-    return lines.select("file", "file_id", "line_no", F.col("value").alias("line"))
+    return lines.select("file_id", "line_no", F.col("value").alias("line"))
