@@ -162,7 +162,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     tasks = _cluster_cores(left)
     return (
         dealt.repartition(tasks, *lane)
-        .join(partners.repartition(tasks, *lane), lane)
+        .join(partners.repartition(tasks, *lane).hint("merge"), lane)
         .withColumn("copies", F.col("copies") * F.col("_partners"))
         .drop("_lane", "_bundle", "_partners")
     )

@@ -9,6 +9,7 @@ from fleetvitals.schemas import SITE_LIST_COLUMNS
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
