@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from fleetvitals import schemas
 from fleetvitals.analyses import ANALYSES
 from fleetvitals.functions.months import check_month
@@ -27,7 +29,7 @@ from fleetvitals.session import build_session
 from fleetvitals.sources import snapshot
 from fleetvitals.sources.site_lists import read_lines, read_registry_csv
 from fleetvitals.sources.warehouse import Warehouse
-from fleetvitals.streaming.ingest import ingest_source
+from fleetvitals.streaming.ingest import ingest_source, streamed_fact
 from fleetvitals.streaming.registry import track_registry
 from fleetvitals.streaming.runner import Feed
 from fleetvitals.streaming.usage import track_daily_cost
@@ -86,12 +88,23 @@ _ARGUMENTS = {
 }
 
 
-def _source(warehouse: Warehouse, options: Options):
+def _source(warehouse: Warehouse, options: Options) -> DataFrame:
     return snapshot.read_parquet(warehouse.spark, options.source, schemas.SOURCE)
 
 
+def _batches(warehouse: Warehouse, options: Options) -> DataFrame:
+    return snapshot.read_parquet(warehouse.spark, options.batches, schemas.SITE_LIST_BATCHES)
+
+
+def _fact(warehouse: Warehouse, options: Options) -> DataFrame:
+    return streamed_fact(warehouse) if options.streamed else warehouse.fact.read()
+
+
 def _month_or_newest(warehouse: Warehouse, options: Options) -> int | None:
-    return options.month or warehouse.fact.newest_partition()
+    """The catalog knows the batch table's newest month without a scan."""
+    if options.month or options.streamed:
+        return options.month
+    return warehouse.fact.newest_partition()
 
 
 def _all_loaded(loads: Sequence[loading.MonthLoad]) -> bool:
@@ -144,10 +157,14 @@ def run_load_registry(warehouse: Warehouse, options: Options) -> None:
     registry.load_registry(warehouse, options.csv, options.now, options.append)
 
 
+def run_append_registry(warehouse: Warehouse, options: Options) -> None:
+    """Append many small site lists to the registry, leaving stored rows alone."""
+    registry.append_site_lists(warehouse, _batches(warehouse, options), options.now)
+
+
 def run_merge_registry(warehouse: Warehouse, options: Options) -> None:
     """Merge site lists into the registry, updating known sites instead of doubling them."""
-    batches = snapshot.read_parquet(warehouse.spark, options.batches, schemas.SITE_LIST_BATCHES)
-    registry.upsert_registry(warehouse, batches, options.now)
+    registry.upsert_registry(warehouse, _batches(warehouse, options), options.now)
 
 
 def run_screen_lists(warehouse: Warehouse, options: Options) -> None:
@@ -185,12 +202,13 @@ def run_repair(warehouse: Warehouse, options: Options) -> None:
 
 def run_validate(warehouse: Warehouse, options: Options) -> bool:
     """Run the data checks."""
-    return validation.validate_stored(warehouse).passed
+    fact = _fact(warehouse, options)
+    return validation.validate(warehouse, lambda: fact, warehouse.registry.read).passed
 
 
 def run_report(warehouse: Warehouse, options: Options) -> None:
     """Write a month's report, by default the newest, and print its JSON document."""
-    fact, sites = warehouse.fact.read(), warehouse.registry.read()
+    fact, sites = _fact(warehouse, options), warehouse.registry.read()
     chosen = _month_or_newest(warehouse, options)
     tables = report.write_report(warehouse, fact, sites, chosen, dict(options.link))
     print(tables["document"].first().document)
@@ -198,7 +216,7 @@ def run_report(warehouse: Warehouse, options: Options) -> None:
 
 def run_overview(warehouse: Warehouse, options: Options) -> None:
     """Store the panels of the fleet overview."""
-    fact, sites = warehouse.fact.read(), warehouse.registry.read()
+    fact, sites = _fact(warehouse, options), warehouse.registry.read()
     chosen = _month_or_newest(warehouse, options)
     panels = dashboards.refresh_fleet_overview(warehouse, fact, sites, options.devices, chosen)
     panels["headline"].show()
@@ -206,19 +224,19 @@ def run_overview(warehouse: Warehouse, options: Options) -> None:
 
 def run_offenders(warehouse: Warehouse, options: Options) -> None:
     """Store the panels of the worst-offenders dashboard."""
-    chosen = _month_or_newest(warehouse, options)
-    dashboards.refresh_worst_offenders(warehouse, warehouse.fact.read(), options.devices, chosen)
+    fact, chosen = _fact(warehouse, options), _month_or_newest(warehouse, options)
+    dashboards.refresh_worst_offenders(warehouse, fact, options.devices, chosen)
 
 
 def run_drilldown(warehouse: Warehouse, options: Options) -> None:
     """Store the drill-down panels of every site, or of one."""
-    fact = warehouse.fact.read()
+    fact = _fact(warehouse, options)
     dashboards.refresh_site_drilldown(warehouse, fact, options.origin, options.devices)
 
 
 def run_regions(warehouse: Warehouse, options: Options) -> None:
     """Refresh the stored summary by region and state."""
-    summaries.refresh_region_summary(warehouse, warehouse.fact.read(), options.months)
+    summaries.refresh_region_summary(warehouse, _fact(warehouse, options), options.months)
 
 
 def run_sketches(warehouse: Warehouse, options: Options) -> None:
@@ -237,7 +255,7 @@ def run_analyse(warehouse: Warehouse, options: Options) -> None:
     """Run one analysis on the warehouse. It is given those options that it has a parameter for."""
     spark, analysis = warehouse.spark, ANALYSES[options.analysis]
     available = {
-        "fact": warehouse.fact.read(),
+        "fact": _fact(warehouse, options),
         "registry": warehouse.registry.read(),
         "source": options.source and _source(warehouse, options),
         "jobs": options.jobs and snapshot.read_parquet(spark, options.jobs, schemas.JOB_LOG),
@@ -264,6 +282,7 @@ _COMMANDS: dict[Callable[[Warehouse, Options], bool | None], str] = {
     run_first_run: "csv source --start",
     run_update: "source --month --force --no-report --link",
     run_load_registry: "csv --append",
+    run_append_registry: "batches",
     run_merge_registry: "batches",
     run_screen_lists: "lists",
     run_extract: "source --month --force",
@@ -285,11 +304,12 @@ _COMMANDS: dict[Callable[[Warehouse, Options], bool | None], str] = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="fleetvitals", description=__doc__)
-    parser.add_argument("--namespace", default="fleetvitals", help="catalog namespace (%(default)s)")
+    parser.add_argument("--namespace", default="fleetvitals", help="in the catalog (%(default)s)")
     parser.add_argument("--location", help="the warehouse's folder (default: the catalog's choice)")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")
     parser.add_argument("--conf", type=assignment, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--now", type=instant, default=datetime.now(UTC), help="the run's time")
+    parser.add_argument("--streamed", action="store_true", help="read what `stream ingest` stored")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, arguments in _COMMANDS.items():
         name = run.__name__.removeprefix("run_").replace("_", "-")

@@ -1,7 +1,7 @@
 """The chance that a site fails the core vitals next month."""
 
 from collections.abc import Sequence
-from math import prod
+from math import prod, sqrt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -44,11 +44,12 @@ def _examples(fact: DataFrame, devices: Sequence[str]) -> DataFrame:
     series = along_series()
     recent = series.rangeBetween(1 - RECENT_MONTHS, 0)
     usual = {m.name: F.coalesce(F.avg(m.name).over(recent), F.lit(0.5)) for m in CORE}
+    health = prod(F.coalesce(name, level) for name, level in usual.items())
     has_gap = prod(F.col(m.name) for m in CORE).isNull().cast("double")
     continues = F.lead("step").over(series) == F.col("step") + 1
     return months.select(
         *(*SERIES_KEY, "yyyymm", "fails"),
-        _on_grid(prod(F.coalesce(name, level) for name, level in usual.items()), 10).alias("health"),
+        _on_grid(health, 10).alias("health"),
         (_on_grid(F.sqrt(prod(usual.values())), 40) ** 2).alias("recent_health"),
         _on_grid(F.avg(has_gap).over(series), 10).alias("gap_rate"),
         F.when(continues, F.lead("fails").over(series)).alias("failed"),
@@ -66,14 +67,36 @@ def _features() -> list[Column]:
     ]
 
 
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(F.col("count") * value) / F.sum("count")
+
+
+def _squared_error(risk: Column) -> Column:
+    return (risk - F.col("failed").cast("double")) ** 2
+
+
+def _clearly_better(cells: DataFrame, risk: Column, baseline: Column) -> bool:
+    """Whether ``risk`` lowers the training error by more than three standard errors."""
+    gain = F.col("gain")
+    mean, mean_square, n = (
+        cells.withColumn("gain", _squared_error(baseline) - _squared_error(risk))
+        .agg(_weighted_mean(gain), _weighted_mean(gain**2), F.sum("count"))
+        .first()
+    )
+    return mean > 3 * sqrt(max(mean_square - mean**2, 0) / n)
+
+
 def _train(examples: DataFrame) -> tuple[Column, Column]:
-    """The fitted risk, and the baseline that knows only whether the series fails now."""
+    """The fitted risk, and the baseline that knows only whether the series fails now.
+
+    Where history holds nothing more to learn, a fit would only add noise, so the risk is then
+    the baseline itself.
+    """
     cells = checkpoint(examples.groupBy(*_DESCRIPTION, "failed").count())
-    failure_rate = F.sum(F.col("count") * F.col("failed").cast("long")) / F.sum("count")
+    failure_rate = _weighted_mean(F.col("failed").cast("long"))
     rates = dict(cells.groupBy("fails").agg(failure_rate).collect())
     baseline = F.when(F.col("fails"), rates.get(True, 0.5)).otherwise(rates.get(False, 0.5))
     if all(rate in (0.0, 1.0) for rate in rates.values()):
-        # There is no history, or the baseline already explains all of it.
         return baseline, baseline
 
     training = cells.select(
@@ -83,7 +106,8 @@ def _train(examples: DataFrame) -> tuple[Column, Column]:
     )
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
-    return 1 / (1 + F.exp(-(sum(terms) + model.intercept))), baseline
+    risk = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+    return (risk if _clearly_better(cells, risk, baseline) else baseline), baseline
 
 
 def backtest_failure_risk(
@@ -106,11 +130,10 @@ def backtest_failure_risk(
 
 def backtest_errors(backtest: DataFrame) -> DataFrame:
     """One row: the number of tested series and the mean squared error of model and baseline."""
-    outcome = F.col("failed").cast("double")
     return backtest.agg(
         F.count("*").alias("series"),
-        F.avg((F.col("risk") - outcome) ** 2).alias("model_mse"),
-        F.avg((F.col("baseline_risk") - outcome) ** 2).alias("baseline_mse"),
+        F.avg(_squared_error(F.col("risk"))).alias("model_mse"),
+        F.avg(_squared_error(F.col("baseline_risk"))).alias("baseline_mse"),
     )
 
 

@@ -30,7 +30,8 @@ def rating_outlook(
         return F.try_divide(F.count_if(among & (after == rating)), F.count_if(among))
 
     def chance(start: str, end: str) -> Column:
-        return F.coalesce(share_rated(end, before == start), F.lit(float(start == end)))
+        stays_put = F.lit(float(start == end))
+        return F.coalesce(share_rated(end, before == start), stays_put).alias(f"{start}_to_{end}")
 
     chains = (
         with_month_before(series_months(fact, devices, **ratings), *ratings)
@@ -39,7 +40,7 @@ def rating_outlook(
         .groupBy("metric")
         .agg(
             F.struct(*(share_rated(r, is_newest).alias(r) for r in RATINGS)).alias("today"),
-            *(chance(start, end).alias(f"{start}_to_{end}") for start in RATINGS for end in RATINGS),
+            *(chance(start, end) for start in RATINGS for end in RATINGS),
         )
         .where(F.col("today.good").isNotNull())
     )

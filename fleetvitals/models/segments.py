@@ -19,6 +19,7 @@ from fleetvitals.session import checkpoint
 SCORES = tuple(f"{m.name}_score" for m in METRICS)
 
 _MAX_ITERATIONS = 100
+_STEPS_PER_ONE = 1e8
 
 # Iteration stops once at most this share of the sites would still change segment.
 _SETTLED = 0.01
@@ -52,14 +53,14 @@ def _with_nearest(sites: DataFrame, centres: np.ndarray, name: str) -> DataFrame
 
 
 def _tally(sites: DataFrame, *keys: Column | str) -> np.ndarray:
-    """One sorted row per group: its keys, its size and its score sums in ten-thousandths."""
-    sums = (F.sum(exact.units(score)) for score in SCORES)
+    """One sorted row per group: its keys, its size and its score sums in whole steps."""
+    sums = (F.sum(F.rint(F.col(score) * _STEPS_PER_ONE)) for score in SCORES)
     return np.array(sorted(sites.groupBy(*keys).agg(F.count("*"), *sums).collect()), dtype=float)
 
 
 def _means(totals: np.ndarray) -> np.ndarray:
     occupied = totals[totals[:, 0] > 0]
-    return occupied[:, 1:] / occupied[:, :1] / exact.UNITS_PER_ONE
+    return occupied[:, 1:] / occupied[:, :1] / _STEPS_PER_ONE
 
 
 def _quantile_centres(sites: DataFrame, k: int) -> np.ndarray:

@@ -162,7 +162,8 @@ def _leaders(current: DataFrame, previous: DataFrame, k: int) -> tuple[list[Row]
     leaders = top_per_group(moved, ["category"], order, k).select(*_MOVE_KEY, "pairs")
     totals = moved.groupBy("category").agg(F.sum(pairs).alias("total"))
     rows = stack(leaders, totals).collect()
-    return [row for row in rows if row.pairs], {row.category: row.total for row in rows if row.total}
+    pair_counts = {row.category: row.total for row in rows if row.total}
+    return [row for row in rows if row.pairs], pair_counts
 
 
 def _outermost(ends: DataFrame, k: int) -> DataFrame:
@@ -173,7 +174,8 @@ def _outermost(ends: DataFrame, k: int) -> DataFrame:
     """
     distinct_enough = top_per_group(ends, [*_MOVE_KEY, "value"], ascending("dealer_name"), k)
     step = F.floor(exact.units("value") * F.col("scale") / exact.UNITS_PER_ONE)
-    inwards = Window.partitionBy(*_MOVE_KEY).orderBy(F.when(F.col("is_high"), -step).otherwise(step))
+    outermost_first = F.when(F.col("is_high"), -step).otherwise(step)
+    inwards = Window.partitionBy(*_MOVE_KEY).orderBy(outermost_first)
     return distinct_enough.withColumn("place", F.dense_rank().over(inwards)).where(
         F.col("place") <= k + 1
     )

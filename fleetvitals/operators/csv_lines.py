@@ -32,7 +32,7 @@ def _without_line_end(lines: DataFrame) -> DataFrame:
 
 
 def usable_headers(lines: DataFrame) -> DataFrame:
-    """Per file whose header names ``origin``: its ``width`` and the ``positions`` of the columns."""
+    """Per file whose header names ``origin``: its ``width`` and the columns' ``positions``."""
     names = _split(F.regexp_replace("text", r"\A\x{FEFF}", ""))
     positions = (F.array_position("names", name).cast("int") - 1 for name in SITE_LIST_COLUMNS)
     return (

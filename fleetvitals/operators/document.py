@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.months import month_label
-from fleetvitals.functions.text import MISSING, format_metric_value, format_value, without_scheme
+from fleetvitals.functions.text import MISSING, format_value, without_scheme
 from fleetvitals.metrics import CORE, METRICS, Metric
 from fleetvitals.operators import changes
 from fleetvitals.operators.rankings import worst_per_metric
@@ -84,15 +84,17 @@ def _change_lines(kinds: Sequence[changes.Change]) -> Column:
     return F.array(*map(line, kinds))
 
 
-def _worst_line(row: Column) -> Column:
-    return F.format_string(
-        "%s %d. %s (%s): %s",
-        F.coalesce(*(F.when(row.metric == m.name, m.name.upper()) for m in CORE)),
-        row["rank"],
-        without_scheme(row.origin),
-        F.coalesce(row.device, F.lit("no device")),
-        format_metric_value(row.value, row.metric),
-    )
+def _worst_lines(metric: Metric) -> Column:
+    def line(row: Column) -> Column:
+        return F.format_string(
+            f"{metric.name.upper()} %d. %s (%s): %s",
+            row["rank"],
+            without_scheme(row.origin),
+            F.coalesce(row.device, F.lit("no device")),
+            format_value(row.value, metric),
+        )
+
+    return F.transform(F.filter("worst", lambda row: row.metric == metric.name), line)
 
 
 def _paragraph(section: Column) -> Column:
@@ -125,7 +127,7 @@ def assemble_document(
         "Stricter targets": _target_lines(),
         "Fell from good to poor": _change_lines(changes.REGRESSIONS),
         "Largest increases": _change_lines([changes.LCP_INCREASE]),
-        "Worst sites": F.transform("worst", _worst_line),
+        "Worst sites": F.concat(*map(_worst_lines, CORE)),
         "Rose from poor to good": _change_lines(changes.IMPROVEMENTS),
     }
     if links:

@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exact, vitals
-from fleetvitals.functions.months import month_key
+from fleetvitals.functions.months import month_index, month_key
 from fleetvitals.metrics import CORE, DEVICES, LCP, Metric
-from fleetvitals.operators.series import (
-    along_series,
-    month_before,
-    series_months,
-    with_month_before,
-)
+from fleetvitals.operators.series import along_series, series_months, with_month_before
 from fleetvitals.operators.skew import ascending, first_per_group
 from fleetvitals.operators.slices import latest_month
 from fleetvitals.schemas import SERIES_KEY, SITE_ATTRIBUTES
@@ -51,38 +46,32 @@ def pass_rate_change_breakdown(fact: DataFrame) -> DataFrame:
     The three ``contribution_pp`` of a month add up to its change in percentage points. Rows
     without a device count, as they do in the report whose change this explains.
     """
-    counts = series_months(
-        fact, None, tally=F.struct(F.count("*").alias("rows"), F.count_if(vitals.passes_cwv()).alias("pass"))
-    ).withColumns(
-        {
-            "earlier": month_before("tally"),
-            "goes_on": F.lead("step").over(along_series()).eqNullSafe(F.col("step") + 1),
-        }
-    )
-    step, tally, earlier = F.col("step"), F.col("tally"), F.col("earlier")
-    nothing = F.struct(*(F.lit(0).cast("long").alias(name) for name in ("rows", "pass")))
-    cohorts = {
-        "stayed": {"step": F.when(earlier.isNotNull(), step), "prev": earlier, "current": tally},
-        "joined": {"step": F.when(earlier.isNull(), step), "prev": nothing, "current": tally},
-        "left": {"step": F.when(~F.col("goes_on"), step + 1), "prev": tally, "current": nothing},
+    # A row belongs to two comparisons: as the current side of its own month and as the
+    # previous side of the next.
+    step = month_index(F.col("yyyymm"))
+    sides = vitals.as_rows("side", {"prev": {"step": step + 1}, "current": {"step": step}})
+    counted = {
+        f"{side}_{count}": (F.col("side") == side) & condition
+        for side in ("prev", "current")
+        for count, condition in (("rows", F.lit(True)), ("pass", F.col("passes")))
     }
+    series = (
+        fact.select(*SERIES_KEY, vitals.passes_cwv().alias("passes"), sides)
+        .groupBy(*SERIES_KEY, "step")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    )
 
-    def contribution(cohort: str) -> dict[str, Column]:
-        own = F.col("cohort") == cohort
-        sums = {
-            f"{side}_{count}": F.sum(F.when(own, F.col(f"{side}.{count}")).otherwise(0))
-            for side in ("prev", "current")
-            for count in ("rows", "pass")
-        }
-        before = F.try_divide(sums["prev_pass"], F.sum("prev.rows"))
-        after = F.try_divide(sums["current_pass"], F.sum("current.rows"))
+    def contribution(in_cohort: Column) -> dict[str, Column]:
+        sums = {name: F.sum(F.when(in_cohort, F.col(name)).otherwise(0)) for name in counted}
+        before = F.try_divide(sums["prev_pass"], F.sum("prev_rows"))
+        after = F.try_divide(sums["current_pass"], F.sum("current_rows"))
         return {**sums, "contribution_pp": (after - before) * 100}
 
+    was_there, is_there = F.col("prev_rows") > 0, F.col("current_rows") > 0
+    cohorts = {"stayed": was_there & is_there, "joined": ~was_there, "left": ~is_there}
     return (
-        counts.select(vitals.as_rows("cohort", cohorts))
-        .where(step.isNotNull())
-        .groupBy(month_key(step).alias("yyyymm"))
-        .agg(vitals.as_rows("cohort", {cohort: contribution(cohort) for cohort in cohorts}))
+        series.groupBy(month_key(F.col("step")).alias("yyyymm"))
+        .agg(vitals.as_rows("cohort", {name: contribution(rows) for name, rows in cohorts.items()}))
         .where(F.col("contribution_pp").isNotNull())
     )
 
@@ -122,9 +111,10 @@ def failing_streaks(
     fact: DataFrame, devices: Sequence[str] = DEVICES, min_months: int = 3
 ) -> DataFrame:
     """Runs of at least ``min_months`` consecutive months in which no row of a series passed."""
-    failing = series_months(fact, devices, passes=F.bool_or(vitals.passes_cwv())).where("NOT passes")
     return (
-        failing.withColumn("run", F.col("step") - F.row_number().over(along_series()))
+        series_months(fact, devices, passes=F.bool_or(vitals.passes_cwv()))
+        .where(~F.col("passes"))
+        .withColumn("run", F.col("step") - F.row_number().over(along_series()))
         .groupBy(*SERIES_KEY, "run")
         .agg(
             F.min("yyyymm").alias("first_month"),

@@ -13,7 +13,7 @@ from fleetvitals.schemas import FACT_KEY
 
 
 def month_continuity(fact: DataFrame) -> DataFrame:
-    """Every calendar month of the history, unloaded ones too, with its new, returned and lost sites."""
+    """Every calendar month, unloaded ones too, with its new, returned and lost sites."""
     last_seen = F.lag("step").over(Window.partitionBy("origin").orderBy("step"))
     loaded = (
         fact.groupBy("origin", "yyyymm")
@@ -159,7 +159,7 @@ def uncovered_sites(registry: DataFrame, fact: DataFrame, source: DataFrame) ->
 
 
 def repeated_keys(fact: DataFrame) -> DataFrame:
-    """The months, origins and devices that have several rows, with the ``rows_removed`` by a repair."""
+    """Each month, origin and device with several rows, and the ``rows_removed`` by a repair."""
     surplus = fact.groupBy(*FACT_KEY).agg((F.count("*") - 1).alias("rows_removed"))
     return surplus.where(F.col("rows_removed") > 0)
 

@@ -52,7 +52,7 @@ def as_registry_rows(sites: DataFrame, now: datetime) -> DataFrame:
 
 
 def registry_issues(listed: DataFrame, list_key: Sequence[str] = ()) -> DataFrame:
-    """Always three rows: the blank, non-https and duplicate origins, with the first five of each."""
+    """Always three rows: blank, non-https and duplicate origins, with the first five of each."""
     position = F.struct(*list_key, "line_no").alias("position")
     site = [*list_key, "origin"]
     named = normalize_origins(listed.withColumn("raw_origin", F.col("origin")))
@@ -133,7 +133,8 @@ def merge_registry(registry: DataFrame, winners: DataFrame) -> DataFrame:
     matched = F.col("incoming").isNotNull()
 
     def newer(name: str, incoming_name: str) -> Column:
-        return F.when(matched, F.col(f"incoming.{incoming_name}")).otherwise(F.col(name)).alias(name)
+        value = F.when(matched, F.col(f"incoming.{incoming_name}")).otherwise(F.col(name))
+        return value.alias(name)
 
     stored = registry.join(incoming, "origin", "left").select(
         "origin",

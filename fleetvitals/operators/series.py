@@ -10,16 +10,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.months import month_index
-from fleetvitals.operators.slices import slice_fact
+from fleetvitals.operators.slices import on_devices
 from fleetvitals.schemas import SERIES_KEY
 
 
-def series_months(
-    fact: DataFrame, devices: Sequence[str] | None, **aggregates: Column
-) -> DataFrame:
+def series_months(fact: DataFrame, devices: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per series and month with the ``aggregates`` and ``step``, the month's index."""
     return (
-        slice_fact(fact, devices=devices)
+        on_devices(fact, devices)
         .groupBy(*SERIES_KEY, "yyyymm")
         .agg(
             month_index(F.col("yyyymm")).alias("step"),

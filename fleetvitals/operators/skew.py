@@ -53,8 +53,10 @@ def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def _running(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add the sum of ``at`` over a group's earlier rows as ``below``, and over all as ``total``."""
     group = Window.partitionBy(*keys).orderBy(order)
-    so_far = F.sum("at").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("at").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far, total = (
+        F.sum("at").over(group.rowsBetween(Window.unboundedPreceding, last))
+        for last in (Window.currentRow, Window.unboundedFollowing)
+    )
     return counts.withColumns({"below": so_far - F.col("at"), "total": total})
 
 
@@ -117,7 +119,7 @@ def _with_group_aggregate(
 
 
 def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Add the least ``value`` among the rows of the same non-null ``key`` as the column ``name``."""
+    """Add the least ``value`` among the rows of the same non-null ``key``, as ``name``."""
     return _with_group_aggregate(rows, key, value, F.min(value), F.min, name)
 
 

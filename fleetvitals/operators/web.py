@@ -22,7 +22,7 @@ SKETCH_PRECISION = 16
 def fleet_vs_web_benchmark(
     source: DataFrame, registry: DataFrame, devices: Sequence[str] = DEVICES
 ) -> DataFrame:
-    """Pass rate and mean core p75 inside and outside the fleet, per month, device and popularity."""
+    """Pass rate and mean core p75 in and outside the fleet, per month, device and popularity."""
     cell = ["yyyymm", "device", "rank"]
     per_site = (
         on_devices(source, devices)
@@ -124,7 +124,8 @@ def distinct_origins(sketches: DataFrame) -> DataFrame:
         .when(F.grouping("device") == 1, "month")
         .otherwise("month_device")
     )
-    parts = sketches.groupingSets([["yyyymm", "device"], ["yyyymm"], ["device"]], "yyyymm", "device")
+    keys = ["yyyymm", "device"]
+    parts = sketches.groupingSets([keys, ["yyyymm"], ["device"]], *keys)
     return stack(
         parts.agg(level.alias("level"), *figures),
         sketches.agg(F.lit("total").alias("level"), *figures),

@@ -7,6 +7,7 @@ started again. A month appears, or replaces its old rows, only once all its rows
 import logging
 from collections import ChainMap, Counter
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import astuple, dataclass
 from datetime import datetime
 from functools import partial
@@ -14,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.extraction import LOAD, REPLACE, SKIP, enrich, plan_backfill
-from fleetvitals.operators.slices import month_rows, resolve_month
+from fleetvitals.operators.extraction import LOAD, REPLACE, SKIP, enrich, plan_backfill, scan_source
+from fleetvitals.operators.slices import months_in, resolve_month
 from fleetvitals.session import first_line, run_together, small_frame
 from fleetvitals.sources.warehouse import Warehouse
 
@@ -63,7 +64,15 @@ def _outcome(month: int, existing: int, action: str, result: int | Exception | N
 
 def _record(warehouse: Warehouse, loads: Sequence[MonthLoad], now: datetime) -> None:
     outcomes = as_frame(warehouse.spark, loads).withColumn("run_at", F.lit(now))
-    warehouse.record(LOAD_LOG, outcomes)
+    warehouse.record(LOAD_LOG, outcomes.coalesce(1))
+
+
+def _extract(
+    warehouse: Warehouse, source: DataFrame, now: datetime, months: Sequence[int]
+) -> dict[int, int]:
+    """Replace ``months`` by a fresh extraction in one job, and count what they then hold."""
+    warehouse.fact.replace(enrich(source, warehouse.registry.read(), now, months), months)
+    return warehouse.fact.row_counts(months)
 
 
 def load_month(
@@ -82,29 +91,38 @@ def load_month(
     if month is None:
         log.warning("the source has no month to load")
         return None
-    existing = month_rows(warehouse.fact.read(), month).count()
+    existing = warehouse.fact.row_counts([month])[month]
     action = LOAD if existing == 0 else REPLACE if force else SKIP
-    inserted = None
-    if action != SKIP:
-        rows = enrich(source, warehouse.registry.read(), now, [month])
-        inserted = warehouse.fact.replace(rows, [month])[month]
+    inserted = None if action == SKIP else _extract(warehouse, source, now, [month])[month]
     outcome = _outcome(month, existing, action, inserted)
     _record(warehouse, [outcome], now)
     return outcome
 
 
-def _load_isolating_failures(
-    warehouse: Warehouse, rows: DataFrame, months: Sequence[int]
+def _smaller_loads(source: DataFrame, months: Sequence[int]) -> list[list[int]]:
+    """Each month on its own, except that those which the source lacks need no job apiece."""
+    with suppress(Exception):
+        if published := months_in(scan_source(source, months)):
+            lacking = [month for month in months if month not in published]
+            return [[month] for month in published] + ([lacking] if lacking else [])
+    return [[month] for month in months]
+
+
+def _extract_past_failures(
+    warehouse: Warehouse, source: DataFrame, now: datetime, months: Sequence[int]
 ) -> dict[int, int | Exception]:
-    """Load all ``months`` in one job. If that fails, load each on its own to find the bad ones."""
+    """``_extract`` all ``months`` at once, or if that fails, separately to find the bad ones."""
     try:
-        return warehouse.fact.replace(rows, months)
+        return _extract(warehouse, source, now, months)
     except Exception as error:
         if len(months) == 1:
             return {months[0]: error}
         log.warning("loading the months one by one after %s", first_line(error))
-    alone = (partial(_load_isolating_failures, warehouse, rows, [month]) for month in months)
-    return dict(ChainMap(*run_together(warehouse.spark, *alone)))
+    retries = (
+        partial(_extract_past_failures, warehouse, source, now, fewer)
+        for fewer in _smaller_loads(source, months)
+    )
+    return dict(ChainMap(*run_together(warehouse.spark, *retries)))
 
 
 def backfill(
@@ -123,8 +141,7 @@ def backfill(
     end = resolve_month(source, end)
     plan = sorted(plan_backfill(warehouse.fact.read(), start, end, force).collect())
     pending = [row.yyyymm for row in plan if row.action != SKIP]
-    rows = enrich(source, warehouse.registry.read(), now, pending)
-    results = _load_isolating_failures(warehouse, rows, pending)
+    results = _extract_past_failures(warehouse, source, now, pending) if pending else {}
     loads = [_outcome(*row, results.get(row.yyyymm)) for row in plan]
     _record(warehouse, loads, now)
     statuses = Counter(load.status for load in loads)

@@ -31,7 +31,7 @@ def repair_duplicates(warehouse: Warehouse) -> DataFrame:
     table = warehouse.fact
     repeats = checkpoint(repeated_keys(table.read()))
     removed = dict(repeats.groupBy("yyyymm").sum("rows_removed").collect())
-    before = dict(month_row_counts(table.read()).collect())
+    before = table.row_counts(removed)
     expected = {month: before[month] - surplus for month, surplus in removed.items()}
 
     def verify(repaired: DataFrame) -> None:

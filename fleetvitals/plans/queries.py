@@ -6,6 +6,7 @@ load, a forced rebuild or a repair would do before it is run for real.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +96,7 @@ def registry_append_load(
 ) -> DataFrame:
     """The registry after each of the small site lists is cleaned and appended."""
     warehouse = _with_registry(spark, folder)
-    batches = read_site_list_batches(spark, folder).distinct()
-    registry.load_site_list(warehouse, batches, now, append=True, list_key=["batch_id"])
+    registry.append_site_lists(warehouse, read_site_list_batches(spark, folder), now)
     return warehouse.registry.read()
 
 
@@ -226,7 +226,7 @@ def monthly_update_run(
 
 def data_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The verdicts of the data checks, with an overall one."""
-    fact, sites = read_fact(spark, folder), read_registry(spark, folder)
+    fact, sites = partial(read_fact, spark, folder), partial(read_registry, spark, folder)
     return validation.validate(Warehouse.scratch(spark), fact, sites).verdicts
 
 

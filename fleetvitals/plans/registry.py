@@ -117,6 +117,12 @@ def load_registry(
     return load_site_list(warehouse, checkpoint(listed), now, append)
 
 
+def append_site_lists(warehouse: Warehouse, batches: DataFrame, now: datetime) -> RegistryLoad:
+    """Append many small lists in one job, each cleaned on its own. Resent lines count once."""
+    lines = checkpoint(batches.distinct())
+    return load_site_list(warehouse, lines, now, append=True, list_key=["batch_id"])
+
+
 def upsert_registry(warehouse: Warehouse, batches: DataFrame, now: datetime) -> RegistryMerge:
     """Merge site lists into the registry: known sites are updated instead of doubled.
 

@@ -83,7 +83,9 @@ def monthly_update(
             log.warning("%d is loaded, but its report failed: %s", month, first_line(error))
             return None
 
-    validation, tables = run_together(warehouse.spark, lambda: validate_stored(warehouse), try_report)
+    validation, tables = run_together(
+        warehouse.spark, lambda: validate_stored(warehouse), try_report
+    )
     summary = fleet.load_summary(fact.where(F.col("yyyymm") == month), month)
     summary = summary.select(
         *summary.columns[:2], F.lit(action).cast("string").alias("action"), *summary.columns[2:]

@@ -38,19 +38,24 @@ def _run_check(names: Sequence[str], check: Callable[[], DataFrame]) -> list[tup
         return [(name, None, checks.FAIL) for name in names]
 
 
-def validate(warehouse: Warehouse, fact: DataFrame, registry: DataFrame) -> Validation:
+def validate(
+    warehouse: Warehouse, fact: Callable[[], DataFrame], registry: Callable[[], DataFrame]
+) -> Validation:
     """Run the five checks and store their verdicts, an overall one and the rows per month.
 
-    Each check is a job of its own, so one that raises counts as failed and the rest still run.
+    Each check opens its tables through ``fact`` and ``registry`` and is a job of its own. One
+    that raises, even because a table is missing, counts as failed, and the rest still run.
     """
+
+    def check_months() -> DataFrame:
+        return checks.check_months(warehouse.publish(MONTHS, checks.month_inventory(fact())))
+
     suite = {
-        ("registry_rows", "active_rows"): lambda: checks.check_registry(registry),
-        ("months",): lambda: checks.check_months(
-            warehouse.publish(MONTHS, checks.month_inventory(fact))
-        ),
-        ("null_keys", "null_devices"): lambda: checks.check_nulls(fact),
-        tuple(f"ratio_{m.name}" for m in METRICS): lambda: checks.check_distributions(fact),
-        ("coverage_pct",): lambda: checks.check_coverage(fact, registry),
+        ("registry_rows", "active_rows"): lambda: checks.check_registry(registry()),
+        ("months",): check_months,
+        ("null_keys", "null_devices"): lambda: checks.check_nulls(fact()),
+        tuple(f"ratio_{m.name}" for m in METRICS): lambda: checks.check_distributions(fact()),
+        ("coverage_pct",): lambda: checks.check_coverage(fact(), registry()),
     }
     results = run_together(warehouse.spark, *(partial(_run_check, *item) for item in suite.items()))
     verdicts = [row for rows in results for row in rows]
@@ -60,9 +65,9 @@ def validate(warehouse: Warehouse, fact: DataFrame, registry: DataFrame) -> Vali
         level = logging.WARNING if status in (checks.FAIL, checks.WARN) else logging.INFO
         log.log(level, "[%s] %s = %s", status, name, value)
     rows = small_frame(warehouse.spark, verdicts, "check_name string, value double, status string")
-    return Validation(warehouse.publish(VERDICTS, rows), failed)
+    return Validation(warehouse.publish(VERDICTS, rows.coalesce(1)), failed)
 
 
 def validate_stored(warehouse: Warehouse) -> Validation:
     """``validate`` the warehouse's own tables."""
-    return validate(warehouse, warehouse.fact.read(), warehouse.registry.read())
+    return validate(warehouse, warehouse.fact.read, warehouse.registry.read)

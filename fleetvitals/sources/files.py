@@ -39,6 +39,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder within one file system."""
+    file_system, origin = _locate(spark, source)
+    if not file_system.rename(origin, _locate(spark, destination)[1]):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder, and remove that folder again if the block succeeds."""

@@ -28,7 +28,9 @@ def _numbered(scanned: DataFrame, per_file: bool) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    in_order = Window.partitionBy(*(["file_id"] if per_file else [])).orderBy(*split)
+    # All parts of one list share the scheme of their path.
+    same_list = F.col("file_id") if per_file else F.substring_index("file_id", ":", 1)
+    in_order = Window.partitionBy(same_list).orderBy(*split)
     lines_before = F.sum("lines").over(in_order) - F.col("lines")
     offsets = (
         rows.groupBy(*split)
@@ -49,15 +51,15 @@ def read_registry_csv(
     ``ValueError``. Pass ``multiline=False`` for a huge file with no line breaks inside fields,
     which Spark can then split among tasks.
     """
-    raw = spark.read.csv(path, multiLine=multiline, lineSep=line_sep, enforceSchema=False, **_DIALECT)
+    raw = spark.read.csv(
+        path, multiLine=multiline, lineSep=line_sep, enforceSchema=False, **_DIALECT
+    )
     header = raw.columns
     if "origin" not in header:
         raise ValueError(f"{path} has no origin column; its header is {header}")
     numbered = raw if "line_no" in header else _numbered(raw, per_file=False)
-    return numbered.selectExpr(
-        "CAST(line_no AS long) AS line_no",
-        *(name if name in header else f"CAST(NULL AS string) AS {name}" for name in SITE_LIST_COLUMNS),
-    )
+    absent = {name: F.lit(None).cast("string") for name in SITE_LIST_COLUMNS if name not in header}
+    return numbered.withColumns(absent).select(F.col("line_no").cast("long"), *SITE_LIST_COLUMNS)
 
 
 def write_registry_csv(listed: DataFrame, path: str) -> None:

@@ -122,10 +122,8 @@ class PartitionedTable(Table):
         """Register the table if it is absent, with the partitions that its folder holds."""
         known = describe(self.spark, self.name)
         if known is None:
-            self._create(
-                self.location,
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition_column})",
-            )
+            dynamic = "OPTIONS (partitionOverwriteMode 'dynamic')"
+            self._create(self.location, f"{dynamic} PARTITIONED BY ({self.partition_column})")
             if files.children(self.spark, self.location):
                 self.spark.catalog.recoverPartitions(self.name)
         elif "dynamic" not in known.get("storage_properties", {}).values():
@@ -142,9 +140,16 @@ class PartitionedTable(Table):
 
     def newest_partition(self) -> int | None:
         """The greatest partition value that has rows, found without opening the older ones."""
-        rows, column = self.read(), F.col(self.partition_column)
-        newest_first = reversed(self.partitions())
-        return next((p for p in newest_first if not rows.where(column == p).isEmpty()), None)
+        rows, newest_first = self.read(), reversed(self.partitions())
+        return next((p for p in newest_first if not self._within(rows, [p]).isEmpty()), None)
+
+    def row_counts(self, partitions: Collection[int]) -> dict[int, int]:
+        """How many rows each of ``partitions`` has, from the footers of its files."""
+        stored = self._within(self.read(), partitions).groupBy(self.partition_column).count()
+        return dict.fromkeys(partitions, 0) | dict(stored.collect())
+
+    def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
+        return rows.where(F.col(self.partition_column).isin(list(partitions)))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows in table order, a large partition spread over many tasks and small ones merged."""
@@ -161,37 +166,27 @@ class PartitionedTable(Table):
         self._finish_rewrites()
         self._write(self._laid_out(rows), overwrite=False)
 
-    def replace(self, rows: DataFrame, partitions: Collection[int]) -> dict[int, int]:
-        """Make ``rows`` the only rows of ``partitions`` and return how many each received.
-
-        A partition that receives none ends up empty.
-        """
+    def replace(self, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Make ``rows`` the only rows of ``partitions``. One that receives none ends up empty."""
         if not partitions:
-            return {}
+            return
         self._finish_rewrites()
-        column = self.partition_column
-        wanted = rows.where(F.col(column).isin(list(partitions)))
-        written = Observation()
-        counters = (F.expr(f"count_if({column} = {value:d}) AS `{value}`") for value in partitions)
-        self._write(self._laid_out(wanted).observe(written, *counters), overwrite=True)
-        counts = {int(value): count for value, count in written.get.items()}
-        self.drop([value for value, count in counts.items() if count == 0])
-        return counts
+        written, filled = Observation(), F.collect_set(self.partition_column).alias("filled")
+        wanted = self._laid_out(self._within(rows, partitions))
+        self._write(wanted.observe(written, filled), overwrite=True)
+        self.drop(set(partitions).difference(written.get["filled"]))
 
     def drop(self, partitions: Collection[int]) -> None:
         """Remove the rows of ``partitions``. An absent one is no error."""
         if not partitions:
             return
         self._finish_rewrites()
-        column = self.partition_column
         for value in set(partitions).intersection(self.partitions()):
             # Dropping a partition of an external table would leave its files to be found again.
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({column} = {value:d}) "
-                f"SELECT * EXCEPT ({column}) FROM {{nothing}}",
-                nothing=self.spark.createDataFrame([], self.schema).limit(0),
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = {value:d})")
+            partition = f"PARTITION ({self.partition_column} = {value:d})"
+            no_rows = f"SELECT {', '.join(['NULL'] * (len(self.schema) - 1))} WHERE false"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def rewrite(
         self,
@@ -206,7 +201,7 @@ class PartitionedTable(Table):
         next use of the table completes the swap.
         """
         self._finish_rewrites()
-        stored = self.read().where(F.col(self.partition_column).isin(list(partitions)))
+        stored = self._within(self.read(), partitions)
         with files.staging_folder(self.spark, self._staging) as folder:
             self._conform(change(stored), self.schema.names).write.parquet(f"{folder}/rows")
             if verify:

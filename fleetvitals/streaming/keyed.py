@@ -53,7 +53,8 @@ class KeyedTable:
         bucket = F.pmod(F.xxhash64("origin"), F.lit(self.buckets))
 
         def merged(stored: DataFrame) -> DataFrame:
-            return self._reduce(stored.drop("bucket").unionByName(rows)).withColumn("bucket", bucket)
+            candidates = stored.drop("bucket").unionByName(rows)
+            return self._reduce(candidates).withColumn("bucket", bucket)
 
         if touched := [number for (number,) in rows.select(bucket).distinct().collect()]:
             self._table.rewrite(touched, merged)

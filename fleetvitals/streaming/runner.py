@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetvitals.sources import files
 from fleetvitals.sources.warehouse import Warehouse
 
 
@@ -29,13 +30,17 @@ class Feed:
         reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).selectExpr(*schema.names)
 
     def start(self, warehouse: Warehouse, job: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer`` where the last run of ``job`` in this warehouse left off."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoints = warehouse.path(f"checkpoints/{job}")
-        return writer.option("checkpointLocation", checkpoints).trigger(**trigger).start()
+        return (
+            writer.queryName(f"{warehouse.namespace}.{job}")
+            .option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -48,7 +53,11 @@ def replay(rows: DataFrame, feed: Feed, deliveries: int) -> Iterator[int]:
 
     Rows are dealt out by a hash of their content, so months and sites arrive in no order.
     """
-    delivery = F.expr(f"pmod(xxhash64(*), {deliveries:d})")
+    spark, outbox = rows.sparkSession, f"{feed.path}_outbox"
+    dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries:d})"))
+    dealt.write.partitionBy("delivery").parquet(outbox)
+    files.make_folder(spark, feed.path)
     for number in range(deliveries):
-        rows.where(delivery == number).write.mode("append").parquet(feed.path)
+        if files.exists(spark, part := f"{outbox}/delivery={number}"):
+            files.move(spark, part, f"{feed.path}/delivery={number}")
         yield number

@@ -17,6 +17,7 @@ from fleetvitals.operators.extraction import month_row_counts
 from fleetvitals.operators.skew import first_per_group
 from fleetvitals.operators.slices import on_devices, stack
 from fleetvitals.schemas import FACT_KEY, SERIES_KEY
+from fleetvitals.session import setting
 from fleetvitals.sources.tables import PartitionedTable, SwapTable
 from fleetvitals.sources.warehouse import Warehouse
 from fleetvitals.streaming.keyed import KeyedTable
@@ -50,7 +51,10 @@ def track_pass_rates(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         )
     )
     writer = each_batch(rates, pass_rates_table(warehouse).replace).outputMode("complete")
-    return feed.start(warehouse, "live_pass_rates", writer)
+    # A stream keeps the setting that it started with. The session's own, sized for the fact
+    # table, would commit thousands of empty state files with every batch.
+    with setting(warehouse.spark, "spark.sql.shuffle.partitions", "2"):
+        return feed.start(warehouse, "live_pass_rates", writer)
 
 
 def _newest_per_series(rows: DataFrame) -> DataFrame:

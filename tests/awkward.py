@@ -106,8 +106,9 @@ def _measurement(draw: random.Random, months: tuple[int, ...], whole_ms: bool) -
 
 def _listed(draw: random.Random) -> dict:
     origin = _origin(draw) + draw.choice(("", "", "/", "///", "/ "))
+    unregistered = f"https://new{draw.randrange(9)}.example"
     return {
-        "origin": draw.choice((None, "//", f"https://new{draw.randrange(9)}.example", *[origin] * 9)),
+        "origin": draw.choice((None, "//", unregistered, *[origin] * 9)),
         "is_active": draw.choice(FLAGS),
         "tags": draw.choice(LISTS),
         **_attributes(draw),
@@ -124,11 +125,11 @@ def _csv_lines(draw: random.Random) -> list[dict]:
     lines = []
     for file_id in range(40):
         if file_id % 13:
-            lines.append({"file_id": file_id, "line_no": 1, "line": draw.choice(headers[:4] + headers)})
+            lines.append((file_id, 1, draw.choice(headers[:4] + headers)))
         for line_no in (0, *range(2, draw.randrange(2, 40))):
             text = "".join(draw.choices(pieces, k=draw.randrange(6)))
-            lines.append({"file_id": file_id, "line_no": line_no, "line": text if line_no != 7 else None})
-    return lines
+            lines.append((file_id, line_no, text if line_no != 7 else None))
+    return [dict(zip(schemas.SITE_LIST_LINES.names, line)) for line in lines]
 
 
 def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
@@ -167,7 +168,7 @@ def awkward_tables(
         for _ in range(60)
     ]
     batches = [
-        {"batch_id": n // 9, "line_no": n % 9, "sent_at": draw.choice(INSTANTS[1:]), **_listed(draw)}
+        {"batch_id": n // 9, "line_no": n % 9, "sent_at": draw.choice(INSTANTS[1:])} | _listed(draw)
         for n in range(90)
     ]
     cut_off = datetime(2025, 2, 13, tzinfo=UTC)
@@ -175,7 +176,8 @@ def awkward_tables(
         {
             "job_id": n,
             "creation_time": cut_off
-            + timedelta(days=draw.choice((-44, -43, -12, 0, 1, 40)), microseconds=draw.randint(-1, 1)),
+            + timedelta(days=draw.choice((-44, -43, -12, 0, 1, 40)))
+            + timedelta(microseconds=draw.randint(-1, 1)),
             "workload": draw.choice((None, "", "extract", "overview", "drilldown")),
             "panel": draw.choice((None, "", "a", "b")),
             "total_bytes_processed": draw.choice((None, 0, 1, 2**36, 2**37)),

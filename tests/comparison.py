@@ -1,7 +1,7 @@
 """Comparing a Spark result with DuckDB SQL over the same Parquet tables."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -25,24 +25,25 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(folder, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
+def _in_utc(value):
+    if isinstance(value, datetime):
+        return value.astimezone(UTC).replace(tzinfo=None)
+    return value
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result's rows, timestamps as naive UTC whatever the machine's time zone."""
-    return [
-        tuple(
-            (value - value.utcoffset()).replace(tzinfo=None) if isinstance(value, datetime) else value
-            for value in row.values()
-        )
-        for row in result.toArrow().to_pylist()
-    ]
+    return [tuple(map(_in_utc, row.values())) for row in result.toArrow().to_pylist()]
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    floats = [(index, round(value, 6)) for index, value in enumerate(row) if isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    floats = [(i, round(value, 6)) for i, value in enumerate(row) if isinstance(value, float)]
     return repr(exact), floats
 
 

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from fleetvitals import cli
+from fleetvitals.operators.slices import months_in
 from fleetvitals.sources.site_lists import write_registry_csv
-from fleetvitals.sources.snapshot import read_fact, read_site_list, read_source
-from tests.builders import contents, listing, local_path
+from fleetvitals.sources.snapshot import read_fact, read_registry, read_site_list, read_source
+from tests.builders import listing, local_path
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,7 @@ def run(spark, warehouse, monkeypatch):
 def test_from_an_empty_warehouse_to_a_report(spark, warehouse, run, tables, tmp_path, capsys):
     source, site_list = f"{tables}/device_summary.parquet", tmp_path / "sites"
     write_registry_csv(read_site_list(spark, tables), str(site_list))
-    *_, previous, newest = contents(read_source(spark, tables).select("yyyymm").distinct(), "yyyymm")
+    *_, previous, newest = months_in(read_source(spark, tables))
 
     assert run("setup") == 0
     assert run("validate") == 1
@@ -54,6 +55,7 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
         ("repair",),
         ("screen-lists", tmp_path / "lists"),
         ("load-registry", tmp_path / "lists" / "new.csv", "--append"),
+        ("append-registry", f"{tables}/registry_additions.parquet"),
         ("merge-registry", f"{tables}/registry_additions.parquet"),
         ("overview", "--devices", "phone"),
         ("offenders",),
@@ -73,6 +75,15 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
     assert stored >= {"region_summary", "origin_sketches", "live_pass_rates", "intake"}
 
 
+def test_analyses_can_read_the_streamed_table(spark, warehouse, run, tables, tmp_path):
+    warehouse.registry.append(read_registry(spark, tables))
+    read_source(spark, tables).write.partitionBy("yyyymm").parquet(str(tmp_path / "feed"))
+    assert run("stream", "ingest", tmp_path / "feed") == 0
+    assert run("--streamed", "analyse", "pass_rate_trend", "--output", tmp_path / "trend") == 0
+    months = len(months_in(read_source(spark, tables)))
+    assert spark.read.parquet(str(tmp_path / "trend")).count() == months
+
+
 def test_mistakes_are_explained(run, capsys):
     with pytest.raises(SystemExit, match="scan_cost needs --jobs"):
         run("analyse", "scan_cost")

@@ -1,12 +1,22 @@
 """Loads, backfills, repairs and the routines built from them."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from fleetvitals import schemas
 from fleetvitals.operators.extraction import enrich, plan_backfill
 from fleetvitals.plans import loading, maintenance, routines
+from fleetvitals.sources.snapshot import read_parquet
 from fleetvitals.sources.warehouse import Warehouse
-from tests.builders import NOW, contents, data_files, failing_on, listing, local_path, measured, site
+from tests.builders import (
+    NOW,
+    contents,
+    data_files,
+    failing_on,
+    listing,
+    local_path,
+    measured,
+    site,
+)
 
 MONTHS = (202511, 202512, 202602)
 
@@ -89,6 +99,16 @@ def test_a_backfill_passes_a_failed_month_and_a_restart_loads_it(spark, warehous
     assert contents(warehouse.fact.read(), "yyyymm") == list(MONTHS)
 
 
+def test_an_unreadable_source_file_fails_only_its_month(spark, warehouse, source, tmp_path):
+    source.write.partitionBy("yyyymm").parquet(str(tmp_path / "source"))
+    # A deliberately corrupted file, made up for the test.
+    (tmp_path / "source" / "yyyymm=202512" / "torn.parquet").write_text("not a Parquet file")
+    damaged = read_parquet(spark, str(tmp_path / "source"), schemas.SOURCE)
+    loads = loading.backfill(warehouse, damaged, NOW, start=202511, end=202602)
+    assert [load.yyyymm for load in loads if load.status == "error"] == [202512]
+    assert contents(warehouse.fact.read(), "yyyymm") == [202511, 202602]
+
+
 def test_deleting_a_month_twice_is_no_error(warehouse, source):
     loading.backfill(warehouse, source, NOW, start=202511)
     others = data_files(warehouse.fact.location) - data_files(
@@ -106,7 +126,8 @@ def test_a_repair_keeps_whole_rows_and_leaves_clean_months_alone(warehouse, fact
     warehouse.fact.append(fact_of(clean, survivor, *[measured(202601, "a", None, 100)] * 2))
     untouched = data_files(f"{warehouse.fact.location}/yyyymm=202512")
 
-    assert listing(maintenance.repair_duplicates(warehouse), "rows_removed", "p75_lcp") == [(2, 900)]
+    survivors = maintenance.repair_duplicates(warehouse)
+    assert listing(survivors, "rows_removed", "p75_lcp") == [(2, 900)]
     assert contents(warehouse.fact.read()) == contents(fact_of(clean, survivor))
     repaired = data_files(warehouse.fact.location)
     assert untouched < repaired and len(repaired) == 2
@@ -117,7 +138,7 @@ def test_a_repair_keeps_whole_rows_and_leaves_clean_months_alone(warehouse, fact
 
 def test_a_repair_that_would_lose_rows_is_not_published(warehouse, fact_of, monkeypatch):
     warehouse.fact.append(fact_of(*[measured(202601, "a")] * 2, measured(202601, "b")))
-    monkeypatch.setattr(maintenance, "drop_repeats", lambda rows: rows.where(F.col("origin") == "b"))
+    monkeypatch.setattr(maintenance, "drop_repeats", lambda rows: rows.where("origin = 'b'"))
     with pytest.raises(RuntimeError, match="repair would keep"):
         maintenance.repair_duplicates(warehouse)
     assert warehouse.fact.read().count() == 3

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetvitals.metrics import DEVICES, METRICS
 from fleetvitals.models import failure_risk, lcp_causes, queries, segments, trends
 from fleetvitals.operators.queries import approx_metric_quantiles
+from fleetvitals.operators.slices import latest_month
 from fleetvitals.plans.queries import approx_distinct_origins
 from fleetvitals.sources.snapshot import read_fact
 from tests.awkward import write_tables
@@ -70,7 +71,8 @@ def test_lcp_model_equals_numpy_least_squares(spark, folder):
     fits = listing(queries.lcp_driver_model(spark, folder))
     assert [fit[:2] for fit in fits] == list(by_device.size().items())
     for (_, rows), fit in zip(by_device, fits):
-        design = np.c_[np.ones(len(rows)), rows.p75_ttfb, rows.p75_fcp - rows.p75_ttfb, rows.high_rtt]
+        render = rows.p75_fcp - rows.p75_ttfb
+        design = np.c_[np.ones(len(rows)), rows.p75_ttfb, render, rows.high_rtt]
         coefficients, (residual,), *_ = np.linalg.lstsq(design, rows.p75_lcp)
         r_squared = 1 - residual / (rows.p75_lcp.var(ddof=0) * len(rows))
         np.testing.assert_allclose(fit[2:], [*coefficients, r_squared], rtol=1e-8)
@@ -161,19 +163,19 @@ def test_failure_risk_beats_the_baseline_on_the_held_out_month(spark, sample):
     assert reported.first().baseline_mse == pytest.approx(baseline_error)
 
 
-def test_no_value_of_the_tested_month_reaches_its_risk(spark, awkward):
+def test_no_value_of_the_tested_month_reaches_its_risk(spark, sample):
     def risks(fact):
         return contents(failure_risk.backtest_failure_risk(fact), "origin", "device", "risk")
 
-    fact = read_fact(spark, awkward)
-    lcp = F.when(F.col("yyyymm") == 202501, 9000.0).otherwise(F.col("p75_lcp"))
+    fact = read_fact(spark, sample)
+    lcp = F.when(F.col("yyyymm") == latest_month(fact), 9000.0).otherwise(F.col("p75_lcp"))
     real, altered = risks(fact), risks(fact.withColumn("p75_lcp", lcp))
     assert [row[2] for row in altered] == pytest.approx([row[2] for row in real], abs=1e-9)
 
 
 def test_the_watchlist_made_a_month_earlier_finds_the_sites_that_then_failed(spark, sample):
     fact = read_fact(spark, sample)
-    newest = fact.agg(F.max("yyyymm")).first()[0]
+    newest = latest_month(fact)
     watched = failure_risk.failure_watchlist(fact.where(F.col("yyyymm") < newest)).toPandas()
     outcomes = failure_risk.backtest_failure_risk(fact).drop("risk").toPandas()
     checked = watched.merge(outcomes)
@@ -181,6 +183,19 @@ def test_the_watchlist_made_a_month_earlier_finds_the_sites_that_then_failed(spa
     assert checked.failed[is_risky].mean() > 1.5 * checked.failed[~is_risky].mean()
 
 
+def test_a_history_of_pure_noise_gives_the_baseline(fact_of):
+    draw = random.Random(6)
+    fact = fact_of(
+        *(
+            measured(month, f"site{n}", lcp=draw.randrange(5000), inp=100, cls=0.0)
+            for month in range(202501, 202509)
+            for n in range(300)
+        )
+    )
+    backtest = failure_risk.backtest_failure_risk(fact)
+    assert backtest.count() == 300 and backtest.where("risk != baseline_risk").isEmpty()
+
+
 def test_without_history_the_risk_is_even(fact_of):
     fact = fact_of(measured(202512, "a", lcp=1), measured(202601, "a", lcp=1))
     assert listing(failure_risk.backtest_failure_risk(fact), "failed", "risk") == [(True, 0.5)]

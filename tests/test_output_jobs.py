@@ -18,21 +18,28 @@ def test_half_weighted_buckets_fail_and_missing_ones_warn(warehouse, fact_of, re
     buckets = {"fast_lcp": 0.1, "avg_lcp": 0.05, "slow_lcp": 0.0, "phonedensity": 0.3}
     on_the_limit = {"fast_fcp": 0.1, "avg_fcp": 0.1, "slow_fcp": 0.07}
     fact = fact_of(measured(202601, "a", **buckets, **on_the_limit), measured(202601, None))
-    result = validation.validate(warehouse, fact, registry_of(site("a")))
+    result = validation.validate(warehouse, lambda: fact, lambda: registry_of(site("a")))
 
     assert result.failed == ["null_keys", "ratio_lcp"] and not result.passed
     assert statuses(result).items() >= {"ratio_inp": "WARN", "ratio_fcp": "PASS"}.items()
     assert ("overall", 2.0, "FAIL") in listing(result.verdicts)
-    assert listing(warehouse.spark.read.parquet(warehouse.path(validation.MONTHS))) == [(202601, 2, 1)]
+    months = warehouse.spark.read.parquet(warehouse.path(validation.MONTHS))
+    assert listing(months) == [(202601, 2, 1)]
 
 
 def test_a_check_that_raises_fails_alone(warehouse, fact_of, registry_of):
     fact = failing_on(fact_of(measured(202601, "a")), "fast_lcp", "true")
-    result = validation.validate(warehouse, fact, registry_of(site("a")))
+    result = validation.validate(warehouse, lambda: fact, lambda: registry_of(site("a")))
     assert result.failed == [f"ratio_{name}" for name in ("lcp", "inp", "cls", "fcp", "ttfb")]
     assert statuses(result).items() >= {"months": "PASS", "coverage_pct": "INFO"}.items()
 
 
+def test_a_missing_table_fails_only_the_checks_that_need_it(spark, warehouse, fact_of, tmp_path):
+    fact = fact_of(measured(202601, "a"))
+    result = validation.validate(warehouse, lambda: fact, lambda: read_registry(spark, tmp_path))
+    assert result.failed == ["registry_rows", "active_rows", "coverage_pct"]
+
+
 def test_stored_panels_and_report_tables_hold_what_their_sql_states(spark, warehouse, awkward):
     fact, registry = read_fact(spark, awkward), read_registry(spark, awkward)
     stored = {

@@ -82,7 +82,8 @@ def test_extraction_broadcasts_a_small_registry_and_leaves_the_source_in_place(s
 
 
 def test_extraction_splits_a_hot_origin_when_the_registry_is_large(cluster, awkward):
-    rows = enrich(read_source(cluster, awkward).repartition(8), read_registry(cluster, awkward), NOW)
+    source = read_source(cluster, awkward).repartition(8)
+    rows = enrich(source, read_registry(cluster, awkward), NOW)
     rows.collect()
     assert "skew=true" in plan_of(rows)
 

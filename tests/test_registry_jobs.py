@@ -123,7 +123,8 @@ def test_a_stopped_merge_leaves_the_old_registry(spark, warehouse, registry_of,
 
 
 def test_screening_rejects_files_and_keeps_malformed_lines(spark, warehouse, tmp_path):
-    (tmp_path / "good.csv").write_bytes(b'state,origin\r\nQA,a\r\n\r\n"QB,b\r\nQC,c,extra\r\nQD\r\n')
+    text = b'state,origin\r\nQA,a\r\n\r\n"QB,b\r\nQC,c,extra\r\nQD\r\n'
+    (tmp_path / "good.csv").write_bytes(text)
     (tmp_path / "headless.csv").write_text("url\nd\n")
     parsed = registry.screen_site_lists(warehouse, read_lines(spark, str(tmp_path)), NOW)
 
@@ -134,7 +135,8 @@ def test_screening_rejects_files_and_keeps_malformed_lines(spark, warehouse, tmp
         ("ok", 2, "a", "QA"),
         ("ok", 6, None, "QD"),
     ]
-    assert contents(stored(warehouse, registry.MALFORMED_LINES), "line") == ['"QB,b\r', "QC,c,extra\r"]
+    malformed = stored(warehouse, registry.MALFORMED_LINES)
+    assert contents(malformed, "line") == ['"QB,b\r', "QC,c,extra\r"]
     ((file, header),) = listing(stored(warehouse, registry.REJECTED_FILES), "file_id", "header")
     assert file.endswith("headless.csv") and header == "url"
 

@@ -41,7 +41,11 @@ STREAMS = {
         vitals.track_site_status,
         lambda w: vitals.site_status_table(w).read().drop("extracted_at"),
     ),
-    "stream_registry_upsert": ("registry_additions", registry.track_registry, registry.live_registry),
+    "stream_registry_upsert": (
+        "registry_additions",
+        registry.track_registry,
+        registry.live_registry,
+    ),
     "stream_daily_scan_cost": (
         "query_jobs",
         usage.track_daily_cost,

@@ -68,7 +68,8 @@ def test_replacing_touches_only_the_named_months(warehouse, fact_of):
     untouched = data_files(f"{table.location}/yyyymm=202511")
 
     new = fact_of(measured(202511, "stray"), measured(202601, "new"), measured(202601, "new"))
-    assert table.replace(new, [202512, 202601]) == {202512: 0, 202601: 2}
+    table.replace(new, [202512, 202601])
+    assert table.row_counts([202512, 202601]) == {202512: 0, 202601: 2}
     assert contents(table.read(), "yyyymm", "origin") == [(202511, "old"), *[(202601, "new")] * 2]
     assert data_files(f"{table.location}/yyyymm=202511") == untouched
 
