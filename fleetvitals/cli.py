@@ -29,11 +29,12 @@ from fleetvitals.session import build_session
 from fleetvitals.sources import snapshot
 from fleetvitals.sources.site_lists import read_lines, read_registry_csv
 from fleetvitals.sources.warehouse import Warehouse
+from fleetvitals.streaming.alerts import raise_change_alerts
 from fleetvitals.streaming.ingest import ingest_source, streamed_fact
 from fleetvitals.streaming.registry import track_registry
 from fleetvitals.streaming.runner import Feed
 from fleetvitals.streaming.usage import track_daily_cost
-from fleetvitals.streaming.vitals import raise_change_alerts, track_pass_rates, track_site_status
+from fleetvitals.streaming.vitals import track_pass_rates, track_site_status
 
 Options = argparse.Namespace
 

@@ -18,6 +18,7 @@ WHITE_SPACE = (
 INACTIVE_WORDS = ("false", "no", "0")
 
 MISSING = "N/A"
+SCHEME = "^https?://"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -47,7 +48,7 @@ def active_flag(text: Column) -> Column:
 
 def without_scheme(origin: Column) -> Column:
     """An origin as a report shows it."""
-    return F.regexp_replace(origin, "^https?://", "")
+    return F.regexp_replace(origin, SCHEME, "")
 
 
 def bare_host(origin: Column) -> Column:

@@ -92,17 +92,15 @@ def own_density() -> Column:
     return F.coalesce(*(F.when(device == name, F.col(f"{name}density")) for name in DEVICES))
 
 
-def as_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+def as_rows(label: str, rows: Mapping[str, Mapping[str, Column | str]]) -> Column:
     """Generator: one output row per entry of ``rows``, with the entry's key under ``label``.
 
     It works in ``select`` and in ``agg``. Aggregating wide and going long afterwards reads and
     shuffles every input row once instead of once per entry.
     """
-    structs = [
-        F.struct(F.lit(key).alias(label), *(value.alias(name) for name, value in row.items()))
-        for key, row in rows.items()
-    ]
-    return F.inline(F.array(*structs))
+    names = list(next(iter(rows.values())))
+    cells = [cell for key, row in rows.items() for cell in (F.lit(key), *map(row.get, names))]
+    return F.stack(F.lit(len(rows)), *cells).alias(label, *names)
 
 
 def per_metric(

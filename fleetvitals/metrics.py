@@ -20,6 +20,11 @@ class Metric:
     panel_decimals: int = 0
     report_decimals: int = 0
 
+    @property
+    def label(self) -> str:
+        """The name as a report shows it."""
+        return self.name.upper()
+
     @property
     def p75(self) -> str:
         """Name of the column that holds the 75th percentile."""

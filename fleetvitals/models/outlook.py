@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions import vitals
 from fleetvitals.metrics import CORE, DEVICES, RATINGS, Metric
-from fleetvitals.operators.series import series_months, with_month_before
+from fleetvitals.operators.series import series_steps
 from fleetvitals.operators.slices import latest_month
 
 
@@ -34,7 +34,7 @@ def rating_outlook(
         return F.coalesce(share_rated(end, before == start), stays_put).alias(f"{start}_to_{end}")
 
     chains = (
-        with_month_before(series_months(fact, devices, **ratings), *ratings)
+        series_steps(fact, devices, **ratings)
         .select("yyyymm", vitals.per_metric(CORE, move))
         .where(after.isNotNull())
         .groupBy("metric")

@@ -8,6 +8,7 @@ result: both sides are filtered first, counts are products, and top lists are pr
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -16,15 +17,11 @@ from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import previous_month
 from fleetvitals.functions.text import format_metric_value, without_scheme
 from fleetvitals.metrics import CORE, LCP, Metric
-from fleetvitals.operators.skew import (
-    CROWDED_ROWS,
-    ascending,
-    many_to_many_join,
-    top_per_group,
-    unpack_copies,
-)
+from fleetvitals.operators.joins import CROWDED_PAIRS, many_to_many_join, unpack_copies
+from fleetvitals.operators.skew import ascending, top_per_group
 from fleetvitals.operators.slices import resolve_month, stack
 from fleetvitals.schemas import SERIES_KEY
+from fleetvitals.session import run_together, small_frame
 
 LISTED_INCREASES = 10
 
@@ -71,48 +68,52 @@ def has_previous_month(fact: DataFrame, month: int | None) -> bool:
     return not fact.where(F.col("yyyymm") == previous_month(month)).isEmpty()
 
 
-def _pairable(fact: DataFrame, month: int | None) -> DataFrame:
-    return fact.where((F.col("yyyymm") == month) & F.col("device").isNotNull())
+def _pairable(fact: DataFrame, *months: int | None) -> DataFrame:
+    return fact.where(F.col("yyyymm").isin(*months) & F.isnotnull("device"))
 
 
 def month_pairs(fact: DataFrame, month: int | None = None) -> DataFrame:
     """Each site and device's core values in the month beside those of the month before."""
     month = resolve_month(fact, month)
-    current = _pairable(fact, month).select(
-        *SERIES_KEY, "dealer_name", *(F.col(m.p75).alias(f"current_{m.name}") for m in CORE)
+    current = _pairable(fact, month).selectExpr(
+        *SERIES_KEY, "dealer_name", *(f"{m.p75} AS current_{m.name}" for m in CORE)
     )
-    previous = _pairable(fact, previous_month(month)).select(
-        *SERIES_KEY, *(F.col(m.p75).alias(f"prev_{m.name}") for m in CORE)
+    previous = _pairable(fact, previous_month(month)).selectExpr(
+        *SERIES_KEY, *(f"{m.p75} AS prev_{m.name}" for m in CORE)
     )
     values = [f"{side}_{m.name}" for m in CORE for side in ("current", "prev")]
     pairs = unpack_copies(many_to_many_join(current, previous, SERIES_KEY))
     return pairs.select(*SERIES_KEY, "dealer_name", *values)
 
 
-def _ends(
-    fact: DataFrame, month: int | None, changes: Sequence[Change]
-) -> tuple[DataFrame, DataFrame]:
-    """The current and the previous month's rows, once for each change they could be an end of."""
+def _ends(fact: DataFrame, month: int | None, changes: Sequence[Change]) -> DataFrame:
+    """The rows of the month and the one before, once for each change they could be an end of."""
 
-    def side(rows: DataFrame, is_current: bool) -> DataFrame:
-        def end(change: Change) -> dict[str, Column]:
-            metric, is_high = change.metric, change.rises == is_current
-            value = F.col(metric.p75)
-            if change.crosses_limits:
-                value = F.when(vitals.is_poor(metric) if is_high else vitals.is_good(metric), value)
-            return {
-                "value": value,
-                "is_high": F.lit(is_high),
-                "scale": F.lit(10.0**metric.report_decimals),
-            }
-
-        ends = vitals.as_rows("category", {change.category: end(change) for change in changes})
-        return rows.select(*SERIES_KEY, "dealer_name", ends).where(F.col("value").isNotNull())
+    def rule(change: Change) -> dict[str, Column]:
+        metric = change.metric
+        return {
+            "value": F.col(metric.p75),
+            "rises": F.lit(change.rises),
+            "low_at_most": F.lit(float(metric.good) if change.crosses_limits else inf),
+            "high_above": F.lit(float(metric.poor) if change.crosses_limits else -inf),
+            "scale": F.lit(10.0**metric.report_decimals),
+        }
 
+    rules = vitals.as_rows("category", {change.category: rule(change) for change in changes})
     return (
-        side(_pairable(fact, month), is_current=True),
-        side(_pairable(fact, previous_month(month)), is_current=False),
+        _pairable(fact, month, previous_month(month))
+        .select(*SERIES_KEY, "dealer_name", (F.col("yyyymm") == month).alias("is_current"), rules)
+        .withColumn("is_high", F.expr("is_current = rises"))
+        .where("if(is_high, value > high_above, value <= low_at_most)")
+    )
+
+
+def _sides(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current and the previous month's ends, ready to be joined on ``_MOVE_KEY``."""
+    current = ends.where("is_current").selectExpr(
+        *_MOVE_KEY, "dealer_name", "rises", "scale", "value AS current_value"
     )
+    return current, ends.where("NOT is_current").selectExpr(*_MOVE_KEY, "value AS prev_value")
 
 
 def _delta(later: str, earlier: str) -> Column:
@@ -121,49 +122,25 @@ def _delta(later: str, earlier: str) -> Column:
     return exact.rounded(steps, 0) / F.col("scale")
 
 
-def _as_current(ends: DataFrame) -> DataFrame:
-    return ends.select(*_MOVE_KEY, "dealer_name", "is_high", "scale", "value").withColumnRenamed(
-        "value", "current_value"
-    )
-
-
-def _as_previous(ends: DataFrame) -> DataFrame:
-    return ends.select(*_MOVE_KEY, F.col("value").alias("prev_value"))
-
-
-def _as_feed(pairs: DataFrame, *more: str) -> DataFrame:
-    moves = pairs.withColumn("delta", _delta("current_value", "prev_value"))
-    return moves.select(*_FEED_COLUMNS, *more)
-
-
 def _all_moves(fact: DataFrame, month: int | None, changes: Sequence[Change]) -> DataFrame:
-    current, previous = _ends(fact, month, changes)
-    pairs = many_to_many_join(_as_current(current), _as_previous(previous), _MOVE_KEY)
-    return _as_feed(pairs, "copies")
-
+    """The change feed of ``changes``, each row standing for ``copies`` equal moves."""
+    pairs = many_to_many_join(*_sides(_ends(fact, month, changes)), _MOVE_KEY)
+    moves = pairs.withColumn("delta", _delta("current_value", "prev_value"))
+    return moves.select(*_FEED_COLUMNS, "copies")
 
-def _leaders(current: DataFrame, previous: DataFrame, k: int) -> tuple[list[Row], dict[str, int]]:
-    """Per category: the ``k`` series with the widest move, and the number of pairs of ends.
 
-    Both come from one aggregation, which counts a series' pairs without forming them.
-    """
-    is_high, pairs = F.col("is_high"), F.col("pairs")
-    moved = (
-        stack(current, previous)
-        .groupBy(*_MOVE_KEY, "scale")
+def _moved_series(ends: DataFrame) -> DataFrame:
+    """Per category and series that moved: its ``widest`` move and its ``pairs`` of ends, unformed."""
+    return (
+        ends.groupBy(*_MOVE_KEY, "scale")
         .agg(
-            (F.count_if(is_high) * F.count_if(~is_high)).alias("pairs"),
-            F.max(F.when(is_high, F.col("value"))).alias("highest"),
-            F.min(F.when(~is_high, F.col("value"))).alias("lowest"),
+            F.expr("count_if(is_high) * count_if(NOT is_high) AS pairs"),
+            F.expr("max(value) FILTER (WHERE is_high) AS highest"),
+            F.expr("min(value) FILTER (WHERE NOT is_high) AS lowest"),
         )
-        .where((pairs > 0) & (F.col("highest") > F.col("lowest")))
+        .where("pairs > 0 AND highest > lowest")
+        .select(*_MOVE_KEY, "pairs", _delta("highest", "lowest").alias("widest"))
     )
-    order = [_delta("highest", "lowest").desc(), *SERIES_KEY]
-    leaders = top_per_group(moved, ["category"], order, k).select(*_MOVE_KEY, "pairs")
-    totals = moved.groupBy("category").agg(F.sum(pairs).alias("total"))
-    rows = stack(leaders, totals).collect()
-    pair_counts = {row.category: row.total for row in rows if row.total}
-    return [row for row in rows if row.pairs], pair_counts
 
 
 def _outermost(ends: DataFrame, k: int) -> DataFrame:
@@ -172,54 +149,52 @@ def _outermost(ends: DataFrame, k: int) -> DataFrame:
     Of equal values only ``k`` can be. And a value with ``k + 1`` occupied rounding steps
     beyond it is beaten by a whole step ``k`` times over, whatever it is paired with.
     """
-    distinct_enough = top_per_group(ends, [*_MOVE_KEY, "value"], ascending("dealer_name"), k)
+    side = [*_MOVE_KEY, "is_current"]
+    distinct_enough = top_per_group(ends, [*side, "value"], ascending("dealer_name"), k)
     step = F.floor(exact.units("value") * F.col("scale") / exact.UNITS_PER_ONE)
-    outermost_first = F.when(F.col("is_high"), -step).otherwise(step)
-    inwards = Window.partitionBy(*_MOVE_KEY).orderBy(outermost_first)
-    return distinct_enough.withColumn("place", F.dense_rank().over(inwards)).where(
-        F.col("place") <= k + 1
-    )
+    inwards = Window.partitionBy(*side).orderBy(F.when(F.col("is_high"), -step).otherwise(step))
+    ranked = distinct_enough.withColumn("place", F.dense_rank().over(inwards))
+    return ranked.where(F.col("place") <= k + 1)
 
 
-def _widest_moves(
-    current: DataFrame, previous: DataFrame, leaders: Sequence[Row], k: int, ties: Sequence[str]
-) -> DataFrame:
-    """The ``k`` widest moves per category, with ``place``.
+def _moves_of(leaders: Sequence[Row], ends: DataFrame, k: int) -> DataFrame:
+    """The change feed of a few ``_moved_series``, with at least the ``k`` widest moves of each.
 
-    They can only come from the ``_leaders``, at most ``k`` series per category, so only those
-    are read again and paired. The filter on their origins reaches the clustered files.
+    A category's ``k`` widest moves all come from the ``k`` series with the widest single move, so
+    only those are read again and paired. The filter on their origins reaches the clustered files.
     """
     origins = list({row.origin for row in leaders})
     keys = ["\n".join(row[name] for name in _MOVE_KEY) for row in leaders]
-    leads = F.col("origin").isin(origins) & F.concat_ws("\n", *_MOVE_KEY).isin(keys)
-    current, previous = current.where(leads), previous.where(leads)
-    if any(row.pairs > CROWDED_ROWS**2 for row in leaders):
-        current, previous = _outermost(current, k), _outermost(previous, k)
-    later, earlier = F.col("current_value"), F.col("prev_value")
-    moves = (
-        _as_current(current)
-        .join(_as_previous(previous), list(_MOVE_KEY))
-        .where(F.when(F.col("is_high"), later > earlier).otherwise(later < earlier))
+    ends = ends.where(F.col("origin").isin(origins) & F.concat_ws("\n", *_MOVE_KEY).isin(keys))
+    if any(row.pairs > CROWDED_PAIRS for row in leaders):
+        ends = _outermost(ends, k)
+    current, previous = _sides(ends)
+    return (
+        current.join(previous, list(_MOVE_KEY))
+        .where("if(rises, current_value > prev_value, current_value < prev_value)")
+        .withColumn("delta", _delta("current_value", "prev_value"))
+        .select(*_FEED_COLUMNS)
     )
-    order = [F.abs("delta").desc(), *ascending(*ties)]
-    return top_per_group(_as_feed(moves), ["category"], order, k)
 
 
 def largest_increases(
     fact: DataFrame, month: int | None = None, metric: Metric = LCP, k: int = LISTED_INCREASES
 ) -> DataFrame:
     """The ``k`` pairs whose p75 rose most, whether or not they crossed a limit."""
-    current, previous = _ends(fact, resolve_month(fact, month), [Change(metric, "increase")])
-    leaders, _ = _leaders(current, previous, k)
-    return _widest_moves(current, previous, leaders, k, _FEED_TIES).drop("place")
+    ends = _ends(fact, resolve_month(fact, month), [Change(metric, "increase")])
+    leaders = _moved_series(ends).orderBy(F.desc("widest"), *SERIES_KEY).take(k)
+    return _moves_of(leaders, ends, k).orderBy(F.desc("delta"), *ascending(*_FEED_TIES)).limit(k)
 
 
 def regressions(fact: DataFrame, month: int | None = None) -> DataFrame:
     """Pairs that fell from good to poor on a core metric, plus the ten largest LCP increases."""
     month = resolve_month(fact, month)
-    increases = largest_increases(fact, month).withColumn("copies", F.lit(1))
-    feed = stack(_all_moves(fact, month, REGRESSIONS), increases)
-    return unpack_copies(feed, ["category", F.desc("delta"), *_FEED_TIES])
+    falls, increases = run_together(
+        fact.sparkSession,
+        lambda: _all_moves(fact, month, REGRESSIONS),
+        lambda: largest_increases(fact, month).withColumn("copies", F.lit(1)),
+    )
+    return unpack_copies(stack(falls, increases), ["category", F.desc("delta"), *_FEED_TIES])
 
 
 def improvements(fact: DataFrame, month: int | None = None) -> DataFrame:
@@ -246,21 +221,37 @@ def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
     ``status`` tells 'no_changes' from 'no_previous_month'. The increases are counted as they
     are listed, so up to ten.
     """
-    month = resolve_month(fact, month)
-    current, previous = _ends(fact, month, REPORTED)
-    leaders, totals = _leaders(current, previous, LISTED_INCREASES)
-    ties = [*SERIES_KEY, "prev_value", "current_value"]
-    listed = _widest_moves(current, previous, leaders, LISTED_INCREASES, ties).select(
-        "category", F.struct("place", describe_move().alias("text")).alias("example")
+    spark, month, k = fact.sparkSession, resolve_month(fact, month), LISTED_INCREASES
+    ends = _ends(fact, month, REPORTED)
+    moved = _moved_series(ends)
+    # Collected as one frame, the leading series and the totals share one shuffle of the ends.
+    outline = stack(
+        top_per_group(moved, ["category"], [F.desc("widest"), *SERIES_KEY], k),
+        moved.groupBy("category").agg(F.sum("pairs").alias("total")),
+    )
+    found, comparable = run_together(spark, outline.collect, lambda: has_previous_month(fact, month))
+    leaders = [row for row in found if row.place]
+    totals = {row.category: row.total for row in found if row.total}
+
+    categories = small_frame(
+        spark,
+        [(c.category, c.examples, c.crosses_limits, totals.get(c.category, 0)) for c in REPORTED],
+        "category string, shown int, counts_all boolean, total long",
+    )
+    widest_first = [F.abs("delta").desc(), *ascending(*SERIES_KEY, "prev_value", "current_value")]
+    listed = (
+        top_per_group(_moves_of(leaders, ends, k), ["category"], widest_first, k)
+        .select("category", F.struct("place", describe_move().alias("text")).alias("move"))
+        .groupBy("category")
+        .agg(F.sort_array(F.collect_list("move"))["text"].alias("texts"))
+    )
+    quiet = "no_changes" if comparable else "no_previous_month"
+    return (
+        categories.join(listed, "category", "left")
+        .selectExpr(
+            "category",
+            "if(counts_all, total, coalesce(array_size(texts), 0)) AS n",
+            "concat_ws(', ', slice(texts, 1, shown)) AS examples",
+        )
+        .withColumn("status", F.when(F.col("n") > 0, "changes").otherwise(quiet))
     )
-
-    def entry(change: Change) -> dict[str, Column]:
-        own = F.when(F.col("category") == change.category, F.col("example"))
-        texts = F.slice(F.sort_array(F.collect_list(own))["text"], 1, change.examples)
-        n = F.lit(totals.get(change.category, 0)) if change.crosses_limits else F.count(own)
-        return {"n": n.cast("long"), "examples": F.concat_ws(", ", texts)}
-
-    quiet = "no_changes" if has_previous_month(fact, month) else "no_previous_month"
-    return listed.agg(
-        vitals.as_rows("category", {change.category: entry(change) for change in REPORTED})
-    ).withColumn("status", F.when(F.col("n") > 0, "changes").otherwise(quiet))

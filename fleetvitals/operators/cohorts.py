@@ -11,31 +11,51 @@ from fleetvitals.metrics import DEVICES, LCP
 from fleetvitals.operators.series import month_before
 from fleetvitals.operators.skew import exact_median
 from fleetvitals.operators.slices import active_sites, on_devices
+from fleetvitals.session import checkpoint
 
 
-def _size_and_pass_rate() -> list[Column]:
+def _per_site(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row per month, ``keys`` and site, counting its ``rows`` and how many are ``passing``."""
+    return rows.groupBy("yyyymm", *keys, "origin").agg(
+        F.count("*").alias("rows"), F.count_if(vitals.passes_cwv()).alias("passing"), *more
+    )
+
+
+def _size_and_pass_rate(sites: Column | None = None) -> list[Column]:
+    """Aggregates over ``_per_site``. Unless ``sites`` says otherwise, each row is another site."""
     return [
-        F.count("*").alias("row_count"),
-        F.count_distinct("origin").alias("sites"),
-        exact.rate(vitals.passes_cwv()).alias("cwv_pass_pct"),
+        F.sum("rows").alias("row_count"),
+        (F.count("*") if sites is None else sites).alias("sites"),
+        exact.percent(F.sum("passing"), F.sum("rows")).alias("cwv_pass_pct"),
     ]
 
 
 def region_summary(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
-    """Per month: size, pass rate and mean LCP at the levels 'state', 'region' and 'fleet'."""
-    level = (
-        F.when(F.grouping("region") == 1, "fleet")
-        .when(F.grouping("state") == 1, "region")
-        .otherwise("state")
-    )
+    """Per month: size, pass rate and mean LCP at the levels 'state', 'region' and 'fleet'.
+
+    A site can be listed in several states. Counting it only under its first one in a region or
+    the fleet avoids a distinct count, which would shuffle every site once per level.
+    """
+
+    def by_level(fleet: Column | str, region: Column | str, state: Column | str) -> Column:
+        rolled_up = F.when(F.grouping("region") == 1, fleet)
+        return rolled_up.when(F.grouping("state") == 1, region).otherwise(state)
+
+    lcp = [exact.total(LCP.p75).alias("lcp_total"), F.count(LCP.p75).alias("lcp_count")]
+    own_places = Window.partitionBy("origin", "yyyymm").orderBy("region", "state")
+    is_first = F.row_number().over(own_places) == 1
+    same_region = F.lag("region").over(own_places).eqNullSafe(F.col("region"))
+    sites = by_level(F.count_if("first_in_fleet"), F.count_if("first_in_region"), F.count("*"))
+    mean_lcp = F.try_divide(exact.total("lcp_total"), F.sum("lcp_count"))
     keys = ["yyyymm", "region", "state"]
     return (
-        on_devices(fact, devices)
+        _per_site(on_devices(fact, devices), keys[1:], *lcp)
+        .withColumns({"first_in_fleet": is_first, "first_in_region": is_first | ~same_region})
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
-            level.alias("level"),
-            *_size_and_pass_rate(),
-            vitals.panel_mean(LCP).alias("avg_p75_lcp"),
+            by_level("fleet", "region", "state").alias("level"),
+            *_size_and_pass_rate(sites),
+            exact.rounded(mean_lcp, LCP.panel_decimals).alias("avg_p75_lcp"),
         )
         .select("yyyymm", "level", *keys[1:], "row_count", "sites", "cwv_pass_pct", "avg_p75_lcp")
     )
@@ -45,11 +65,12 @@ def group_scorecard(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
     """Per month and dealer group: pass rate, last month's rate, exact median LCP and place.
 
     Groups with the same rate share a place. A rate has only 1,001 possible values, so places
-    come from counting groups per rate instead of sorting a month's groups in one task.
+    come from counting groups per rate instead of sorting a month's groups in one task, and the
+    table of places that is broadcast has at most that many rows a month.
     """
     keys = ["yyyymm", "dealer_group"]
     rows = on_devices(fact, devices).where(F.col("dealer_group") != "")
-    rates = rows.groupBy(*keys).agg(*_size_and_pass_rate())
+    rates = checkpoint(_per_site(rows, keys[1:]).groupBy(*keys).agg(*_size_and_pass_rate()))
 
     best_first = Window.partitionBy("yyyymm").orderBy(F.desc("cwv_pass_pct"))
     places = (
@@ -89,17 +110,9 @@ def pass_rate_by_tag(
     The fact table is reduced to one row per site and month before it meets the tags, of which
     one site may have hundreds.
     """
-    site_months = (
-        on_devices(fact, devices)
-        .groupBy("origin", "yyyymm")
-        .agg(F.count("*").alias("rows"), F.count_if(vitals.passes_cwv()).alias("passing"))
-    )
     return (
-        site_months.join(site_tags(registry), "origin")
+        _per_site(on_devices(fact, devices), [])
+        .join(site_tags(registry), "origin")
         .groupBy("tag", "yyyymm")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("*").alias("sites"),
-            exact.percent(F.sum("passing"), F.sum("rows")).alias("cwv_pass_pct"),
-        )
+        .agg(*_size_and_pass_rate())
     )

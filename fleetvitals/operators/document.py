@@ -1,104 +1,89 @@
-"""The monthly report as one JSON document: its figures as data, and the same as readable text."""
+"""The monthly report as one JSON document: its figures as data, and the same as readable text.
 
+Spark reduces the month to three tables of 1, 7 and 15 rows. Only those are collected and worded.
+"""
+
+import json
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from fleetvitals.functions.months import month_label
-from fleetvitals.functions.text import MISSING, format_value, without_scheme
+from fleetvitals.functions.text import MISSING, SCHEME
 from fleetvitals.metrics import CORE, METRICS, Metric
 from fleetvitals.operators import changes
 from fleetvitals.operators.rankings import worst_per_metric
 from fleetvitals.operators.scorecard import COVERAGE_COLUMNS, MEANS, RATES, fleet_summary
-from fleetvitals.operators.slices import resolve_month, side_by_side
+from fleetvitals.operators.slices import resolve_month
+from fleetvitals.session import run_together, small_frame
 
 
-def _or_missing(text: Column) -> Column:
-    return F.coalesce(text, F.lit(MISSING))
+def _percentage(value: float | None) -> str:
+    return MISSING if value is None else f"{value:,.1f}%"
 
 
-def _change(stat: str, decimals: int, unit: str) -> Column:
-    """' (+1.2 pp, better)', or nothing where there is no month to compare with."""
-    delta = F.col(f"{stat}_delta")
-    verdict = F.when((delta > 0) == (stat in RATES), "better").otherwise("worse")
-    return (
-        F.when(delta.isNull(), "")
-        .when(delta == 0, " (unchanged)")
-        .otherwise(F.format_string(f" (%+,.{decimals}f{unit}, %s)", delta, verdict))
-    )
+def _amount(value: float | None, metric: Metric) -> str:
+    return MISSING if value is None else f"{value:,.{metric.report_decimals}f}{metric.unit}"
 
 
-def _percentage(name: str) -> Column:
-    return _or_missing(F.concat(F.format_number(name, 1), F.lit("%")))
-
-
-def _rate(stat: str) -> Column:
-    return F.concat(_percentage(stat), _change(stat, 1, " pp"))
+def _movement(summary: Row, stat: str, decimals: int = 1, unit: str = " pp") -> str:
+    """' (+1.2 pp, better)', or nothing where there is no month to compare with."""
+    delta = summary[f"{stat}_delta"]
+    if not delta:
+        return "" if delta is None else " (unchanged)"
+    verdict = "better" if (delta > 0) == (stat in RATES) else "worse"
+    return f" ({delta:+,.{decimals}f}{unit}, {verdict})"
 
 
-def _metric_line(metric: Metric) -> Column:
-    rate, mean = f"{metric.name}_pass_rate", f"avg_{metric.p75}"
-    return F.format_string(
-        f"{metric.name.upper()}: %s good%s, mean p75 %s%s",
-        _percentage(rate),
-        _change(rate, 1, " pp"),
-        format_value(F.col(mean), metric),
-        _change(mean, metric.report_decimals, metric.unit),
-    )
+def _rate(summary: Row, stat: str, meaning: str = "") -> str:
+    return _percentage(summary[stat]) + meaning + _movement(summary, stat)
 
 
-def _health_lines() -> Column:
-    measured, active, covered = COVERAGE_COLUMNS
-    return F.array(
-        F.format_string("Passing all core vitals: %s", _rate("cwv_pass_rate")),
-        F.format_string(
-            "Measured: %,d sites of %,d active (%s)", measured, active, _percentage(covered)
-        ),
-        *map(_metric_line, METRICS),
+def _metric_line(summary: Row, metric: Metric) -> str:
+    mean = f"avg_{metric.p75}"
+    return (
+        f"{metric.label}: {_rate(summary, f'{metric.name}_pass_rate', ' good')}, "
+        f"mean p75 {_amount(summary[mean], metric)}"
+        f"{_movement(summary, mean, metric.report_decimals, metric.unit)}"
     )
 
 
-def _target_lines() -> Column:
-    return F.array(
-        *(
-            F.format_string(
-                f"{m.name.upper()} at most {m.target:,}{m.unit}: %s", _rate(f"{m.name}_target_rate")
-            )
+def _change_line(digest: Mapping[str, Row], change: changes.Change) -> str:
+    entry = digest[change.category]
+    count = f"{entry.n:,}, led by " if change.crosses_limits else ""
+    wording = {
+        "changes": count + entry.examples,
+        "no_changes": "none",
+        "no_previous_month": "no previous month to compare with",
+    }
+    return f"{change.metric.label}: {wording[entry.status]}"
+
+
+def _worst_line(row: Row, metric: Metric) -> str:
+    site = f"{re.sub(SCHEME, '', row.origin or '')} ({row.device or 'no device'})"
+    return f"{metric.label} {row.rank}. {site}: {_amount(row.value, metric)}"
+
+
+def _sections(
+    summary: Row, digest: Mapping[str, Row], worst: Sequence[Row]
+) -> dict[str, list[str]]:
+    measured, active, covered = (summary[name] for name in COVERAGE_COLUMNS)
+    return {
+        "Fleet health": [
+            f"Passing all core vitals: {_rate(summary, 'cwv_pass_rate')}",
+            f"Measured: {measured:,} sites of {active:,} active ({_percentage(covered)})",
+            *(_metric_line(summary, m) for m in METRICS),
+        ],
+        "Stricter targets": [
+            f"{m.label} at most {m.target:,}{m.unit}: {_rate(summary, f'{m.name}_target_rate')}"
             for m in CORE
-        )
-    )
-
-
-def _change_lines(kinds: Sequence[changes.Change]) -> Column:
-    def line(change: changes.Change) -> Column:
-        entry = F.col("changes")[change.category]
-        text = (
-            F.when(entry.status == "no_previous_month", "no previous month to compare with")
-            .when(entry.status == "no_changes", "none")
-            .when(F.lit(not change.crosses_limits), entry.examples)
-            .otherwise(F.format_string("%,d, led by %s", entry.n, entry.examples))
-        )
-        return F.concat(F.lit(f"{change.metric.name.upper()}: "), text)
-
-    return F.array(*map(line, kinds))
-
-
-def _worst_lines(metric: Metric) -> Column:
-    def line(row: Column) -> Column:
-        return F.format_string(
-            f"{metric.name.upper()} %d. %s (%s): %s",
-            row["rank"],
-            without_scheme(row.origin),
-            F.coalesce(row.device, F.lit("no device")),
-            format_value(row.value, metric),
-        )
-
-    return F.transform(F.filter("worst", lambda row: row.metric == metric.name), line)
-
-
-def _paragraph(section: Column) -> Column:
-    return F.concat_ws("\n- ", section.heading, section.lines)
+        ],
+        "Fell from good to poor": [_change_line(digest, c) for c in changes.REGRESSIONS],
+        "Largest increases": [_change_line(digest, changes.LCP_INCREASE)],
+        "Worst sites": [_worst_line(row, m) for m in CORE for row in worst if row.metric == m.name],
+        "Rose from poor to good": [_change_line(digest, c) for c in changes.IMPROVEMENTS],
+    }
 
 
 def assemble_document(
@@ -112,55 +97,33 @@ def assemble_document(
 
     ``links`` maps the names of dashboards to their addresses.
     """
-    label = F.lit(month_label(month)).cast("string")
-    parts = side_by_side(
-        summary,
-        digest.agg(
-            F.sort_array(
-                F.collect_list(F.struct("category", F.struct("n", "examples", "status")))
-            ).alias("changes")
-        ),
-        worst.agg(F.sort_array(F.collect_list(F.struct(*worst.columns))).alias("worst")),
-    ).withColumn("changes", F.map_from_entries("changes"))
-    sections = {
-        "Fleet health": _health_lines(),
-        "Stricter targets": _target_lines(),
-        "Fell from good to poor": _change_lines(changes.REGRESSIONS),
-        "Largest increases": _change_lines([changes.LCP_INCREASE]),
-        "Worst sites": F.concat(*map(_worst_lines, CORE)),
-        "Rose from poor to good": _change_lines(changes.IMPROVEMENTS),
-    }
+    spark, label = summary.sparkSession, month_label(month)
+    (figures,), entries, ranked = run_together(spark, summary.collect, digest.collect, worst.collect)
+    moves, ranked = {row.category: row for row in sorted(entries)}, sorted(ranked)
+
+    title = f"Web vitals report for {label}" if label else "Web vitals report"
+    sections = _sections(figures, moves, ranked)
     if links:
-        sections["Dashboards"] = F.lit([f"{name}: {address}" for name, address in links.items()])
-    rendered = parts.withColumns(
-        {
-            "title": F.concat_ws(" for ", F.lit("Web vitals report"), label),
-            "sections": F.array(
-                *(
-                    F.struct(F.lit(heading).alias("heading"), lines.alias("lines"))
-                    for heading, lines in sections.items()
-                )
-            ),
-        }
-    )
-    scorecard = (
-        F.expr(f"named_struct('value', {stat}, 'delta', {stat}_delta) AS {stat}")
-        for stat in RATES + MEANS
-    )
-    document = F.struct(
-        "title",
-        label.alias("month"),
-        F.concat_ws("\n\n", "title", F.transform("sections", _paragraph)).alias("text"),
-        "sections",
-        F.struct(*COVERAGE_COLUMNS).alias("coverage"),
-        F.struct(*scorecard).alias("scorecard"),
-        "changes",
-        "worst",
-    )
-    return rendered.select(
-        label.alias("month_label"),
-        F.to_json(document, {"ignoreNullFields": "false"}).alias("document"),
-    )
+        sections["Dashboards"] = [f"{name}: {address}" for name, address in links.items()]
+    paragraphs = ("\n- ".join([heading, *lines]) for heading, lines in sections.items())
+    document = {
+        "title": title,
+        "month": label,
+        "text": "\n\n".join([title, *paragraphs]),
+        "sections": [{"heading": heading, "lines": lines} for heading, lines in sections.items()],
+        "coverage": {name: figures[name] for name in COVERAGE_COLUMNS},
+        "scorecard": {
+            stat: {"value": figures[stat], "delta": figures[f"{stat}_delta"]}
+            for stat in RATES + MEANS
+        },
+        "changes": {
+            category: {"n": row.n, "examples": row.examples, "status": row.status}
+            for category, row in moves.items()
+        },
+        "worst": [row.asDict() for row in ranked],
+    }
+    encoded = json.dumps(document, ensure_ascii=False)
+    return small_frame(spark, [(label, encoded)], "month_label string, document string")
 
 
 def report_document(
@@ -171,10 +134,10 @@ def report_document(
 ) -> DataFrame:
     """The month's finished report as one row of JSON, ready to post. Nothing is sent."""
     month = resolve_month(fact, month)
-    return assemble_document(
-        fleet_summary(fact, registry, month),
-        changes.change_digest(fact, month),
-        worst_per_metric(fact, month),
-        month,
-        links,
+    tables = run_together(
+        fact.sparkSession,
+        lambda: fleet_summary(fact, registry, month),
+        lambda: changes.change_digest(fact, month),
+        lambda: worst_per_metric(fact, month),
     )
+    return assemble_document(*tables, month, links)

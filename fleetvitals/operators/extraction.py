@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from fleetvitals.functions.months import check_month, month_range
+from fleetvitals.operators.joins import lookup_join
 from fleetvitals.operators.slices import active_sites, stack
 from fleetvitals.schemas import FACT, NAVIGATION_TYPES, SITE_ATTRIBUTES, SOURCE
 
@@ -35,14 +36,12 @@ def enrich(
 ) -> DataFrame:
     """The 45-column fact rows of the active sites, with today's attributes frozen into them.
 
-    ``source`` may be a stream. The registry grows with the fleet, so the join carries no
-    broadcast hint: Spark broadcasts it while it is under the configured threshold, and beyond
-    that shuffles both sides and splits hot origins.
+    ``source`` may be a stream. Most of it is the rest of the web, which ``lookup_join`` drops at
+    the scan unless the fleet has millions of sites.
     """
     sites = active_sites(registry).select("origin", *SITE_ATTRIBUTES)
     return (
-        scan_source(source, months)
-        .join(sites, "origin")
+        lookup_join(scan_source(source, months), sites, "origin")
         .withColumn("extracted_at", F.lit(now))
         .selectExpr(*map(_fact_column, FACT))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import month_index, month_key
 from fleetvitals.metrics import CORE, DEVICES, LCP, Metric
-from fleetvitals.operators.series import along_series, series_months, with_month_before
+from fleetvitals.operators.series import along_series, series_months, series_steps
 from fleetvitals.operators.skew import ascending, first_per_group
 from fleetvitals.operators.slices import latest_month
 from fleetvitals.schemas import SERIES_KEY, SITE_ATTRIBUTES
@@ -31,7 +31,7 @@ def rating_transitions(fact: DataFrame, devices: Sequence[str] = DEVICES) -> Dat
 
     same_start = Window.partitionBy("yyyymm", "metric", "from_rating")
     return (
-        with_month_before(series_months(fact, devices, **ratings), *ratings)
+        series_steps(fact, devices, **ratings)
         .select("yyyymm", vitals.per_metric(CORE, move))
         .where(F.col("from_rating").isNotNull())
         .groupBy("yyyymm", "metric", "from_rating", "to_rating")
@@ -81,7 +81,7 @@ def platform_upgrade_impact(fact: DataFrame, devices: Sequence[str] = DEVICES) -
 
     Steps from a version to itself are the comparison group.
     """
-    months = series_months(
+    steps = series_steps(
         fact,
         devices,
         version=F.max(F.nullif(F.col("platform_version"), F.lit(""))),
@@ -98,8 +98,7 @@ def platform_upgrade_impact(fact: DataFrame, devices: Sequence[str] = DEVICES) -
         }
 
     return (
-        with_month_before(months, "version", *_CORE_NAMES)
-        .withColumnsRenamed({"prev_version": "from_version", "version": "to_version"})
+        steps.withColumnsRenamed({"prev_version": "from_version", "version": "to_version"})
         .dropna(subset=["from_version", "to_version"])
         .groupBy("from_version", "to_version")
         .agg(vitals.per_metric(CORE, impact))

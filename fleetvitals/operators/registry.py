@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions import vitals
 from fleetvitals.functions.text import active_flag, is_blank, strip_slashes
 from fleetvitals.operators.skew import first_per_group, top_per_group
-from fleetvitals.operators.slices import side_by_side, stack
+from fleetvitals.operators.slices import stack
 from fleetvitals.schemas import REGISTRY, SITE_FIELDS
 
 ISSUE_EXAMPLES = 5
@@ -53,36 +53,35 @@ def as_registry_rows(sites: DataFrame, now: datetime) -> DataFrame:
 
 def registry_issues(listed: DataFrame, list_key: Sequence[str] = ()) -> DataFrame:
     """Always three rows: blank, non-https and duplicate origins, with the first five of each."""
-    position = F.struct(*list_key, "line_no").alias("position")
-    site = [*list_key, "origin"]
-    named = normalize_origins(listed.withColumn("raw_origin", F.col("origin")))
-    blank = blank_origins(listed)
-    not_https = named.where(~F.col("raw_origin").startswith("https://"))
-    # The earliest duplicates overall are among the earliest few lines of their own origin.
-    early_lines = top_per_group(named, site, ["line_no"], ISSUE_EXAMPLES + 1)
-
-    def examples(rows: DataFrame, shown: str, issue: str) -> DataFrame:
-        first = rows.select(position, F.col(shown).cast("string").alias("shown"))
-        in_order = F.sort_array(F.collect_list(F.struct("position", "shown")))
-        return (
-            first.orderBy("position", "shown")
-            .limit(ISSUE_EXAMPLES)
-            .agg(F.concat_ws(", ", in_order["shown"]).alias(f"{issue}_examples"))
-        )
+    position, site = F.struct(*list_key, "line_no").alias("position"), [*list_key, "origin"]
+    raw, stripped = F.col("origin"), strip_slashes(F.col("origin"))
+    blank = is_blank(stripped)
+    not_https = ~blank & ~raw.startswith("https://")
+    distinct_sites = F.count_distinct(*list_key, F.when(~blank, stripped))
+    counts = {
+        "blank": {"n": F.count_if(blank)},
+        "not_https": {"n": F.count_if(not_https)},
+        "duplicate": {"n": F.count_if(~blank) - distinct_sites},
+    }
 
-    findings = side_by_side(
-        blank.agg(F.count("*").alias("blank")),
-        not_https.agg(F.count("*").alias("not_https")),
-        named.agg((F.count("*") - F.count_distinct(*site)).alias("duplicate")),
-        examples(blank, "line_no", "blank"),
-        examples(not_https, "raw_origin", "not_https"),
-        examples(early_lines.where(F.col("place") > 1), "origin", "duplicate"),
+    misspelt = listed.where(blank | not_https).select(
+        F.when(blank, "blank").otherwise("not_https").alias("issue"),
+        F.when(blank, F.col("line_no").cast("string")).otherwise(raw).alias("shown"),
+        position,
+    )
+    # The earliest duplicates overall are among the earliest few lines of their own origin.
+    repeated = (
+        top_per_group(normalize_origins(listed), site, ["line_no"], ISSUE_EXAMPLES + 1)
+        .where(F.col("place") > 1)
+        .select(F.lit("duplicate").alias("issue"), F.col("origin").alias("shown"), position)
+    )
+    examples = top_per_group(stack(misspelt, repeated), ["issue"], ["position"], ISSUE_EXAMPLES)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "shown")))
+    return (
+        stack(listed.agg(vitals.as_rows("issue", counts)), examples)
+        .groupBy("issue")
+        .agg(F.max("n").alias("n"), F.concat_ws(", ", in_order["shown"]).alias("examples"))
     )
-    issues = {
-        issue: {"n": F.col(issue), "examples": F.col(f"{issue}_examples")}
-        for issue in ("blank", "not_https", "duplicate")
-    }
-    return findings.select(vitals.as_rows("issue", issues))
 
 
 def already_registered(sites: DataFrame, registry: DataFrame) -> DataFrame:

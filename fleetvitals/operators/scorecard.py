@@ -32,26 +32,22 @@ def month_statistics(fact: DataFrame, month: int | None = None) -> DataFrame:
         *map(vitals.is_good, METRICS),
         *map(vitals.meets_target, CORE),
     ]
-    by_month = (
+    figures = F.array(*map(exact.rate, conditions), *map(vitals.report_mean, METRICS))
+    is_current = F.col("yyyymm") == month
+    change = F.zip_with("later", "earlier", lambda a, b: exact.difference(a, b, _FINEST_DECIMALS))
+    return (
         fact.where(F.col("yyyymm").isin(month, previous_month(month)))
         .groupBy("yyyymm")
+        .agg(figures.alias("figures"))
         .agg(
-            *(exact.rate(condition).alias(name) for name, condition in zip(RATES, conditions)),
-            *(vitals.report_mean(m).alias(name) for name, m in zip(MEANS, METRICS)),
+            F.max(F.when(is_current, F.col("figures"))).alias("later"),
+            F.max(F.when(~is_current, F.col("figures"))).alias("earlier"),
+        )
+        .withColumn("change", change)
+        .selectExpr(
+            *(f"later[{i}] AS {name}" for i, name in enumerate(RATES + MEANS)),
+            *(f"change[{i}] AS {name}_delta" for i, name in enumerate(RATES + MEANS)),
         )
-    )
-    figures, is_current = F.struct(*RATES, *MEANS), F.col("yyyymm") == month
-    return by_month.agg(
-        F.max(F.when(is_current, figures)).alias("later"),
-        F.max(F.when(~is_current, figures)).alias("earlier"),
-    ).select(
-        "later.*",
-        *(
-            exact.difference(f"later.{name}", f"earlier.{name}", _FINEST_DECIMALS).alias(
-                f"{name}_delta"
-            )
-            for name in RATES + MEANS
-        ),
     )
 
 
@@ -65,16 +61,13 @@ def fleet_summary(fact: DataFrame, registry: DataFrame, month: int | None = None
 
 def as_scorecard(summary: DataFrame, month: int | None) -> DataFrame:
     """A ``fleet_summary`` with one row per statistic, saying whether it got better or worse."""
-
-    def line(name: str) -> dict[str, Column]:
-        delta = F.col(f"{name}_delta")
-        up, down = ("better", "worse") if name in RATES else ("worse", "better")
-        direction = F.when(delta > 0, up).when(delta < 0, down).when(delta == 0, "flat")
-        return {"value": F.col(name), "delta": delta, "direction": direction}
-
-    return summary.select(
+    lines = {name: {"value": name, "delta": f"{name}_delta"} for name in RATES + MEANS}
+    gain = F.when(F.col("stat").isin(*RATES), F.col("delta")).otherwise(-F.col("delta"))
+    direction = F.when(gain > 0, "better").when(gain < 0, "worse").when(gain == 0, "flat")
+    return summary.select(vitals.as_rows("stat", lines), *COVERAGE_COLUMNS).select(
         F.lit(month_label(month)).cast("string").alias("month_label"),
-        vitals.as_rows("stat", {name: line(name) for name in RATES + MEANS}),
+        *("stat", "value", "delta"),
+        direction.alias("direction"),
         *COVERAGE_COLUMNS,
     )
 

@@ -9,35 +9,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetvitals.functions import vitals
 from fleetvitals.functions.months import month_index
 from fleetvitals.operators.slices import on_devices
 from fleetvitals.schemas import SERIES_KEY
 
 
-def series_months(fact: DataFrame, devices: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One row per series and month with the ``aggregates`` and ``step``, the month's index."""
+def month_before(name: str, window: WindowSpec) -> Column:
+    """The column's value one calendar month earlier. Unlike a bare ``lag``, null after a gap."""
+    follows = F.lag("step").over(window) == F.col("step") - 1
+    return F.when(follows, F.lag(name).over(window))
+
+
+def _slots(devices: Sequence[str]) -> dict[str, str]:
+    """A safe column name for each device, whatever its text."""
+    return {device: f"device_{index}" for index, device in enumerate(devices)}
+
+
+def _site_months(fact: DataFrame, slots: dict[str, str], **aggregates: Column) -> DataFrame:
+    """One row per site and month, with a struct of the ``aggregates`` for each device it has.
+
+    Stored rows are sorted by site, so with its devices side by side far fewer are shuffled.
+    """
+    figures = F.struct(*(value.alias(name) for name, value in aggregates.items()))
     return (
-        on_devices(fact, devices)
-        .groupBy(*SERIES_KEY, "yyyymm")
-        .agg(
-            month_index(F.col("yyyymm")).alias("step"),
-            *(value.alias(name) for name, value in aggregates.items()),
-        )
+        on_devices(fact, list(slots))
+        .groupBy("origin", "yyyymm")
+        .pivot("device", list(slots))
+        .agg(F.when(F.count("device") > 0, figures))
+        .toDF("origin", "yyyymm", *slots.values())
+        .withColumn("step", month_index(F.col("yyyymm")))
     )
 
 
-def along_series() -> WindowSpec:
-    """The window over a series' months, oldest first."""
-    return Window.partitionBy(*SERIES_KEY).orderBy("step")
+def _by_device(site_months: DataFrame, figures: dict[str, dict[str, str]]) -> DataFrame:
+    rows = site_months.select("origin", "yyyymm", "step", vitals.as_rows("device", figures))
+    return rows.where("now IS NOT NULL")
 
 
-def month_before(name: str, window: WindowSpec | None = None) -> Column:
-    """The column's value one calendar month earlier. Unlike a bare ``lag``, null after a gap."""
-    window = window or along_series()
-    follows = F.lag("step").over(window) == F.col("step") - 1
-    return F.when(follows, F.lag(name).over(window))
+def series_months(fact: DataFrame, devices: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per series and month with the ``aggregates`` and ``step``, the month's index."""
+    slots = _slots(devices)
+    figures = {device: {"now": slot} for device, slot in slots.items()}
+    rows = _by_device(_site_months(fact, slots, **aggregates), figures)
+    return rows.select(*SERIES_KEY, "yyyymm", "step", "now.*")
 
 
-def with_month_before(months: DataFrame, *names: str) -> DataFrame:
-    """Add ``month_before`` of each named column as ``prev_<name>``."""
-    return months.withColumns({f"prev_{name}": month_before(name) for name in names})
+def series_steps(fact: DataFrame, devices: Sequence[str], **aggregates: Column) -> DataFrame:
+    """``series_months`` with each aggregate's ``month_before`` beside it as ``prev_<name>``."""
+    slots, along_site = _slots(devices), Window.partitionBy("origin").orderBy("step")
+    months = _site_months(fact, slots, **aggregates).withColumns(
+        {f"prev_{slot}": month_before(slot, along_site) for slot in slots.values()}
+    )
+    figures = {device: {"now": slot, "before": f"prev_{slot}"} for device, slot in slots.items()}
+    earlier = (f"before.{name} AS prev_{name}" for name in aggregates)
+    return _by_device(months, figures).selectExpr(*SERIES_KEY, "yyyymm", "step", "now.*", *earlier)
+
+
+def along_series() -> WindowSpec:
+    """The window over a series' months, oldest first."""
+    return Window.partitionBy(*SERIES_KEY).orderBy("step")

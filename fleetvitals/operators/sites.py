@@ -10,7 +10,7 @@ from fleetvitals.functions.months import month_start
 from fleetvitals.metrics import ALL_P75, CORE, DEVICES, LCP, METRICS, RATINGS, Metric
 from fleetvitals.operators.fleet import p75_trend
 from fleetvitals.operators.skew import ascending, first_per_group
-from fleetvitals.operators.slices import month_rows, on_devices, site_latest, slice_fact
+from fleetvitals.operators.slices import month_rows, of_site, on_devices, site_latest, slice_fact
 from fleetvitals.schemas import FACT_KEY, NAVIGATION_TYPES
 
 INFO_COLUMNS = ("dealer_name", "oem_brand", "state", "platform_version")
@@ -27,8 +27,8 @@ LATEST_MONTH_COLUMNS = (
 
 def site_info(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """Per site: its newest month and the attributes frozen in one row of that month."""
-    rows = site_latest(fact, origin).select("origin", "yyyymm", *INFO_COLUMNS)
-    return first_per_group(rows, ["origin"], ascending(*INFO_COLUMNS))
+    rows = of_site(fact, origin).select("origin", "yyyymm", *INFO_COLUMNS)
+    return first_per_group(rows, ["origin"], [F.desc("yyyymm"), *ascending(*INFO_COLUMNS)])
 
 
 def site_status(

@@ -1,4 +1,4 @@
-"""Ranking and joining that stay parallel when one key holds a large part of all rows.
+"""Ranks and group aggregates that stay parallel when one key holds a large part of all rows.
 
 Every helper is exact. Hot groups are reduced before the shuffle or split across tasks; no row
 is sampled away.
@@ -9,8 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is crowded, and is joined in up to LANES separate pieces.
-CROWDED_ROWS = 256
+# A salted group is worked on in up to this many separate pieces.
 LANES = 1024
 
 _BANDS_PER_E_FOLD = 256
@@ -96,7 +95,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return counts.groupBy(*keys).agg(median.alias(name))
 
 
-def _lane_of(*columns: str) -> Column:
+def lane_of(*columns: str) -> Column:
+    """A salt made from the row's own values, so that a retried task deals its rows alike."""
     return F.pmod(F.xxhash64(*columns), F.lit(LANES))
 
 
@@ -109,7 +109,7 @@ def _with_group_aggregate(
     name: str,
 ) -> DataFrame:
     """An aggregate over a window, but with groups salted into lanes. Only lane results meet."""
-    salted = rows.withColumn("_lane", _lane_of(salt))
+    salted = rows.withColumn("_lane", lane_of(salt))
     lanes = (
         salted.groupBy(key, "_lane")
         .agg(per_lane.alias(name))
@@ -126,58 +126,3 @@ def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFram
 def with_group_count(rows: DataFrame, key: str, member: str, name: str) -> DataFrame:
     """Add the number of rows with the same non-null ``key``, whose ``member`` tells them apart."""
     return _with_group_aggregate(rows, key, member, F.count("*"), F.sum, name)
-
-
-def _bundles(rows: DataFrame) -> DataFrame:
-    """Exact copies packed into numbered bundles, each standing for up to ``CROWDED_ROWS`` rows.
-
-    A hash cannot tell copies apart and a random salt would not survive a task retry, but the
-    bundle number does both.
-    """
-    copies, size = F.col("count"), F.lit(CROWDED_ROWS)
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .withColumn("_bundle", F.explode(F.sequence(F.lit(0), copies - 1, size)))
-        .select(*rows.columns, "_bundle", F.least(copies - F.col("_bundle"), size).alias("copies"))
-    )
-
-
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join where repeats multiply. Each result row stands for ``copies`` equal pairs.
-
-    Adaptive execution splits a join by the size of its input, so it misses a key whose few
-    megabytes of repeats multiply into a huge output. One counting job looks for such a key.
-    Without one this is a plain join. With one, copies are bundled, a key's left rows are dealt
-    into lanes, and its right rows are repeated once per lane in use.
-    """
-    if left.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS).isEmpty():
-        return left.join(right, list(keys)).withColumn("copies", F.lit(1))
-
-    lane = [*keys, "_lane"]
-    dealt = _bundles(left).withColumn("_lane", _lane_of(*left.columns, "_bundle"))
-    partners = (
-        _bundles(right)
-        .select(*right.columns, F.col("copies").alias("_partners"))
-        .join(dealt.select(*lane).distinct(), list(keys))
-    )
-    tasks = _cluster_cores(left)
-    return (
-        dealt.repartition(tasks, *lane)
-        .join(partners.repartition(tasks, *lane).hint("merge"), lane)
-        .withColumn("copies", F.col("copies") * F.col("_partners"))
-        .drop("_lane", "_bundle", "_partners")
-    )
-
-
-def unpack_copies(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Repeat each row ``copies`` times, sorting by ``order`` first, while they are still few."""
-    if order:
-        rows = rows.repartitionByRange(_cluster_cores(rows), *order).sortWithinPartitions(*order)
-    repeated = rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.drop("copies")
-
-
-def _cluster_cores(rows: DataFrame) -> int:
-    """A task count for shuffles that adaptive execution must not merge, because rows grow after."""
-    return rows.sparkSession.sparkContext.defaultParallelism

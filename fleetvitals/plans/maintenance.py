@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.months import check_month
 from fleetvitals.metrics import CORE_P75
 from fleetvitals.operators.extraction import month_row_counts
+from fleetvitals.operators.joins import sift
 from fleetvitals.operators.quality import drop_repeats, repeated_keys
+from fleetvitals.operators.slices import stack
 from fleetvitals.schemas import FACT_KEY
 from fleetvitals.session import checkpoint
 from fleetvitals.sources.warehouse import Warehouse
@@ -34,13 +36,17 @@ def repair_duplicates(warehouse: Warehouse) -> DataFrame:
     before = table.row_counts(removed)
     expected = {month: before[month] - surplus for month, surplus in removed.items()}
 
+    def repair(stored: DataFrame) -> DataFrame:
+        doubtful, single = sift(stored, repeats.select(*FACT_KEY), sum(removed.values()))
+        return stack(single, drop_repeats(doubtful))
+
     def verify(repaired: DataFrame) -> None:
         kept = dict(month_row_counts(repaired).collect())
         if kept != expected:
             raise RuntimeError(f"repair would keep {kept} rows per month instead of {expected}")
 
     if removed:
-        table.rewrite(removed, drop_repeats, verify)
+        table.rewrite(removed, repair, verify)
     log.info("removed %d repeated rows from %d months", sum(removed.values()), len(removed))
 
     stored = table.read().where(F.col("yyyymm").isin(list(removed))).alias("stored")

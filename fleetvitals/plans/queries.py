@@ -49,7 +49,7 @@ def _with_registry(spark: SparkSession, folder: str) -> Warehouse:
 
 def _with_fact(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    warehouse.fact.append(read_fact(spark, folder))
+    setup.import_history(warehouse, read_fact(spark, folder))
     return warehouse
 
 

@@ -1,6 +1,7 @@
 """Spark session set-up and the few session-level services that jobs share."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 8
+_SETTINGS_LOCK = threading.RLock()
 
 # Results do not depend on these settings; they only make the jobs faster and quieter.
 DEFAULT_SETTINGS = {
@@ -44,14 +46,29 @@ def build_session(
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the length of the block."""
-    original = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, original)
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of the block."""
+    with _SETTINGS_LOCK:
+        originals = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in originals.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The width of a shuffle that adaptive execution cannot size.
+
+    It is the cluster's cores, or ``spark.sql.shuffle.partitions`` where that was set higher.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(spark.sparkContext.defaultParallelism, configured)
 
 
 def shared_folder(spark: SparkSession) -> str:

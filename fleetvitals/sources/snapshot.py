@@ -15,6 +15,11 @@ from fleetvitals import schemas
 SNAPSHOT_TIME = datetime(2025, 3, 15, tzinfo=UTC)
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where a snapshot keeps the table of that name."""
+    return f"{folder}/{table}.parquet"
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order, from the Parquet data at ``path``."""
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
@@ -22,34 +27,34 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fleet's history: measurements by month, origin and device, with site attributes."""
-    return read_parquet(spark, f"{folder}/cwv_monthly.parquet", schemas.FACT)
+    return read_parquet(spark, table_path(folder, "cwv_monthly"), schemas.FACT)
 
 
 def read_source(spark: SparkSession, folder: str) -> DataFrame:
     """The public monthly measurements of the whole web."""
-    return read_parquet(spark, f"{folder}/device_summary.parquet", schemas.SOURCE)
+    return read_parquet(spark, table_path(folder, "device_summary"), schemas.SOURCE)
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The stored site registry."""
-    return read_parquet(spark, f"{folder}/origins.parquet", schemas.REGISTRY)
+    return read_parquet(spark, table_path(folder, "origins"), schemas.REGISTRY)
 
 
 def read_site_list(spark: SparkSession, folder: str) -> DataFrame:
     """A full site list that has not been loaded yet, every field as text."""
-    return read_parquet(spark, f"{folder}/registry_export.parquet", schemas.SITE_LIST)
+    return read_parquet(spark, table_path(folder, "registry_export"), schemas.SITE_LIST)
 
 
 def read_site_list_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Small site lists to append or merge, each with the time it was sent."""
-    return read_parquet(spark, f"{folder}/registry_additions.parquet", schemas.SITE_LIST_BATCHES)
+    return read_parquet(spark, table_path(folder, "registry_additions"), schemas.SITE_LIST_BATCHES)
 
 
 def read_site_list_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Hand-made site lists as numbered lines of raw CSV text."""
-    return read_parquet(spark, f"{folder}/registry_files.parquet", schemas.SITE_LIST_LINES)
+    return read_parquet(spark, table_path(folder, "registry_files"), schemas.SITE_LIST_LINES)
 
 
 def read_job_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log of warehouse queries and the bytes they scanned."""
-    return read_parquet(spark, f"{folder}/query_jobs.parquet", schemas.JOB_LOG)
+    return read_parquet(spark, table_path(folder, "query_jobs"), schemas.JOB_LOG)

@@ -151,20 +151,20 @@ class PartitionedTable(Table):
     def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
         return rows.where(F.col(self.partition_column).isin(list(partitions)))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         """Rows in table order, a large partition spread over many tasks and small ones merged."""
         data_columns = [name for name in self.schema.names if name != self.partition_column]
         conformed = self._conform(rows, [*data_columns, self.partition_column])
-        return conformed.hint("rebalance", self.partition_column)
+        return conformed.hint("rebalance", self.partition_column) if shuffle else conformed
 
     def _write(self, laid_out: DataFrame, overwrite: bool) -> None:
         clustered = laid_out.sortWithinPartitions(self.partition_column, *self.cluster_by)
         self._insert(clustered, overwrite)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the stored ones."""
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add ``rows`` to the stored ones. Without ``shuffle`` each task writes what it holds."""
         self._finish_rewrites()
-        self._write(self._laid_out(rows), overwrite=False)
+        self._write(self._laid_out(rows, shuffle), overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make ``rows`` the only rows of ``partitions``. One that receives none ends up empty."""

@@ -1,7 +1,7 @@
 """The streaming jobs as functions of a session and a snapshot folder.
 
-Each replays a whole table into a scratch warehouse in several deliveries. The job is stopped
-after every delivery and resumed from its checkpoint, and the table that it kept is returned.
+Each replays a whole table into a scratch warehouse in several batches and returns the table that
+the job kept. Where the table is delivered in parts, the job stops and resumes between them.
 """
 
 from collections.abc import Callable
@@ -10,71 +10,70 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from fleetvitals import schemas
 from fleetvitals.metrics import CORE_P75
 from fleetvitals.schemas import FACT_KEY
-from fleetvitals.sources.snapshot import (
-    SNAPSHOT_TIME,
-    read_fact,
-    read_job_log,
-    read_registry,
-    read_site_list_batches,
-    read_source,
-)
+from fleetvitals.sources.snapshot import SNAPSHOT_TIME, read_registry, table_path
 from fleetvitals.sources.warehouse import Warehouse
-from fleetvitals.streaming import ingest, registry, usage, vitals
+from fleetvitals.streaming import alerts, ingest, registry, usage, vitals
 from fleetvitals.streaming.runner import Feed, replay
 
-DELIVERIES = 3
+BATCHES = 3
 
+# What is replayed of each table. No stream reads the fact table's other 38 columns.
+_REPLAYED = {
+    "device_summary": schemas.SOURCE,
+    "cwv_monthly": StructType([schemas.FACT[c] for c in (*FACT_KEY, *CORE_P75, "extracted_at")]),
+    "registry_additions": schemas.SITE_LIST_BATCHES,
+    "query_jobs": schemas.JOB_LOG,
+}
 
-def _stream(rows: DataFrame, job: Callable[[Warehouse, Feed], StreamingQuery]) -> Warehouse:
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    feed = Feed(warehouse.path("inbox"))
-    for _ in replay(rows, feed, DELIVERIES):
+
+def _stream(
+    spark: SparkSession, folder: str, table: str, job: Callable[[Warehouse, Feed], StreamingQuery]
+) -> Warehouse:
+    warehouse, path = Warehouse.scratch(spark), table_path(folder, table)
+    for feed in replay(spark, path, _REPLAYED[table], warehouse.path("inbox"), BATCHES):
         job(warehouse, feed).awaitTermination()
     return warehouse
 
 
-def _fact_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fact row, without the 38 columns that no stream reads and a replay would only copy."""
-    return read_fact(spark, folder).select(*FACT_KEY, *CORE_P75, "extracted_at")
-
-
 def stream_source_ingest(
     spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The fact rows that streaming the source through the registry stores."""
     job = partial(ingest.ingest_source, registry=read_registry(spark, folder), now=now)
-    stored = ingest.streamed_fact(_stream(read_source(spark, folder), job))
+    stored = ingest.streamed_fact(_stream(spark, folder, "device_summary", job))
     return stored.select(*FACT_KEY, "dealer_name", "dealer_group", "platform_version", *CORE_P75)
 
 
 def stream_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly pass rates per device, kept current while fact rows arrive."""
-    warehouse = _stream(_fact_rows(spark, folder), vitals.track_pass_rates)
+    warehouse = _stream(spark, folder, "cwv_monthly", vitals.track_pass_rates)
     return vitals.pass_rates_table(warehouse).read()
 
 
 def stream_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every regression and improvement, raised once when both of its months have arrived."""
-    warehouse = _stream(_fact_rows(spark, folder), vitals.raise_change_alerts)
-    return vitals.alerts_table(warehouse).read()
+    warehouse = _stream(spark, folder, "cwv_monthly", alerts.raise_change_alerts)
+    return alerts.raised_alerts(warehouse)
 
 
 def stream_site_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Every site and device's newest measurements, kept current while fact rows arrive."""
-    warehouse = _stream(_fact_rows(spark, folder), vitals.track_site_status)
+    warehouse = _stream(spark, folder, "cwv_monthly", vitals.track_site_status)
     return vitals.site_status_table(warehouse).read().drop("extracted_at")
 
 
 def stream_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The registry that results from site lists arriving in any order."""
-    warehouse = _stream(read_site_list_batches(spark, folder), registry.track_registry)
+    warehouse = _stream(spark, folder, "registry_additions", registry.track_registry)
     return registry.live_registry(warehouse)
 
 
 def stream_daily_scan_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Daily query cost per workload, kept current while the job log arrives."""
-    warehouse = _stream(read_job_log(spark, folder), usage.track_daily_cost)
+    warehouse = _stream(spark, folder, "query_jobs", usage.track_daily_cost)
     return usage.daily_cost_table(warehouse).read()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetvitals.sources import files
+from fleetvitals.sources.snapshot import read_parquet
 from fleetvitals.sources.warehouse import Warehouse
 
 
@@ -48,16 +50,23 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStrea
     return rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
 
 
-def replay(rows: DataFrame, feed: Feed, deliveries: int) -> Iterator[int]:
-    """Deliver all of a table to a feed in parts, pausing after each to yield its number.
+def replay(
+    spark: SparkSession, table: str, schema: StructType, inbox: str, batches: int
+) -> Iterator[Feed]:
+    """Offer all of a stored ``table`` to a job in ``batches`` parts. Run the job on each feed.
 
-    Rows are dealt out by a hash of their content, so months and sites arrive in no order.
+    A table of enough files is streamed where it lies. One of fewer is dealt into ``inbox`` part by
+    part, by a hash of each row, so that months and sites arrive in no order.
     """
-    spark, outbox = rows.sparkSession, f"{feed.path}_outbox"
-    dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries:d})"))
+    rows = read_parquet(spark, table, schema)
+    if (file_count := len(rows.inputFiles())) >= batches:
+        yield Feed(table, max_files_per_batch=ceil(file_count / batches))
+        return
+    outbox = f"{inbox}_outbox"
+    dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {batches:d})"))
     dealt.write.partitionBy("delivery").parquet(outbox)
-    files.make_folder(spark, feed.path)
-    for number in range(deliveries):
+    files.make_folder(spark, inbox)
+    for number in range(batches):
         if files.exists(spark, part := f"{outbox}/delivery={number}"):
-            files.move(spark, part, f"{feed.path}/delivery={number}")
-        yield number
+            files.move(spark, part, f"{inbox}/delivery={number}")
+        yield Feed(inbox)

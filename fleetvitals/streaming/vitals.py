@@ -1,34 +1,24 @@
-"""Pass rates, site status and change alerts from arriving fact rows."""
+"""Pass rates and site status from arriving fact rows."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
 from fleetvitals import schemas
 from fleetvitals.functions import exact, vitals
-from fleetvitals.functions.months import month_index, month_key, next_month, previous_month
 from fleetvitals.metrics import CORE, CORE_P75
-from fleetvitals.operators.changes import IMPROVEMENTS, REGRESSIONS
-from fleetvitals.operators.extraction import month_row_counts
 from fleetvitals.operators.skew import first_per_group
-from fleetvitals.operators.slices import on_devices, stack
-from fleetvitals.schemas import FACT_KEY, SERIES_KEY
-from fleetvitals.session import setting
-from fleetvitals.sources.tables import PartitionedTable, SwapTable
+from fleetvitals.operators.slices import on_devices
+from fleetvitals.schemas import SERIES_KEY
+from fleetvitals.session import overridden
+from fleetvitals.sources.tables import SwapTable
 from fleetvitals.sources.warehouse import Warehouse
 from fleetvitals.streaming.keyed import KeyedTable
 from fleetvitals.streaming.runner import Feed, each_batch
 
-_ALERTS = (*REGRESSIONS, *IMPROVEMENTS)
 _STATUS_COLUMNS = (*SERIES_KEY, "yyyymm", *CORE_P75, "extracted_at")
 
-# Up to this many rows, a batch's sites are broadcast as hashes of eight bytes each.
-_BROADCAST_ROWS = 1_000_000
-
 
 def pass_rates_table(warehouse: Warehouse) -> SwapTable:
     """The core pass rates per month and device."""
@@ -53,7 +43,7 @@ def track_pass_rates(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     writer = each_batch(rates, pass_rates_table(warehouse).replace).outputMode("complete")
     # A stream keeps the setting that it started with. The session's own, sized for the fact
     # table, would commit thousands of empty state files with every batch.
-    with setting(warehouse.spark, "spark.sql.shuffle.partitions", "2"):
+    with overridden(warehouse.spark, {"spark.sql.shuffle.partitions": "2"}):
         return feed.start(warehouse, "live_pass_rates", writer)
 
 
@@ -78,75 +68,3 @@ def track_site_status(
     )
     table = site_status_table(warehouse, buckets)
     return feed.start(warehouse, "live_site_status", each_batch(rows, table.upsert))
-
-
-def alerts_table(warehouse: Warehouse) -> PartitionedTable:
-    """Every regression and improvement raised so far, under the later of its two months."""
-    schema = StructType.fromDDL("origin string, device string, yyyymm long, category string")
-    return warehouse.partitioned_table("change_alerts", schema, cluster_by=SERIES_KEY)
-
-
-def _evidence(rows: DataFrame) -> DataFrame:
-    """Each row as two bit sets over the alerts: those it ``opens`` and those it ``closes``."""
-
-    def bits(is_later_month: bool) -> Column:
-        ends = (
-            (vitals.is_poor if alert.rises == is_later_month else vitals.is_good)(alert.metric)
-            for alert in _ALERTS
-        )
-        return reduce(operator.add, (F.when(e, 1 << i).otherwise(0) for i, e in enumerate(ends)))
-
-    return (
-        rows.where(F.col("device").isNotNull())
-        .select(*FACT_KEY, bits(False).alias("opens"), bits(True).alias("closes"))
-        .where(F.col("opens") != 0)
-    )
-
-
-def _alerts_in(evidence: DataFrame, months: list[int]) -> DataFrame:
-    """The alerts of ``months``: opened in the month before and closed in the month itself."""
-    yyyymm = F.col("yyyymm")
-    opened = evidence.where(yyyymm.isin([previous_month(month) for month in months])).select(
-        month_key(month_index(yyyymm) + 1).alias("yyyymm"), *SERIES_KEY, "opens"
-    )
-    closed = evidence.where(yyyymm.isin(months)).select(*FACT_KEY, "closes")
-    raised = F.bit_or("opens").bitwiseAND(F.bit_or("closes"))
-    return (
-        stack(opened, closed)
-        .groupBy(*FACT_KEY)
-        .agg(raised.alias("raised"))
-        .where(F.col("raised") != 0)
-        .select("*", F.posexplode(F.lit([a.category for a in _ALERTS])).alias("bit", "category"))
-        .where(F.bit_get("raised", "bit") == 1)
-        .select(*FACT_KEY, "category")
-    )
-
-
-def raise_change_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Append each alert to ``alerts_table`` once, as soon as both of its months have arrived.
-
-    Either month may come first, in any batch. A batch leaves two bytes of evidence per row in a
-    table, then looks only at the months next to its own, and if it is small, only at its sites.
-    """
-    schema = "yyyymm long, origin string, device string, opens byte, closes byte"
-    evidence = warehouse.partitioned_table(
-        "change_evidence", StructType.fromDDL(schema), cluster_by=SERIES_KEY
-    )
-    alerts = alerts_table(warehouse)
-
-    def apply(batch: DataFrame) -> None:
-        arrived = dict(month_row_counts(batch).collect())
-        if not arrived:
-            return
-        evidence.append(batch)
-        relevant = evidence.read()
-        if sum(arrived.values()) <= _BROADCAST_ROWS:
-            sites = F.broadcast(batch.select(F.xxhash64("origin").alias("site")).distinct())
-            relevant = relevant.join(sites, F.xxhash64("origin") == F.col("site"), "left_semi")
-        months = sorted({*arrived, *map(next_month, arrived)})
-        known = alerts.read().where(F.col("yyyymm").isin(months))
-        raised = _alerts_in(relevant, months)
-        alerts.append(raised.join(known, [*FACT_KEY, "category"], "left_anti"))
-
-    rows = _evidence(feed.read(warehouse.spark, schemas.FACT))
-    return feed.start(warehouse, "change_alerts", each_batch(rows, apply))

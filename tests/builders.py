@@ -46,6 +46,11 @@ def failing_on(rows: DataFrame, column: str, condition: str) -> DataFrame:
     return rows.repartition(2).withColumn(column, trap)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows``, the one that was finally run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def local_path(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 

@@ -11,11 +11,7 @@ from fleetvitals.operators.quality import drop_repeats
 from fleetvitals.sources.snapshot import read_fact, read_registry, read_source
 from fleetvitals.sources.warehouse import Warehouse
 from fleetvitals.sql import queries_with_sql
-from tests.builders import NOW
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.builders import NOW, plan_of
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,6 @@ import statistics
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetvitals.operators import identity, queries, skew
 from fleetvitals.operators.graph import connected_components
@@ -39,22 +38,9 @@ def test_exact_median(spark, values):
     }
 
 
-def test_a_crowded_join_has_every_pair_and_uses_many_tasks(spark):
-    left = [("hot", 0)] * 3000 + [("hot", n) for n in range(300)] + [("cold", None), (None, 1)]
-    right = [("hot", 0)] * 257 + [("hot", None), ("cold", 2), ("other", 3), (None, 1)]
-    joined = skew.many_to_many_join(
-        small_frame(spark, left, "key string, a long"),
-        small_frame(spark, right, "key string, b long"),
-        ["key"],
-    )
-    pairs = skew.unpack_copies(joined)
-    expected = Counter((k, a, b) for k, a in left for j, b in right if k == j and k)
-    assert {row[:3]: row[3] for row in listing(pairs.groupBy("key", "a", "b").count())} == expected
-    per_task = listing(pairs.groupBy(F.spark_partition_id()).count(), "count")
-    assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
-
-
-@pytest.mark.parametrize("name", ["largest_increases", "change_digest", "improvements"])
+@pytest.mark.parametrize(
+    "name", ["largest_increases", "change_digest", "improvements", "regressions"]
+)
 def test_change_lists_of_a_series_with_hundreds_of_rows(spark, tmp_path, name):
     draw = random.Random(3)
     rows = [

@@ -10,10 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetvitals import schemas
 from fleetvitals.metrics import CORE_P75
-from fleetvitals.sources.snapshot import read_registry
+from fleetvitals.sources.snapshot import read_fact, read_registry, table_path
 from fleetvitals.sql import equivalent_sql
-from fleetvitals.streaming import ingest, registry, usage, vitals
-from fleetvitals.streaming.runner import Feed
+from fleetvitals.streaming import alerts, ingest, queries, registry, usage, vitals
+from fleetvitals.streaming.runner import Feed, replay
 from tests.builders import NOW, contents, data_files, listing, local_path, measured
 from tests.comparison import assert_matches_sql
 
@@ -33,8 +33,8 @@ STREAMS = {
     ),
     "stream_change_alerts": (
         "cwv_monthly",
-        vitals.raise_change_alerts,
-        lambda w: vitals.alerts_table(w).read(),
+        alerts.raise_change_alerts,
+        alerts.raised_alerts,
     ),
     "stream_site_latest": (
         "cwv_monthly",
@@ -87,24 +87,32 @@ def test_a_crash_and_another_order_change_nothing(spark, warehouse, awkward, tmp
     assert_matches_sql(result(warehouse), equivalent_sql("streaming", name), awkward)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_an_alert_is_raised_when_its_second_month_arrives(
-    warehouse, tmp_path, monkeypatch, broadcast_rows
-):
+def test_an_alert_is_raised_when_its_second_month_arrives(warehouse, tmp_path):
     def alerts_after(*rows, years_old=0):
         path = deliver(tmp_path, list(rows))
         stamp = path.stat().st_mtime - years_old * 365 * 86_400
         os.utime(path, (stamp, stamp))
-        vitals.raise_change_alerts(warehouse, Feed(str(tmp_path))).awaitTermination()
-        return contents(vitals.alerts_table(warehouse).read(), "yyyymm", "category")
+        alerts.raise_change_alerts(warehouse, Feed(str(tmp_path))).awaitTermination()
+        return contents(alerts.raised_alerts(warehouse), "yyyymm", "category")
 
-    monkeypatch.setattr(vitals, "_BROADCAST_ROWS", broadcast_rows)
     december, january = measured(202512, "a", lcp=1000), measured(202601, "a", lcp=9000)
     assert alerts_after(january) == []
     assert alerts_after(december, years_old=2) == [(202601, "lcp_regression")]
     assert alerts_after(december, january) == [(202601, "lcp_regression")]
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, tmp_path):
+    table = table_path(str(tmp_path), "cwv_monthly")
+    read_fact(spark, awkward).write.partitionBy("yyyymm").parquet(table)
+    (feed,) = replay(spark, table, schemas.FACT, str(tmp_path / "inbox"), batches=3)
+    assert feed.path == table and feed.max_files_per_batch < len(data_files(table))
+
+    settings = spark.conf.getAll
+    raised = queries.stream_change_alerts(spark, str(tmp_path))
+    assert_matches_sql(raised, equivalent_sql("streaming", "stream_change_alerts"), awkward)
+    assert spark.conf.getAll == settings
+
+
 def test_a_running_stream_rewrites_only_the_bucket_that_a_batch_touches(warehouse, tmp_path):
     deliver(tmp_path, [measured(202512, f"site{n}", lcp=1) for n in range(40)])
     feed = Feed(str(tmp_path), interval="100 milliseconds")

@@ -3,7 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
-from fleetvitals.plans.setup import create_tables
+from fleetvitals.plans import setup
+from fleetvitals.sources.snapshot import read_fact
 from fleetvitals.sources.tables import PartitionedTable
 from fleetvitals.sources.warehouse import Warehouse
 from tests.builders import contents, data_files, failing_on, measured, site
@@ -18,7 +19,7 @@ def reopened(warehouse):
 
 
 def test_tables_are_found_again_from_their_folders(spark, tmp_path, fact_of, registry_of):
-    warehouse = create_tables(spark, "found_again", str(tmp_path / "it's 100% here"))
+    warehouse = setup.create_tables(spark, "found_again", str(tmp_path / "it's 100% here"))
     for name in ("first", "second", "third"):
         warehouse.registry.replace(registry_of(site(name)))
     warehouse.registry.append(registry_of(site("extra")))
@@ -84,6 +85,18 @@ def test_files_are_sorted_by_origin_brand_and_region(warehouse, fact_of):
         assert len(keys) == len(rows) and keys == sorted(keys)
 
 
+def test_a_large_export_is_imported_whole_and_sorted(spark, warehouse, awkward, monkeypatch):
+    monkeypatch.setattr(setup, "_ROWS_PER_FULL_SPLIT", 1)
+    export = read_fact(spark, awkward).repartition(3)
+    setup.import_history(warehouse, export)
+    assert contents(warehouse.fact.read()) == contents(export)
+    january = data_files(f"{warehouse.fact.location}/yyyymm=202501")
+    assert len(january) == 3
+    for path in january:
+        origins = pq.ParquetFile(path).read(["origin"])["origin"].to_pylist()
+        assert origins == sorted(origins)
+
+
 def test_a_rejected_or_failed_rewrite_changes_nothing(warehouse, fact_of):
     def reject(_):
         raise RuntimeError("rejected")
