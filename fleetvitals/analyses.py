@@ -11,8 +11,10 @@ from fleetvitals.operators import (
     rankings,
     ratings,
     registry,
+    releases,
     scorecard,
     sites,
+    triage,
     usage,
     web,
 )
@@ -42,6 +44,8 @@ ANALYSES = {
         rankings.worst_per_metric,
         rankings.worst_ranks,
         rankings.worst_sites_per_group,
+        triage.regression_hotspots,
+        triage.pass_rate_what_if,
         sites.site_overview,
         sites.site_history,
         sites.site_p75_trend,
@@ -71,14 +75,17 @@ ANALYSES = {
         quality.month_continuity,
         quality.distribution_violations,
         quality.fact_source_reconcile,
+        quality.stale_attributes,
         quality.uncovered_sites,
         quality.repeated_keys,
+        releases.release_drift,
         usage.scan_cost,
         usage.monthly_scan_bill,
         usage.scan_cost_by_panel,
         usage.scan_cost_projection,
         trends.mix_adjusted_lcp_trend,
         trends.site_lcp_forecast,
+        trends.lcp_level_shifts,
         outlook.rating_outlook,
         lcp_causes.lcp_driver_model,
         segments.site_profile_segments,

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -18,6 +19,7 @@ from fleetvitals.plans import (
     dashboards,
     loading,
     maintenance,
+    modelling,
     registry,
     report,
     routines,
@@ -78,6 +80,10 @@ _ARGUMENTS = {
     "end": {"type": month, "help": "last month (default: the source's newest)"},
     "force": {"action": "store_true", "help": "replace months that already have rows"},
     "append": {"action": "store_true", "help": "add to the registry instead of replacing it"},
+    "split-csv": {
+        "action": "store_true",
+        "help": "share one huge file among tasks; no field may then hold a line break",
+    },
     "no-report": {"action": "store_true", "help": "do not write the monthly report"},
     "devices": {"nargs": "+", "choices": DEVICES, "default": DEVICES},
     "origin": {"help": "one site, exactly as it is registered"},
@@ -134,6 +140,7 @@ def run_first_run(warehouse: Warehouse, options: Options) -> bool:
         _source(warehouse, options),
         options.now,
         start=options.start,
+        multiline=not options.split_csv,
     )
     return _all_loaded(run.loads) and run.validation.passed
 
@@ -155,7 +162,9 @@ def run_update(warehouse: Warehouse, options: Options) -> bool:
 
 def run_load_registry(warehouse: Warehouse, options: Options) -> None:
     """Replace the registry with a CSV site list, or append the list."""
-    registry.load_registry(warehouse, options.csv, options.now, options.append)
+    registry.load_registry(
+        warehouse, options.csv, options.now, options.append, multiline=not options.split_csv
+    )
 
 
 def run_append_registry(warehouse: Warehouse, options: Options) -> None:
@@ -246,6 +255,18 @@ def run_sketches(warehouse: Warehouse, options: Options) -> None:
     distinct_origins(summaries.refresh_origin_sketches(warehouse, source, options.months)).show(500)
 
 
+def run_segments(warehouse: Warehouse, options: Options) -> None:
+    """Learn four performance profiles and store every site's."""
+    fact, chosen = _fact(warehouse, options), _month_or_newest(warehouse, options)
+    modelling.refresh_segments(warehouse, fact, chosen, options.devices)
+
+
+def run_backtest(warehouse: Warehouse, options: Options) -> None:
+    """Train the failure-risk model on earlier months and store how it fares on the newest."""
+    fact, chosen = _fact(warehouse, options), _month_or_newest(warehouse, options)
+    modelling.refresh_risk_backtest(warehouse, fact, chosen, options.devices)
+
+
 def run_stream(warehouse: Warehouse, options: Options) -> None:
     """Run a streaming job from where it left off."""
     feed = Feed(options.feed, options.max_files, options.interval)
@@ -280,9 +301,9 @@ def run_analyse(warehouse: Warehouse, options: Options) -> None:
 _COMMANDS: dict[Callable[[Warehouse, Options], bool | None], str] = {
     run_setup: "",
     run_import: "snapshot",
-    run_first_run: "csv source --start",
+    run_first_run: "csv source --start --split-csv",
     run_update: "source --month --force --no-report --link",
-    run_load_registry: "csv --append",
+    run_load_registry: "csv --append --split-csv",
     run_append_registry: "batches",
     run_merge_registry: "batches",
     run_screen_lists: "lists",
@@ -297,6 +318,8 @@ _COMMANDS: dict[Callable[[Warehouse, Options], bool | None], str] = {
     run_drilldown: "--origin --devices",
     run_regions: "--months",
     run_sketches: "source --months",
+    run_segments: "--month --devices",
+    run_backtest: "--month --devices",
     run_stream: "stream feed --interval --max-files",
     run_analyse: "analysis --source --jobs --csv --month --devices --origin --not-null --output",
 }
@@ -304,7 +327,13 @@ _COMMANDS: dict[Callable[[Warehouse, Options], bool | None], str] = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="fleetvitals", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="fleetvitals",
+        description=__doc__,
+        epilog="@FILE stands for the arguments in that file, such as an environment's settings.",
+        fromfile_prefix_chars="@",
+    )
+    parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
     parser.add_argument("--namespace", default="fleetvitals", help="in the catalog (%(default)s)")
     parser.add_argument("--location", help="the warehouse's folder (default: the catalog's choice)")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit)")

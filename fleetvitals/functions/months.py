@@ -14,19 +14,12 @@ def check_month(month: int) -> int:
     return month
 
 
-def _shifted(month: int, steps: int) -> int:
-    year, months_into_year = divmod(month // 100 * 12 + month % 100 - 1 + steps, 12)
-    return year * 100 + months_into_year + 1
-
-
 def previous_month(month: int | None) -> int | None:
     """The calendar month before ``month``. An empty table has no month, and none before it."""
-    return None if month is None else _shifted(month, -1)
-
-
-def next_month(month: int) -> int:
-    """The calendar month after ``month``."""
-    return _shifted(month, 1)
+    if month is None:
+        return None
+    year, months_into_year = divmod(month // 100 * 12 + month % 100 - 2, 12)
+    return year * 100 + months_into_year + 1
 
 
 def month_label(month: int | None) -> str | None:

@@ -1,13 +1,11 @@
 """The models as functions of a session and a snapshot folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.models import failure_risk, lcp_causes, outlook, segments, trends
+from fleetvitals.models import failure_risk, lcp_causes, outlook, trends
+from fleetvitals.plans import modelling
 from fleetvitals.sources.snapshot import read_fact, read_source
-
-log = logging.getLogger(__name__)
+from fleetvitals.sources.warehouse import Warehouse
 
 
 def mix_adjusted_lcp_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +18,11 @@ def site_lcp_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return trends.site_lcp_forecast(read_fact(spark, folder))
 
 
+def lcp_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites whose LCP moved to a new level and stayed there, and when."""
+    return trends.lcp_level_shifts(read_fact(spark, folder))
+
+
 def rating_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """The shares of good, middling and poor sites over the next twelve months."""
     return outlook.rating_outlook(read_fact(spark, folder))
@@ -31,19 +34,14 @@ def lcp_driver_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_profile_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every site in one of four performance profiles. The profiles themselves are logged."""
-    segmented = segments.site_profile_segments(read_fact(spark, folder))
-    for profile in sorted(segments.segment_profiles(segmented).collect()):
-        log.info("profile %s", profile.asDict())
-    return segmented
+    """Every site in one of four performance profiles, stored with the profiles themselves."""
+    return modelling.refresh_segments(Warehouse.scratch(spark), read_fact(spark, folder))["sites"]
 
 
 def next_month_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted against actual failures in the newest month. The test error is logged."""
-    backtest = failure_risk.backtest_failure_risk(read_fact(spark, folder))
-    errors = failure_risk.backtest_errors(backtest).first()
-    log.info("over %d series the mean squared error is %s; the baseline's is %s", *errors)
-    return backtest.drop("baseline_risk")
+    """Predicted against actual failures in the newest month, stored with the test error."""
+    tables = modelling.refresh_risk_backtest(Warehouse.scratch(spark), read_fact(spark, folder))
+    return tables["predictions"].drop("baseline_risk")
 
 
 def failure_watchlist(spark: SparkSession, folder: str) -> DataFrame:

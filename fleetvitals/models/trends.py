@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exact
 from fleetvitals.functions.months import month_index
 from fleetvitals.metrics import DEVICES, LCP
-from fleetvitals.operators.series import series_months
+from fleetvitals.operators.series import along_series, series_months
+from fleetvitals.operators.skew import first_per_group
 from fleetvitals.operators.slices import latest_month, months_in
 from fleetvitals.schemas import SERIES_KEY
 from fleetvitals.session import small_frame
@@ -40,6 +41,49 @@ def site_lcp_forecast(
     )
 
 
+def lcp_level_shifts(
+    fact: DataFrame,
+    devices: Sequence[str] = DEVICES,
+    min_months: int = 3,
+    min_explained: float = 0.6,
+) -> DataFrame:
+    """The series whose LCP moved to a new level and stayed there, and the month it happened.
+
+    Unlike a spike, such a shift points to a lasting change to the site. Each series' highest
+    monthly LCP is cut where two flat levels of ``min_months`` or more fit it best, the earliest
+    such month. The cut is reported if the share of the variance that it ``explained`` reaches
+    ``min_explained``. Running sums price every cut in one pass.
+    """
+    series = along_series()
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    measured = fact.where(F.col(LCP.p75).isNotNull())
+    cuts = series_months(measured, devices, lcp=exact.units(F.max(LCP.p75))).withColumns(
+        {
+            "months_before": F.count("*").over(earlier),
+            "sum_before": F.sum("lcp").over(earlier),
+            "months": F.count("*").over(whole),
+            "total": F.sum("lcp").over(whole),
+            "variance": F.var_pop("lcp").over(whole),
+        }
+    )
+    before, after, months = F.col("months_before"), F.col("months_after"), F.col("months")
+    imbalance = F.col("total") * before - F.col("sum_before") * months
+    between_levels = F.try_divide(imbalance * imbalance, before * after * months * months)
+    convincing = (
+        cuts.withColumn("months_after", months - before)
+        .where((before >= min_months) & (after >= min_months))
+        .withColumn("explained", F.try_divide(between_levels, "variance"))
+        .where(F.col("explained") >= min_explained)
+    )
+    return first_per_group(convincing, SERIES_KEY, [F.desc("explained"), "step"]).select(
+        *(*SERIES_KEY, "yyyymm", before, after),
+        (F.col("sum_before") / before / exact.UNITS_PER_ONE).alias("lcp_before"),
+        ((F.col("total") - F.col("sum_before")) / after / exact.UNITS_PER_ONE).alias("lcp_after"),
+        "explained",
+    )
+
+
 def _solve_levels(
     counts: np.ndarray, raw: np.ndarray, deviations: np.ndarray, overlap: np.ndarray
 ) -> np.ndarray:

@@ -130,7 +130,7 @@ def _all_moves(fact: DataFrame, month: int | None, changes: Sequence[Change]) ->
 
 
 def _moved_series(ends: DataFrame) -> DataFrame:
-    """Per category and series that moved: its ``widest`` move and its ``pairs`` of ends, unformed."""
+    """Per category and series that moved: its ``widest`` move and how many ``pairs`` it has."""
     return (
         ends.groupBy(*_MOVE_KEY, "scale")
         .agg(
@@ -229,7 +229,7 @@ def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
         top_per_group(moved, ["category"], [F.desc("widest"), *SERIES_KEY], k),
         moved.groupBy("category").agg(F.sum("pairs").alias("total")),
     )
-    found, comparable = run_together(spark, outline.collect, lambda: has_previous_month(fact, month))
+    found, can_pair = run_together(spark, outline.collect, lambda: has_previous_month(fact, month))
     leaders = [row for row in found if row.place]
     totals = {row.category: row.total for row in found if row.total}
 
@@ -245,7 +245,7 @@ def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
         .groupBy("category")
         .agg(F.sort_array(F.collect_list("move"))["text"].alias("texts"))
     )
-    quiet = "no_changes" if comparable else "no_previous_month"
+    quiet = "no_changes" if can_pair else "no_previous_month"
     return (
         categories.join(listed, "category", "left")
         .selectExpr(

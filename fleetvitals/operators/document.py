@@ -98,8 +98,8 @@ def assemble_document(
     ``links`` maps the names of dashboards to their addresses.
     """
     spark, label = summary.sparkSession, month_label(month)
-    (figures,), entries, ranked = run_together(spark, summary.collect, digest.collect, worst.collect)
-    moves, ranked = {row.category: row for row in sorted(entries)}, sorted(ranked)
+    (figures,), entries, lists = run_together(spark, summary.collect, digest.collect, worst.collect)
+    moves, ranked = {row.category: row for row in sorted(entries)}, sorted(lists)
 
     title = f"Web vitals report for {label}" if label else "Web vitals report"
     sections = _sections(figures, moves, ranked)

@@ -31,7 +31,7 @@ def _fits_broadcast(table: DataFrame, rows: int, text_bytes: int = 0) -> bool:
 def sift(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those that may have one of ``keys`` and the rest.
 
-    Only a hash of each key is broadcast. If ``key_count``, the number of rows in ``keys``, is
+    Only a hash of each key is broadcast. If ``key_count``, a bound on the rows of ``keys``, is
     too large even for that, then every row may match.
     """
     fingerprint = F.xxhash64(*keys.columns)

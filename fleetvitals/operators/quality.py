@@ -7,9 +7,11 @@ from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import month_index, month_key
 from fleetvitals.metrics import ALL_P75, CORE_P75, METRICS, Metric
 from fleetvitals.operators.checks import HIGHEST_RATIO, LOWEST_RATIO
+from fleetvitals.operators.joins import lookup_join
 from fleetvitals.operators.skew import ascending, first_per_group
 from fleetvitals.operators.slices import active_sites, latest_month, months_in, on_devices, stack
-from fleetvitals.schemas import FACT_KEY
+from fleetvitals.schemas import FACT_KEY, SITE_ATTRIBUTES
+from fleetvitals.session import checkpoint, run_together
 
 
 def month_continuity(fact: DataFrame) -> DataFrame:
@@ -89,43 +91,73 @@ def fact_source_reconcile(fact: DataFrame, source: DataFrame, registry: DataFram
     The finding is 'missing', 'surplus', 'restated' (other p75 values) or 'count_differs'. The
     extraction itself is never formed: its size is source rows times active registry rows.
     """
-    shared_months = sorted(set(months_in(fact)) & set(months_in(source)))
+    stored_months, published_months, listings = run_together(
+        fact.sparkSession,
+        lambda: months_in(fact),
+        lambda: months_in(source),
+        lambda: checkpoint(active_sites(registry).groupBy("origin").count()),
+    )
 
-    def measurements(rows: DataFrame, is_stored: bool) -> DataFrame:
-        values = (F.col(name).cast("double").alias(name) for name in ALL_P75)
-        return rows.where(F.col("yyyymm").isin(shared_months)).select(
-            *FACT_KEY, *values, F.lit(is_stored).alias("is_stored")
-        )
+    def measurements(rows: DataFrame) -> DataFrame:
+        shared = rows.where(F.col("yyyymm").isin(set(stored_months) & set(published_months)))
+        return shared.selectExpr(*FACT_KEY, *(f"double({name}) AS {name}" for name in ALL_P75))
 
-    is_stored = F.col("is_stored")
-    keys = (
-        stack(measurements(fact, True), measurements(source, False))
-        .groupBy(*FACT_KEY, *ALL_P75)
-        .agg(F.count_if(is_stored).alias("stored"), F.count_if(~is_stored).alias("published"))
-        .groupBy(*FACT_KEY)
-        .agg(
-            F.sum("stored").alias("stored_rows"),
-            F.sum("published").alias("source_rows"),
-            F.bool_or(F.least("stored", "published") == 0).alias("values_differ"),
-        )
-    )
-    listings = active_sites(registry).groupBy("origin").agg(F.count("*").alias("listings"))
-    stored = F.col("stored_rows")
-    expected = F.col("source_rows") * F.coalesce("listings", F.lit(0))
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    stored, expected = F.col("stored_rows"), F.col("expected_rows")
     finding = (
-        F.when((stored == 0) & (expected == 0), None)
-        .when(stored == 0, "missing")
+        F.when(stored == 0, "missing")
         .when(expected == 0, "surplus")
         .when(F.col("values_differ"), "restated")
         .when(stored != expected, "count_differs")
     )
     return (
-        keys.join(listings, "origin", "left")
-        .select(*FACT_KEY, finding.alias("finding"), stored, expected.alias("expected_rows"))
+        stack(
+            measurements(fact).withColumn("stored_rows", F.lit(1)),
+            lookup_join(measurements(source), listings.toDF("origin", "expected_rows"), "origin"),
+        )
+        .groupBy(*FACT_KEY, *ALL_P75)
+        .agg(total("stored_rows"), total("expected_rows"))
+        .withColumn("one_sided", (stored == 0) | (expected == 0))
+        .groupBy(*FACT_KEY)
+        .agg(
+            total("stored_rows"),
+            total("expected_rows"),
+            F.bool_or("one_sided").alias("values_differ"),
+        )
+        .select(*FACT_KEY, finding.alias("finding"), stored, expected)
         .where(F.col("finding").isNotNull())
     )
 
 
+def stale_attributes(fact: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per month: how many rows still agree with today's registry, and how many forcing would alter.
+
+    A row is 'outdated' if no active listing of its site has its six attributes, and 'unlisted'
+    if the site is no longer active at all. Null and '' are different values, as a load copies them.
+    """
+    attributes = F.struct(*SITE_ATTRIBUTES).alias("attributes")
+    listings = active_sites(registry).select("origin", attributes, "is_active").distinct()
+    frozen = fact.groupBy("yyyymm", "origin", *SITE_ATTRIBUTES).count()
+
+    def rows_where(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0))")
+
+    return (
+        frozen.select("yyyymm", "origin", attributes, "count")
+        .join(listings.withColumnRenamed("is_active", "agrees"), ["origin", "attributes"], "left")
+        .join(listings.select("origin", "is_active").distinct(), "origin", "left")
+        .groupBy("yyyymm")
+        .agg(
+            F.sum("count").alias("row_count"),
+            rows_where("agrees").alias("current_rows"),
+            rows_where("is_active AND agrees IS NULL").alias("outdated_rows"),
+            rows_where("is_active IS NULL").alias("unlisted_rows"),
+        )
+    )
+
+
 def uncovered_sites(registry: DataFrame, fact: DataFrame, source: DataFrame) -> DataFrame:
     """The active sites absent from the fact table's newest month, and why.
 

@@ -20,8 +20,10 @@ from fleetvitals.operators import (
     rankings,
     ratings,
     registry,
+    releases,
     scorecard,
     sites,
+    triage,
     usage,
     web,
 )
@@ -145,6 +147,16 @@ def worst_sites_per_group(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.worst_sites_per_group(read_fact(spark, folder))
 
 
+def regression_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices, groups, places and versions in which the month's new failures gather."""
+    return triage.regression_hotspots(read_fact(spark, folder))
+
+
+def pass_rate_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """The pass rate that a fleet-wide speed-up of each core metric would bring."""
+    return triage.pass_rate_what_if(read_fact(spark, folder))
+
+
 # Site drill-down
 
 
@@ -327,6 +339,16 @@ def fact_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stale_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the rows whose frozen site attributes are no longer the registry's."""
+    return quality.stale_attributes(read_fact(spark, folder), read_registry(spark, folder))
+
+
+def release_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each release of the source moved from the one before, with a verdict."""
+    return releases.release_drift(read_source(spark, folder))
+
+
 def uncovered_sites(spark: SparkSession, folder: str) -> DataFrame:
     """The active sites that the newest month lacks, and why."""
     return quality.uncovered_sites(

@@ -49,17 +49,19 @@ def as_frame(spark: SparkSession, loads: Sequence[MonthLoad]) -> DataFrame:
     return small_frame(spark, map(astuple, loads), schema)
 
 
-def _outcome(month: int, existing: int, action: str, result: int | Exception | None) -> MonthLoad:
+def _outcome(
+    month: int, existing: int, action: str, inserted: int, error: Exception | None = None
+) -> MonthLoad:
     if action == SKIP:
         log.info("%d already has %d rows; skipped", month, existing)
         return MonthLoad(month, existing, action, SKIPPED)
-    if isinstance(result, Exception):
-        log.error("%d failed and keeps its %d rows: %s", month, existing, first_line(result))
-        return MonthLoad(month, existing, action, ERROR, error=first_line(result))
-    log.info("%d had %d rows; inserted %d", month, existing, result)
-    if result == 0:
+    if error:
+        log.error("%d failed and keeps its %d rows: %s", month, existing, first_line(error))
+        return MonthLoad(month, existing, action, ERROR, error=first_line(error))
+    log.info("%d had %d rows; inserted %d", month, existing, inserted)
+    if inserted == 0:
         log.warning("%d is empty: no source row matches an active site", month)
-    return MonthLoad(month, existing, action, PROCESSED, result)
+    return MonthLoad(month, existing, action, PROCESSED, inserted)
 
 
 def _record(warehouse: Warehouse, loads: Sequence[MonthLoad], now: datetime) -> None:
@@ -67,14 +69,6 @@ def _record(warehouse: Warehouse, loads: Sequence[MonthLoad], now: datetime) ->
     warehouse.record(LOAD_LOG, outcomes.coalesce(1))
 
 
-def _extract(
-    warehouse: Warehouse, source: DataFrame, now: datetime, months: Sequence[int]
-) -> dict[int, int]:
-    """Replace ``months`` by a fresh extraction in one job, and count what they then hold."""
-    warehouse.fact.replace(enrich(source, warehouse.registry.read(), now, months), months)
-    return warehouse.fact.row_counts(months)
-
-
 def load_month(
     warehouse: Warehouse,
     source: DataFrame,
@@ -91,9 +85,13 @@ def load_month(
     if month is None:
         log.warning("the source has no month to load")
         return None
-    existing = warehouse.fact.row_counts([month])[month]
+    table = warehouse.fact
+    existing = table.row_counts([month])[month]
     action = LOAD if existing == 0 else REPLACE if force else SKIP
-    inserted = None if action == SKIP else _extract(warehouse, source, now, [month])[month]
+    inserted = 0
+    if action != SKIP:
+        table.replace(enrich(source, warehouse.registry.read(), now, [month]), [month])
+        inserted = table.row_counts([month])[month]
     outcome = _outcome(month, existing, action, inserted)
     _record(warehouse, [outcome], now)
     return outcome
@@ -110,18 +108,22 @@ def _smaller_loads(source: DataFrame, months: Sequence[int]) -> list[list[int]]:
 
 def _extract_past_failures(
     warehouse: Warehouse, source: DataFrame, now: datetime, months: Sequence[int]
-) -> dict[int, int | Exception]:
-    """``_extract`` all ``months`` at once, or if that fails, separately to find the bad ones."""
-    try:
-        return _extract(warehouse, source, now, months)
-    except Exception as error:
-        if len(months) == 1:
-            return {months[0]: error}
-        log.warning("loading the months one by one after %s", first_line(error))
-    retries = (
-        partial(_extract_past_failures, warehouse, source, now, fewer)
-        for fewer in _smaller_loads(source, months)
-    )
+) -> dict[int, Exception]:
+    """Load all ``months`` in one job, or if that fails, separately. Returns the failed ones."""
+    table, rows = warehouse.fact, enrich(source, warehouse.registry.read(), now, months)
+
+    def attempt(together: Sequence[int]) -> dict[int, Exception]:
+        try:
+            table.replace(rows, together)
+        except Exception as error:
+            return dict.fromkeys(together, error)
+        return {}
+
+    failures = attempt(months)
+    if len(failures) <= 1:
+        return failures
+    log.warning("loading the months one by one after %s", first_line(failures[months[0]]))
+    retries = (partial(attempt, fewer) for fewer in _smaller_loads(source, months))
     return dict(ChainMap(*run_together(warehouse.spark, *retries)))
 
 
@@ -141,8 +143,9 @@ def backfill(
     end = resolve_month(source, end)
     plan = sorted(plan_backfill(warehouse.fact.read(), start, end, force).collect())
     pending = [row.yyyymm for row in plan if row.action != SKIP]
-    results = _extract_past_failures(warehouse, source, now, pending) if pending else {}
-    loads = [_outcome(*row, results.get(row.yyyymm)) for row in plan]
+    failures = _extract_past_failures(warehouse, source, now, pending) if pending else {}
+    stored = warehouse.fact.row_counts([month for month in pending if month not in failures])
+    loads = [_outcome(*row, stored.get(row.yyyymm, 0), failures.get(row.yyyymm)) for row in plan]
     _record(warehouse, loads, now)
     statuses = Counter(load.status for load in loads)
     log.info(

@@ -36,8 +36,11 @@ def repair_duplicates(warehouse: Warehouse) -> DataFrame:
     before = table.row_counts(removed)
     expected = {month: before[month] - surplus for month, surplus in removed.items()}
 
+    def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return sift(stored, repeats.select(*FACT_KEY), sum(removed.values()))
+
     def repair(stored: DataFrame) -> DataFrame:
-        doubtful, single = sift(stored, repeats.select(*FACT_KEY), sum(removed.values()))
+        doubtful, single = split(stored)
         return stack(single, drop_repeats(doubtful))
 
     def verify(repaired: DataFrame) -> None:
@@ -49,8 +52,7 @@ def repair_duplicates(warehouse: Warehouse) -> DataFrame:
         table.rewrite(removed, repair, verify)
     log.info("removed %d repeated rows from %d months", sum(removed.values()), len(removed))
 
-    stored = table.read().where(F.col("yyyymm").isin(list(removed))).alias("stored")
-    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"repeats.{name}")) for name in FACT_KEY]
-    return stored.join(repeats.alias("repeats"), same_key).select(
-        "repeats.*", "dealer_name", *CORE_P75, "extracted_at"
-    )
+    kept, _ = split(table.read().where(F.col("yyyymm").isin(list(removed))))
+    same_key = [F.col(f"kept.{name}").eqNullSafe(F.col(f"repeats.{name}")) for name in FACT_KEY]
+    survivors = kept.alias("kept").join(repeats.alias("repeats"), same_key)
+    return survivors.select("repeats.*", "dealer_name", *CORE_P75, "extracted_at")

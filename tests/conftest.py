@@ -12,10 +12,13 @@ from tests.builders import frame
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on its time zone fails a test."""
+    """A session that retries a failed task once, as a cluster would.
+
+    It is far from UTC, so that any dependence on its time zone fails a test.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

@@ -54,7 +54,7 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
         ("import", tables),
         ("repair",),
         ("screen-lists", tmp_path / "lists"),
-        ("load-registry", tmp_path / "lists" / "new.csv", "--append"),
+        ("load-registry", tmp_path / "lists" / "new.csv", "--append", "--split-csv"),
         ("append-registry", f"{tables}/registry_additions.parquet"),
         ("merge-registry", f"{tables}/registry_additions.parquet"),
         ("overview", "--devices", "phone"),
@@ -62,6 +62,8 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
         ("drilldown",),
         ("regions",),
         ("sketches", f"{tables}/device_summary.parquet"),
+        ("segments",),
+        ("backtest", "--devices", "phone"),
         ("stream", "pass-rates", tmp_path / "feed"),
         ("analyse", "repeated_keys", "--output", tmp_path / "repeats"),
     ):
@@ -73,6 +75,10 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
     assert listing(panel, "device") == ["phone"]
     stored = {path.name for path in local_path(warehouse.location).iterdir()}
     assert stored >= {"region_summary", "origin_sketches", "live_pass_rates", "intake"}
+    profiles = spark.read.parquet(warehouse.path("models/segments/profiles"))
+    segmented = spark.read.parquet(warehouse.path("models/segments/sites"))
+    assert sum(listing(profiles, "sites")) == segmented.count() > 0
+    assert spark.read.parquet(warehouse.path("models/failure_risk/errors")).first().series > 0
 
 
 def test_analyses_can_read_the_streamed_table(spark, warehouse, run, tables, tmp_path):
@@ -84,6 +90,13 @@ def test_analyses_can_read_the_streamed_table(spark, warehouse, run, tables, tmp
     assert spark.read.parquet(str(tmp_path / "trend")).count() == months
 
 
+def test_settings_can_be_kept_in_a_file(tmp_path):
+    settings = tmp_path / "production"
+    settings.write_text("# where the tables are\n--location '/data/web vitals'\n--conf a=b=c\n")
+    options = cli.build_parser().parse_args([f"@{settings}", "validate"])
+    assert (options.location, options.conf) == ("/data/web vitals", [("a", "b=c")])
+
+
 def test_mistakes_are_explained(run, capsys):
     with pytest.raises(SystemExit, match="scan_cost needs --jobs"):
         run("analyse", "scan_cost")

@@ -10,7 +10,8 @@ from fleetvitals.session import small_frame
 from tests.builders import contents, listing, plan_of
 
 ROWS = [(f"site{n % 300}", n) for n in range(900)] + [("site7", None)] * 400 + [(None, 1), ("", 2)]
-SITES = [(f"site{n}", "x" * 500) for n in range(0, 700, 7)] + [("site7", None), (None, ""), ("", "")]
+SITES = [(f"site{n}", "x" * 500) for n in range(0, 700, 7)]
+SITES += [("site7", None), (None, ""), ("", "")]
 
 
 @pytest.mark.parametrize(

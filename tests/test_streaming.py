@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetvitals import schemas
 from fleetvitals.metrics import CORE_P75
+from fleetvitals.operators import joins
 from fleetvitals.sources.snapshot import read_fact, read_registry, table_path
 from fleetvitals.sql import equivalent_sql
 from fleetvitals.streaming import alerts, ingest, queries, registry, usage, vitals
@@ -101,6 +102,13 @@ def test_an_alert_is_raised_when_its_second_month_arrives(warehouse, tmp_path):
     assert alerts_after(december, january) == [(202601, "lcp_regression")]
 
 
+@pytest.mark.parametrize("budget", [4000, 0], ids=["hashes only", "nothing"])
+def test_ingest_with_a_registry_too_large_to_broadcast(spark, awkward, monkeypatch, budget):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
+    stored = queries.stream_source_ingest(spark, awkward)
+    assert_matches_sql(stored, equivalent_sql("streaming", "stream_source_ingest"), awkward)
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, tmp_path):
     table = table_path(str(tmp_path), "cwv_monthly")
     read_fact(spark, awkward).write.partitionBy("yyyymm").parquet(table)
