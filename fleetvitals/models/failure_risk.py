@@ -12,7 +12,7 @@ from fleetvitals.functions import vitals
 from fleetvitals.functions.months import previous_month
 from fleetvitals.metrics import CORE, DEVICES, Metric
 from fleetvitals.operators.series import along_series, series_months
-from fleetvitals.operators.slices import resolve_month
+from fleetvitals.operators.slices import latest_month, resolve_month
 from fleetvitals.schemas import SERIES_KEY
 from fleetvitals.session import checkpoint
 
@@ -86,13 +86,27 @@ def _clearly_better(cells: DataFrame, risk: Column, baseline: Column) -> bool:
     return mean > 3 * sqrt(max(mean_square - mean**2, 0) / n)
 
 
-def _train(examples: DataFrame) -> tuple[Column, Column]:
+def _split(examples: DataFrame, scored_month: int | None) -> tuple[DataFrame, DataFrame]:
+    """The training cells of the months before ``scored_month``, and that month's own examples.
+
+    One pass over the history gives both. Only the examples to be scored keep their origin, so
+    all others have merged into a ``count`` per description before anything is checkpointed.
+    """
+    is_scored = F.col("yyyymm") == scored_month
+    origin = F.when(is_scored, F.col("origin")).alias("origin")
+    counted = checkpoint(
+        examples.groupBy(is_scored.alias("is_scored"), origin, *_DESCRIPTION, "failed").count()
+    )
+    cells = counted.where("NOT is_scored AND failed IS NOT NULL").hint("rebalance", *_DESCRIPTION)
+    return checkpoint(cells.sortWithinPartitions(*cells.columns)), counted.where("is_scored")
+
+
+def _train(cells: DataFrame) -> tuple[Column, Column]:
     """The fitted risk, and the baseline that knows only whether the series fails now.
 
     Where history holds nothing more to learn, a fit would only add noise, so the risk is then
     the baseline itself.
     """
-    cells = checkpoint(examples.groupBy(*_DESCRIPTION, "failed").count())
     failure_rate = _weighted_mean(F.col("failed").cast("long"))
     rates = dict(cells.groupBy("fails").agg(failure_rate).collect())
     baseline = F.when(F.col("fails"), rates.get(True, 0.5)).otherwise(rates.get(False, 0.5))
@@ -120,10 +134,9 @@ def backtest_failure_risk(
     """
     month = resolve_month(fact, month)
     history = _examples(fact.where(F.col("yyyymm") <= month), devices)
-    labelled = checkpoint(history.where(F.col("failed").isNotNull()))
-    is_held_out = F.col("yyyymm") == previous_month(month)
-    risk, baseline = _train(labelled.where(~is_held_out))
-    return labelled.where(is_held_out).select(
+    cells, held_out = _split(history, previous_month(month))
+    risk, baseline = _train(cells)
+    return held_out.where("failed IS NOT NULL").select(
         *SERIES_KEY, "failed", risk.alias("risk"), baseline.alias("baseline_risk")
     )
 
@@ -139,7 +152,9 @@ def backtest_errors(backtest: DataFrame) -> DataFrame:
 
 def failure_watchlist(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
     """For every series that passes in the newest month, its ``risk`` of failing in the next."""
-    examples = checkpoint(_examples(fact, devices))
-    risk, _ = _train(examples.where(F.col("failed").isNotNull()))
-    passing_now = examples.where((F.col("yyyymm") == resolve_month(fact, None)) & ~F.col("fails"))
-    return passing_now.select(*SERIES_KEY, "yyyymm", risk.alias("risk"))
+    month = latest_month(fact)
+    cells, current = _split(_examples(fact, devices), month)
+    risk, _ = _train(cells)
+    return current.where("NOT fails").select(
+        *SERIES_KEY, F.lit(month).cast("long").alias("yyyymm"), risk.alias("risk")
+    )

@@ -54,7 +54,7 @@ def _with_nearest(sites: DataFrame, centres: np.ndarray, name: str) -> DataFrame
 
 def _tally(sites: DataFrame, *keys: Column | str) -> np.ndarray:
     """One sorted row per group: its keys, its size and its score sums in whole steps."""
-    sums = (F.sum(F.rint(F.col(score) * _STEPS_PER_ONE)) for score in SCORES)
+    sums = (F.expr(f"sum(rint({score} * {_STEPS_PER_ONE}D))") for score in SCORES)
     return np.array(sorted(sites.groupBy(*keys).agg(F.count("*"), *sums).collect()), dtype=float)
 
 
@@ -76,7 +76,7 @@ def _refill(sites: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Replace centres that lost all their sites with the sites farthest from any centre."""
     while len(centres) < k:
         away = _with_nearest(sites, centres, "segment")
-        farthest = away.orderBy(F.desc("distance"), "origin").first()
+        farthest = away.orderBy(F.desc("distance"), *SCORES).first()
         if farthest.distance == 0:
             break
         centres = np.vstack([centres, [farthest[score] for score in SCORES]])
@@ -103,7 +103,11 @@ def site_profile_segments(
 ) -> DataFrame:
     """``site_scores`` with a ``segment``, numbered from the fastest profile to the slowest."""
     sites = checkpoint(site_scores(fact, month, devices))
-    centres = np.zeros((1, len(SCORES))) if sites.isEmpty() else _fit(sites, k)
+    points = sites.select(*SCORES).persist()
+    try:
+        centres = np.zeros((1, len(SCORES))) if sites.isEmpty() else _fit(points, k)
+    finally:
+        points.unpersist()
     by_speed = centres[np.argsort(centres.sum(axis=1), kind="stable")]
     return _with_nearest(sites, by_speed, "segment").drop("distance")
 

@@ -9,17 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.skew import lane_of
 from fleetvitals.operators.slices import stack
-from fleetvitals.session import task_count
+from fleetvitals.session import checkpoint, task_count
 
 # The memory that one broadcast may take on each executor, and what a row takes beyond its text.
 BROADCAST_BYTES = 128 * 2**20
 _ROW_BYTES, _FIELD_BYTES = 32, 16
 
-# A key whose repeats multiply into more pairs than this is crowded.
-_BUNDLE_ROWS = 256
-CROWDED_PAIRS = _BUNDLE_ROWS**2
+# A key is crowded if it has more pairs than two blocks of rows make.
+_BLOCK_ROWS = 256
+CROWDED_PAIRS = _BLOCK_ROWS**2
 
 
 def _fits_broadcast(table: DataFrame, rows: int, text_bytes: int = 0) -> bool:
@@ -57,25 +56,24 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return candidates.join(table.hint("merge"), key)
 
 
-def _crowded_rows(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """How many rows of each side have a crowded key."""
+def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The crowded keys, each with the number of blocks to cut its ``_left`` and ``_right`` into."""
     sides = stack(left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right"))
     return (
         sides.groupBy(*keys)
         .agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
         .where(f"double(_left) * _right > {CROWDED_PAIRS}")
-        .selectExpr("coalesce(sum(_left), 0)", "coalesce(sum(_right), 0)")
-        .first()
+        .withColumns({side: F.ceil(F.col(side) / _BLOCK_ROWS) for side in ("_left", "_right")})
     )
 
 
 def _bundles(rows: DataFrame) -> DataFrame:
-    """Exact copies packed into numbered bundles, each standing for up to ``_BUNDLE_ROWS`` rows.
+    """Exact copies packed into numbered bundles, each standing for up to ``_BLOCK_ROWS`` rows.
 
     A hash cannot tell copies apart and a random salt would not survive a task retry, but the
     bundle number does both.
     """
-    copies, size = F.col("count"), F.lit(_BUNDLE_ROWS)
+    copies, size = F.col("count"), F.lit(_BLOCK_ROWS)
     return (
         rows.groupBy(*rows.columns)
         .count()
@@ -84,33 +82,44 @@ def _bundles(rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_cells(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """One side's bundles, each in one of its ``own`` blocks and once for every ``other`` block."""
+    tasks, bundle = task_count(rows.sparkSession), [*rows.columns, "_bundle"]
+    # One column of one type on both sides: a cast in the join would make Spark shuffle again.
+    cell = F.array(*(F.col(name).cast("string") for name in (*keys, "_left", "_right")))
+    return (
+        _bundles(rows.dropna(subset=list(keys)))
+        .join(crowded, list(keys), "left")
+        .fillna(1, [own, other])
+        .repartition(tasks, *bundle)
+        .withColumn(own, F.pmod(F.xxhash64(*bundle), own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        .select(*rows.columns, "copies", cell.alias("_cell"))
+        .repartition(tasks, "_cell")
+    )
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join where repeats multiply. Each result row stands for ``copies`` equal pairs.
 
     Adaptive execution splits a join by the size of its input, so it misses a key whose few
-    megabytes of repeats multiply into a huge output. One counting job looks for such a key.
-    Without one this is a plain join. With one, copies are bundled, the more crowded side's rows
-    are dealt into lanes, and the other side's are repeated once per lane that their key uses.
+    megabytes of repeats multiply into a huge output. One counting job looks for such a key, and
+    without one this is a plain join. Otherwise the key's pairs are cut into a grid of small cells
+    that are joined apart (Okcan and Riedewald, "Processing Theta-Joins using MapReduce", 2011).
     """
-    on_left, on_right = _crowded_rows(left, right, keys)
-    if not on_left:
+    crowded = _crowded_keys(left, right, keys)
+    if crowded.isEmpty():
         return left.join(right, list(keys)).withColumn("copies", F.lit(1))
 
-    larger, smaller = (left, right) if on_left >= on_right else (right, left)
-    lane = F.struct(*keys, lane_of(*larger.columns, "_bundle"))
-    dealt = _bundles(larger).withColumn("_lane", lane)
-    partners = (
-        _bundles(smaller)
-        .select(*smaller.columns, F.col("copies").alias("_partners"))
-        .join(dealt.select(*keys, "_lane").distinct(), list(keys))
-        .drop(*keys)
-    )
-    tasks = task_count(left.sparkSession)
+    crowded = checkpoint(crowded)
+    partners = _in_cells(right, crowded, keys, "_right", "_left").drop(*keys)
     return (
-        dealt.repartition(tasks, "_lane")
-        .join(partners.repartition(tasks, "_lane").hint("merge"), "_lane")
+        _in_cells(left, crowded, keys, "_left", "_right")
+        .join(partners.withColumnRenamed("copies", "_partners").hint("merge"), "_cell")
         .withColumn("copies", F.col("copies") * F.col("_partners"))
-        .select(*dict.fromkeys([*keys, *left.columns, *right.columns, "copies"]))
+        .drop("_cell", "_partners")
     )
 
 

@@ -136,24 +136,25 @@ def stale_attributes(fact: DataFrame, registry: DataFrame) -> DataFrame:
 
     A row is 'outdated' if no active listing of its site has its six attributes, and 'unlisted'
     if the site is no longer active at all. Null and '' are different values, as a load copies them.
+    Within a site the attributes are compared by a 64-bit hash, which keeps them out of the shuffle.
     """
-    attributes = F.struct(*SITE_ATTRIBUTES).alias("attributes")
+    attributes = F.xxhash64(*SITE_ATTRIBUTES, *map(F.isnull, SITE_ATTRIBUTES)).alias("attributes")
     listings = active_sites(registry).select("origin", attributes, "is_active").distinct()
-    frozen = fact.groupBy("yyyymm", "origin", *SITE_ATTRIBUTES).count()
-
-    def rows_where(condition: str) -> Column:
-        return F.expr(f"sum(if({condition}, count, 0))")
-
+    site_months = (
+        fact.groupBy("yyyymm", "origin", attributes)
+        .count()
+        .join(listings, ["origin", "attributes"], "left")
+        .groupBy("yyyymm", "origin")
+        .agg(F.sum("count").alias("rows"), F.expr("sum(if(is_active, count, 0)) AS agreeing"))
+    )
     return (
-        frozen.select("yyyymm", "origin", attributes, "count")
-        .join(listings.withColumnRenamed("is_active", "agrees"), ["origin", "attributes"], "left")
-        .join(listings.select("origin", "is_active").distinct(), "origin", "left")
+        site_months.join(listings.drop("attributes").distinct(), "origin", "left")
         .groupBy("yyyymm")
         .agg(
-            F.sum("count").alias("row_count"),
-            rows_where("agrees").alias("current_rows"),
-            rows_where("is_active AND agrees IS NULL").alias("outdated_rows"),
-            rows_where("is_active IS NULL").alias("unlisted_rows"),
+            F.sum("rows").alias("row_count"),
+            F.sum("agreeing").alias("current_rows"),
+            F.expr("sum(if(is_active, rows - agreeing, 0)) AS outdated_rows"),
+            F.expr("sum(if(is_active, 0, rows)) AS unlisted_rows"),
         )
     )
 

@@ -21,12 +21,12 @@ def month_before(name: str, window: WindowSpec) -> Column:
     return F.when(follows, F.lag(name).over(window))
 
 
-def _slots(devices: Sequence[str]) -> dict[str, str]:
+def device_slots(devices: Sequence[str]) -> dict[str, str]:
     """A safe column name for each device, whatever its text."""
     return {device: f"device_{index}" for index, device in enumerate(devices)}
 
 
-def _site_months(fact: DataFrame, slots: dict[str, str], **aggregates: Column) -> DataFrame:
+def site_months(fact: DataFrame, slots: dict[str, str], **aggregates: Column) -> DataFrame:
     """One row per site and month, with a struct of the ``aggregates`` for each device it has.
 
     Stored rows are sorted by site, so with its devices side by side far fewer are shuffled.
@@ -42,23 +42,23 @@ def _site_months(fact: DataFrame, slots: dict[str, str], **aggregates: Column) -
     )
 
 
-def _by_device(site_months: DataFrame, figures: dict[str, dict[str, str]]) -> DataFrame:
-    rows = site_months.select("origin", "yyyymm", "step", vitals.as_rows("device", figures))
+def _by_device(months: DataFrame, figures: dict[str, dict[str, str]]) -> DataFrame:
+    rows = months.select("origin", "yyyymm", "step", vitals.as_rows("device", figures))
     return rows.where("now IS NOT NULL")
 
 
 def series_months(fact: DataFrame, devices: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per series and month with the ``aggregates`` and ``step``, the month's index."""
-    slots = _slots(devices)
+    slots = device_slots(devices)
     figures = {device: {"now": slot} for device, slot in slots.items()}
-    rows = _by_device(_site_months(fact, slots, **aggregates), figures)
+    rows = _by_device(site_months(fact, slots, **aggregates), figures)
     return rows.select(*SERIES_KEY, "yyyymm", "step", "now.*")
 
 
 def series_steps(fact: DataFrame, devices: Sequence[str], **aggregates: Column) -> DataFrame:
     """``series_months`` with each aggregate's ``month_before`` beside it as ``prev_<name>``."""
-    slots, along_site = _slots(devices), Window.partitionBy("origin").orderBy("step")
-    months = _site_months(fact, slots, **aggregates).withColumns(
+    slots, along_site = device_slots(devices), Window.partitionBy("origin").orderBy("step")
+    months = site_months(fact, slots, **aggregates).withColumns(
         {f"prev_{slot}": month_before(slot, along_site) for slot in slots.values()}
     )
     figures = {device: {"now": slot, "before": f"prev_{slot}"} for device, slot in slots.items()}

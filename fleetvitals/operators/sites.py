@@ -9,6 +9,7 @@ from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import month_start
 from fleetvitals.metrics import ALL_P75, CORE, DEVICES, LCP, METRICS, RATINGS, Metric
 from fleetvitals.operators.fleet import p75_trend
+from fleetvitals.operators.series import device_slots, site_months
 from fleetvitals.operators.skew import ascending, first_per_group
 from fleetvitals.operators.slices import month_rows, of_site, on_devices, site_latest, slice_fact
 from fleetvitals.schemas import FACT_KEY, NAVIGATION_TYPES
@@ -87,26 +88,25 @@ def traffic_weighted_experience(
     The buckets already carry each device's share of traffic, so adding them across devices
     weighs a phone row by its real visits. Repeats of a device are averaged first.
     """
-
-    def device_means(metric: Metric) -> list[Column]:
-        complete = vitals.bucket_units(metric).isNotNull()
-        repeats = F.count_if(complete)
-        return [
-            F.try_divide(F.sum(F.when(complete, exact.units(bucket))), repeats).alias(bucket)
-            for bucket in metric.buckets
-        ]
+    slots = device_slots(devices)
+    means = {
+        bucket: F.avg(F.when(F.isnotnull(sum(map(F.col, metric.buckets))), exact.units(bucket)))
+        for metric in CORE
+        for bucket in metric.buckets
+    }
 
     def page_loads(metric: Metric) -> dict[str, Column]:
-        totals = dict(zip(RATINGS, map(F.sum, metric.buckets)))
-        return {"devices": F.count(metric.buckets[0]), **totals}
+        used = " + ".join(f"bigint(isnotnull({s}.{metric.buckets[0]}))" for s in slots.values())
+        totals = {
+            rating: F.expr(" + ".join(f"coalesce({s}.{bucket}, 0)" for s in slots.values()))
+            for rating, bucket in zip(RATINGS, metric.buckets)
+        }
+        return {"devices": F.expr(used), **totals}
 
     whole = sum(map(F.col, RATINGS))
     return (
-        slice_fact(fact, devices=devices, origin=origin)
-        .groupBy("origin", "yyyymm", "device")
-        .agg(*(column for m in CORE for column in device_means(m)))
-        .groupBy("origin", "yyyymm")
-        .agg(vitals.per_metric(CORE, page_loads))
+        site_months(of_site(fact, origin), slots, **means)
+        .select("origin", "yyyymm", vitals.per_metric(CORE, page_loads))
         .where(whole > 0)
         .withColumns({name: F.col(name) * 100 / whole for name in RATINGS})
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A salted group is worked on in up to this many separate pieces.
-LANES = 1024
+_LANES = 1024
 
 _BANDS_PER_E_FOLD = 256
 
@@ -95,11 +95,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return counts.groupBy(*keys).agg(median.alias(name))
 
 
-def lane_of(*columns: str) -> Column:
-    """A salt made from the row's own values, so that a retried task deals its rows alike."""
-    return F.pmod(F.xxhash64(*columns), F.lit(LANES))
-
-
 def _with_group_aggregate(
     rows: DataFrame,
     key: str,
@@ -109,7 +104,7 @@ def _with_group_aggregate(
     name: str,
 ) -> DataFrame:
     """An aggregate over a window, but with groups salted into lanes. Only lane results meet."""
-    salted = rows.withColumn("_lane", lane_of(salt))
+    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(_LANES)))
     lanes = (
         salted.groupBy(key, "_lane")
         .agg(per_lane.alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from fleetvitals.metrics import DEVICES
 from fleetvitals.operators import fleet, rankings, sites
 from fleetvitals.operators.slices import resolve_month, site_latest
-from fleetvitals.session import checkpoint
+from fleetvitals.session import checkpoint, run_together
 from fleetvitals.sources.warehouse import Warehouse
 
 
@@ -59,12 +59,23 @@ def refresh_site_drilldown(
 
     A single site goes to a dashboard of its own and leaves the fleet-wide panels in place.
     """
-    latest = checkpoint(site_latest(fact, origin).select(*sites.LATEST_MONTH_COLUMNS))
-    return warehouse.publish_all(
-        "dashboards/site_drilldown" if origin is None else "dashboards/single_site",
-        site_p75_trend=lambda: sites.site_p75_trend(fact, origin, devices),
-        site_distribution_trend=lambda: sites.site_distribution_trend(fact, origin, devices),
-        site_overview=lambda: sites.site_overview(latest, origin, devices),
-        site_device_breakdown=lambda: sites.site_device_breakdown(latest, origin),
-        site_navigation_mix=lambda: sites.site_navigation_mix(latest, origin, devices),
-    )
+    folder = "dashboards/site_drilldown" if origin is None else "dashboards/single_site"
+
+    def history_panels() -> dict[str, DataFrame]:
+        return warehouse.publish_all(
+            folder,
+            site_p75_trend=lambda: sites.site_p75_trend(fact, origin, devices),
+            site_distribution_trend=lambda: sites.site_distribution_trend(fact, origin, devices),
+        )
+
+    def newest_month_panels() -> dict[str, DataFrame]:
+        latest = checkpoint(site_latest(fact, origin).select(*sites.LATEST_MONTH_COLUMNS))
+        return warehouse.publish_all(
+            folder,
+            site_overview=lambda: sites.site_overview(latest, origin, devices),
+            site_device_breakdown=lambda: sites.site_device_breakdown(latest, origin),
+            site_navigation_mix=lambda: sites.site_navigation_mix(latest, origin, devices),
+        )
+
+    history, newest = run_together(warehouse.spark, history_panels, newest_month_panels)
+    return history | newest

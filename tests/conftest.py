@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "6g",
+            # The tables are too small for the JVM's optimising compiler to earn back its time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Honolulu",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

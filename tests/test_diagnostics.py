@@ -60,7 +60,8 @@ def test_a_lasting_step_is_a_shift_but_a_spike_or_a_flat_line_is_not(fact_of):
 def test_a_damaged_release_warns(source_of):
     def release(month, size=100, lcp_factor=1, has_inp=True):
         inp = 100 if has_inp else None
-        return [measured(month, f"{n}", lcp=n % 10 * 500 * lcp_factor, inp=inp) for n in range(size)]
+        values = (n % 10 * 500 * lcp_factor for n in range(size))
+        return [measured(month, f"site{n}", lcp=lcp, inp=inp) for n, lcp in enumerate(values)]
 
     source = source_of(
         *release(202511),
