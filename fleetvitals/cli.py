@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "end": {"type": month, "help": "last month (default: the source's newest)"},
     "force": {"action": "store_true", "help": "replace months that already have rows"},
     "append": {"action": "store_true", "help": "add to the registry instead of replacing it"},
+    "load": {"action": "store_true", "help": "append the usable lines to the registry"},
     "split-csv": {
         "action": "store_true",
         "help": "share one huge file among tasks; no field may then hold a line break",
@@ -180,7 +181,11 @@ def run_merge_registry(warehouse: Warehouse, options: Options) -> None:
 def run_screen_lists(warehouse: Warehouse, options: Options) -> None:
     """Parse hand-made site lists and quarantine unusable files and lines."""
     lines = read_lines(warehouse.spark, options.lists)
-    registry.screen_site_lists(warehouse, lines, options.now).groupBy("status").count().show()
+    parsed = registry.screen_site_lists(warehouse, lines, options.now)
+    parsed.groupBy("status").count().show()
+    if options.load:
+        usable = parsed.where("status = 'ok'")
+        registry.load_site_list(warehouse, usable, options.now, append=True, list_key=["file_id"])
 
 
 def run_extract(warehouse: Warehouse, options: Options) -> bool:
@@ -306,7 +311,7 @@ _COMMANDS: dict[Callable[[Warehouse, Options], bool | None], str] = {
     run_load_registry: "csv --append --split-csv",
     run_append_registry: "batches",
     run_merge_registry: "batches",
-    run_screen_lists: "lists",
+    run_screen_lists: "lists --load",
     run_extract: "source --month --force",
     run_backfill: "source --start --end --force",
     run_delete_month: "month",

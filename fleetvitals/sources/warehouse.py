@@ -17,6 +17,21 @@ REGISTRY_TABLE = "origins"
 FACT_TABLE = "cwv_monthly"
 FACT_CLUSTERING = ("origin", "oem_brand", "region")
 
+_MARKER = "_WAREHOUSE"
+
+
+def _claim(spark: SparkSession, folder: str) -> str:
+    """Mark a new or empty folder as a warehouse, and return its fully qualified path.
+
+    Jobs replace their outputs, so a folder that holds anything else is never adopted.
+    """
+    contents = files.children(spark, folder)
+    if contents and _MARKER not in contents:
+        raise ValueError(f"{folder} is neither empty nor a warehouse")
+    qualified = files.make_folder(spark, folder)
+    files.touch(spark, f"{qualified}/{_MARKER}")
+    return qualified
+
 
 class Warehouse:
     """Opens a namespace, creating it at ``location`` if it is absent.
@@ -32,12 +47,14 @@ class Warehouse:
         self.namespace = namespace
         create = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
         if location:
-            location = files.make_folder(spark, location)
+            location = _claim(spark, location)
             spark.sql(f"{create} LOCATION :location", args={"location": location})
         else:
             spark.sql(create)
         self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
-        if location and location != self.location:
+        if not location:
+            _claim(spark, self.location)
+        elif location != self.location:
             raise ValueError(f"namespace {namespace} is at {self.location}, not at {location}")
 
     @classmethod

@@ -53,7 +53,7 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
     for words in (
         ("import", tables),
         ("repair",),
-        ("screen-lists", tmp_path / "lists"),
+        ("screen-lists", tmp_path / "lists", "--load"),
         ("load-registry", tmp_path / "lists" / "new.csv", "--append", "--split-csv"),
         ("append-registry", f"{tables}/registry_additions.parquet"),
         ("merge-registry", f"{tables}/registry_additions.parquet"),
@@ -70,7 +70,7 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
         assert run(*words) == 0
 
     assert spark.read.parquet(str(tmp_path / "repeats")).isEmpty()
-    assert "https://new.example" in listing(warehouse.registry.read(), "origin")
+    assert listing(warehouse.registry.read(), "origin").count("https://new.example") == 2
     panel = spark.read.parquet(warehouse.path("dashboards/fleet_overview/pass_rate_by_device"))
     assert listing(panel, "device") == ["phone"]
     stored = {path.name for path in local_path(warehouse.location).iterdir()}

@@ -60,9 +60,10 @@ def test_an_append_reports_the_sites_that_it_doubles(warehouse, registry_of, csv
 
 def test_a_list_without_an_origin_column_writes_nothing(warehouse, tmp_path):
     (tmp_path / "sites.csv").write_text("url,state\nhttps://a.example,QA\n")
+    before = list(local_path(warehouse.location).rglob("*"))
     with pytest.raises(ValueError, match="no origin column"):
         registry.load_registry(warehouse, str(tmp_path / "sites.csv"), NOW)
-    assert not list(local_path(warehouse.location).iterdir())
+    assert list(local_path(warehouse.location).rglob("*")) == before
 
 
 def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):

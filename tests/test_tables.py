@@ -39,6 +39,14 @@ def test_a_namespace_must_be_a_name_and_stay_where_it_is(spark, warehouse, tmp_p
         Warehouse(spark, warehouse.namespace, str(tmp_path))
 
 
+def test_a_folder_with_other_contents_is_not_adopted(spark, tmp_path):
+    (tmp_path / "reports").mkdir()
+    with pytest.raises(ValueError, match="neither empty nor a warehouse"):
+        Warehouse(spark, "mistyped", str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["reports"]
+    assert not spark.catalog.databaseExists("mistyped")
+
+
 def test_a_foreign_table_that_an_overwrite_would_empty_is_refused(spark, warehouse):
     spark.sql(
         f"CREATE TABLE {warehouse.namespace}.cwv_monthly (origin string, yyyymm long) "
