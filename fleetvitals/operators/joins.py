@@ -41,7 +41,7 @@ def sift(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, D
     return rows.join(wanted, is_wanted, "left_semi"), rows.join(wanted, is_wanted, "left_anti")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Inner-join many ``rows``, or a stream of them, to a ``table`` that matches only a few.
 
     A small table is broadcast, and the rows stay where they are. A larger one first ``sift``s the
@@ -51,9 +51,9 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     text = F.octet_length(F.concat_ws("", *table.columns))
     count, text_bytes = table.agg(F.count("*"), F.sum(text)).first()
     if _fits_broadcast(table, count, text_bytes or 0):
-        return rows.join(F.broadcast(table), key)
-    candidates, _ = sift(rows, table.select(key), count)
-    return candidates.join(table.hint("merge"), key)
+        return rows.join(F.broadcast(table), list(keys))
+    candidates, _ = sift(rows, table.select(*keys), count)
+    return candidates.join(table.hint("merge"), list(keys))
 
 
 def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

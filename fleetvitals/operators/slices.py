@@ -65,14 +65,18 @@ def slice_fact(
     return rows
 
 
+def newest_months(fact: DataFrame) -> DataFrame:
+    """Each ``origin`` with its own newest ``yyyymm``."""
+    return fact.groupBy("origin").agg(F.max("yyyymm").alias("yyyymm"))
+
+
 def site_latest(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """The rows of each site's own newest month, which may be older than the table's.
 
     A semi join rather than a window, so a site with very many rows is not sorted in one task.
     """
     rows = of_site(fact, origin)
-    newest = rows.groupBy("origin").agg(F.max("yyyymm").alias("yyyymm"))
-    return rows.join(newest, ["yyyymm", "origin"], "left_semi")
+    return rows.join(newest_months(rows), ["yyyymm", "origin"], "left_semi")
 
 
 def active_sites(registry: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from fleetvitals.metrics import DEVICES
 from fleetvitals.operators import fleet, rankings, sites
-from fleetvitals.operators.slices import resolve_month, site_latest
+from fleetvitals.operators.joins import lookup_join
+from fleetvitals.operators.slices import newest_months, of_site, resolve_month
 from fleetvitals.session import checkpoint, run_together
 from fleetvitals.sources.warehouse import Warehouse
 
@@ -69,7 +70,8 @@ def refresh_site_drilldown(
         )
 
     def newest_month_panels() -> dict[str, DataFrame]:
-        latest = checkpoint(site_latest(fact, origin).select(*sites.LATEST_MONTH_COLUMNS))
+        rows = of_site(fact, origin).select(*sites.LATEST_MONTH_COLUMNS)
+        latest = checkpoint(lookup_join(rows, checkpoint(newest_months(rows)), "yyyymm", "origin"))
         return warehouse.publish_all(
             folder,
             site_overview=lambda: sites.site_overview(latest, origin, devices),
