@@ -115,16 +115,15 @@ def _extract_past_failures(
     def attempt(together: Sequence[int]) -> dict[int, Exception]:
         try:
             table.replace(rows, together)
+            return {}
         except Exception as error:
-            return dict.fromkeys(together, error)
-        return {}
-
-    failures = attempt(months)
-    if len(failures) <= 1:
-        return failures
-    log.warning("loading the months one by one after %s", first_line(failures[months[0]]))
-    retries = (partial(attempt, fewer) for fewer in _smaller_loads(source, months))
-    return dict(ChainMap(*run_together(warehouse.spark, *retries)))
+            if len(together) == 1:
+                return {together[0]: error}
+            log.warning("loading the months one by one after %s", first_line(error))
+        retries = (partial(attempt, fewer) for fewer in _smaller_loads(source, together))
+        return dict(ChainMap(*run_together(warehouse.spark, *retries)))
+
+    return attempt(months)
 
 
 def backfill(

@@ -99,6 +99,18 @@ def test_a_backfill_passes_a_failed_month_and_a_restart_loads_it(spark, warehous
     assert contents(warehouse.fact.read(), "yyyymm") == list(MONTHS)
 
 
+def test_a_failed_month_that_the_source_lacks_fails_alone(warehouse, source, monkeypatch):
+    def refuse_january(rows, months, replace=warehouse.fact.replace):
+        if 202601 in months:
+            raise OSError("made to fail")
+        replace(rows, months)
+
+    monkeypatch.setattr(warehouse.fact, "replace", refuse_january)
+    loads = loading.backfill(warehouse, source, NOW, start=202509)
+    assert [load.yyyymm for load in loads if load.status == "error"] == [202601]
+    assert contents(warehouse.fact.read(), "yyyymm") == list(MONTHS)
+
+
 def test_an_unreadable_source_file_fails_only_its_month(spark, warehouse, source, tmp_path):
     source.write.partitionBy("yyyymm").parquet(str(tmp_path / "source"))
     # A deliberately corrupted file, made up for the test.
