@@ -1,7 +1,7 @@
 """Monthly series: the shape that all analyses of history start from.
 
-A series is one site on one device. Its rows are aggregated to one per month before any window
-sees them, so a window partition is as long as the calendar however many rows a site has.
+A series is one site on one device. Rows are aggregated to one per site and month before any
+window sees them, so a window partition is as long as the calendar however many rows a site has.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,8 @@ def month_before(name: str, window: WindowSpec) -> Column:
 
 def device_slots(devices: Sequence[str]) -> dict[str, str]:
     """A safe column name for each device, whatever its text."""
+    if not devices:
+        raise ValueError("select at least one device")
     return {device: f"device_{index}" for index, device in enumerate(devices)}
 
 

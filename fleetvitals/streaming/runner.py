@@ -53,7 +53,7 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStrea
 def replay(
     spark: SparkSession, table: str, schema: StructType, inbox: str, batches: int
 ) -> Iterator[Feed]:
-    """Offer all of a stored ``table`` to a job in ``batches`` parts. Run the job on each feed.
+    """Offer all of a stored ``table`` in up to ``batches`` parts. Run the job on each feed.
 
     A table of enough files is streamed where it lies. One of fewer is dealt into ``inbox`` part by
     part, by a hash of each row, so that months and sites arrive in no order.

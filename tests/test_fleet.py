@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fleetvitals.metrics import INP, LCP
-from fleetvitals.operators import changes, document, fleet, rankings, scorecard, sites
+from fleetvitals.operators import changes, document, fleet, history, rankings, scorecard, sites
 from fleetvitals.operators.slices import latest_month, month_rows, site_latest, slice_fact
 from tests.builders import contents, listing, measured, site
 
@@ -44,6 +44,15 @@ def test_month_and_devices_can_be_chosen(fact):
     assert listing(fleet.pass_rates(fact, devices=["desktop"]), "lcp_pass_pct") == [100.0]
 
 
+def test_history_follows_the_chosen_devices_whatever_their_names(fact_of):
+    devices = ("phone", "Phone", "smart.tv", "origin")
+    fact = fact_of(*(measured(month, "a", d) for month in (202512, 202601) for d in devices))
+    streaks = history.failing_streaks(fact, [*devices[1:], "Phone"], min_months=2)
+    assert contents(streaks, "device", "months") == [("Phone", 2), ("origin", 2), ("smart.tv", 2)]
+    with pytest.raises(ValueError, match="at least one device"):
+        history.rating_transitions(fact, devices=[])
+
+
 def test_an_empty_selection_does_not_fall_back_to_an_older_month(fact_of):
     fact = fact_of(measured(202512, "a", "tablet", 1000), measured(202601, "a", None, 1000))
     assert listing(fleet.pass_rates(fact), "lcp_pass_pct") == [None]

@@ -7,7 +7,7 @@ import pytest
 from fleetvitals import session
 from fleetvitals.operators import changes, fleet, queries, rankings, scorecard, sites
 from fleetvitals.operators.extraction import enrich
-from fleetvitals.operators.quality import drop_repeats
+from fleetvitals.operators.quality import drop_repeats, fact_source_reconcile
 from fleetvitals.sources.snapshot import read_fact, read_registry, read_source
 from fleetvitals.sources.warehouse import Warehouse
 from fleetvitals.sql import queries_with_sql
@@ -84,6 +84,13 @@ def test_extraction_splits_a_hot_origin_when_the_registry_is_large(cluster, awkw
     assert "skew=true" in plan_of(rows)
 
 
+def test_reconciliation_splits_a_hot_origin_when_the_registry_is_large(cluster, awkward):
+    fact, source = read_fact(cluster, awkward), read_source(cluster, awkward).repartition(8)
+    rows = fact_source_reconcile(fact, source, read_registry(cluster, awkward))
+    rows.collect()
+    assert "skew=true" in plan_of(rows)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
