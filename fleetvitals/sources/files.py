@@ -39,6 +39,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, target = _locate(spark, path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, origin = _locate(spark, source)
