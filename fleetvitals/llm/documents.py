@@ -1,5 +1,7 @@
 """Picking documents out of a table and joining findings back to them, in plain Spark."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name() -> str:
+    """A name for a working column that no input has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def text_of(name: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))

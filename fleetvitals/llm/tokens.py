@@ -28,8 +28,9 @@ _NOT_SPACE = ~byte_set(ASCII_SPACE)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about ``SLICE_BYTES`` plus one text at most."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    """Consecutive ranges of whole texts, or lists of ids, each ``SLICE_BYTES`` and one row at most."""
+    size_of = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    sizes = size_of(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetvitals.llm.documents import unused_name
 from fleetvitals.llm.tokens import slices
 from fleetvitals.session import shared_folder
 from fleetvitals.sources.files import write_bytes
@@ -78,7 +79,7 @@ def with_text_columns(
     # The function is deterministic. Saying otherwise stops the optimiser from copying it into a
     # later filter, which would run it twice.
     udf = F.arrow_udf(evaluate, struct).asNondeterministic()
-    result = f"_{uuid.uuid4().hex}"
+    result = unused_name()
     return (
         rows.withColumn(result, udf(F.struct(text, *more)))
         .withColumns({name: F.col(result)[name] for name in struct.names})
