@@ -3,12 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.llm import pii, sharding, token_counts
+from fleetvitals.llm.decontamination import contamination_report
+from fleetvitals.llm.documents import text_of
+from fleetvitals.llm.main_text import extract_main_text
+from fleetvitals.llm.minhash import MinHash
+from fleetvitals.llm.near_duplicates import near_duplicate_groups
+from fleetvitals.llm.neighbours import nearest_neighbours
+from fleetvitals.llm.pieces import PieceCodec
+from fleetvitals.llm.pii import find_personal_data
+from fleetvitals.llm.repeated_passages import remove_repeated_passages
+from fleetvitals.llm.sharding import shuffle_into_shards
+from fleetvitals.llm.token_counts import count_tokens
+from fleetvitals.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
 from fleetvitals.llm.vocabularies import vocabulary_path
 from fleetvitals.sources.snapshot import table_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
+SEGMENTATIONS = 4
 SHARDS = 24
 
 # The kinds of personal data that an audit counts one by one.
@@ -34,7 +47,7 @@ def personal_data_audit(spark: SparkSession, folder: str) -> DataFrame:
         labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(labels, ",")
 
-    return pii.find_personal_data(read_table(spark, folder, "documents")).select(
+    return find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in AUDITED_KINDS),
         F.sha2(listed(of_kinds(*AUDITED_KINDS)), 256).alias("base_sha256"),
@@ -46,7 +59,7 @@ def personal_data_audit(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its bytes and tokens, and whether it overflows a model's context."""
     documents = read_table(spark, folder, "documents")
-    return token_counts.count_tokens(documents, vocabulary_path(BYTE_VOCABULARY)).select(
+    return count_tokens(documents, vocabulary_path(BYTE_VOCABULARY)).select(
         "doc_id",
         F.length(_text_bytes()).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -61,7 +74,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     when their number changes, so ``grown_shard`` is null.
     """
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return sharding.shuffle_into_shards(documents, SHARDS).select(
+    return shuffle_into_shards(documents, SHARDS).select(
         "doc_id",
         (F.length(_text_bytes()).cast("long") + 8).alias("size"),
         F.crc32(_text_bytes()).alias("text_crc32"),
@@ -70,3 +83,72 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the benchmark items that it holds, as they are or re-parameterised."""
+    documents = read_table(spark, folder, "documents")
+    return contamination_report(documents, read_table(spark, folder, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    found = nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+    return found.orderBy("query_id", "rank")
+
+
+def with_checked_pieces(documents: DataFrame) -> DataFrame:
+    """Add the best segmentations, ``n_pieces`` and whether decoding makes a ``round_trip``."""
+    codec = PieceCodec(documents.sparkSession, vocabulary_path(PIECE_VOCABULARY))
+    checks = {
+        "n_pieces": F.size("piece_ids").cast("long"),
+        "round_trip": F.col("decoded") == text_of("text"),
+    }
+    encoded = codec.encode(documents, n_best=SEGMENTATIONS)
+    return codec.decode(encoded).withColumns(checks).drop("decoded")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SentencePiece ids and their runners-up, checked by decoding."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_checked_pieces(documents).drop("text")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
+    """A model fitted on two thirds of the labels. The other third is held out to judge it by."""
+    labels = read_table(documents.sparkSession, folder, "labels")
+    return fit_toxicity_model(documents, labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its calibrated toxicity, the verdict, and whether its label was held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_model(documents, folder).score(documents)
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its repeated passages of 50 words or more, and its text without the copies."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its article as plain text."""
+    pages = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near duplicates by four-word shingles, and whether it is kept."""
+    documents = read_table(spark, folder, "documents")
+    return near_duplicate_groups(documents, MinHash(shingle_words=4))
