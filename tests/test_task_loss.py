@@ -1,8 +1,6 @@
 """Jobs store and report the same whether or not their tasks are lost and run again."""
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from fleetvitals.plans import queries, registry
 from fleetvitals.sources.snapshot import read_registry, read_site_list, read_site_list_batches
@@ -11,29 +9,6 @@ from tests.builders import NOW
 from tests.comparison import assert_matches_sql
 
 
-@pytest.fixture
-def losses(spark, monkeypatch, tmp_path):
-    """Make the first attempt of every writing task die after it has passed on all its rows."""
-    folder = str(tmp_path)
-
-    def die_once(batches):
-        yield from batches
-        task = TaskContext.get()
-        if task.attemptNumber() == 0:
-            open(f"{folder}/{task.taskAttemptId()}", "w").close()
-            raise RuntimeError("a lost task, made up for the test")
-
-    frames = type(spark.range(0))
-    writer_of = frames.write.fget
-
-    def flaky_writer(rows: DataFrame):
-        return writer_of(rows.mapInArrow(die_once, rows.schema))
-
-    monkeypatch.setattr(frames, "write", property(flaky_writer))
-    yield
-    assert any(tmp_path.iterdir()), "no task was lost"
-
-
 @pytest.mark.parametrize("name", ["history_backfill_forced", "fact_duplicate_repair"])
 def test_the_fact_table_gets_every_row_once(spark, awkward, losses, name):
     result = getattr(queries, name)(spark, awkward)
