@@ -21,6 +21,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements: those that can hold an article, all that start a block, and those without content.
@@ -65,6 +66,11 @@ _INHERITED = 0.8
 _ARTICLE_BONUS = 2.0
 
 
+def _decoded(text: str) -> str:
+    """``html.unescape``, which alone would raise on a reference with thousands of digits."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """A start tag's generalised path step, and whether it marks furniture or a header."""
@@ -194,5 +200,5 @@ class PageLayout:
             if element.parent in chosen and not element.is_furniture:
                 chosen.add(element)
         blocks = groupby((run for run in self._runs if run[1] in chosen), key=itemgetter(0))
-        lines = ("".join(html.unescape(run[2]) for run in runs).split() for _, runs in blocks)
+        lines = ("".join(_decoded(run[2]) for run in runs).split() for _, runs in blocks)
         return "\n".join(" ".join(words) for words in lines if words)
