@@ -18,6 +18,8 @@ from fleetvitals.llm.tokens import lists, offsets_of, ranges
 # Follows every chunk. It is no code point, so it makes a node of its own, where all paths end.
 _END = 0x110000
 
+_NODES_AT_ONCE = 2048
+
 
 def _matches(model: PieceModel, points: np.ndarray) -> list[np.ndarray]:
     """The start, end and id of every piece in ``points`` and of every single character, by end."""
@@ -55,6 +57,7 @@ class Lattice:
         margins = self._viterbi(depths.astype(np.min_scalar_type(lengths.max(initial=0))))
         self.scores = self._forward[self._back[self._last_nodes]]
         self.margins = margins[self._last_nodes]
+        self._edge_block = None
 
     def _arrivals(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many nodes precede each of ``nodes``, which they are, and the best score by each."""
@@ -101,6 +104,18 @@ class Lattice:
         chunk_ends = offsets_of(kept)[byte_at[self._starts[self._last_nodes]]]
         return lists(np.append(0, chunk_ends), ids[kept])
 
+    def _edges(self, node: int) -> Iterator[tuple[int, float]]:
+        """The nodes that precede ``node``, each with what coming that way loses against the best."""
+        block, index = divmod(node, _NODES_AT_ONCE)
+        if self._edge_block is None or self._edge_block[0] != block:
+            nodes = np.arange(node - index, min(node - index + _NODES_AT_ONCE, len(self._back)))
+            counts, before, scores = self._arrivals(nodes)
+            self._edge_block = block, offsets_of(counts).tolist(), before.tolist(), scores.tolist()
+        _, offsets, before, scores = self._edge_block
+        own = slice(offsets[index], offsets[index + 1])
+        best = max(scores[own])
+        return zip(before[own], [best - score for score in scores[own]])
+
     def _ids(self, node: int) -> list[int]:
         if self._pieces[node] != NO_PIECE:
             return [int(self._pieces[node])]
@@ -126,8 +141,7 @@ class Lattice:
                     ids += self._ids(node)
                 yield loss, ids
                 continue
-            _, before, scores = self._arrivals(np.array(path[:1]))
-            for node, extra in zip(before.tolist(), (scores.max() - scores).tolist()):
+            for node, extra in self._edges(path[0]):
                 if node != favourite:
                     heappush(agenda, (loss + extra, next(ages), (node, path)))
             heappush(agenda, (loss, next(ages), (favourite, path)))

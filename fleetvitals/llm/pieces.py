@@ -130,6 +130,11 @@ def _encode(segmenter: Broadcast, n_best: int, texts: pa.Array) -> Columns:
     return segmenter.value.encode(texts, n_best)
 
 
+def _encode_and_decode(segmenter: Broadcast, n_best: int, texts: pa.Array) -> Columns:
+    ids, *more = segmenter.value.encode(texts, n_best)
+    return ids, *more, pc.equal(pa.array(segmenter.value.decode(ids), texts.type), texts)
+
+
 def _decode(segmenter: Broadcast, ids: pa.Array) -> Columns:
     return [segmenter.value.decode(ids)]
 
@@ -144,18 +149,24 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model_path: str):
         self._segmenter = spark.sparkContext.broadcast(Segmenter(PieceModel(model_path)))
 
-    def encode(self, rows: DataFrame, text_col: str = "text", n_best: int = 1) -> DataFrame:
+    def encode(
+        self, rows: DataFrame, text_col: str = "text", n_best: int = 1, verify: bool = False
+    ) -> DataFrame:
         """Add ``piece_ids``, their ``piece_score`` and up to ``n_best - 1`` ``alternatives``.
 
         The ids are those of the SentencePiece library, without begin or end pieces, for the whole
         text however long. An alternative has a score and ``edits``, each of which puts its ``ids``
         in the place of ``piece_ids[start:end]``; see ``alternative_ids``. They are in falling
         order of score, and ties always fall the same way. A null or empty text has no pieces.
+
+        With ``verify`` the same task decodes the ids again, and ``round_trip`` says whether that
+        gave the text.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
-        encode = partial(_encode, self._segmenter, n_best)
-        return with_text_columns(rows, encode, _ENCODED, text_of(text_col))
+        encode = partial(_encode_and_decode if verify else _encode, self._segmenter, n_best)
+        schema = f"{_ENCODED}, round_trip boolean" if verify else _ENCODED
+        return with_text_columns(rows, encode, schema, text_of(text_col))
 
     def decode(self, rows: DataFrame, ids_col: str = "piece_ids") -> DataFrame:
         """Add ``decoded``: the encoded text itself, except that the format reads "▁" as a space.

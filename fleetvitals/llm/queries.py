@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.decontamination import contamination_report
-from fleetvitals.llm.documents import text_of
 from fleetvitals.llm.main_text import extract_main_text
 from fleetvitals.llm.minhash import MinHash
 from fleetvitals.llm.near_duplicates import near_duplicate_groups
@@ -101,12 +100,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def with_checked_pieces(documents: DataFrame) -> DataFrame:
     """Add the best segmentations, ``n_pieces`` and whether decoding makes a ``round_trip``."""
     codec = PieceCodec(documents.sparkSession, vocabulary_path(PIECE_VOCABULARY))
-    checks = {
-        "n_pieces": F.size("piece_ids").cast("long"),
-        "round_trip": F.col("decoded") == text_of("text"),
-    }
-    encoded = codec.encode(documents, n_best=SEGMENTATIONS)
-    return codec.decode(encoded).withColumns(checks).drop("decoded")
+    encoded = codec.encode(documents, n_best=SEGMENTATIONS, verify=True)
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
