@@ -35,19 +35,17 @@ def site_info(fact: DataFrame, origin: str | None = None) -> DataFrame:
 def site_status(
     fact: DataFrame, origin: str | None = None, devices: Sequence[str] = DEVICES
 ) -> DataFrame:
-    """Per site: its mean core p75 over the selected devices in its newest month."""
-    return (
-        on_devices(site_latest(fact, origin), devices)
-        .groupBy("origin")
-        .agg(*(vitals.panel_mean(m).alias(f"{m.p75}_{m.unit}" if m.unit else m.p75) for m in CORE))
-    )
+    """Per site: its mean core p75 in its newest month; null if no selected device was measured."""
+    selected = {m.p75: F.when(F.col("device").isin(list(devices)), F.col(m.p75)) for m in CORE}
+    means = (vitals.panel_mean(m).alias(f"{m.p75}_{m.unit}" if m.unit else m.p75) for m in CORE)
+    return site_latest(of_site(fact, origin).withColumns(selected), [], *means).drop("yyyymm")
 
 
 def site_overview(
     fact: DataFrame, origin: str | None = None, devices: Sequence[str] = DEVICES
 ) -> DataFrame:
-    """``site_info`` with ``site_status``, which is null where no selected device was measured."""
-    return site_info(fact, origin).join(site_status(fact, origin, devices), "origin", "left")
+    """``site_info`` with ``site_status``."""
+    return site_info(fact, origin).join(site_status(fact, origin, devices), "origin")
 
 
 def site_p75_trend(
@@ -114,34 +112,26 @@ def traffic_weighted_experience(
 
 def site_device_breakdown(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """Per site and device: the five p75 values in the site's newest month."""
-    return (
-        site_latest(fact, origin)
-        .where(F.col("device").isNotNull())
-        .groupBy("origin", "device")
-        .agg(F.max("yyyymm").alias("yyyymm"), *(vitals.panel_mean(m).alias(m.p75) for m in METRICS))
-    )
+    means = (vitals.panel_mean(m).alias(m.p75) for m in METRICS)
+    return site_latest(of_site(fact, origin), ["device"], *means).where("device IS NOT NULL")
 
 
 def site_navigation_mix(
     fact: DataFrame, origin: str | None = None, devices: Sequence[str] = DEVICES
 ) -> DataFrame:
     """Per site that has such data: the percentage of its page loads by navigation type."""
-    amounts = {
-        kind: F.coalesce(F.sum(exact.units(f"nav_{kind}")), F.lit(0.0))
-        for kind in SHOWN_NAVIGATION_TYPES
-    }
-    whole = sum(amounts.values())
-    month = F.max("yyyymm")
-    shares = {
-        kind: {"yyyymm": month, "share": F.when(whole > 0, amount * 100 / whole)}
-        for kind, amount in amounts.items()
-    }
+
+    def amount(kind: str) -> Column:
+        selected = F.when(F.col("device").isin(list(devices)), exact.units(f"nav_{kind}"))
+        return F.coalesce(F.sum(selected), F.lit(0.0)).alias(kind)
+
+    whole = sum(map(F.col, SHOWN_NAVIGATION_TYPES))
+    shares = {kind: {"share": F.col(kind) * 100 / whole} for kind in SHOWN_NAVIGATION_TYPES}
     return (
-        on_devices(site_latest(fact, origin), devices)
-        .where(" OR ".join(f"nav_{kind} IS NOT NULL" for kind in SHOWN_NAVIGATION_TYPES))
-        .groupBy("origin")
-        .agg(vitals.as_rows("nav_type", shares))
-        .where(F.col("share").isNotNull())
+        site_latest(of_site(fact, origin), [], *map(amount, SHOWN_NAVIGATION_TYPES))
+        .where(whole > 0)
+        .select("origin", "yyyymm", vitals.as_rows("nav_type", shares))
+        .select("origin", "nav_type", "yyyymm", "share")
     )
 
 

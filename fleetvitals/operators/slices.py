@@ -3,19 +3,25 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.months import check_month
 from fleetvitals.metrics import DEVICES
+from fleetvitals.session import run_together
+from fleetvitals.sources.files import partition_values
 
 
 def latest_month(rows: DataFrame) -> int | None:
     """The newest month in a table, or None if it is empty.
 
-    This runs one small job at once. Its result enters later plans as a literal, which lets
-    Spark skip the partitions and row groups of all other months.
+    This runs a small job at once. Its result enters later plans as a literal, which lets Spark
+    skip the partitions and row groups of all other months. Of a table partitioned by month, only
+    the newest partition that has rows is read.
     """
+    for month in reversed(partition_values(rows, "yyyymm")):
+        if newest := rows.where(F.col("yyyymm") >= month).agg(F.max("yyyymm")).first()[0]:
+            return newest
     return rows.agg(F.max("yyyymm")).first()[0]
 
 
@@ -25,8 +31,12 @@ def resolve_month(rows: DataFrame, month: int | None) -> int | None:
 
 
 def months_in(rows: DataFrame) -> list[int]:
-    """The months that have rows, oldest first. The calendar bounds the list."""
-    return sorted(month for (month,) in rows.select("yyyymm").dropna().distinct().collect())
+    """The months that have rows, oldest first. Of each month partition it reads only one row."""
+    month, listed = F.col("yyyymm"), partition_values(rows, "yyyymm")
+    months = rows.select(month).dropna()
+    probes = (partial(months.where(month == value).take, 1) for value in listed)
+    others = months.where(~month.isin(listed)).distinct().collect
+    return sorted(row[0] for found in run_together(rows.sparkSession, *probes, others) for row in found)
 
 
 def month_rows(rows: DataFrame, month: int | None = None) -> DataFrame:
@@ -70,13 +80,15 @@ def newest_months(fact: DataFrame) -> DataFrame:
     return fact.groupBy("origin").agg(F.max("yyyymm").alias("yyyymm"))
 
 
-def site_latest(fact: DataFrame, origin: str | None = None) -> DataFrame:
-    """The rows of each site's own newest month, which may be older than the table's.
+def site_latest(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """The aggregates ``figures`` per site and ``keys``, in the site's own newest month.
 
-    A semi join rather than a window, so a site with very many rows is not sorted in one task.
+    That month may be older than the table's. The history is read once and aggregated before it
+    is ranked, so even a site with very many rows brings only a few to the window.
     """
-    rows = of_site(fact, origin)
-    return rows.join(newest_months(rows), ["yyyymm", "origin"], "left_semi")
+    recency = F.rank().over(Window.partitionBy("origin").orderBy(F.desc("yyyymm")))
+    months = rows.groupBy("origin", *keys, "yyyymm").agg(*figures)
+    return months.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
 def active_sites(registry: DataFrame) -> DataFrame:

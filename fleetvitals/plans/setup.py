@@ -12,8 +12,6 @@ from fleetvitals.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_FULL_SPLIT = 250_000
-
 
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> Warehouse:
     """Create the namespace, the registry and the fact table where absent. Stored rows stay."""
@@ -24,13 +22,8 @@ def create_tables(spark: SparkSession, namespace: str, location: str | None = No
 
 
 def import_history(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Add an exported fact history to the warehouse, row for row.
-
-    A large export comes in splits of a good file size already and is written without a shuffle.
-    A small one is shuffled, which gives every core a share and every month a single file.
-    """
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    warehouse.fact.append(fact, shuffle=fact.count() < cores * _ROWS_PER_FULL_SPLIT)
+    """Add an exported fact history to the warehouse, row for row."""
+    warehouse.fact.append(fact)
 
 
 def import_tables(warehouse: Warehouse, registry: DataFrame, fact: DataFrame) -> None:

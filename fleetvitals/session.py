@@ -1,11 +1,9 @@
 """Spark session set-up and the few session-level services that jobs share."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,7 +15,6 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 8
-_SETTINGS_LOCK = threading.RLock()
 
 # Results do not depend on these settings; they only make the jobs faster and quieter.
 DEFAULT_SETTINGS = {
@@ -45,21 +42,13 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of the session's settings for the length of the block."""
-    with _SETTINGS_LOCK:
-        originals = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in originals.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which so reach no job on another thread."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*inherited, *settings.items()):
+        session.conf.set(name, value)
+    return session
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,10 +1,11 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme or host."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toUri().getPath()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it does not exist."""
     file_system, target = _locate(spark, folder)
@@ -26,6 +33,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, target = _locate(spark, folder)
+    return file_system.getContentSummary(target).getLength()
+
+
+def partition_values(rows: DataFrame, column: str) -> list[int]:
+    """The values of an integer ``column`` in the folder names of the files behind ``rows``.
+
+    They are sorted, and no file is opened. The listing leaves the JVM as one text, where
+    ``DataFrame.inputFiles`` would make a call for every file.
+    """
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    listing = strings.arrayToString(rows._jdf.inputFiles())
+    return sorted(set(map(int, re.findall(f"/{column}=([0-9]+)/", listing))))
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent and return its fully qualified path."""
     file_system, target = _locate(spark, path)
@@ -56,10 +80,23 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+class OwnFolder:
+    """A folder that this run makes, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if exists(spark, path):
+            raise FileExistsError(path)
+        self._spark, self.path = spark, make_folder(spark, path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        file_system, made_here = _locate(self._spark, self.path)
+        file_system.delete(made_here, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder, and remove that folder again if the block succeeds."""
-    folder = make_folder(spark, f"{parent}/{uuid.uuid4().hex}")
-    yield folder
-    file_system, made_here = _locate(spark, folder)
-    file_system.delete(made_here, True)
+    folder = OwnFolder(spark, f"{parent}/{uuid.uuid4().hex}")
+    yield folder.path
+    folder.remove()

@@ -4,14 +4,21 @@ Plain Parquet has no locks, so a table, or a partition of one, must have one wri
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetvitals.session import run_together, session_with
 from fleetvitals.sources import files
+from fleetvitals.sources.layout import in_ranges, pinned
+
+# Under these settings every file is read whole by a task of its own.
+_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 def describe(spark: SparkSession, name: str) -> dict | None:
@@ -67,32 +74,49 @@ class Table:
 class SwapTable(Table):
     """An unpartitioned table that is replaced in one step.
 
-    Spark's own overwrite deletes first and writes afterwards. This table has two folders
-    instead: new rows go to the idle one, a numbered marker declares it complete, and the
-    catalog is pointed at it. The new rows may therefore be derived from the table itself.
+    Spark's own overwrite deletes first and writes afterwards. Here new rows go to a new, numbered
+    folder, a marker declares it complete, and the catalog is pointed at it. Readers keep the files
+    that they started with, and the new rows may be derived from the table itself.
+
+    Of the versions that this object wrote, it keeps the last ``retained``, so a stream does not
+    fill the disk. Those of earlier runs are never removed.
     """
 
-    _MARKER = "_version_"
+    retained: int = 20
+    _written: deque[files.OwnFolder] = field(default_factory=deque, init=False)
+
+    # Followed by the size of the version when it was written.
+    _MARKER = "_complete_"
 
     def _folder(self, version: int) -> str:
-        return f"{self.location}/{'ab'[version % 2]}"
+        return f"{self.location}/v{version}"
 
-    def _version(self) -> int:
-        names = (name for slot in (0, 1) for name in files.children(self.spark, self._folder(slot)))
-        markers = (name for name in names if name.startswith(self._MARKER))
-        return max((int(name.removeprefix(self._MARKER)) for name in markers), default=0)
+    def _versions(self) -> list[int]:
+        names = files.children(self.spark, self.location)
+        return sorted(int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit())
 
-    def _point_at(self, version: int) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.name} SET LOCATION :folder", args={"folder": self._folder(version)}
-        )
+    def _current(self) -> tuple[str, int]:
+        """The folder of the newest complete version, and its size before any append."""
+        for folder in map(self._folder, reversed(self._versions())):
+            for name in files.children(self.spark, folder):
+                if name.startswith(self._MARKER):
+                    return folder, int(name.removeprefix(self._MARKER))
+        return self._folder(0), 0
+
+    def _point_at(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", args={"folder": folder})
 
     def open(self) -> None:
         """Register the table if it is absent, at its newest complete version."""
-        version = self._version()
-        self._create(self._folder(version))
-        if version:
-            self._point_at(version)
+        folder, _ = self._current()
+        self._create(folder)
+        if folder != self._folder(0):
+            self._point_at(folder)
+
+    def has_doubled(self) -> bool:
+        """Whether as many bytes were appended since the last ``replace`` as that wrote."""
+        folder, original_size = self._current()
+        return files.size(self.spark, folder) >= 2 * original_size
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the stored ones."""
@@ -100,16 +124,19 @@ class SwapTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows. Until they are all written, the old ones stay."""
-        version = self._version() + 1
-        folder = self._folder(version)
-        self._conform(rows, self.schema.names).write.mode("overwrite").parquet(folder)
-        files.touch(self.spark, f"{folder}/{self._MARKER}{version}")
-        self._point_at(version)
+        folder = files.OwnFolder(self.spark, self._folder(max(self._versions(), default=0) + 1))
+        self._conform(rows, self.schema.names).write.mode("append").parquet(folder.path)
+        size = files.size(self.spark, folder.path)
+        files.touch(self.spark, f"{folder.path}/{self._MARKER}{size}")
+        self._point_at(folder.path)
+        self._written.append(folder)
+        while len(self._written) > max(self.retained, 1):
+            self._written.popleft().remove()
 
 
 @dataclass(kw_only=True)
 class PartitionedTable(Table):
-    """A table partitioned by one integer column and sorted by ``cluster_by`` within its files.
+    """A table partitioned by one integer column and clustered by ``cluster_by``.
 
     It uses dynamic partition overwrite: Spark writes to a hidden folder and swaps whole
     partitions in only after every task has succeeded. Other partitions are never touched.
@@ -138,11 +165,6 @@ class PartitionedTable(Table):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(int(spec.partition("=")[2]) for (spec,) in listed)
 
-    def newest_partition(self) -> int | None:
-        """The greatest partition value that has rows, found without opening the older ones."""
-        rows, newest_first = self.read(), reversed(self.partitions())
-        return next((p for p in newest_first if not self._within(rows, [p]).isEmpty()), None)
-
     def row_counts(self, partitions: Collection[int]) -> dict[int, int]:
         """How many rows each of ``partitions`` has, from the footers of its files."""
         stored = self._within(self.read(), partitions).groupBy(self.partition_column).count()
@@ -151,20 +173,39 @@ class PartitionedTable(Table):
     def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
         return rows.where(F.col(self.partition_column).isin(list(partitions)))
 
-    def _laid_out(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
-        """Rows in table order, a large partition spread over many tasks and small ones merged."""
+    @property
+    def _order(self) -> list[str]:
+        return [self.partition_column, *self.cluster_by]
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         data_columns = [name for name in self.schema.names if name != self.partition_column]
-        conformed = self._conform(rows, [*data_columns, self.partition_column])
-        return conformed.hint("rebalance", self.partition_column) if shuffle else conformed
+        return self._conform(rows, [*data_columns, self.partition_column])
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return in_ranges(pinned(self._as_stored(rows)), self._order)
 
-    def _write(self, laid_out: DataFrame, overwrite: bool) -> None:
-        clustered = laid_out.sortWithinPartitions(self.partition_column, *self.cluster_by)
-        self._insert(clustered, overwrite)
+    def _in_files(self, rows: DataFrame, partitions: Collection[int], count: int) -> DataFrame:
+        """Like ``_laid_out``, but with ``count`` tasks for each of ``partitions``."""
+        parts = (self._as_stored(self._within(rows, [value])) for value in partitions)
+        parts = run_together(self.spark, *(partial(pinned, part) for part in parts))
+        return reduce(DataFrame.union, (in_ranges(part, self._order, count) for part in parts))
 
-    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
-        """Add ``rows`` to the stored ones. Without ``shuffle`` each task writes what it holds."""
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the stored ones."""
         self._finish_rewrites()
-        self._write(self._laid_out(rows, shuffle), overwrite=False)
+        self._insert(self._laid_out(rows), overwrite=False)
+
+    def append_whole(self, rows: DataFrame) -> None:
+        """``append``, except that even a run which stops while it commits adds all rows or none.
+
+        Spark commits file by file. Here the files are staged first and then moved in, and the
+        next use of the table moves any that a stopped run left behind.
+        """
+        self._finish_rewrites()
+        with files.staging_folder(self.spark, self._staging) as folder:
+            self._laid_out(rows).write.partitionBy(self.partition_column).parquet(f"{folder}/added")
+            files.touch(self.spark, f"{folder}/accepted")
+            self._publish(folder)
 
     def replace(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make ``rows`` the only rows of ``partitions``. One that receives none ends up empty."""
@@ -173,7 +214,7 @@ class PartitionedTable(Table):
         self._finish_rewrites()
         written, filled = Observation(), F.collect_set(self.partition_column).alias("filled")
         wanted = self._laid_out(self._within(rows, partitions))
-        self._write(wanted.observe(written, filled), overwrite=True)
+        self._insert(wanted.observe(written, filled), overwrite=True)
         self.drop(set(partitions).difference(written.get["filled"]))
 
     def drop(self, partitions: Collection[int]) -> None:
@@ -193,19 +234,21 @@ class PartitionedTable(Table):
         partitions: Collection[int],
         change: Callable[[DataFrame], DataFrame],
         verify: Callable[[DataFrame], None] | None = None,
+        file_count: int | None = None,
     ) -> None:
         """Replace the rows of ``partitions`` by ``change`` of those rows, which empties none.
 
         The old rows exist nowhere else, so the new ones are staged in full first, where
         ``verify`` may still reject them. If the run stops while they are being swapped in, the
-        next use of the table completes the swap.
+        next use of the table completes the swap. ``file_count`` sets the files of each partition.
         """
         self._finish_rewrites()
-        stored = self._within(self.read(), partitions)
+        rows = change(self._within(self.read(), partitions))
         with files.staging_folder(self.spark, self._staging) as folder:
-            self._conform(change(stored), self.schema.names).write.parquet(f"{folder}/rows")
+            rows = self._in_files(rows, partitions, file_count) if file_count else self._laid_out(rows)
+            rows.write.parquet(f"{folder}/rows")
             if verify:
-                verify(self._staged(folder))
+                verify(self._staged(self.spark, folder))
             files.touch(self.spark, f"{folder}/accepted")
             self._publish(folder)
 
@@ -213,11 +256,27 @@ class PartitionedTable(Table):
     def _staging(self) -> str:
         return f"{self.location}/.staging"
 
-    def _staged(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
+    def _staged(self, spark: SparkSession, folder: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(f"{folder}/rows")
+
+    def _move_in(self, added: str) -> None:
+        for partition in (name for name in files.children(self.spark, added) if "=" in name):
+            target = files.make_folder(self.spark, f"{self.location}/{partition}")
+            for name in files.children(self.spark, f"{added}/{partition}"):
+                files.move(self.spark, f"{added}/{partition}/{name}", f"{target}/{name}")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({partition})")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _swap_in(self, folder: str) -> None:
+        """Overwrite with the staged rows file by file, which keeps their layout without a shuffle."""
+        staged = self._as_stored(self._staged(session_with(self.spark, _FILE_PER_TASK), folder))
+        self._insert(staged.sortWithinPartitions(*self._order), overwrite=True)
 
     def _publish(self, folder: str) -> None:
-        self._write(self._laid_out(self._staged(folder)), overwrite=True)
+        if files.exists(self.spark, f"{folder}/added"):
+            self._move_in(f"{folder}/added")
+        else:
+            self._swap_in(folder)
         files.touch(self.spark, f"{folder}/published")
 
     def _finish_rewrites(self) -> None:

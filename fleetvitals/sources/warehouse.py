@@ -1,7 +1,8 @@
 """The warehouse: a catalog namespace and a folder, holding the registry and the fact table."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import cached_property, partial
 from urllib.parse import unquote
 
@@ -16,6 +17,7 @@ from fleetvitals.sources.tables import PartitionedTable, SwapTable
 REGISTRY_TABLE = "origins"
 FACT_TABLE = "cwv_monthly"
 FACT_CLUSTERING = ("origin", "oem_brand", "region")
+RETIRED = "retired"
 
 _MARKER = "_WAREHOUSE"
 
@@ -98,9 +100,22 @@ class Warehouse:
         """The path of a table or an output within the warehouse's folder."""
         return f"{self.location}/{name}"
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a derived output such as a panel in place of its last version, and read it back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def retire(self, name: str) -> None:
+        """Withdraw an output, if it exists, to a dated folder under ``retired``."""
+        if files.exists(self.spark, self.path(name)):
+            folder = files.make_folder(self.spark, self.path(f"{RETIRED}/{name}"))
+            files.move(self.spark, self.path(name), f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store a derived output such as a panel in place of its last version, and read it back.
+
+        The last version stays where it is until the new one is complete.
+        """
+        with files.staging_folder(self.spark, self.path(".staging")) as folder:
+            rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+            files.make_folder(self.spark, self.path(name).rpartition("/")[0])
+            self.retire(name)
+            files.move(self.spark, f"{folder}/rows", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish_all(self, folder: str, **outputs: Callable[[], DataFrame]) -> dict[str, DataFrame]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.comparison import assert_same_rows, rows_of
+
 NOW = datetime(2026, 2, 10, tzinfo=UTC)
 
 
@@ -40,6 +42,11 @@ def contents(rows: DataFrame, *columns: str) -> list:
     return sorted(listing(rows, *columns), key=repr)
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """The result has exactly these rows, in any order."""
+    assert_same_rows(rows_of(result), list(expected))
+
+
 def failing_on(rows: DataFrame, column: str, condition: str) -> DataFrame:
     """``rows``, except that a task which reads ``column`` where ``condition`` holds raises."""
     trap = F.when(F.expr(condition), F.raise_error("made to fail")).otherwise(F.col(column))

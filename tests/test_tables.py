@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
+from fleetvitals import schemas
+from fleetvitals.operators.slices import latest_month
 from fleetvitals.plans import setup
-from fleetvitals.sources.snapshot import read_fact
 from fleetvitals.sources.tables import PartitionedTable
 from fleetvitals.sources.warehouse import Warehouse
-from tests.builders import contents, data_files, failing_on, measured, site
+from tests.builders import contents, data_files, failing_on, local_path, measured, site
 
 
 def reopened(warehouse):
@@ -29,7 +30,7 @@ def test_tables_are_found_again_from_their_folders(spark, tmp_path, fact_of, reg
     later = reopened(warehouse)
     assert contents(later.registry.read(), "origin") == ["extra", "third"]
     assert contents(later.fact.read(), "yyyymm", "origin") == [(202512, "a")]
-    assert later.fact.newest_partition() == 202512
+    assert latest_month(later.fact.read()) == 202512
 
 
 def test_a_namespace_must_be_a_name_and_stay_where_it_is(spark, warehouse, tmp_path):
@@ -93,16 +94,24 @@ def test_files_are_sorted_by_origin_brand_and_region(warehouse, fact_of):
         assert len(keys) == len(rows) and keys == sorted(keys)
 
 
-def test_a_large_export_is_imported_whole_and_sorted(spark, warehouse, awkward, monkeypatch):
-    monkeypatch.setattr(setup, "_ROWS_PER_FULL_SPLIT", 1)
-    export = read_fact(spark, awkward).repartition(3)
-    setup.import_history(warehouse, export)
-    assert contents(warehouse.fact.read()) == contents(export)
-    january = data_files(f"{warehouse.fact.location}/yyyymm=202501")
-    assert len(january) == 3
-    for path in january:
-        origins = pq.ParquetFile(path).read(["origin"])["origin"].to_pylist()
-        assert origins == sorted(origins)
+def test_readers_keep_their_version_and_only_a_runs_own_old_ones_go(spark, warehouse, registry_of):
+    warehouse.swap_table("sites", schemas.REGISTRY).replace(registry_of(site("an earlier run")))
+    table = warehouse.swap_table("sites", schemas.REGISTRY, retained=3)
+    table.replace(registry_of(site("being read")))
+    reader = spark.read.parquet(*table.read().inputFiles())
+    for name in "ab":
+        table.replace(registry_of(site(name)))
+    assert contents(reader, "origin") == ["being read"]
+    table.replace(registry_of(site("c")))
+    assert sorted(path.name for path in local_path(table.location).glob("v[1-9]")) == ["v1", "v3", "v4", "v5"]
+
+
+def test_a_failed_refresh_leaves_the_last_output_readable(spark, warehouse, registry_of):
+    warehouse.publish("panels/sites", registry_of(site("old")))
+    with pytest.raises(Exception, match="made to fail"):
+        warehouse.publish("panels/sites", failing_on(registry_of(site("new")), "origin", "true"))
+    assert contents(spark.read.parquet(warehouse.path("panels/sites")), "origin") == ["old"]
+    assert warehouse.publish("panels/sites", registry_of()).isEmpty()
 
 
 def test_a_rejected_or_failed_rewrite_changes_nothing(warehouse, fact_of):
