@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as Parquet files arrive in a folder.
 
 Rows can be months late and still count, so no job has a watermark. What a job must remember is
-kept on disk, in a partitioned table or the state store, and a batch reads only the part that it
-touches. Every batch can be applied twice with the same result, so a job that is stopped at any
-point resumes from its checkpoint without losing or doubling.
+kept on disk, in a table that it appends to or in the state store, so a batch costs what it brings.
+Every batch can be applied twice with the same result, so a job that is stopped at any point resumes
+from its checkpoint without losing or doubling.
 """

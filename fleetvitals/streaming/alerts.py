@@ -6,7 +6,7 @@ months in which it was good and one for those in which it was poor. Repeats set
 site with very many rows is reduced before the shuffle, and a batch reads only its own sites' state.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,21 +16,13 @@ from fleetvitals.functions import vitals
 from fleetvitals.metrics import CORE
 from fleetvitals.operators.changes import IMPROVEMENTS, REGRESSIONS, Change
 from fleetvitals.schemas import SERIES_KEY
-from fleetvitals.session import checkpoint, overridden, task_count
+from fleetvitals.session import checkpoint
 from fleetvitals.sources.tables import PartitionedTable
 from fleetvitals.sources.warehouse import Warehouse
-from fleetvitals.streaming.runner import Feed, each_batch
+from fleetvitals.streaming.runner import Feed, each_batch, stateful_session
 
 _ALERT_KEY = (*SERIES_KEY, "yyyymm", "category")
 
-# The state grows with the fleet, so unless the session says otherwise it is kept off the heap.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def _table(warehouse: Warehouse) -> PartitionedTable:
     schema = "origin string, device string, yyyymm long, category string, year long"
@@ -85,14 +77,9 @@ def _alerts_in(calendars: DataFrame) -> DataFrame:
     )
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    store = {name: spark.conf.get(name, default) for name, default in _STATE_STORE.items()}
-    return {**store, "spark.sql.shuffle.partitions": str(task_count(spark))}
-
-
 def raise_change_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append each alert to ``raised_alerts`` once, as soon as both of its months have arrived."""
-    spark, table = warehouse.spark, _table(warehouse)
+    spark, table = stateful_session(warehouse.spark), _table(warehouse)
 
     def append_new(batch: DataFrame) -> None:
         raised = checkpoint(batch)
@@ -102,5 +89,4 @@ def raise_change_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     alerts = _alerts_in(_calendars(feed.read(spark, schemas.FACT)))
     writer = each_batch(alerts, append_new).outputMode("update")
-    with overridden(spark, _state_settings(spark)):
-        return feed.start(warehouse, "change_alerts", writer)
+    return feed.start(warehouse, "change_alerts", writer)

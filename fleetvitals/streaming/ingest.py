@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals import schemas
 from fleetvitals.operators.extraction import enrich
+from fleetvitals.sources import files
+from fleetvitals.sources.layout import in_ranges, pinned
 from fleetvitals.sources.snapshot import read_parquet
-from fleetvitals.sources.warehouse import Warehouse
+from fleetvitals.sources.warehouse import FACT_CLUSTERING, Warehouse
 from fleetvitals.streaming.runner import Feed
 
 STREAMED_FACT = "cwv_streamed"
@@ -21,21 +23,23 @@ def ingest_source(
     """Enrich arriving source rows from ``registry`` and append them, partitioned by month.
 
     Repeated source rows must stay, so a replayed batch cannot be recognised by its content.
-    Spark's file sink logs the files of each batch instead and shows readers only those. The
-    sink owns its folder, which is why this table is separate from the one that batch loads
-    fill. Rows are stamped with ``now``, by default the time of their batch.
+    Each batch is published whole as a folder with its number instead, which is why this table is
+    separate from the one that batch loads fill. Its files are clustered in the same way. Rows
+    are stamped with ``now``, by default the time of their batch.
     """
+
+    def store(batch: DataFrame, number: int) -> None:
+        folder = f"{STREAMED_FACT}/batch={number}"
+        if not files.exists(warehouse.spark, warehouse.path(folder)):
+            clustered = in_ranges(pinned(batch), ["yyyymm", *FACT_CLUSTERING])
+            warehouse.publish(folder, clustered, partition_by=["yyyymm"])
+
     arriving = feed.read(warehouse.spark, schemas.SOURCE)
     rows = enrich(arriving, registry, now or F.current_timestamp())
-    writer = (
-        rows.hint("rebalance", "yyyymm")
-        .writeStream.format("parquet")
-        .partitionBy("yyyymm")
-        .option("path", warehouse.path(STREAMED_FACT))
-    )
-    return feed.start(warehouse, STREAMED_FACT, writer)
+    return feed.start(warehouse, STREAMED_FACT, rows.writeStream.foreachBatch(store))
 
 
 def streamed_fact(warehouse: Warehouse) -> DataFrame:
     """The 45-column fact rows of all completed batches."""
-    return read_parquet(warehouse.spark, warehouse.path(STREAMED_FACT), schemas.FACT)
+    folder = files.make_folder(warehouse.spark, warehouse.path(STREAMED_FACT))
+    return read_parquet(warehouse.spark, folder, schemas.FACT)

@@ -3,22 +3,21 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from fleetvitals.schemas import fields
-from fleetvitals.sources import files
 from fleetvitals.sources.warehouse import Warehouse
 
-_MARKER = "_buckets_"
+# Every version is a whole copy of the table, and each lasts for many batches.
+_RETAINED_VERSIONS = 3
 
 
 class KeyedTable:
-    """Partitioned by a hash of ``origin``, so a batch rewrites only the buckets that it touches.
+    """A batch appends only its own keys, and reading picks the winner of each key.
 
-    ``reduce`` must turn any rows of the schema into one per key, whatever their order or
-    repeats. The number of buckets is fixed when the table is made; it defaults to the number
-    of cores in the cluster.
+    Once the appends are as large as the rest, the next batch folds them in. That work is at most
+    twice what was appended, so over time a batch costs what it brings. ``reduce`` must turn any
+    rows of the schema into one per key, whatever their order or repeats; a batch that is applied
+    twice then changes nothing.
     """
 
     def __init__(
@@ -27,34 +26,17 @@ class KeyedTable:
         name: str,
         schema: StructType,
         reduce: Callable[[DataFrame], DataFrame],
-        buckets: int | None = None,
     ):
-        spark = warehouse.spark
         self._reduce = reduce
-        self._table = warehouse.partitioned_table(
-            name,
-            StructType([*schema, *fields(LongType(), "bucket")]),
-            partition_column="bucket",
-            cluster_by=("origin",),
-        )
-        markers = [n for n in files.children(spark, self._table.location) if n.startswith(_MARKER)]
-        if markers:
-            self.buckets = int(markers[0].removeprefix(_MARKER))
-        else:
-            self.buckets = buckets or spark.sparkContext.defaultParallelism
-            files.touch(spark, f"{self._table.location}/{_MARKER}{self.buckets}")
+        self._table = warehouse.swap_table(name, schema, retained=_RETAINED_VERSIONS)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._table.read().drop("bucket")
+        return self._reduce(self._table.read())
 
     def upsert(self, rows: DataFrame) -> None:
         """Fold ``rows`` into the table."""
-        bucket = F.pmod(F.xxhash64("origin"), F.lit(self.buckets))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            candidates = stored.drop("bucket").unionByName(rows)
-            return self._reduce(candidates).withColumn("bucket", bucket)
-
-        if touched := [number for (number,) in rows.select(bucket).distinct().collect()]:
-            self._table.rewrite(touched, merged)
+        if self._table.has_doubled():
+            self._table.replace(self._reduce(self._table.read().unionByName(rows)))
+        else:
+            self._table.append(self._reduce(rows))

@@ -1,7 +1,7 @@
 """The streaming jobs as functions of a session and a snapshot folder.
 
 Each replays a whole table into a scratch warehouse in several batches and returns the table that
-the job kept. Where the table is delivered in parts, the job stops and resumes between them.
+the job kept. The job stops and resumes between the batches.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from fleetvitals import schemas
 from fleetvitals.metrics import CORE_P75
@@ -22,10 +21,9 @@ from fleetvitals.streaming.runner import Feed, replay
 
 BATCHES = 3
 
-# What is replayed of each table. No stream reads the fact table's other 38 columns.
-_REPLAYED = {
+_SCHEMAS = {
     "device_summary": schemas.SOURCE,
-    "cwv_monthly": StructType([schemas.FACT[c] for c in (*FACT_KEY, *CORE_P75, "extracted_at")]),
+    "cwv_monthly": schemas.FACT,
     "registry_additions": schemas.SITE_LIST_BATCHES,
     "query_jobs": schemas.JOB_LOG,
 }
@@ -35,7 +33,7 @@ def _stream(
     spark: SparkSession, folder: str, table: str, job: Callable[[Warehouse, Feed], StreamingQuery]
 ) -> Warehouse:
     warehouse, path = Warehouse.scratch(spark), table_path(folder, table)
-    for feed in replay(spark, path, _REPLAYED[table], warehouse.path("inbox"), BATCHES):
+    for feed in replay(spark, path, _SCHEMAS[table], warehouse.path("inbox"), BATCHES):
         job(warehouse, feed).awaitTermination()
     return warehouse
 

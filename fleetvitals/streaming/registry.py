@@ -28,8 +28,8 @@ def _winner_per_site(rows: DataFrame) -> DataFrame:
     )
 
 
-def _table(warehouse: Warehouse, buckets: int | None = None) -> KeyedTable:
-    return KeyedTable(warehouse, "live_origins", _SCHEMA, _winner_per_site, buckets)
+def _table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, "live_origins", _SCHEMA, _winner_per_site)
 
 
 def live_registry(warehouse: Warehouse) -> DataFrame:
@@ -37,9 +37,9 @@ def live_registry(warehouse: Warehouse) -> DataFrame:
     return _table(warehouse).read().select(*schemas.REGISTRY.names)
 
 
-def track_registry(warehouse: Warehouse, feed: Feed, buckets: int | None = None) -> StreamingQuery:
+def track_registry(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Upsert arriving site lists into ``live_registry`` and quarantine rows without an origin."""
-    table = _table(warehouse, buckets)
+    table = _table(warehouse)
 
     def apply(batch: DataFrame, number: int) -> None:
         warehouse.publish(f"{BLANK_ORIGINS}/delivery={number}", blank_origins(batch))

@@ -1,30 +1,42 @@
 """Where a stream's files come from, and how its batches are run."""
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetvitals.session import session_with, task_count
 from fleetvitals.sources import files
 from fleetvitals.sources.snapshot import read_parquet
 from fleetvitals.sources.warehouse import Warehouse
 
+# State that grows with the data is kept off the heap, unless the session says otherwise.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
     """A folder in which Parquet files arrive.
 
     With an ``interval`` such as '5 minutes' a job keeps polling it. Without one it works
-    through the files that are there and stops, which suits a scheduler.
+    through the files that are there and stops, which suits a scheduler. ``only`` limits a run to
+    some of the folder's files, given by their paths within it.
     """
 
     path: str
     max_files_per_batch: int | None = None
     interval: str | None = None
+    only: Sequence[str] = ()
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream."""
@@ -32,7 +44,11 @@ class Feed:
         reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path).selectExpr(*schema.names)
+        path = self.path
+        if self.only:
+            names = ",".join(re.sub(r"[\\*?,{}\[\]]", r"\\\g<0>", name) for name in self.only)
+            reader, path = reader.option("basePath", path), f"{path}/{{{names}}}"
+        return reader.parquet(path).selectExpr(*schema.names)
 
     def start(self, warehouse: Warehouse, job: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer`` where the last run of ``job`` in this warehouse left off."""
@@ -45,6 +61,12 @@ class Feed:
         )
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for a stream whose state grows with the data. The stream keeps its settings."""
+    store = {name: spark.conf.get(name, default) for name, default in _LARGE_STATE.items()}
+    return session_with(spark, {**store, "spark.sql.shuffle.partitions": str(task_count(spark))})
+
+
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands every batch to ``apply``, for which a repeat must change nothing."""
     return rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
@@ -53,14 +75,16 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStrea
 def replay(
     spark: SparkSession, table: str, schema: StructType, inbox: str, batches: int
 ) -> Iterator[Feed]:
-    """Offer all of a stored ``table`` in up to ``batches`` parts. Run the job on each feed.
+    """Offer all of a stored ``table`` in ``batches`` parts. Run the job to its end on each feed.
 
-    A table of enough files is streamed where it lies. One of fewer is dealt into ``inbox`` part by
-    part, by a hash of each row, so that months and sites arrive in no order.
+    The parts are sets of the table's own files. Spark cannot stream less than a file, so a table
+    of too few is first dealt into ``inbox`` by a hash of each row.
     """
     rows = read_parquet(spark, table, schema)
-    if (file_count := len(rows.inputFiles())) >= batches:
-        yield Feed(table, max_files_per_batch=ceil(file_count / batches))
+    if len(stored := rows.inputFiles()) >= batches:
+        root = files.absolute_path(spark, table)
+        names = sorted(unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in stored)
+        yield from (Feed(table, only=names[number::batches]) for number in range(batches))
         return
     outbox = f"{inbox}_outbox"
     dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {batches:d})"))

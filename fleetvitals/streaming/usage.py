@@ -1,16 +1,15 @@
 """Daily query cost from the job log as it arrives."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetvitals import schemas
-from fleetvitals.functions.months import month_of, utc_day
-from fleetvitals.operators.usage import BYTES, USD_PER_TB, cost_figures, distinct_jobs
+from fleetvitals.functions.months import utc_day
+from fleetvitals.operators.usage import BYTES, USD_PER_TB, cost_figures
 from fleetvitals.sources.tables import SwapTable
 from fleetvitals.sources.warehouse import Warehouse
-from fleetvitals.streaming.runner import Feed, each_batch
+from fleetvitals.streaming.runner import Feed, each_batch, stateful_session
 
 
 def daily_cost_table(warehouse: Warehouse) -> SwapTable:
@@ -24,33 +23,15 @@ def track_daily_cost(
 ) -> StreamingQuery:
     """Keep ``daily_cost_table`` current, counting each job once however late it is sent again.
 
-    Deliveries are appended to a ledger sorted by day. Copies of a job share its day, so a batch
-    recounts only the days that it mentions.
+    The state store holds the ids seen so far and a running sum for each day and workload, so a
+    batch looks up only its own jobs.
     """
-    schema = f"job_id long, {BYTES} long, workload string, day date, yyyymm long"
-    ledger = warehouse.partitioned_table(
-        "job_ledger", StructType.fromDDL(schema), cluster_by=("day",)
-    )
-    costs = daily_cost_table(warehouse)
-
-    def apply(batch: DataFrame) -> None:
-        touched = batch.select("day", "yyyymm").distinct().collect()
-        if not touched:
-            return
-        days, months = map(set, zip(*touched))
-        ledger.append(batch)
-        on_touched_day = F.col("day").isin(days)
-        deliveries = ledger.read().where(F.col("yyyymm").isin(months) & on_touched_day)
-        recounted = (
-            distinct_jobs(deliveries, "day", "workload")
-            .groupBy("day", "workload")
-            .agg(*cost_figures(usd_per_tb))
-        )
-        costs.replace(costs.read().where(~on_touched_day).unionByName(recounted))
-
-    rows = (
-        feed.read(warehouse.spark, schemas.JOB_LOG)
+    costs = (
+        feed.read(stateful_session(warehouse.spark), schemas.JOB_LOG)
         .select("job_id", BYTES, "workload", utc_day(F.col("creation_time")).alias("day"))
-        .withColumn("yyyymm", month_of(F.col("day")))
+        .dropDuplicates(["job_id"])
+        .groupBy("day", "workload")
+        .agg(*cost_figures(usd_per_tb))
     )
-    return feed.start(warehouse, "daily_scan_cost", each_batch(rows, apply))
+    writer = each_batch(costs, daily_cost_table(warehouse).replace).outputMode("complete")
+    return feed.start(warehouse, "daily_scan_cost", writer)

@@ -11,7 +11,7 @@ from fleetvitals.metrics import CORE, CORE_P75
 from fleetvitals.operators.skew import first_per_group
 from fleetvitals.operators.slices import on_devices
 from fleetvitals.schemas import SERIES_KEY
-from fleetvitals.session import overridden
+from fleetvitals.session import session_with
 from fleetvitals.sources.tables import SwapTable
 from fleetvitals.sources.warehouse import Warehouse
 from fleetvitals.streaming.keyed import KeyedTable
@@ -31,8 +31,10 @@ def pass_rates_table(warehouse: Warehouse) -> SwapTable:
 
 def track_pass_rates(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep ``pass_rates_table`` current. The state is a few counters per month and device."""
+    # A shuffle sized for the fact table would commit thousands of empty state files every batch.
+    narrow = session_with(warehouse.spark, {"spark.sql.shuffle.partitions": "2"})
     rates = (
-        on_devices(feed.read(warehouse.spark, schemas.FACT))
+        on_devices(feed.read(narrow, schemas.FACT))
         .groupBy("yyyymm", "device")
         .agg(
             F.count("*").alias("row_count"),
@@ -41,10 +43,7 @@ def track_pass_rates(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         )
     )
     writer = each_batch(rates, pass_rates_table(warehouse).replace).outputMode("complete")
-    # A stream keeps the setting that it started with. The session's own, sized for the fact
-    # table, would commit thousands of empty state files with every batch.
-    with overridden(warehouse.spark, {"spark.sql.shuffle.partitions": "2"}):
-        return feed.start(warehouse, "live_pass_rates", writer)
+    return feed.start(warehouse, "live_pass_rates", writer)
 
 
 def _newest_per_series(rows: DataFrame) -> DataFrame:
@@ -52,19 +51,17 @@ def _newest_per_series(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, SERIES_KEY, order)
 
 
-def site_status_table(warehouse: Warehouse, buckets: int | None = None) -> KeyedTable:
+def site_status_table(warehouse: Warehouse) -> KeyedTable:
     """Every site and device's newest core values with their PASS or FAIL."""
     columns = [schemas.FACT[name] for name in _STATUS_COLUMNS]
     schema = StructType([*columns, *schemas.fields(StringType(), "cwv_status")])
-    return KeyedTable(warehouse, "live_site_status", schema, _newest_per_series, buckets)
+    return KeyedTable(warehouse, "live_site_status", schema, _newest_per_series)
 
 
-def track_site_status(
-    warehouse: Warehouse, feed: Feed, buckets: int | None = None
-) -> StreamingQuery:
+def track_site_status(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep ``site_status_table`` current. A late, older month never replaces a newer one."""
     rows = on_devices(feed.read(warehouse.spark, schemas.FACT)).select(
         *_STATUS_COLUMNS, vitals.cwv_status().alias("cwv_status")
     )
-    table = site_status_table(warehouse, buckets)
+    table = site_status_table(warehouse)
     return feed.start(warehouse, "live_site_status", each_batch(rows, table.upsert))

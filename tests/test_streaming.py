@@ -112,8 +112,10 @@ def test_ingest_with_a_registry_too_large_to_broadcast(spark, awkward, monkeypat
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, tmp_path):
     table = table_path(str(tmp_path), "cwv_monthly")
     read_fact(spark, awkward).write.partitionBy("yyyymm").parquet(table)
-    (feed,) = replay(spark, table, schemas.FACT, str(tmp_path / "inbox"), batches=3)
-    assert feed.path == table and feed.max_files_per_batch < len(data_files(table))
+    feeds = list(replay(spark, table, schemas.FACT, str(tmp_path / "inbox"), batches=3))
+    assert [feed.path for feed in feeds] == [table] * 3 and not (tmp_path / "inbox").exists()
+    offered = [local_path(table) / name for feed in feeds for name in feed.only]
+    assert sorted(offered) == sorted(data_files(table))
 
     settings = spark.conf.getAll
     raised = queries.stream_change_alerts(spark, str(tmp_path))
@@ -121,10 +123,9 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, tmp_pat
     assert spark.conf.getAll == settings
 
 
-def test_a_running_stream_rewrites_only_the_bucket_that_a_batch_touches(warehouse, tmp_path):
-    deliver(tmp_path, [measured(202512, f"site{n}", lcp=1) for n in range(40)])
-    feed = Feed(str(tmp_path), interval="100 milliseconds")
-    query = vitals.track_site_status(warehouse, feed, buckets=4)
+def test_a_small_batch_only_appends_its_own_keys(warehouse, tmp_path):
+    deliver(tmp_path, [measured(202512, f"site{n}", lcp=n) for n in range(4000)])
+    query = vitals.track_site_status(warehouse, Feed(str(tmp_path), interval="100 milliseconds"))
     try:
         query.processAllAvailable()
         before = data_files(warehouse.path("live_site_status"))
@@ -133,13 +134,33 @@ def test_a_running_stream_rewrites_only_the_bucket_that_a_batch_touches(warehous
         query.processAllAvailable()
     finally:
         query.stop()
-    after = data_files(warehouse.path("live_site_status"))
-    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
-    table = vitals.site_status_table(warehouse, buckets=9)
-    assert table.buckets == 4 and table.read().count() == 40
+    (added,) = data_files(warehouse.path("live_site_status")) ^ before
+    assert pq.read_table(added)["origin"].to_pylist() == ["site7"]
+    table = vitals.site_status_table(warehouse)
+    assert table.read().count() == 4000
     assert listing(table.read().where("yyyymm = 202601"), "origin") == ["site7"]
 
 
+def test_superseded_rows_are_folded_away_in_time(spark, warehouse, tmp_path):
+    for month in range(202501, 202508):
+        deliver(tmp_path, [measured(month, f"site{n}", lcp=n) for n in range(100)])
+    vitals.track_site_status(warehouse, Feed(str(tmp_path), 1)).awaitTermination()
+    assert spark.table(f"{warehouse.namespace}.live_site_status").count() <= 300
+    assert listing(vitals.site_status_table(warehouse).read(), "yyyymm") == [202507] * 100
+
+
+def test_a_late_job_updates_only_its_own_state(warehouse, tmp_path):
+    def updates_after(ids):
+        jobs = [{"job_id": n, "creation_time": NOW, "total_bytes_processed": 1} for n in ids]
+        deliver(tmp_path, jobs, schemas.JOB_LOG)
+        query = usage.track_daily_cost(warehouse, Feed(str(tmp_path)))
+        query.awaitTermination()
+        return sorted(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+
+    assert (updates_after(range(500)), updates_after([7, 500])) == ([1, 500], [1, 1])
+    assert listing(usage.daily_cost_table(warehouse).read(), "jobs") == [501]
+
+
 def test_streamed_rows_without_an_origin_are_quarantined_once(spark, warehouse, tmp_path):
     row = {"batch_id": 1, "line_no": 4, "sent_at": NOW, "origin": "//"}
     deliver(tmp_path, [row], schemas.SITE_LIST_BATCHES)
