@@ -13,6 +13,7 @@ from fleetvitals import schemas
 from fleetvitals.analyses import ANALYSES
 from fleetvitals.functions.months import check_month
 from fleetvitals.metrics import DEVICES
+from fleetvitals.operators.csv_files import LOADED
 from fleetvitals.operators.fleet import load_summary
 from fleetvitals.operators.web import distinct_origins
 from fleetvitals.plans import (
@@ -81,10 +82,7 @@ _ARGUMENTS = {
     "force": {"action": "store_true", "help": "replace months that already have rows"},
     "append": {"action": "store_true", "help": "add to the registry instead of replacing it"},
     "load": {"action": "store_true", "help": "append the usable lines to the registry"},
-    "split-csv": {
-        "action": "store_true",
-        "help": "share one huge file among tasks; no field may then hold a line break",
-    },
+    "files-per-month": {"type": int, "default": maintenance.FILES_PER_MONTH, "metavar": "N"},
     "no-report": {"action": "store_true", "help": "do not write the monthly report"},
     "devices": {"nargs": "+", "choices": DEVICES, "default": DEVICES},
     "origin": {"help": "one site, exactly as it is registered"},
@@ -108,13 +106,6 @@ def _fact(warehouse: Warehouse, options: Options) -> DataFrame:
     return streamed_fact(warehouse) if options.streamed else warehouse.fact.read()
 
 
-def _month_or_newest(warehouse: Warehouse, options: Options) -> int | None:
-    """The catalog knows the batch table's newest month without a scan."""
-    if options.month or options.streamed:
-        return options.month
-    return warehouse.fact.newest_partition()
-
-
 def _all_loaded(loads: Sequence[loading.MonthLoad]) -> bool:
     return all(load.status != loading.ERROR for load in loads)
 
@@ -141,7 +132,6 @@ def run_first_run(warehouse: Warehouse, options: Options) -> bool:
         _source(warehouse, options),
         options.now,
         start=options.start,
-        multiline=not options.split_csv,
     )
     return _all_loaded(run.loads) and run.validation.passed
 
@@ -163,9 +153,7 @@ def run_update(warehouse: Warehouse, options: Options) -> bool:
 
 def run_load_registry(warehouse: Warehouse, options: Options) -> None:
     """Replace the registry with a CSV site list, or append the list."""
-    registry.load_registry(
-        warehouse, options.csv, options.now, options.append, multiline=not options.split_csv
-    )
+    registry.load_registry(warehouse, options.csv, options.now, options.append)
 
 
 def run_append_registry(warehouse: Warehouse, options: Options) -> None:
@@ -188,6 +176,14 @@ def run_screen_lists(warehouse: Warehouse, options: Options) -> None:
         registry.load_site_list(warehouse, usable, options.now, append=True, list_key=["file_id"])
 
 
+def run_intake(warehouse: Warehouse, options: Options) -> bool:
+    """Append CSV site lists, each whole or not at all, and quarantine the rejected ones."""
+    lines = read_lines(warehouse.spark, options.lists)
+    outcomes = registry.take_in_files(warehouse, lines, options.now)
+    outcomes.groupBy("status").count().show()
+    return outcomes.where(outcomes.status != LOADED).isEmpty()
+
+
 def run_extract(warehouse: Warehouse, options: Options) -> bool:
     """Load one month, by default the source's newest."""
     source = _source(warehouse, options)
@@ -205,6 +201,16 @@ def run_backfill(warehouse: Warehouse, options: Options) -> bool:
     )
 
 
+def run_catch_up(warehouse: Warehouse, options: Options) -> None:
+    """Give newly registered sites their rows in the months that are loaded already."""
+    loading.catch_up_new_sites(warehouse, _source(warehouse, options), options.now)
+
+
+def run_compact(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite months into a few files that are clustered by site."""
+    maintenance.compact(warehouse, options.months, options.files_per_month).show()
+
+
 def run_delete_month(warehouse: Warehouse, options: Options) -> None:
     """Remove one month from the fact table."""
     maintenance.delete_month(warehouse, options.month)
@@ -224,23 +230,21 @@ def run_validate(warehouse: Warehouse, options: Options) -> bool:
 def run_report(warehouse: Warehouse, options: Options) -> None:
     """Write a month's report, by default the newest, and print its JSON document."""
     fact, sites = _fact(warehouse, options), warehouse.registry.read()
-    chosen = _month_or_newest(warehouse, options)
-    tables = report.write_report(warehouse, fact, sites, chosen, dict(options.link))
+    tables = report.write_report(warehouse, fact, sites, options.month, dict(options.link))
     print(tables["document"].first().document)
 
 
 def run_overview(warehouse: Warehouse, options: Options) -> None:
     """Store the panels of the fleet overview."""
     fact, sites = _fact(warehouse, options), warehouse.registry.read()
-    chosen = _month_or_newest(warehouse, options)
-    panels = dashboards.refresh_fleet_overview(warehouse, fact, sites, options.devices, chosen)
+    panels = dashboards.refresh_fleet_overview(warehouse, fact, sites, options.devices, options.month)
     panels["headline"].show()
 
 
 def run_offenders(warehouse: Warehouse, options: Options) -> None:
     """Store the panels of the worst-offenders dashboard."""
-    fact, chosen = _fact(warehouse, options), _month_or_newest(warehouse, options)
-    dashboards.refresh_worst_offenders(warehouse, fact, options.devices, chosen)
+    fact = _fact(warehouse, options)
+    dashboards.refresh_worst_offenders(warehouse, fact, options.devices, options.month)
 
 
 def run_drilldown(warehouse: Warehouse, options: Options) -> None:
@@ -262,14 +266,14 @@ def run_sketches(warehouse: Warehouse, options: Options) -> None:
 
 def run_segments(warehouse: Warehouse, options: Options) -> None:
     """Learn four performance profiles and store every site's."""
-    fact, chosen = _fact(warehouse, options), _month_or_newest(warehouse, options)
-    modelling.refresh_segments(warehouse, fact, chosen, options.devices)
+    fact = _fact(warehouse, options)
+    modelling.refresh_segments(warehouse, fact, options.month, options.devices)
 
 
 def run_backtest(warehouse: Warehouse, options: Options) -> None:
     """Train the failure-risk model on earlier months and store how it fares on the newest."""
-    fact, chosen = _fact(warehouse, options), _month_or_newest(warehouse, options)
-    modelling.refresh_risk_backtest(warehouse, fact, chosen, options.devices)
+    fact = _fact(warehouse, options)
+    modelling.refresh_risk_backtest(warehouse, fact, options.month, options.devices)
 
 
 def run_stream(warehouse: Warehouse, options: Options) -> None:
@@ -306,14 +310,17 @@ def run_analyse(warehouse: Warehouse, options: Options) -> None:
 _COMMANDS: dict[Callable[[Warehouse, Options], bool | None], str] = {
     run_setup: "",
     run_import: "snapshot",
-    run_first_run: "csv source --start --split-csv",
+    run_first_run: "csv source --start",
     run_update: "source --month --force --no-report --link",
-    run_load_registry: "csv --append --split-csv",
+    run_load_registry: "csv --append",
     run_append_registry: "batches",
     run_merge_registry: "batches",
     run_screen_lists: "lists --load",
+    run_intake: "lists",
     run_extract: "source --month --force",
     run_backfill: "source --start --end --force",
+    run_catch_up: "source",
+    run_compact: "--months --files-per-month",
     run_delete_month: "month",
     run_repair: "",
     run_validate: "",

@@ -17,7 +17,7 @@ _WELL_QUOTED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|{_PLAIN}),)*+\z'
 _NEXT_FIELD = rf'"?+((?<="){_INSIDE_QUOTES}|{_PLAIN})"?+,'
 
 
-def _split(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     """The line's fields without their outer quotes; null if the quoting is bad."""
     terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -25,6 +25,21 @@ def _split(line: Column) -> Column:
     )
 
 
+def column_positions(header: str) -> Column:
+    """Where each site column first stands among the fields of a ``header``; -1 if it does not."""
+    return F.array(*(F.array_position(header, name).cast("int") - 1 for name in SITE_LIST_COLUMNS))
+
+
+def site_columns() -> list[Column]:
+    """The site columns of a row with ``fields`` and ``positions``, unquoted, null where empty."""
+
+    def value(index: int) -> Column:
+        field = F.get("fields", F.get("positions", index))
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+
+    return [value(index).alias(name) for index, name in enumerate(SITE_LIST_COLUMNS)]
+
+
 def _without_line_end(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     shortened = F.left(line, F.length(line) - 1)
@@ -33,13 +48,13 @@ def _without_line_end(lines: DataFrame) -> DataFrame:
 
 def usable_headers(lines: DataFrame) -> DataFrame:
     """Per file whose header names ``origin``: its ``width`` and the columns' ``positions``."""
-    names = _split(F.regexp_replace("text", r"\A\x{FEFF}", ""))
-    positions = (F.array_position("names", name).cast("int") - 1 for name in SITE_LIST_COLUMNS)
+    names = split_fields(F.regexp_replace("text", r"\A\x{FEFF}", ""))
+    positions = column_positions("names").alias("positions")
     return (
         _without_line_end(lines.where(F.col("line_no") == 1))
         .select("file_id", names.alias("names"))
         .where(F.array_contains("names", "origin"))
-        .select("file_id", F.size("names").alias("width"), F.array(*positions).alias("positions"))
+        .select("file_id", F.size("names").alias("width"), positions)
     )
 
 
@@ -64,20 +79,11 @@ def parse_site_lists(lines: DataFrame) -> DataFrame:
         .when(F.col("fields").isNull() | (F.size("fields") > F.col("width")), "malformed")
         .otherwise("ok")
     )
-
-    def value(index: int) -> Column:
-        field = F.get("fields", F.get("positions", index))
-        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
-
     return (
         _without_line_end(lines.where((F.col("line_no") != 1) & ~F.col("line").isin("", "\r")))
         .join(usable_headers(lines), "file_id", "left")
-        .withColumn("fields", _split(F.col("text")))
+        .withColumn("fields", split_fields(F.col("text")))
         .withColumn("status", status)
         .withColumn("fields", F.when(F.col("status") == "ok", F.col("fields")))
-        .select(
-            *("file_id", "line_no", "status"),
-            *(value(index).alias(name) for index, name in enumerate(SITE_LIST_COLUMNS)),
-            "line",
-        )
+        .select("file_id", "line_no", "status", *site_columns(), "line")
     )

@@ -47,6 +47,12 @@ def enrich(
     )
 
 
+def of_absent_sites(extracted: DataFrame, fact: DataFrame) -> DataFrame:
+    """Those ``extracted`` rows whose site has no row at all in that month of ``fact``."""
+    present = fact.select("yyyymm", "origin").distinct()
+    return extracted.join(present, present.columns, "left_anti").select(*FACT.names)
+
+
 def month_row_counts(fact: DataFrame) -> DataFrame:
     """The ``row_count`` of every month that has rows. On a stored table it reads only footers."""
     return fact.groupBy("yyyymm").agg(F.count("*").alias("row_count"))

@@ -15,9 +15,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.extraction import LOAD, REPLACE, SKIP, enrich, plan_backfill, scan_source
+from fleetvitals.operators.checks import month_inventory
+from fleetvitals.operators.extraction import (
+    LOAD,
+    REPLACE,
+    SKIP,
+    enrich,
+    of_absent_sites,
+    plan_backfill,
+    scan_source,
+)
+from fleetvitals.operators.joins import lookup_join
 from fleetvitals.operators.slices import months_in, resolve_month
-from fleetvitals.session import first_line, run_together, small_frame
+from fleetvitals.session import checkpoint, first_line, run_together, small_frame
 from fleetvitals.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -155,3 +165,19 @@ def backfill(
         sum(load.rows_added for load in loads),
     )
     return loads
+
+
+def catch_up_new_sites(warehouse: Warehouse, source: DataFrame, now: datetime) -> DataFrame:
+    """Give active sites their rows in the loaded months that lack them, and return those rows.
+
+    A forced backfill would do that too, but would overwrite every other site's frozen attributes.
+    Here no stored row changes, unloaded months stay empty, and a second run adds nothing.
+    """
+    table = warehouse.fact
+    extracted = enrich(source, warehouse.registry.read(), now, months_in(table.read()))
+    missing = checkpoint(of_absent_sites(extracted, table.read()))
+    table.append_whole(missing)
+    for month, rows, sites in sorted(month_inventory(missing).collect()):
+        log.info("%d gained %d rows of %d sites", month, rows, sites)
+    caught_up = checkpoint(missing.select("yyyymm", "origin").distinct())
+    return lookup_join(table.read(), caught_up, "yyyymm", "origin")

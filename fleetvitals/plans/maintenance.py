@@ -1,8 +1,9 @@
 """Corrections to the stored fact table."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.months import check_month
@@ -13,10 +14,12 @@ from fleetvitals.operators.quality import drop_repeats, repeated_keys
 from fleetvitals.operators.slices import stack
 from fleetvitals.schemas import FACT_KEY
 from fleetvitals.session import checkpoint
-from fleetvitals.sources.warehouse import Warehouse
+from fleetvitals.sources.warehouse import FACT_CLUSTERING, Warehouse
 
 log = logging.getLogger(__name__)
 
+FILES_PER_MONTH = 4
+
 
 def delete_month(warehouse: Warehouse, month: int) -> None:
     """Remove one month and leave the others untouched. An absent month is no error."""
@@ -56,3 +59,52 @@ def repair_duplicates(warehouse: Warehouse) -> DataFrame:
     same_key = [F.col(f"kept.{name}").eqNullSafe(F.col(f"repeats.{name}")) for name in FACT_KEY]
     survivors = kept.alias("kept").join(repeats.alias("repeats"), same_key)
     return survivors.select("repeats.*", "dealer_name", *CORE_P75, "extracted_at")
+
+
+def _fingerprints(fact: DataFrame) -> dict[int, tuple]:
+    """Per month, its rows and a sum of their hashes, which no reordering changes."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*fact.columns, *map(F.isnull, fact.columns)).cast("decimal(38,0)")
+    months = fact.groupBy("yyyymm").agg(F.count("*"), F.sum(row_hash))
+    return {row[0]: row[1:] for row in months.collect()}
+
+
+def file_layout(fact: DataFrame) -> DataFrame:
+    """Per month and file of a stored table, in key order: its rows and its range of origins."""
+    in_order = Window.partitionBy("yyyymm").orderBy("first_origin", "last_origin", "key_range", "file")
+    return (
+        fact.groupBy("yyyymm", F.col("_metadata.file_path").alias("file"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("origin").alias("origins"),
+            F.min("origin").alias("first_origin"),
+            F.max("origin").alias("last_origin"),
+            F.struct(*(end(F.struct(*FACT_CLUSTERING)) for end in (F.min, F.max))).alias("key_range"),
+        )
+        .withColumn("file_no", F.row_number().over(in_order).cast("long"))
+        .select("yyyymm", "file_no", "row_count", "origins", "first_origin", "last_origin")
+    )
+
+
+def compact(
+    warehouse: Warehouse, months: Sequence[int] | None = None, files_per_month: int = FILES_PER_MONTH
+) -> DataFrame:
+    """Rewrite ``months``, by default all, into a few clustered files; return the ``file_layout``.
+
+    Every append adds files that span all sites, so a site's lookup opens more and more of them.
+    The new files replace the old only after they were found to hold the same rows.
+    """
+    if files_per_month < 1:
+        raise ValueError("a month needs at least one file")
+    table = warehouse.fact
+    chosen = F.lit(True) if months is None else F.col("yyyymm").isin(list(map(check_month, months)))
+    expected, files_before = _fingerprints(table.read().where(chosen)), len(table.read().inputFiles())
+
+    def verify(compacted: DataFrame) -> None:
+        if _fingerprints(compacted) != expected:
+            raise RuntimeError("the compacted files do not hold the same rows")
+
+    if expected:
+        table.rewrite(expected, lambda rows: rows, verify, files_per_month)
+    log.info("%s had %d files and has %d", table.name, files_before, len(table.read().inputFiles()))
+    return file_layout(table.read().where(chosen))

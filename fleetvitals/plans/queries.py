@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exact
+from fleetvitals.metrics import CORE_P75
 from fleetvitals.operators import extraction, web
 from fleetvitals.operators.checks import month_inventory
 from fleetvitals.operators.scorecard import COVERAGE_COLUMNS
@@ -27,6 +28,7 @@ from fleetvitals.plans import (
     summaries,
     validation,
 )
+from fleetvitals.schemas import FACT_KEY
 from fleetvitals.session import checkpoint, run_together, scratch_folder
 from fleetvitals.sources.site_lists import write_registry_csv
 from fleetvitals.sources.snapshot import (
@@ -87,7 +89,7 @@ def registry_full_load(
     warehouse, csv_path = run_together(
         spark, lambda: _with_registry(spark, folder), lambda: _site_list_as_csv(spark, folder)
     )
-    registry.load_registry(warehouse, csv_path, now, line_sep="\n")
+    registry.load_registry(warehouse, csv_path, now)
     return warehouse.registry.read()
 
 
@@ -115,6 +117,14 @@ def registry_csv_parse(
     return registry.screen_site_lists(Warehouse.scratch(spark), lines, now)
 
 
+def registry_file_intake(
+    spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Per hand-made site list: whether it could be appended whole, and the rows that it added."""
+    lines = read_site_list_lines(spark, folder)
+    return registry.take_in_files(_with_registry(spark, folder), lines, now)
+
+
 # The fact table
 
 
@@ -130,7 +140,7 @@ def monthly_force_reload(
 ) -> DataFrame:
     """The table by month and platform version, after its newest month is extracted afresh."""
     warehouse = _with_both(spark, folder)
-    if month := warehouse.fact.newest_partition():
+    if month := latest_month(warehouse.fact.read()):
         loading.load_month(warehouse, read_source(spark, folder), now, month, force=True)
     return (
         warehouse.fact.read()
@@ -182,11 +192,18 @@ def history_backfill_forced(
     )
 
 
+def new_site_catch_up(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The stored rows that newly registered sites gain in the months that are loaded already."""
+    added = loading.catch_up_new_sites(_with_both(spark, folder), read_source(spark, folder), now)
+    attributes = ("dealer_name", "dealer_group", "platform_version")
+    return added.select(*FACT_KEY, *attributes, *CORE_P75, "extracted_at")
+
+
 def month_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: its rows before and after the newest month is deleted."""
     warehouse = _with_fact(spark, folder)
     before = checkpoint(_stored_months(warehouse).toDF("yyyymm", "rows_before"))
-    if month := warehouse.fact.newest_partition():
+    if month := latest_month(warehouse.fact.read()):
         maintenance.delete_month(warehouse, month)
     after = _stored_months(warehouse, F.count_distinct("origin").alias("origins_after"))
     return before.join(after, "yyyymm", "left").fillna(0)
@@ -204,7 +221,7 @@ def initial_setup_run(spark: SparkSession, folder: str, now: datetime = SNAPSHOT
     """Rows, sites and coverage per month after a first run from the site list and the source."""
     namespace = Warehouse.scratch(spark).namespace
     csv_path, source = _site_list_as_csv(spark, folder), read_source(spark, folder)
-    run = routines.initial_setup(spark, namespace, csv_path, source, now, line_sep="\n")
+    run = routines.initial_setup(spark, namespace, csv_path, source, now)
     active = active_sites(run.warehouse.registry.read()).agg(F.count("*")).scalar()
     return (
         month_inventory(run.warehouse.fact.read())

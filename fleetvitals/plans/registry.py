@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetvitals.operators import csv_lines
+from fleetvitals.operators import csv_files, csv_lines
 from fleetvitals.operators import registry as ops
 from fleetvitals.schemas import SITE_LIST_BATCHES
 from fleetvitals.session import checkpoint, run_together
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 BLANK_ORIGINS = "quarantine/blank_origins"
 MALFORMED_LINES = "quarantine/malformed_lines"
 REJECTED_FILES = "quarantine/rejected_files"
+REJECTED_LISTS = "quarantine/rejected_lists"
 APPENDED_AGAIN = "audit/appended_again"
 PARSED_LISTS = "intake/parsed_site_lists"
 
@@ -110,13 +111,34 @@ def load_site_list(
 
 
 def load_registry(
-    warehouse: Warehouse, csv_path: str, now: datetime, append: bool = False, **csv_options
+    warehouse: Warehouse, csv_path: str, now: datetime, append: bool = False
 ) -> RegistryLoad:
-    """``load_site_list`` from CSV. A file without an origin column raises before any write."""
-    listed = read_registry_csv(warehouse.spark, csv_path, **csv_options)
+    """``load_site_list`` from CSV. A list that cannot be parsed whole raises before any write."""
+    listed = read_registry_csv(warehouse.spark, csv_path)
     return load_site_list(warehouse, checkpoint(listed), now, append)
 
 
+def take_in_files(warehouse: Warehouse, lines: DataFrame, now: datetime) -> DataFrame:
+    """Append many raw CSV lists, each whole or not at all, and say what became of each file.
+
+    A rejected file is quarantined line by line with the reason. The result has ``file_id``,
+    ``status``, the ``records`` of a loaded file, and the ``rows_added`` from it.
+    """
+    records = checkpoint(csv_files.csv_records(lines))
+    verdicts = checkpoint(csv_files.file_verdicts(records, lines.select("file_id").distinct()))
+    listed = checkpoint(csv_files.listed_sites(records, verdicts))
+
+    reasons = verdicts.where(F.col("status") != csv_files.LOADED)
+    rejected = lines.join(reasons.select("file_id", "status", "fault_line"), "file_id")
+    warehouse.record(REJECTED_LISTS, _stamped(rejected, now))
+    load_site_list(warehouse, listed, now, append=True, list_key=["file_id"])
+
+    added = ops.normalize_origins(listed).groupBy("file_id").agg(F.count_distinct("origin").alias("n"))
+    return verdicts.join(added, "file_id", "left").selectExpr(
+        "file_id", "status", "records", "coalesce(n, 0) AS rows_added"
+    )
+
+
 def append_site_lists(warehouse: Warehouse, batches: DataFrame, now: datetime) -> RegistryLoad:
     """Append many small lists in one job, each cleaned on its own. Resent lines count once."""
     lines = checkpoint(batches.distinct())

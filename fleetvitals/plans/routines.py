@@ -48,11 +48,10 @@ def initial_setup(
     now: datetime,
     location: str | None = None,
     start: int = loading.FIRST_MONTH,
-    **csv_options,
 ) -> InitialSetup:
     """Create the tables, load the site list, backfill all history and validate the result."""
     warehouse = create_tables(spark, namespace, location)
-    registry_load = load_registry(warehouse, csv_path, now, **csv_options)
+    registry_load = load_registry(warehouse, csv_path, now)
     loads = loading.backfill(warehouse, source, now, start)
     return InitialSetup(warehouse, registry_load, loads, validate_stored(warehouse))
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetvitals.operators import csv_files
 from fleetvitals.schemas import SITE_LIST_COLUMNS
+from fleetvitals.session import checkpoint
 
 # Standard CSV: inner quotes are doubled and spaces belong to the field.
 _DIALECT = {
@@ -14,60 +16,76 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_COMPLAINTS = {
+    csv_files.BAD_QUOTING: "has bad quoting at line {fault_line}",
+    csv_files.NO_ORIGIN: "has no origin column; its header is {header}",
+    csv_files.TOO_WIDE: "has more fields at line {fault_line} than in its header",
+    csv_files.LOADED: "has a carriage return in its header; lines must end in a line feed",
+}
+
 
-def _numbered(scanned: DataFrame, per_file: bool) -> DataFrame:
-    """Add ``file_id``, the path, and ``line_no`` to rows read straight from files.
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with ``lines_before``: the lines of all earlier files, their headers aside.
 
-    Row ids ascend within each split of a file, so a row's number is its offset in its split
-    plus the sizes of the earlier splits. The window sees one row per split, not per line.
+    Row ids ascend within each split of a file, so a line's number is its offset in its split
+    plus the sizes of the earlier splits. The windows see one row per split, not per line.
     """
     split = ["file_id", "split_start"]
-    rows = scanned.select(
-        "*",
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
     )
+    in_file = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
     # All parts of one list share the scheme of their path.
-    same_list = F.col("file_id") if per_file else F.substring_index("file_id", ":", 1)
-    in_order = Window.partitionBy(same_list).orderBy(*split)
-    lines_before = F.sum("lines").over(in_order) - F.col("lines")
+    in_list = Window.partitionBy(F.substring_index("file_id", ":", 1)).orderBy(*split)
+    headers_before = F.count_if(F.col("split_start") == 0).over(in_list) - 1
     offsets = (
-        rows.groupBy(*split)
+        lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .select(*split, (lines_before - F.col("first_id") + 1).alias("offset"))
+        .withColumn("offset", in_file - F.col("lines") - F.col("first_id") + 1)
+        .withColumn("lines_before", F.sum("lines").over(in_list) - in_file - headers_before)
     )
-    return rows.join(offsets, split).withColumn("line_no", F.col("row_id") + F.col("offset"))
+    return lines.join(checkpoint(offsets), split).selectExpr(
+        "file_id", "row_id + offset AS line_no", "line", "lines_before"
+    )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` as ``file_id``, ``line_no`` and ``line``, numbered per file."""
+    return _numbered_lines(spark, path).drop("lines_before")
 
 
-def read_registry_csv(
-    spark: SparkSession, path: str, multiline: bool = True, line_sep: str | None = None
-) -> DataFrame:
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """A site list by header name, every field as text, with its order in ``line_no``.
 
-    ``path`` is a file or a folder of parts with the same header. A ``line_no`` column in the
-    list is used as it is; otherwise records are numbered from 1 in file order. Other unknown
-    columns are ignored and missing ones are null, but without ``origin`` this raises
-    ``ValueError``. Pass ``multiline=False`` for a huge file with no line breaks inside fields,
-    which Spark can then split among tasks.
+    ``path`` is a file, or a folder of parts that are read in the order of their names. Lines are
+    numbered from 1 after the header. Unknown columns are ignored and missing ones are null.
+
+    The whole list is checked first. This raises ``ValueError`` if it is empty, lacks ``origin``,
+    is badly quoted anywhere, or has a record with more fields than its header.
     """
-    raw = spark.read.csv(
-        path, multiLine=multiline, lineSep=line_sep, enforceSchema=False, **_DIALECT
-    )
-    header = raw.columns
-    if "origin" not in header:
-        raise ValueError(f"{path} has no origin column; its header is {header}")
-    numbered = raw if "line_no" in header else _numbered(raw, per_file=False)
-    absent = {name: F.lit(None).cast("string") for name in SITE_LIST_COLUMNS if name not in header}
-    return numbered.withColumns(absent).select(F.col("line_no").cast("long"), *SITE_LIST_COLUMNS)
+    lines = _numbered_lines(spark, path)
+    parts = lines.select("file_id", "lines_before").distinct()
+    records = checkpoint(csv_files.csv_records(lines, keep_quoted_returns=True))
+    verdicts = checkpoint(csv_files.file_verdicts(records, parts.select("file_id")))
 
+    # A list whose lines end in carriage returns alone would pass as a header without records.
+    is_sound = (F.col("status") == csv_files.LOADED) & ~F.concat_ws("", "header").contains("\r")
+    worst = verdicts.withColumn("is_sound", is_sound).orderBy("is_sound", "file_id").first()
+    if worst is None:
+        raise ValueError(f"{path} is empty")
+    if not worst.is_sound:
+        raise ValueError(f"{worst.file_id} {_COMPLAINTS[worst.status].format(**worst.asDict())}")
 
-def write_registry_csv(listed: DataFrame, path: str) -> None:
-    """Write a site list to a new folder. Read with ``line_sep='\\n'`` it comes back unchanged."""
-    listed.write.csv(path, quoteAll=True, lineSep="\n", **_DIALECT)
+    listed = csv_files.listed_sites(records, verdicts).join(parts, "file_id")
+    return listed.selectExpr("lines_before + line_no - 1 AS line_no", *SITE_LIST_COLUMNS)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as ``file_id``, ``line_no`` and ``line``, numbered per file."""
-    lines = _numbered(spark.read.text(path, lineSep="\n"), per_file=True)
-    return lines.select("file_id", "line_no", F.col("value").alias("line"))
+def write_registry_csv(listed: DataFrame, path: str) -> None:
+    """Write a site list to a new folder, from which its fields come back unchanged and in order."""
+    in_order = listed.orderBy("line_no").select(*SITE_LIST_COLUMNS)
+    in_order.write.csv(path, quoteAll=True, lineSep="\n", **_DIALECT)

@@ -33,7 +33,7 @@ def test_from_an_empty_warehouse_to_a_report(spark, warehouse, run, tables, tmp_
     assert run("validate") == 1
     assert run("first-run", site_list, source, "--start", previous) == 0
     assert run("delete-month", newest) == 0
-    assert warehouse.fact.newest_partition() == previous
+    assert months_in(warehouse.fact.read()) == [previous]
     assert run("update", source, "--no-report") == 0
     assert run("extract", source, "--month", previous, "--force") == 0
     assert run("backfill", source, "--start", previous, "--end", newest) == 0
@@ -54,7 +54,9 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
         ("import", tables),
         ("repair",),
         ("screen-lists", tmp_path / "lists", "--load"),
-        ("load-registry", tmp_path / "lists" / "new.csv", "--append", "--split-csv"),
+        ("load-registry", tmp_path / "lists" / "new.csv", "--append"),
+        ("intake", tmp_path / "lists"),
+        ("compact", "--months", 202501, "--files-per-month", 2),
         ("append-registry", f"{tables}/registry_additions.parquet"),
         ("merge-registry", f"{tables}/registry_additions.parquet"),
         ("overview", "--devices", "phone"),
@@ -66,11 +68,12 @@ def test_jobs_on_an_imported_history(spark, warehouse, run, tables, tmp_path):
         ("backtest", "--devices", "phone"),
         ("stream", "pass-rates", tmp_path / "feed"),
         ("analyse", "repeated_keys", "--output", tmp_path / "repeats"),
+        ("catch-up", f"{tables}/device_summary.parquet"),
     ):
         assert run(*words) == 0
 
     assert spark.read.parquet(str(tmp_path / "repeats")).isEmpty()
-    assert listing(warehouse.registry.read(), "origin").count("https://new.example") == 2
+    assert listing(warehouse.registry.read(), "origin").count("https://new.example") == 3
     panel = spark.read.parquet(warehouse.path("dashboards/fleet_overview/pass_rate_by_device"))
     assert listing(panel, "device") == ["phone"]
     stored = {path.name for path in local_path(warehouse.location).iterdir()}

@@ -5,6 +5,7 @@ import pytest
 from fleetvitals import schemas
 from fleetvitals.operators.extraction import enrich, plan_backfill
 from fleetvitals.plans import loading, maintenance, routines
+from fleetvitals.sources import files
 from fleetvitals.sources.snapshot import read_parquet
 from fleetvitals.sources.warehouse import Warehouse
 from tests.builders import (
@@ -184,3 +185,30 @@ def test_a_failed_report_only_warns(warehouse, source, monkeypatch, caplog):
     assert routines.monthly_update(warehouse, source, NOW).report is None
     assert "its report failed: ZeroDivisionError" in caplog.text
     assert warehouse.fact.read().count() == 1
+
+
+def test_new_sites_catch_up_in_loaded_months_only(warehouse, source, fact_of, registry_of):
+    warehouse.fact.append(fact_of(measured(202511, "a", None), measured(202512, "gone")))
+    warehouse.registry.append(registry_of(site("web", "New"), site("web", "Again")))
+    before = data_files(warehouse.fact.location)
+    added = loading.catch_up_new_sites(warehouse, source, NOW)
+    assert contents(added, "yyyymm", "dealer_name") == [
+        *((202511, name) for name in ("Again", "New")),
+        *((202512, name) for name in ("Again", "New", "Old name")),
+    ]
+    assert loading.catch_up_new_sites(warehouse, source, NOW).isEmpty()
+    assert before < data_files(warehouse.fact.location) and warehouse.fact.read().count() == 7
+
+
+def test_a_catch_up_stopped_between_files_is_completed(warehouse, source, fact_of, monkeypatch):
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise KeyboardInterrupt
+
+    move = files.move
+    warehouse.fact.append(fact_of(*(measured(month, "gone") for month in MONTHS)))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "move", move_and_stop)
+        loading.catch_up_new_sites(warehouse, source, NOW)
+    stored = Warehouse(warehouse.spark, warehouse.namespace).fact.read()
+    assert contents(stored.where("origin = 'a'"), "yyyymm") == list(MONTHS)

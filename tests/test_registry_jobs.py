@@ -6,6 +6,7 @@ import random
 import pytest
 
 from fleetvitals import schemas
+from fleetvitals.operators import csv_files
 from fleetvitals.operators.csv_lines import parse_site_lists
 from fleetvitals.plans import registry
 from fleetvitals.sources.site_lists import read_lines, read_registry_csv, write_registry_csv
@@ -58,12 +59,56 @@ def test_an_append_reports_the_sites_that_it_doubles(warehouse, registry_of, csv
     assert listing(stored(warehouse, registry.APPENDED_AGAIN), "origin") == ["https://a.example"]
 
 
-def test_a_list_without_an_origin_column_writes_nothing(warehouse, tmp_path):
-    (tmp_path / "sites.csv").write_text("url,state\nhttps://a.example,QA\n")
-    before = list(local_path(warehouse.location).rglob("*"))
-    with pytest.raises(ValueError, match="no origin column"):
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("url,state\nhttps://a.example,QA\n", "no origin column"),
+        ('origin,state\na,QA\nb,"QB\nc,QC\nd,QD\n', "bad quoting at line 3"),
+        ('origin,state\na,"QA\nb,"QB\nc,QC\n', "bad quoting at line 3"),
+        ("origin,dealer_name\na,Smith, Jones\nb,Lee\n", "more fields at line 2"),
+        ("origin,state\ra,QA\rb,QB\r", "carriage return in its header"),
+        ("", "is empty"),
+    ],
+)
+def test_a_list_that_cannot_be_parsed_writes_nothing(warehouse, registry_of, tmp_path, text, complaint):
+    warehouse.registry.append(registry_of(site("old")))
+    (tmp_path / "sites.csv").write_bytes(text.encode())
+    before = set(local_path(warehouse.location).rglob("*"))
+    with pytest.raises(ValueError, match=complaint):
         registry.load_registry(warehouse, str(tmp_path / "sites.csv"), NOW)
-    assert list(local_path(warehouse.location).rglob("*")) == before
+    assert set(local_path(warehouse.location).rglob("*")) == before
+    assert listing(warehouse.registry.read(), "origin") == ["old"]
+
+
+def test_files_are_taken_in_whole_or_not_at_all(spark, warehouse, registry_of):
+    files = [
+        ["\N{BYTE ORDER MARK}", 'tags,"origin",origin\r', '"two\r', None, 'lines",a/,x', "", ",a", "t"],
+        ["origin", "b", 'c"'],
+        ["url", '"open'],
+        ["origin ", "d,e"],
+        ["origin", "f", "g,"],
+        [None],
+        ["origin"],
+    ]
+    lines = (
+        {"file_id": file_id, "line_no": 2 * n + 1, "line": line}
+        for file_id, file in enumerate(files)
+        for n, line in enumerate(file)
+    )
+    warehouse.registry.append(registry_of(site("old")))
+    outcomes = registry.take_in_files(warehouse, frame(spark, schemas.SITE_LIST_LINES, lines), NOW)
+    assert contents(outcomes) == [
+        (0, "loaded", 3, 1),
+        (1, "bad_quoting", None, 0),
+        (2, "bad_quoting", None, 0),
+        (3, "no_origin", None, 0),
+        (4, "too_wide", None, 0),
+        (5, "no_origin", None, 0),
+        (6, "loaded", 0, 0),
+    ]
+    assert contents(warehouse.registry.read(), "origin", "tags") == [("a", "two\n\nlines"), ("old", None)]
+    rejected = stored(warehouse, registry.REJECTED_LISTS).where("file_id = 4").orderBy("line_no")
+    assert listing(rejected, "line", "status") == [(line, "too_wide") for line in files[4]]
 
 
 def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
@@ -72,13 +117,14 @@ def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_p
         (tmp_path / f"part-{part}.csv").write_text("origin\n" + "".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    listed = read_registry_csv(session, str(tmp_path), multiline=False)
+    listed = read_registry_csv(session, str(tmp_path))
     assert sorted(listing(listed, "line_no", "origin")) == [
         (n, f"https://{n}.example") for n in range(1, 1201)
     ]
 
 
-def test_any_text_survives_a_trip_through_csv(spark, tmp_path):
+def test_any_text_survives_a_trip_through_csv(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_BAND_LINES", 7)
     draw = random.Random(0)
     pieces = [*'a,"\\ \t\n\r#\x00\x85\'', "\r\n", '""', "null", "\N{BYTE ORDER MARK}", "x" * 9000]
     rows = [
@@ -91,7 +137,9 @@ def test_any_text_survives_a_trip_through_csv(spark, tmp_path):
     ]
     listed, path = frame(spark, schemas.SITE_LIST, rows), str(tmp_path / "list")
     write_registry_csv(listed.repartition(3), path)
-    assert contents(read_registry_csv(spark, path, line_sep="\n")) == contents(listed)
+    columns = schemas.SITE_LIST_COLUMNS
+    in_order = read_registry_csv(spark, path).orderBy("line_no")
+    assert listing(in_order, *columns) == listing(listed, *columns)
 
 
 def batches_of(spark, *rows):
