@@ -1,7 +1,8 @@
 """The chance that a site fails the core vitals next month."""
 
+import logging
 from collections.abc import Sequence
-from math import prod, sqrt
+from math import prod
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,8 +17,13 @@ from fleetvitals.operators.slices import latest_month, resolve_month
 from fleetvitals.schemas import SERIES_KEY
 from fleetvitals.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 RECENT_MONTHS = 6
 
+# The fit and the baseline weigh the same where the fit's gain is this many standard errors.
+_EVEN_EVIDENCE = 3.0
+
 # An example is described by these columns, each on a coarse grid. Examples with the same
 # description train as one weighted row, so there are at most some 60,000 training rows.
 _DESCRIPTION = ("device", "fails", "health", "recent_health", "gap_rate")
@@ -75,15 +81,16 @@ def _squared_error(risk: Column) -> Column:
     return (risk - F.col("failed").cast("double")) ** 2
 
 
-def _clearly_better(cells: DataFrame, risk: Column, baseline: Column) -> bool:
-    """Whether ``risk`` lowers the training error by more than three standard errors."""
+def _trust(cells: DataFrame, risk: Column, baseline: Column) -> float:
+    """From 0 to 1, rising smoothly with the evidence that ``risk`` errs less than ``baseline``."""
     gain = F.col("gain")
     mean, mean_square, n = (
         cells.withColumn("gain", _squared_error(baseline) - _squared_error(risk))
         .agg(_weighted_mean(gain), _weighted_mean(gain**2), F.sum("count"))
         .first()
     )
-    return mean > 3 * sqrt(max(mean_square - mean**2, 0) / n)
+    signal, noise = max(mean, 0) ** 2, _EVEN_EVIDENCE**2 * mean_square / n
+    return signal**2 / (signal**2 + noise**2) if signal else 0.0
 
 
 def _split(examples: DataFrame, scored_month: int | None) -> tuple[DataFrame, DataFrame]:
@@ -104,8 +111,8 @@ def _split(examples: DataFrame, scored_month: int | None) -> tuple[DataFrame, Da
 def _train(cells: DataFrame) -> tuple[Column, Column]:
     """The fitted risk, and the baseline that knows only whether the series fails now.
 
-    Where history holds nothing more to learn, a fit would only add noise, so the risk is then
-    the baseline itself.
+    Where history is short or holds little more to learn, a fit would mostly add noise, so the
+    risk is shrunk towards the baseline, the more the weaker the evidence for the fit.
     """
     failure_rate = _weighted_mean(F.col("failed").cast("long"))
     rates = dict(cells.groupBy("fails").agg(failure_rate).collect())
@@ -120,8 +127,10 @@ def _train(cells: DataFrame) -> tuple[Column, Column]:
     )
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
-    risk = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
-    return (risk if _clearly_better(cells, risk, baseline) else baseline), baseline
+    fitted = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+    trust = _trust(cells, fitted, baseline)
+    log.info("the failure risk is %.1f%% the fitted model, the rest the baseline", 100 * trust)
+    return baseline + trust * (fitted - baseline), baseline
 
 
 def backtest_failure_risk(

@@ -6,6 +6,7 @@ whole numbers, so the segments depend on the data alone.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,6 @@ from fleetvitals.session import checkpoint
 
 SCORES = tuple(f"{m.name}_score" for m in METRICS)
 
-_MAX_ITERATIONS = 100
 _STEPS_PER_ONE = 1e8
 
 # Iteration stops once at most this share of the sites would still change segment.
@@ -84,9 +84,12 @@ def _refill(sites: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
 
 
 def _fit(sites: DataFrame, k: int) -> np.ndarray:
-    """Lloyd's iteration, each step one aggregation to at most ``k * k`` rows."""
+    """Lloyd's iteration, each step one aggregation to at most ``k * k`` rows.
+
+    It runs until it has settled, which it must: every step that moves a site lowers the error.
+    """
     earlier = centres = _quantile_centres(sites, k)
-    for iteration in range(_MAX_ITERATIONS):
+    for iteration in count():
         both = _with_nearest(_with_nearest(sites, earlier, "was"), centres, "now")
         moves = _tally(both, "was", "now")
         was, now, totals = moves[:, 0], moves[:, 1], moves[:, 2:]
@@ -95,7 +98,6 @@ def _fit(sites: DataFrame, k: int) -> np.ndarray:
             return earlier
         per_segment = np.array([totals[now == index].sum(axis=0) for index in range(k)])
         earlier, centres = centres, _refill(sites, _means(per_segment), k)
-    return centres
 
 
 def site_profile_segments(

@@ -183,7 +183,7 @@ def test_the_watchlist_made_a_month_earlier_finds_the_sites_that_then_failed(spa
     assert checked.failed[is_risky].mean() > 1.5 * checked.failed[~is_risky].mean()
 
 
-def test_a_history_of_pure_noise_gives_the_baseline(fact_of):
+def test_a_history_of_pure_noise_is_shrunk_to_the_baseline(fact_of):
     draw = random.Random(6)
     fact = fact_of(
         *(
@@ -193,7 +193,18 @@ def test_a_history_of_pure_noise_gives_the_baseline(fact_of):
         )
     )
     backtest = failure_risk.backtest_failure_risk(fact)
-    assert backtest.count() == 300 and backtest.where("risk != baseline_risk").isEmpty()
+    assert backtest.count() == 300 and backtest.where("abs(risk - baseline_risk) > 0.005").isEmpty()
+
+
+def test_a_short_history_of_few_sites_still_gives_varied_risks(fact_of):
+    draw = random.Random(1)
+    levels = [draw.randrange(1200, 3200) for _ in range(50)]
+    rows = [
+        measured(month, f"site{n}", lcp=level + draw.randrange(-400, 400), inp=100, cls=0.0)
+        for month in (202512, 202601)
+        for n, level in enumerate(levels)
+    ]
+    assert len(set(listing(failure_risk.failure_watchlist(fact_of(*rows)), "risk"))) >= 8
 
 
 def test_without_history_the_risk_is_even(fact_of):
