@@ -46,13 +46,15 @@ def lcp_level_shifts(
     devices: Sequence[str] = DEVICES,
     min_months: int = 3,
     min_explained: float = 0.6,
+    min_shift_ms: float = 250,
 ) -> DataFrame:
     """The series whose LCP moved to a new level and stayed there, and the month it happened.
 
     Unlike a spike, such a shift points to a lasting change to the site. Each series' highest
     monthly LCP is cut where two flat levels of ``min_months`` or more fit it best, the earliest
     such month. The cut is reported if the share of the variance that it ``explained`` reaches
-    ``min_explained``. Running sums price every cut in one pass.
+    ``min_explained`` and exceeds that of a straight line, the levels are ``min_shift_ms`` apart,
+    and the last month is nearer to the new one. Running sums price every cut in one pass.
     """
     series = along_series()
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
@@ -65,6 +67,8 @@ def lcp_level_shifts(
             "months": F.count("*").over(whole),
             "total": F.sum("lcp").over(whole),
             "variance": F.var_pop("lcp").over(whole),
+            "line_explained": F.regr_r2("lcp", "step").over(whole),
+            "last": F.last("lcp").over(whole),
         }
     )
     before, after, months = F.col("months_before"), F.col("months_after"), F.col("months")
@@ -76,11 +80,18 @@ def lcp_level_shifts(
         .withColumn("explained", F.try_divide(between_levels, "variance"))
         .where(F.col("explained") >= min_explained)
     )
-    return first_per_group(convincing, SERIES_KEY, [F.desc("explained"), "step"]).select(
-        *(*SERIES_KEY, "yyyymm", before, after),
-        (F.col("sum_before") / before / exact.UNITS_PER_ONE).alias("lcp_before"),
-        ((F.col("total") - F.col("sum_before")) / after / exact.UNITS_PER_ONE).alias("lcp_after"),
-        "explained",
+    old, new = F.col("sum_before") / before, (F.col("total") - F.col("sum_before")) / after
+    return (
+        first_per_group(convincing, SERIES_KEY, [F.desc("explained"), "step"])
+        .where(F.col("explained") > F.col("line_explained") + 1e-9)
+        .where(F.abs(imbalance) >= before * after * min_shift_ms * exact.UNITS_PER_ONE)
+        .where(F.signum(imbalance) * (2 * F.col("last") - old - new) > 1e-3)
+        .select(
+            *(*SERIES_KEY, "yyyymm", before, after),
+            (old / exact.UNITS_PER_ONE).alias("lcp_before"),
+            (new / exact.UNITS_PER_ONE).alias("lcp_after"),
+            "explained",
+        )
     )
 
 

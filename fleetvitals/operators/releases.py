@@ -5,6 +5,7 @@ the dashboards looking like a change in the fleet.
 """
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import month_index, month_key
 from fleetvitals.metrics import DEVICES, METRICS, Metric
 from fleetvitals.operators.checks import PASS, WARN
-from fleetvitals.operators.slices import on_devices
+from fleetvitals.operators.slices import months_in, on_devices
 
 # Values are counted in steps of a twentieth of the good limit; the last bin is open-ended.
 _BINS_PER_LIMIT, _LAST_BIN = 20, 100
@@ -29,11 +30,14 @@ def _bin(metric: Metric) -> dict[str, Column]:
 
 
 def release_drift(source: DataFrame, devices: Sequence[str] = DEVICES) -> DataFrame:
-    """Per month, device and metric that the month before also has: how far the release moved.
+    """Per month, device and metric: how far the release moved from the last one before it.
+
+    A device that vanished, and a month that was never delivered, have rows with a count of 0
+    and warn. So does a device that is new, with null changes.
 
     ``shift_pp`` is the Kolmogorov-Smirnov distance of the binned values: the widest gap, in
-    percentage points, between the two months' shares of rows up to any one value. The source is
-    read once, into a histogram whose size does not depend on the number of origins.
+    percentage points, between the two releases' shares of rows up to any one value. The values
+    are read once, into a histogram whose size does not depend on the number of origins.
     """
     histogram = (
         on_devices(source, devices)
@@ -41,10 +45,14 @@ def release_drift(source: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
         .groupBy("yyyymm", "device", "metric", "bin")
         .count()
     )
-    step, zero = month_index(F.col("yyyymm")), F.lit(0).cast("long")
+    # A release is the yardstick of every month up to the next release.
+    month, releases = F.col("yyyymm"), months_in(source)
+    next_release = F.create_map(*map(F.lit, chain(*pairwise(releases)))).cast("map<long, long>")[month]
+    steps = F.sequence(month_index(month), month_index(F.coalesce(next_release, month)))
+    is_own = F.col("step") == month_index(month)
     sides = {
-        "own month": {"step": step, "now": "count", "before": zero},
-        "next month": {"step": step + 1, "now": zero, "before": "count"},
+        "now": F.when(is_own, F.col("count")).otherwise(0),
+        "before": F.when(is_own, 0).otherwise(F.col("count")),
     }
     cell = ["step", "device", "metric"]
     upwards = Window.partitionBy(*cell).orderBy("bin")
@@ -57,12 +65,15 @@ def release_drift(source: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
         return exact.percent(F.expr(f"sum(if(bin IS NULL, {side}, 0))"), F.sum(side))
 
     doubtful = (
-        (F.abs("row_change_pct") > MAX_ROW_CHANGE_PCT)
+        F.isnull("row_change_pct")
+        | (F.abs("row_change_pct") > MAX_ROW_CHANGE_PCT)
         | (F.abs("missing_change_pp") > MAX_MISSING_CHANGE_PP)
         | (F.col("shift_pp") > MAX_SHIFT_PP)
     )
     return (
-        histogram.select("device", "metric", "bin", vitals.as_rows("side", sides))
+        histogram.withColumn("step", F.explode(steps))
+        .where(month_key(F.col("step")) > min(releases, default=0))
+        .withColumns(sides)
         .withColumn("gap", F.abs(share_up_to_bin("now") - share_up_to_bin("before")))
         .groupBy(*cell)
         .agg(
@@ -72,7 +83,6 @@ def release_drift(source: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
             missing_pct("before").alias("was_missing_pct"),
             (F.max("gap") * 100).alias("shift_pp"),
         )
-        .dropna(subset=["missing_pct", "was_missing_pct"])
         .select(
             month_key(F.col("step")).alias("yyyymm"),
             *("device", "metric", "row_count", "row_change_pct", "missing_pct"),

@@ -20,21 +20,33 @@ shares AS (
     FROM (SELECT *, unnest(range(101)) AS edge FROM histogram)
     GROUP BY yyyymm, step, device, metric, edge
 ),
+releases AS (
+    SELECT DISTINCT yyyymm // 100 * 12 + yyyymm % 100 AS step FROM device_summary
+),
+judged_months AS (
+    SELECT step, unnest(range(step + 1, next_step + 1)) AS judged
+    FROM (SELECT step, lead(step) OVER (ORDER BY step) AS next_step FROM releases)
+),
 moves AS (
     SELECT
-        now.yyyymm, now.device, now.metric, now.row_count,
-        round(1000 * (now.row_count - was.row_count) / was.row_count) / 10 AS row_change_pct,
+        (judged - 1) // 12 * 100 + (judged - 1) % 12 + 1 AS yyyymm, device, metric,
+        coalesce(now.row_count, 0) AS row_count,
+        round(1000 * (coalesce(now.row_count, 0) - was.row_count) / was.row_count) / 10
+            AS row_change_pct,
         now.missing_tenths / 10 AS missing_pct,
         (now.missing_tenths - was.missing_tenths) / 10 AS missing_change_pp,
         max(abs(now.up_to_edge - was.up_to_edge)) * 100 AS shift_pp
-    FROM shares AS now
-    JOIN shares AS was
-        ON (now.step, now.device, now.metric, now.edge)
-            = (was.step + 1, was.device, was.metric, was.edge)
+    FROM (SELECT *, step AS judged FROM shares WHERE step > (SELECT min(step) FROM releases)) AS now
+    FULL JOIN (FROM shares JOIN judged_months USING (step)) AS was
+        USING (judged, device, metric, edge)
     GROUP BY ALL
 )
 SELECT
     *,
-    if(abs(row_change_pct) > 20 OR abs(missing_change_pp) > 5 OR shift_pp > 10, 'WARN', 'PASS')
-        AS status
+    if(
+        row_change_pct IS NULL OR abs(row_change_pct) > 20 OR abs(missing_change_pp) > 5
+            OR shift_pp > 10,
+        'WARN',
+        'PASS'
+    ) AS status
 FROM moves

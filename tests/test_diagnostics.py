@@ -41,11 +41,14 @@ def test_a_speed_up_gains_only_rows_that_have_no_other_failure(fact_of):
         triage.pass_rate_what_if(fact, speed_ups=[100])
 
 
-def test_a_lasting_step_is_a_shift_but_a_spike_or_a_flat_line_is_not(fact_of):
+def test_only_a_large_and_lasting_step_is_a_shift(fact_of):
     histories = {
         "stepped": [2000, 2100, None, 1900, 3000, 3100, 2900],
         "spiked": [2000, 2000, 2000, 9000, 2000, 2000, 2000],
         "flat": [2000.1] * 7,
+        "ramp": [2000 + 100 * n for n in range(12)],
+        "one millisecond": [2000] * 6 + [2001] * 6,
+        "came back": [2000] * 6 + [3000] * 5 + [2000],
         "too recent": [2000, 2000, 2000, 2000, 2000, 2000, 3000],
     }
     rows = [
@@ -77,11 +80,29 @@ def test_a_damaged_release_warns(source_of):
         (202512, "lcp", 0.0, 0.0, 0.0, "PASS"),
         (202601, "inp", 0.0, 100.0, None, "WARN"),
         (202601, "lcp", 0.0, 0.0, 50.0, "WARN"),
+        (202602, "inp", -100.0, None, None, "WARN"),
+        (202602, "lcp", -100.0, None, None, "WARN"),
+        (202603, "inp", 0.0, -100.0, None, "WARN"),
+        (202603, "lcp", 0.0, 0.0, 50.0, "WARN"),
         (202604, "inp", -50.0, 0.0, 0.0, "WARN"),
         (202604, "lcp", -50.0, 0.0, 0.0, "WARN"),
     ]
 
 
+def test_a_lost_device_and_every_skipped_month_warn(source_of):
+    delivered = {202510: ("phone", "tablet"), 202511: ("tablet",), 202602: ("phone", "tablet")}
+    source = source_of(*(measured(m, "a", device, 1) for m in delivered for device in delivered[m]))
+    drift = releases.release_drift(source).where("metric = 'lcp'")
+    assert contents(drift, "yyyymm", "device", "row_count", "row_change_pct", "status") == [
+        (202511, "phone", 0, -100.0, "WARN"),
+        (202511, "tablet", 1, 0.0, "PASS"),
+        (202512, "tablet", 0, -100.0, "WARN"),
+        (202601, "tablet", 0, -100.0, "WARN"),
+        (202602, "phone", 1, None, "WARN"),
+        (202602, "tablet", 1, 0.0, "PASS"),
+    ]
+
+
 def test_only_months_loaded_before_a_registry_change_are_stale(source_of, registry_of):
     source = source_of(*(measured(month, o) for month in (202512, 202601) for o in "abc"))
     then = registry_of(site("a", "A"), site("b", "B"), site("c"))
