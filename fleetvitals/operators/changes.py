@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from fleetvitals.functions import exact, vitals
 from fleetvitals.functions.months import previous_month
 from fleetvitals.functions.text import format_metric_value, without_scheme
-from fleetvitals.metrics import CORE, LCP, Metric
+from fleetvitals.metrics import CORE, CORE_P75, LCP, Metric
 from fleetvitals.operators.joins import CROWDED_PAIRS, many_to_many_join, unpack_copies
 from fleetvitals.operators.skew import ascending, top_per_group
 from fleetvitals.operators.slices import resolve_month, stack
 from fleetvitals.schemas import SERIES_KEY
-from fleetvitals.session import run_together, small_frame
+from fleetvitals.session import checkpoint, run_together, small_frame
 
 LISTED_INCREASES = 10
 
@@ -189,10 +189,12 @@ def largest_increases(
 def regressions(fact: DataFrame, month: int | None = None) -> DataFrame:
     """Pairs that fell from good to poor on a core metric, plus the ten largest LCP increases."""
     month = resolve_month(fact, month)
+    both_months = _pairable(fact, month, previous_month(month))
+    rows = checkpoint(both_months.select("yyyymm", *SERIES_KEY, "dealer_name", *CORE_P75))
     falls, increases = run_together(
         fact.sparkSession,
-        lambda: _all_moves(fact, month, REGRESSIONS),
-        lambda: largest_increases(fact, month).withColumn("copies", F.lit(1)),
+        lambda: _all_moves(rows, month, REGRESSIONS),
+        lambda: largest_increases(rows, month).withColumn("copies", F.lit(1)),
     )
     return unpack_copies(stack(falls, increases), ["category", F.desc("delta"), *_FEED_TIES])
 
@@ -215,8 +217,8 @@ def describe_move() -> Column:
     )
 
 
-def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
-    """Always seven rows: each category's number of moves and its widest few in words.
+def detailed_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
+    """Always seven rows: each category's number of moves, and its widest few in words and as data.
 
     ``status`` tells 'no_changes' from 'no_previous_month'. The increases are counted as they
     are listed, so up to ten.
@@ -239,19 +241,26 @@ def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
         "category string, shown int, counts_all boolean, total long",
     )
     widest_first = [F.abs("delta").desc(), *ascending(*SERIES_KEY, "prev_value", "current_value")]
+    move = F.struct(*SERIES_KEY, "prev_value", "current_value", "delta", describe_move().alias("text"))
     listed = (
         top_per_group(_moves_of(leaders, ends, k), ["category"], widest_first, k)
-        .select("category", F.struct("place", describe_move().alias("text")).alias("move"))
+        .select("category", F.struct("place", move.alias("move")).alias("ranked"))
         .groupBy("category")
-        .agg(F.sort_array(F.collect_list("move"))["text"].alias("texts"))
+        .agg(F.sort_array(F.collect_list("ranked"))["move"].alias("moves"))
     )
     quiet = "no_changes" if can_pair else "no_previous_month"
     return (
         categories.join(listed, "category", "left")
         .selectExpr(
             "category",
-            "if(counts_all, total, coalesce(array_size(texts), 0)) AS n",
-            "concat_ws(', ', slice(texts, 1, shown)) AS examples",
+            "if(counts_all, total, coalesce(array_size(moves), 0)) AS n",
+            "concat_ws(', ', slice(moves.text, 1, shown)) AS examples",
+            "coalesce(slice(moves, 1, shown), array()) AS moves",
         )
         .withColumn("status", F.when(F.col("n") > 0, "changes").otherwise(quiet))
     )
+
+
+def change_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
+    """``detailed_digest`` with its examples in words only."""
+    return detailed_digest(fact, month).drop("moves")

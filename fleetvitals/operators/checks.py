@@ -12,6 +12,9 @@ PASS, FAIL, WARN, INFO = "PASS", "FAIL", "WARN", "INFO"
 # A row's three buckets should add up to its device's traffic share, within these ratios.
 LOWEST_RATIO, HIGHEST_RATIO = 0.9, 1.1
 
+# The value and the status of each check, by its name.
+Figures = dict[str, tuple[Column, Column]]
+
 
 def _verdicts(**figures: tuple[Column, Column]) -> Column:
     return vitals.as_rows(
@@ -51,15 +54,17 @@ def check_months(fact: DataFrame) -> DataFrame:
     return fact.agg(_verdicts(months=(months, _pass_if(months > 0))))
 
 
+def _null_figures() -> Figures:
+    null_keys = F.count_if(F.col("origin").isNull() | F.col("yyyymm").isNull())
+    return {
+        "null_keys": (null_keys, _pass_if(null_keys == 0)),
+        "null_devices": (F.count_if(F.col("device").isNull()), F.lit(INFO)),
+    }
+
+
 def check_nulls(fact: DataFrame) -> DataFrame:
     """Every row needs an origin and a month. Rows without a device are normal and only counted."""
-    null_keys = F.count_if(F.col("origin").isNull() | F.col("yyyymm").isNull())
-    return fact.agg(
-        _verdicts(
-            null_keys=(null_keys, _pass_if(null_keys == 0)),
-            null_devices=(F.count_if(F.col("device").isNull()), F.lit(INFO)),
-        )
-    )
+    return fact.agg(_verdicts(**_null_figures()))
 
 
 def bucket_ratio(metric: Metric) -> Column:
@@ -67,20 +72,27 @@ def bucket_ratio(metric: Metric) -> Column:
     return F.try_divide(vitals.bucket_units(metric), exact.units(vitals.own_density()))
 
 
-def check_distributions(fact: DataFrame) -> DataFrame:
-    """Per metric, the mean ``bucket_ratio`` must be near 1. A metric without data only warns."""
-
+def _ratio_figures() -> Figures:
     def verdict(metric: Metric) -> tuple[Column, Column]:
-        ratio = exact.mean_of_ratios(bucket_ratio(metric))
+        ratio = exact.mean_of_ratios(F.when(F.isnotnull(LCP.buckets[0]), bucket_ratio(metric)))
         in_range = _pass_if(ratio.between(LOWEST_RATIO, HIGHEST_RATIO))
         return ratio, F.when(ratio.isNull(), WARN).otherwise(in_range)
 
-    measured = fact.where(F.col(LCP.buckets[0]).isNotNull())
-    return measured.agg(_verdicts(**{f"ratio_{m.name}": verdict(m) for m in METRICS}))
+    return {f"ratio_{m.name}": verdict(m) for m in METRICS}
+
+
+def check_distributions(fact: DataFrame) -> DataFrame:
+    """Per metric, the mean ``bucket_ratio`` must be near 1. A metric without data only warns."""
+    return fact.where(F.isnotnull(LCP.buckets[0])).agg(_verdicts(**_ratio_figures()))
+
+
+def check_rows(fact: DataFrame) -> DataFrame:
+    """``check_nulls`` and ``check_distributions`` in one pass."""
+    return fact.agg(_verdicts(**_null_figures(), **_ratio_figures()))
 
 
-def check_coverage(fact: DataFrame, registry: DataFrame) -> DataFrame:
+def check_coverage(fact: DataFrame, registry: DataFrame, month: int | None = None) -> DataFrame:
     """For information: the newest month's sites as a percentage of the active registry rows."""
-    return coverage(fact, registry).select(
+    return coverage(fact, registry, month).select(
         _verdicts(coverage_pct=(F.col("coverage_pct"), F.lit(INFO)))
     )

@@ -50,18 +50,22 @@ def _metric_line(summary: Row, metric: Metric) -> str:
 
 
 def _change_line(digest: Mapping[str, Row], change: changes.Change) -> str:
-    entry = digest[change.category]
+    entry, metric = digest[change.category], change.metric
     count = f"{entry.n:,}, led by " if change.crosses_limits else ""
+    examples = (
+        f"{move.text} ({move.delta:+,.{metric.report_decimals}f}{metric.unit})"
+        for move in entry.moves
+    )
     wording = {
-        "changes": count + entry.examples,
+        "changes": count + ", ".join(examples),
         "no_changes": "none",
         "no_previous_month": "no previous month to compare with",
     }
-    return f"{change.metric.label}: {wording[entry.status]}"
+    return f"{metric.label}: {wording[entry.status]}"
 
 
 def _worst_line(row: Row, metric: Metric) -> str:
-    site = f"{re.sub(SCHEME, '', row.origin or '')} ({row.device or 'no device'})"
+    site = f"{re.sub(SCHEME, '', row.origin or '') or 'unknown'} ({row.device or 'no device'})"
     return f"{metric.label} {row.rank}. {site}: {_amount(row.value, metric)}"
 
 
@@ -117,7 +121,12 @@ def assemble_document(
             for stat in RATES + MEANS
         },
         "changes": {
-            category: {"n": row.n, "examples": row.examples, "status": row.status}
+            category: {
+                "n": row.n,
+                "status": row.status,
+                "examples": row.examples,
+                "moves": [move.asDict() for move in row.moves],
+            }
             for category, row in moves.items()
         },
         "worst": [row.asDict() for row in ranked],
@@ -137,7 +146,7 @@ def report_document(
     tables = run_together(
         fact.sparkSession,
         lambda: fleet_summary(fact, registry, month),
-        lambda: changes.change_digest(fact, month),
+        lambda: changes.detailed_digest(fact, month),
         lambda: worst_per_metric(fact, month),
     )
     return assemble_document(*tables, month, links)

@@ -46,19 +46,22 @@ def pass_rate_change_breakdown(fact: DataFrame) -> DataFrame:
     The three ``contribution_pp`` of a month add up to its change in percentage points. Rows
     without a device count, as they do in the report whose change this explains.
     """
-    # A row belongs to two comparisons: as the current side of its own month and as the
-    # previous side of the next.
+    # A month belongs to two comparisons: as the current side of its own and as the previous side
+    # of the next. Counted first, a series brings one row a month to the shuffle that pairs them.
     step = month_index(F.col("yyyymm"))
     sides = vitals.as_rows("side", {"prev": {"step": step + 1}, "current": {"step": step}})
     counted = {
-        f"{side}_{count}": (F.col("side") == side) & condition
+        f"{side}_{count}": F.when(F.col("side") == side, F.col(count)).otherwise(0)
         for side in ("prev", "current")
-        for count, condition in (("rows", F.lit(True)), ("pass", F.col("passes")))
+        for count in ("rows", "pass")
     }
     series = (
-        fact.select(*SERIES_KEY, vitals.passes_cwv().alias("passes"), sides)
+        fact.groupBy(*SERIES_KEY, "yyyymm")
+        .agg(F.count("*").alias("rows"), F.count_if(vitals.passes_cwv()).alias("pass"))
+        .repartition(*SERIES_KEY)
+        .select("*", sides)
         .groupBy(*SERIES_KEY, "step")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .agg(*(F.sum(count).alias(name) for name, count in counted.items()))
     )
 
     def contribution(in_cohort: Column) -> dict[str, Column]:

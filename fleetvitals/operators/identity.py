@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import bare_host
 from fleetvitals.operators.graph import connected_components
+from fleetvitals.operators.joins import many_to_many_join
 from fleetvitals.operators.skew import with_group_count, with_group_min
 from fleetvitals.operators.slices import stack
+from fleetvitals.session import checkpoint
 
 
 def origin_variant_matches(registry: DataFrame, source: DataFrame) -> DataFrame:
@@ -28,19 +30,16 @@ def origin_variant_matches(registry: DataFrame, source: DataFrame) -> DataFrame:
             F.bool_or("is_active").alias("is_active"),
         )
     )
-    host, is_published = bare_host(F.col("origin")), F.col("last_month").isNotNull()
-    # Conditions on the aggregates keep Spark from deriving the host of every raw source row.
-    unmatched = origins.select(
-        F.when(F.col("is_active") & (F.col("months") == 0), host).alias("host"), "origin"
-    )
-    spellings = origins.select(
-        F.when(is_published, host).alias("host"),
+    hosted = checkpoint(origins.withColumn("host", bare_host(F.col("origin")))).where("host != ''")
+    unmatched = hosted.where("is_active AND months = 0").select("host", "origin")
+    spellings = hosted.where("months > 0").select(
+        "host",
         F.col("origin").alias("source_origin"),
         "months",
         "last_month",
         F.col("is_active").isNotNull().alias("already_registered"),
     )
-    return unmatched.join(spellings, "host").where(F.col("host") != "").drop("host")
+    return many_to_many_join(unmatched, spellings, ["host"]).drop("host", "copies")
 
 
 def dealer_site_clusters(registry: DataFrame) -> DataFrame:

@@ -69,15 +69,18 @@ def worst_ranks(fact: DataFrame, month: int | None = None, k: int = 5) -> DataFr
     """The rows among the ``k`` worst on any core metric, with their month-wide rank on all three.
 
     Numbering the month three times would sort it in one task. At most ``3 * k`` rows can be
-    shown, so those are found first, and one pass counts for each how many rows come before it.
+    shown, so one pass finds those, and a second counts for each how many rows come before it.
     """
     rows = month_rows(fact, month).select(*_REPORT_COLUMNS)
     position = _sort_position().alias("position")
 
+    values = rows.select(vitals.per_metric(CORE, lambda m: {"value": m.p75}), "*")
+    order = [F.desc_nulls_last("value"), *ascending(*_REPORT_COLUMNS)]
+
     # Equal rows take consecutive ranks, so a finalist is a distinct row and how often it shows.
     finalist = F.struct(position, F.struct(*_REPORT_COLUMNS).alias("row"), "copies")
     finalists = (
-        _worst(rows, CORE, k)
+        top_per_group(values, ["metric"], order, k)
         .groupBy(*_REPORT_COLUMNS)
         .agg(F.greatest(*(F.count_if(F.col("metric") == m.name) for m in CORE)).alias("copies"))
         .agg(F.sort_array(F.collect_list(finalist)))

@@ -81,8 +81,7 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the median of the non-null ``value`` in the column ``name``.
 
-    It is read off a histogram. A group brings one row per distinct value to its task, a number
-    that the range of the measurement bounds, not the size of the group.
+    It is read off ``cumulative_counts``, so no task sees all values of a group.
     """
 
     def value_at(position: Column) -> Column:
@@ -91,8 +90,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     middle = (F.col("total") + 1) / 2
     median = (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
-    counts = _running(_histogram(rows, keys, value), keys, value)
-    return counts.groupBy(*keys).agg(median.alias(name))
+    return cumulative_counts(rows, keys, value).groupBy(*keys).agg(median.alias(name))
 
 
 def _with_group_aggregate(

@@ -8,7 +8,6 @@ from fleetvitals.functions.months import month_label
 from fleetvitals.operators import changes, rankings, scorecard
 from fleetvitals.operators.document import assemble_document
 from fleetvitals.operators.slices import resolve_month
-from fleetvitals.sources import files
 from fleetvitals.sources.warehouse import Warehouse
 
 
@@ -27,16 +26,20 @@ def write_report(
     month = resolve_month(fact, month)
     folder = f"reports/{month_label(month) or 'empty'}"
     outputs = {
-        "digest": lambda: changes.change_digest(fact, month),
+        "digest": lambda: changes.detailed_digest(fact, month),
         "summary": lambda: scorecard.fleet_summary(fact, registry, month),
         "worst": lambda: rankings.worst_per_metric(fact, month),
     }
-    # Lists from a run before the previous month was deleted must not outlive it.
-    has_old_lists = files.exists(warehouse.spark, warehouse.path(f"{folder}/regressions"))
-    if has_old_lists or changes.has_previous_month(fact, month):
-        outputs["regressions"] = lambda: changes.regressions(fact, month)
-        outputs["improvements"] = lambda: changes.improvements(fact, month)
+    change_lists = {
+        "regressions": lambda: changes.regressions(fact, month),
+        "improvements": lambda: changes.improvements(fact, month),
+    }
+    if changes.has_previous_month(fact, month):
+        outputs |= change_lists
     tables = warehouse.publish_all(folder, **outputs)
+    # Lists from a run before the previous month was deleted must not outlive it.
+    for name in change_lists.keys() - tables.keys():
+        warehouse.retire(f"{folder}/{name}")
     summary, digest, worst = tables["summary"], tables["digest"], tables["worst"]
     return tables | warehouse.publish_all(
         folder,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from fleetvitals.metrics import METRICS
 from fleetvitals.operators import checks
+from fleetvitals.operators.slices import latest_month
 from fleetvitals.session import first_line, run_together, small_frame
 from fleetvitals.sources.warehouse import Warehouse
 
@@ -38,15 +39,26 @@ def _run_check(names: Sequence[str], check: Callable[[], DataFrame]) -> list[tup
         return [(name, None, checks.FAIL) for name in names]
 
 
-def validate(
-    warehouse: Warehouse, fact: Callable[[], DataFrame], registry: Callable[[], DataFrame]
-) -> Validation:
-    """Run the five checks and store their verdicts, an overall one and the rows per month.
+def _run_jointly(warehouse: Warehouse, fact: DataFrame, registry: DataFrame) -> list[list[tuple]]:
+    """All checks from one pass over the history's keys and one over its values."""
 
-    Each check opens its tables through ``fact`` and ``registry`` and is a job of its own. One
-    that raises, even because a table is missing, counts as failed, and the rest still run.
-    """
+    def by_month() -> tuple[list, list]:
+        inventory = warehouse.publish(MONTHS, checks.month_inventory(fact))
+        coverage = checks.check_coverage(fact, registry, latest_month(inventory))
+        return checks.check_months(inventory).collect(), coverage.collect()
 
+    sites, rows, (months, coverage) = run_together(
+        warehouse.spark,
+        checks.check_registry(registry).collect,
+        checks.check_rows(fact).collect,
+        by_month,
+    )
+    return [sites, months, rows, coverage]
+
+
+def _run_singly(
+    warehouse: Warehouse, fact: Callable[[], DataFrame], registry: Callable[[], DataFrame]
+) -> list[list[tuple]]:
     def check_months() -> DataFrame:
         return checks.check_months(warehouse.publish(MONTHS, checks.month_inventory(fact())))
 
@@ -57,7 +69,22 @@ def validate(
         tuple(f"ratio_{m.name}" for m in METRICS): lambda: checks.check_distributions(fact()),
         ("coverage_pct",): lambda: checks.check_coverage(fact(), registry()),
     }
-    results = run_together(warehouse.spark, *(partial(_run_check, *item) for item in suite.items()))
+    return run_together(warehouse.spark, *(partial(_run_check, *item) for item in suite.items()))
+
+
+def validate(
+    warehouse: Warehouse, fact: Callable[[], DataFrame], registry: Callable[[], DataFrame]
+) -> Validation:
+    """Run the five checks and store their verdicts, an overall one and the rows per month.
+
+    The checks share their scans. If that raises, even because ``fact`` or ``registry`` cannot
+    open its table, each runs as a job of its own, and only those that raise count as failed.
+    """
+    try:
+        results = _run_jointly(warehouse, fact(), registry())
+    except Exception as error:
+        log.warning("running the checks one by one after %s", first_line(error))
+        results = _run_singly(warehouse, fact, registry)
     verdicts = [row for rows in results for row in rows]
     failed = [name for name, _, status in verdicts if status == checks.FAIL]
     verdicts.append(("overall", float(len(failed)), checks.FAIL if failed else checks.PASS))

@@ -1,12 +1,14 @@
 """Validation, dashboards, the report and the stored summaries."""
 
+import json
+
 import pytest
 
 from fleetvitals.operators.cohorts import region_summary
 from fleetvitals.plans import dashboards, report, summaries, validation
 from fleetvitals.sources.snapshot import read_fact, read_registry
 from fleetvitals.sql import equivalent_sql, queries_with_sql
-from tests.builders import contents, failing_on, listing, measured, site
+from tests.builders import contents, failing_on, listing, local_path, measured, site
 from tests.comparison import assert_matches_sql
 
 
@@ -77,7 +79,18 @@ def test_change_lists_do_not_outlive_the_previous_month(warehouse, fact_of, regi
     assert first["improvements"].count() == 1
     assert set(listing(first["scorecard"], "coverage_pct")) == {100.0}
     second = report.write_report(warehouse, fact_of(january), registry_of())
-    assert second["improvements"].isEmpty()
+    stored = {path.name for path in local_path(warehouse.path("reports/2026-01")).iterdir()}
+    assert stored == second.keys() == {"summary", "scorecard", "worst", "digest", "document"}
+
+
+def test_the_document_gives_each_example_with_its_delta(warehouse, fact_of, registry_of):
+    months = (measured(202512, "https://a.example", lcp=1000), measured(202601, "https://a.example", lcp=2200))
+    tables = report.write_report(warehouse, fact_of(*months, measured(202601, "", lcp=9)), registry_of())
+    document = json.loads(tables["document"].first().document)
+    (move,) = document["changes"]["lcp_increase"]["moves"]
+    assert (move["origin"], move["prev_value"], move["delta"]) == ("https://a.example", 1000, 1200)
+    assert "a.example (phone): 1,000ms → 2,200ms (+1,200ms)" in document["text"]
+    assert "LCP 2. unknown (phone): 9ms" in document["text"]
 
 
 @pytest.mark.parametrize("months", [[202512, 202601], None])

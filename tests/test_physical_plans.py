@@ -51,7 +51,7 @@ def test_no_cross_join_python_or_global_window(cluster, sample, name):
         fleet.pass_rate_by_brand,
         fleet.fleet_distribution,
         scorecard.month_statistics,
-        changes.regressions,
+        changes.improvements,
         rankings.worst_sites,
     ],
 )
@@ -60,6 +60,23 @@ def test_a_monthly_figure_reads_only_its_own_partitions(stored_fact, operator):
     assert filters and all(re.search("20241[12]", found) for found in filters)
 
 
+def test_regressions_read_their_two_partitions_once(stored_fact, monkeypatch):
+    plans = []
+    monkeypatch.setattr(changes, "checkpoint", lambda r: plans.append(plan_of(r)) or session.checkpoint(r))
+    plans.append(plan_of(changes.regressions(stored_fact, 202412)))
+    (months,) = re.findall(r"PartitionFilters: \[(.*?)\]", "".join(plans))
+    assert "202411" in months and "202412" in months
+
+
+@pytest.mark.parametrize(
+    "panel", [sites.site_status, sites.site_device_breakdown, sites.site_navigation_mix]
+)
+def test_a_sites_newest_month_takes_one_scan_and_no_join(stored_fact, panel):
+    plan = plan_of(panel(stored_fact))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "partial_" in plan.rpartition("Exchange")[2]
+
+
 def test_only_the_needed_columns_and_the_wanted_site_are_read(stored_fact):
     scan = plan_of(fleet.pass_rate_trend(stored_fact))
     assert "struct<device:string,p75_lcp:double,p75_inp:double,p75_cls:double>" in scan

@@ -6,12 +6,12 @@ from collections import Counter
 
 import pytest
 
-from fleetvitals.operators import identity, queries, skew
+from fleetvitals.operators import cohorts, identity, queries, skew
 from fleetvitals.operators.graph import connected_components
 from fleetvitals.session import small_frame
 from fleetvitals.sql import equivalent_sql
 from tests.awkward import write_tables
-from tests.builders import contents, listing, measured, site
+from tests.builders import contents, listing, measured, plan_of, site
 from tests.comparison import assert_matches_sql
 
 
@@ -102,3 +102,20 @@ def test_dealerships_link_through_hosts_and_names_but_not_through_blanks(registr
         ("https://", 1): 1,
         ("www.", 1): 1,
     }
+
+
+def test_the_median_of_a_hot_group_is_found_band_by_band(fact_of):
+    draw = random.Random(0)
+    lcp = [draw.randrange(10**8) / 10**4 for _ in range(20_000)]
+    rows = (measured(202601, f"site{n}", lcp=value, dealer_group="G") for n, value in enumerate(lcp))
+    scorecard = cohorts.group_scorecard(fact_of(*rows))
+    assert listing(scorecard, "median_lcp") == [statistics.median(lcp)]
+    assert "_band" in plan_of(scorecard)
+
+
+def test_the_spellings_of_a_hot_host_are_matched_in_cells(source_of, registry_of):
+    source = source_of(*(measured(202601, "https://a.example" + "/" * n) for n in range(300)))
+    registry = registry_of(*(site("http://a.example" + "/" * n) for n in range(300)))
+    matches = identity.origin_variant_matches(registry, source)
+    assert matches.count() == matches.distinct().count() == 300 * 300
+    assert "_cell" in plan_of(matches)
