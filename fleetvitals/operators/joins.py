@@ -56,6 +56,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return candidates.join(table.hint("merge"), list(keys))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``summary`` that was aggregated by the same ``key``, hot keys split.
+
+    Spark would join in the aggregate's own partitions, and adaptive execution splits only a join
+    whose sides both come straight from a shuffle. A coalesce that merges nothing makes it forget
+    how the sides lie, at the price of moving the summary once more.
+    """
+    return rows.coalesce(2**31 - 1).join(summary.coalesce(2**31 - 1), key, how)
+
+
 def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The crowded keys, each with the number of blocks to cut its ``_left`` and ``_right`` into."""
     sides = stack(left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right"))

@@ -7,6 +7,7 @@ import pytest
 from fleetvitals import session
 from fleetvitals.operators import changes, fleet, queries, rankings, scorecard, sites
 from fleetvitals.operators.extraction import enrich
+from fleetvitals.operators.joins import join_summary
 from fleetvitals.operators.quality import drop_repeats, fact_source_reconcile
 from fleetvitals.sources.snapshot import read_fact, read_registry, read_source
 from fleetvitals.sources.warehouse import Warehouse
@@ -108,6 +109,12 @@ def test_reconciliation_splits_a_hot_origin_when_the_registry_is_large(cluster,
     assert "skew=true" in plan_of(rows)
 
 
+def test_a_join_to_the_rows_own_summary_splits_a_hot_key(cluster):
+    rows = cluster.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 30_000 and "skew=true" in plan_of(joined)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
