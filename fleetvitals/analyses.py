@@ -79,6 +79,7 @@ ANALYSES = {
         quality.uncovered_sites,
         quality.repeated_keys,
         releases.release_drift,
+        releases.release_faults,
         usage.scan_cost,
         usage.monthly_scan_bill,
         usage.scan_cost_by_panel,

@@ -34,6 +34,7 @@ from fleetvitals.sources.snapshot import (
     read_registry,
     read_site_list,
     read_source,
+    read_staged_releases,
 )
 
 # Fleet figures
@@ -349,6 +350,11 @@ def release_drift(spark: SparkSession, folder: str) -> DataFrame:
     return releases.release_drift(read_source(spark, folder))
 
 
+def release_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the delivered releases are damaged, and how."""
+    return releases.release_faults(read_staged_releases(spark, folder))
+
+
 def uncovered_sites(spark: SparkSession, folder: str) -> DataFrame:
     """The active sites that the newest month lacks, and why."""
     return quality.uncovered_sites(

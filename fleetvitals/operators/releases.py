@@ -1,9 +1,10 @@
-"""Checking a release of the public source against the one before, ahead of loading it.
+"""Checking a release of the public source against its neighbours, ahead of loading it.
 
 A truncated file, a dropped column or a change in how a metric is measured would otherwise reach
 the dashboards looking like a change in the fleet.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import chain, pairwise
 
@@ -11,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import exact, vitals
-from fleetvitals.functions.months import month_index, month_key
+from fleetvitals.functions.months import month_index, month_key, month_range
 from fleetvitals.metrics import DEVICES, METRICS, Metric
 from fleetvitals.operators.checks import PASS, WARN
-from fleetvitals.operators.slices import months_in, on_devices
+from fleetvitals.operators.slices import months_in, on_devices, stack
+from fleetvitals.session import checkpoint
 
 # Values are counted in steps of a twentieth of the good limit; the last bin is open-ended.
 _BINS_PER_LIMIT, _LAST_BIN = 20, 100
@@ -22,6 +24,9 @@ _BINS_PER_LIMIT, _LAST_BIN = 20, 100
 # A release is doubtful beyond these changes: of its size, of its missing share, of its values.
 MAX_ROW_CHANGE_PCT, MAX_MISSING_CHANGE_PP, MAX_SHIFT_PP = 20.0, 5.0, 10.0
 
+# It is faulty beyond this share of repeated rows, or this factor on a metric's typical value.
+MAX_REPEATED_PCT, MAX_FACTOR = 10.0, 1.2
+
 
 def _bin(metric: Metric) -> dict[str, Column]:
     width = round(metric.good * exact.UNITS_PER_ONE) / _BINS_PER_LIMIT
@@ -47,7 +52,8 @@ def release_drift(source: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
     )
     # A release is the yardstick of every month up to the next release.
     month, releases = F.col("yyyymm"), months_in(source)
-    next_release = F.create_map(*map(F.lit, chain(*pairwise(releases)))).cast("map<long, long>")[month]
+    successors = F.create_map(*map(F.lit, chain(*pairwise(releases))))
+    next_release = successors.cast("map<long, long>")[month]
     steps = F.sequence(month_index(month), month_index(F.coalesce(next_release, month)))
     is_own = F.col("step") == month_index(month)
     sides = {
@@ -91,3 +97,62 @@ def release_drift(source: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
         )
         .withColumn("status", F.when(doubtful, WARN).otherwise(PASS))
     )
+
+
+def _readings(source: DataFrame, devices: Sequence[str]) -> DataFrame:
+    """Per month, device, metric and ``fault``: the figure that would show it, and its noise."""
+    rows, origins, no_metric = F.count("*"), F.count_distinct("origin"), F.lit(None).cast("string")
+
+    def reading(fault: str, metric: Column, observed: Column, noise: Column) -> Column:
+        figures = {"fault": F.lit(fault), "metric": metric, "observed": observed, "noise": noise}
+        return F.struct(*(value.alias(name) for name, value in figures.items()))
+
+    readings = [
+        reading("cut_off", no_metric, origins.cast("double"), F.sqrt(origins)),
+        reading("sent_twice", no_metric, 100 - 100 * origins / rows, 100 / rows),
+    ]
+    for metric in METRICS:
+        name, logs, missing = F.lit(metric.name), F.log(metric.p75), 1 - F.count(metric.p75) / rows
+        share_noise = 3 * F.sqrt(missing * (1 - missing) / rows)
+        level_noise = 3 * F.try_divide(F.std(logs), F.sqrt(F.count(logs)))
+        readings.append(reading("values_missing", name, 100 * missing, 100 * share_noise))
+        readings.append(reading("rescaled", name, F.exp(F.avg(logs)), level_noise))
+    return on_devices(source, devices).groupBy("yyyymm", "device").agg(F.inline(F.array(*readings)))
+
+
+def release_faults(
+    source: DataFrame, devices: Sequence[str] = DEVICES, nearby_months: int = 3
+) -> DataFrame:
+    """What is wrong with which release: a row per month, device, ``fault`` and, if any, metric.
+
+    ``release_drift`` blames a damaged release and the sound one after it alike. Here the
+    ``observed`` figure is held against the ``expected`` median of the nearby releases, and must
+    miss it by more than a limit and its sampling noise together. The faults and their figures are
+    'not_delivered' and 'cut_off' (origins), 'sent_twice' (percent of rows that repeat an origin),
+    'values_missing' (percent null) and 'rescaled' (geometric mean of the positive values).
+    """
+    readings = checkpoint(_readings(source, devices))
+    absent = (
+        readings.agg(F.explode(month_range(F.min("yyyymm"), F.max("yyyymm"))).alias("yyyymm"))
+        .withColumn("device", F.explode(F.lit(list(devices))))
+        .join(readings, ["yyyymm", "device"], "left_anti")
+        .withColumn("fault", F.lit("cut_off"))
+    )
+    series = Window.partitionBy("device", "metric", "fault").orderBy(month_index(F.col("yyyymm")))
+    nearby = series.rangeBetween(-nearby_months, nearby_months)
+    fault, observed, expected = F.col("fault"), F.col("observed"), F.col("expected")
+    excess = (
+        F.when(fault == "cut_off", expected * (1 - MAX_ROW_CHANGE_PCT / 100) - observed)
+        .when(fault == "sent_twice", observed - expected - MAX_REPEATED_PCT)
+        .when(fault == "values_missing", observed - expected - MAX_MISSING_CHANGE_PP)
+        .otherwise(F.abs(F.log(observed) - F.log(expected)) - math.log(MAX_FACTOR))
+    )
+    undelivered = (fault == "cut_off") & observed.isNull() & expected.isNotNull()
+    return (
+        stack(readings, absent)
+        .withColumn("expected", F.percentile("observed", 0.5).over(nearby))
+        .where(undelivered | (excess > F.col("noise")))
+        .withColumn("fault", F.when(undelivered, "not_delivered").otherwise(fault))
+        .fillna(0.0, ["observed"])
+        .select("yyyymm", "device", "fault", "metric", "observed", "expected")
+    )

@@ -70,6 +70,9 @@ SOURCE = StructType(
     ]
 )
 
+# A release as first delivered has only the keys and the p75 values of the source.
+STAGED_RELEASES = StructType([*_DIMENSIONS, *(SOURCE[m.p75] for m in _STORED_METRICS)])
+
 FACT = StructType(
     [
         *_DIMENSIONS,

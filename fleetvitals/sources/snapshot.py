@@ -35,6 +35,11 @@ def read_source(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, "device_summary"), schemas.SOURCE)
 
 
+def read_staged_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Releases of the source as they were delivered, before any check."""
+    return read_parquet(spark, table_path(folder, "staged_releases"), schemas.STAGED_RELEASES)
+
+
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The stored site registry."""
     return read_parquet(spark, table_path(folder, "origins"), schemas.REGISTRY)

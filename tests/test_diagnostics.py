@@ -5,7 +5,7 @@ import pytest
 from fleetvitals.models.trends import lcp_level_shifts
 from fleetvitals.operators import quality, releases, triage
 from fleetvitals.operators.extraction import enrich
-from tests.builders import NOW, contents, listing, measured, site
+from tests.builders import NOW, assert_rows, contents, listing, measured, site
 
 GOOD = {"lcp": 2000, "inp": 100, "cls": 0.05}
 
@@ -103,6 +103,28 @@ def test_a_lost_device_and_every_skipped_month_warn(source_of):
     ]
 
 
+def test_each_kind_of_damage_is_named_and_sound_releases_are_not(source_of):
+    def release(month, size=100, factor=1, inp=100):
+        return [measured(month, f"site{n}", lcp=1000 * factor, inp=inp) for n in range(size)]
+
+    source = source_of(
+        *(row for month in (202501, 202503, 202505, 202507, 202510) for row in release(month)),
+        *release(202504, size=60),
+        *release(202506) * 2,
+        *release(202508, inp=None),
+        *release(202509, factor=2),
+    )
+    assert_rows(
+        releases.release_faults(source),
+        (202502, "phone", "not_delivered", None, 0.0, 100.0),
+        (202504, "phone", "cut_off", None, 60.0, 100.0),
+        (202506, "phone", "sent_twice", None, 50.0, 0.0),
+        (202508, "phone", "values_missing", "inp", 100.0, 0.0),
+        (202509, "phone", "rescaled", "lcp", 2000.0, 1000.0),
+    )
+    assert releases.release_faults(source_of()).isEmpty()
+
+
 def test_only_months_loaded_before_a_registry_change_are_stale(source_of, registry_of):
     source = source_of(*(measured(month, o) for month in (202512, 202601) for o in "abc"))
     then = registry_of(site("a", "A"), site("b", "B"), site("c"))
