@@ -237,7 +237,9 @@ def run_report(warehouse: Warehouse, options: Options) -> None:
 def run_overview(warehouse: Warehouse, options: Options) -> None:
     """Store the panels of the fleet overview."""
     fact, sites = _fact(warehouse, options), warehouse.registry.read()
-    panels = dashboards.refresh_fleet_overview(warehouse, fact, sites, options.devices, options.month)
+    panels = dashboards.refresh_fleet_overview(
+        warehouse, fact, sites, options.devices, options.month
+    )
     panels["headline"].show()
 
 

@@ -241,7 +241,8 @@ def detailed_digest(fact: DataFrame, month: int | None = None) -> DataFrame:
         "category string, shown int, counts_all boolean, total long",
     )
     widest_first = [F.abs("delta").desc(), *ascending(*SERIES_KEY, "prev_value", "current_value")]
-    move = F.struct(*SERIES_KEY, "prev_value", "current_value", "delta", describe_move().alias("text"))
+    text = describe_move().alias("text")
+    move = F.struct(*SERIES_KEY, "prev_value", "current_value", "delta", text)
     listed = (
         top_per_group(_moves_of(leaders, ends, k), ["category"], widest_first, k)
         .select("category", F.struct("place", move.alias("move")).alias("ranked"))

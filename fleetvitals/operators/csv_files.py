@@ -28,13 +28,13 @@ def _banded(lines: DataFrame) -> DataFrame:
     """Each line's ``text``, and the parity of the quotes before it in its band as ``flipped``."""
     line = F.coalesce("line", F.lit(""))
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("first_line"))
-    unmarked = F.when(F.col("line_no") == F.col("first_line"), F.regexp_replace(line, r"\A\x{FEFF}", ""))
+    unmarked = F.when(F.expr("line_no = first_line"), F.regexp_replace(line, r"\A\x{FEFF}", ""))
     return (
         lines.join(first_lines, "file_id")
         .withColumn("line", unmarked.otherwise(line))
         .withColumn("text", F.regexp_replace("line", r"\r\z", ""))
         .withColumn("band", F.floor(F.col("line_no") / _BAND_LINES))
-        .withColumn("quotes", F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"'))))
+        .withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'))))
         .withColumn("flipped", _before("quotes", _BAND, "line_no") % 2)
     )
 
@@ -47,7 +47,8 @@ def _bands(banded: DataFrame) -> DataFrame:
 
     def figures(band_inside: int) -> Column:
         inside = (F.col("flipped") + band_inside) % 2
-        opening, closing = (F.when(n % 2 == 1, '"').otherwise("") for n in (inside, inside + F.col("quotes")))
+        opening = F.when(inside == 1, '"').otherwise("")
+        closing = F.when((inside + F.col("quotes")) % 2 == 1, '"').otherwise("")
         is_bad = split_fields(F.concat(opening, "text", closing)).isNull()
         first_bad = F.min(F.when(is_bad, F.col("line_no")))
         return F.struct(F.count_if(inside == 0).alias("records"), first_bad.alias("bad_line"))

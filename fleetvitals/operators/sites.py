@@ -11,7 +11,7 @@ from fleetvitals.metrics import ALL_P75, CORE, DEVICES, LCP, METRICS, RATINGS, M
 from fleetvitals.operators.fleet import p75_trend
 from fleetvitals.operators.series import device_slots, site_months
 from fleetvitals.operators.skew import ascending, first_per_group
-from fleetvitals.operators.slices import month_rows, of_site, on_devices, site_latest, slice_fact
+from fleetvitals.operators.slices import month_rows, of_site, site_latest, slice_fact
 from fleetvitals.schemas import FACT_KEY, NAVIGATION_TYPES
 
 INFO_COLUMNS = ("dealer_name", "oem_brand", "state", "platform_version")

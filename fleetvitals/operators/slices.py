@@ -36,7 +36,8 @@ def months_in(rows: DataFrame) -> list[int]:
     months = rows.select(month).dropna()
     probes = (partial(months.where(month == value).take, 1) for value in listed)
     others = months.where(~month.isin(listed)).distinct().collect
-    return sorted(row[0] for found in run_together(rows.sparkSession, *probes, others) for row in found)
+    found = run_together(rows.sparkSession, *probes, others)
+    return sorted(row.yyyymm for answer in found for row in answer)
 
 
 def month_rows(rows: DataFrame, month: int | None = None) -> DataFrame:

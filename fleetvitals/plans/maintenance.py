@@ -71,7 +71,7 @@ def _fingerprints(fact: DataFrame) -> dict[int, tuple]:
 
 def file_layout(fact: DataFrame) -> DataFrame:
     """Per month and file of a stored table, in key order: its rows and its range of origins."""
-    in_order = Window.partitionBy("yyyymm").orderBy("first_origin", "last_origin", "key_range", "file")
+    in_order = Window.partitionBy("yyyymm").orderBy("first_origin", "last_origin", "keys", "file")
     return (
         fact.groupBy("yyyymm", F.col("_metadata.file_path").alias("file"))
         .agg(
@@ -79,7 +79,7 @@ def file_layout(fact: DataFrame) -> DataFrame:
             F.count_distinct("origin").alias("origins"),
             F.min("origin").alias("first_origin"),
             F.max("origin").alias("last_origin"),
-            F.struct(*(end(F.struct(*FACT_CLUSTERING)) for end in (F.min, F.max))).alias("key_range"),
+            F.array(*(end(F.struct(*FACT_CLUSTERING)) for end in (F.min, F.max))).alias("keys"),
         )
         .withColumn("file_no", F.row_number().over(in_order).cast("long"))
         .select("yyyymm", "file_no", "row_count", "origins", "first_origin", "last_origin")
@@ -87,7 +87,9 @@ def file_layout(fact: DataFrame) -> DataFrame:
 
 
 def compact(
-    warehouse: Warehouse, months: Sequence[int] | None = None, files_per_month: int = FILES_PER_MONTH
+    warehouse: Warehouse,
+    months: Sequence[int] | None = None,
+    files_per_month: int = FILES_PER_MONTH,
 ) -> DataFrame:
     """Rewrite ``months``, by default all, into a few clustered files; return the ``file_layout``.
 
@@ -98,7 +100,8 @@ def compact(
         raise ValueError("a month needs at least one file")
     table = warehouse.fact
     chosen = F.lit(True) if months is None else F.col("yyyymm").isin(list(map(check_month, months)))
-    expected, files_before = _fingerprints(table.read().where(chosen)), len(table.read().inputFiles())
+    expected = _fingerprints(table.read().where(chosen))
+    files_before = len(table.read().inputFiles())
 
     def verify(compacted: DataFrame) -> None:
         if _fingerprints(compacted) != expected:

@@ -133,7 +133,8 @@ def take_in_files(warehouse: Warehouse, lines: DataFrame, now: datetime) -> Data
     warehouse.record(REJECTED_LISTS, _stamped(rejected, now))
     load_site_list(warehouse, listed, now, append=True, list_key=["file_id"])
 
-    added = ops.normalize_origins(listed).groupBy("file_id").agg(F.count_distinct("origin").alias("n"))
+    sites = ops.normalize_origins(listed)
+    added = sites.groupBy("file_id").agg(F.count_distinct("origin").alias("n"))
     return verdicts.join(added, "file_id", "left").selectExpr(
         "file_id", "status", "records", "coalesce(n, 0) AS rows_added"
     )

@@ -23,6 +23,6 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 
 def in_ranges(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
-    """``pinned`` rows sorted by ``keys`` into ``count`` tasks, or as many as their size calls for."""
+    """``pinned`` rows sorted by ``keys`` into ``count`` tasks, by default as many as they fill."""
     ranges = rows.repartitionByRange(*([count] if count else []), *keys, _TIE)
     return ranges.drop(_TIE).sortWithinPartitions(*keys)

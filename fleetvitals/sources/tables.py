@@ -18,7 +18,10 @@ from fleetvitals.sources import files
 from fleetvitals.sources.layout import in_ranges, pinned
 
 # Under these settings every file is read whole by a task of its own.
-_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 
 def describe(spark: SparkSession, name: str) -> dict | None:
@@ -245,7 +248,10 @@ class PartitionedTable(Table):
         self._finish_rewrites()
         rows = change(self._within(self.read(), partitions))
         with files.staging_folder(self.spark, self._staging) as folder:
-            rows = self._in_files(rows, partitions, file_count) if file_count else self._laid_out(rows)
+            if file_count:
+                rows = self._in_files(rows, partitions, file_count)
+            else:
+                rows = self._laid_out(rows)
             rows.write.parquet(f"{folder}/rows")
             if verify:
                 verify(self._staged(self.spark, folder))
@@ -268,7 +274,7 @@ class PartitionedTable(Table):
         self.spark.catalog.refreshTable(self.name)
 
     def _swap_in(self, folder: str) -> None:
-        """Overwrite with the staged rows file by file, which keeps their layout without a shuffle."""
+        """Overwrite with the staged rows file by file, which keeps their layout."""
         staged = self._as_stored(self._staged(session_with(self.spark, _FILE_PER_TASK), folder))
         self._insert(staged.sortWithinPartitions(*self._order), overwrite=True)
 

@@ -104,7 +104,8 @@ class Warehouse:
         """Withdraw an output, if it exists, to a dated folder under ``retired``."""
         if files.exists(self.spark, self.path(name)):
             folder = files.make_folder(self.spark, self.path(f"{RETIRED}/{name}"))
-            files.move(self.spark, self.path(name), f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            files.move(self.spark, self.path(name), f"{folder}/{stamp}")
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a derived output such as a panel in place of its last version, and read it back.

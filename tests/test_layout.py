@@ -35,7 +35,8 @@ def month_of(warehouse, schema, month=202601):
 
 
 def assert_clustered(folder):
-    files = sorted(pq.ParquetFile(f).read(["origin"])["origin"].to_pylist() for f in data_files(folder))
+    tables = (pq.ParquetFile(path).read(["origin"]) for path in data_files(folder))
+    files = sorted(table["origin"].to_pylist() for table in tables)
     assert sum(files, []) == sorted(ORIGINS)
     assert len(files) > 3 and max(map(len, files)) < 1000
 
@@ -86,7 +87,8 @@ def test_compaction_rewrites_only_the_chosen_months(warehouse, fact_of, caplog):
 
 def test_compaction_refuses_files_in_which_a_value_moved(warehouse, fact_of, monkeypatch):
     def garbled(table, *arguments):
-        return in_files(table, *arguments).withColumnsRenamed({"state": "_", "region": "state", "_": "region"})
+        swapped = {"state": "_", "region": "state", "_": "region"}
+        return in_files(table, *arguments).withColumnsRenamed(swapped)
 
     in_files = PartitionedTable._in_files
     monkeypatch.setattr(PartitionedTable, "_in_files", garbled)
@@ -96,7 +98,7 @@ def test_compaction_refuses_files_in_which_a_value_moved(warehouse, fact_of, mon
     assert listing(warehouse.fact.read(), "state") == ["QA"]
 
 
-def test_the_newest_month_is_found_without_opening_older_ones(spark, warehouse, source_of, tmp_path):
+def test_finding_the_newest_month_opens_no_older_one(spark, warehouse, source_of, tmp_path):
     folder = tmp_path / "source"
     rows = source_of(measured(202512, "a"), measured(202601, "a"))
     rows.write.partitionBy("yyyymm").parquet(str(folder))

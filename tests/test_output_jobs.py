@@ -84,8 +84,12 @@ def test_change_lists_do_not_outlive_the_previous_month(warehouse, fact_of, regi
 
 
 def test_the_document_gives_each_example_with_its_delta(warehouse, fact_of, registry_of):
-    months = (measured(202512, "https://a.example", lcp=1000), measured(202601, "https://a.example", lcp=2200))
-    tables = report.write_report(warehouse, fact_of(*months, measured(202601, "", lcp=9)), registry_of())
+    fact = fact_of(
+        measured(202512, "https://a.example", lcp=1000),
+        measured(202601, "https://a.example", lcp=2200),
+        measured(202601, "", lcp=9),
+    )
+    tables = report.write_report(warehouse, fact, registry_of())
     document = json.loads(tables["document"].first().document)
     (move,) = document["changes"]["lcp_increase"]["moves"]
     assert (move["origin"], move["prev_value"], move["delta"]) == ("https://a.example", 1000, 1200)

@@ -63,7 +63,9 @@ def test_a_monthly_figure_reads_only_its_own_partitions(stored_fact, operator):
 
 def test_regressions_read_their_two_partitions_once(stored_fact, monkeypatch):
     plans = []
-    monkeypatch.setattr(changes, "checkpoint", lambda r: plans.append(plan_of(r)) or session.checkpoint(r))
+    monkeypatch.setattr(
+        changes, "checkpoint", lambda rows: plans.append(plan_of(rows)) or session.checkpoint(rows)
+    )
     plans.append(plan_of(changes.regressions(stored_fact, 202412)))
     (months,) = re.findall(r"PartitionFilters: \[(.*?)\]", "".join(plans))
     assert "202411" in months and "202412" in months

@@ -70,7 +70,7 @@ def test_an_append_reports_the_sites_that_it_doubles(warehouse, registry_of, csv
         ("", "is empty"),
     ],
 )
-def test_a_list_that_cannot_be_parsed_writes_nothing(warehouse, registry_of, tmp_path, text, complaint):
+def test_an_unparsable_list_writes_nothing(warehouse, registry_of, tmp_path, text, complaint):
     warehouse.registry.append(registry_of(site("old")))
     (tmp_path / "sites.csv").write_bytes(text.encode())
     before = set(local_path(warehouse.location).rglob("*"))
@@ -82,7 +82,7 @@ def test_a_list_that_cannot_be_parsed_writes_nothing(warehouse, registry_of, tmp
 
 def test_files_are_taken_in_whole_or_not_at_all(spark, warehouse, registry_of):
     files = [
-        ["\N{BYTE ORDER MARK}", 'tags,"origin",origin\r', '"two\r', None, 'lines",a/,x', "", ",a", "t"],
+        ["\ufeff", 'tags,"origin",origin\r', '"two\r', None, 'lines",a/,x', "", ",a", "t"],
         ["origin", "b", 'c"'],
         ["url", '"open'],
         ["origin ", "d,e"],
@@ -106,7 +106,8 @@ def test_files_are_taken_in_whole_or_not_at_all(spark, warehouse, registry_of):
         (5, "no_origin", None, 0),
         (6, "loaded", 0, 0),
     ]
-    assert contents(warehouse.registry.read(), "origin", "tags") == [("a", "two\n\nlines"), ("old", None)]
+    sites = contents(warehouse.registry.read(), "origin", "tags")
+    assert sites == [("a", "two\n\nlines"), ("old", None)]
     rejected = stored(warehouse, registry.REJECTED_LISTS).where("file_id = 4").orderBy("line_no")
     assert listing(rejected, "line", "status") == [(line, "too_wide") for line in files[4]]
 

@@ -107,7 +107,7 @@ def test_dealerships_link_through_hosts_and_names_but_not_through_blanks(registr
 def test_the_median_of_a_hot_group_is_found_band_by_band(fact_of):
     draw = random.Random(0)
     lcp = [draw.randrange(10**8) / 10**4 for _ in range(20_000)]
-    rows = (measured(202601, f"site{n}", lcp=value, dealer_group="G") for n, value in enumerate(lcp))
+    rows = (measured(202601, f"site{n}", lcp=x, dealer_group="G") for n, x in enumerate(lcp))
     scorecard = cohorts.group_scorecard(fact_of(*rows))
     assert listing(scorecard, "median_lcp") == [statistics.median(lcp)]
     assert "_band" in plan_of(scorecard)

@@ -103,7 +103,8 @@ def test_readers_keep_their_version_and_only_a_runs_own_old_ones_go(spark, wareh
         table.replace(registry_of(site(name)))
     assert contents(reader, "origin") == ["being read"]
     table.replace(registry_of(site("c")))
-    assert sorted(path.name for path in local_path(table.location).glob("v[1-9]")) == ["v1", "v3", "v4", "v5"]
+    versions = sorted(path.name for path in local_path(table.location).glob("v[1-9]"))
+    assert versions == ["v1", "v3", "v4", "v5"]
 
 
 def test_a_failed_refresh_leaves_the_last_output_readable(spark, warehouse, registry_of):

@@ -18,7 +18,9 @@ def test_a_registry_preview_names_what_would_change(spark, registry_of):
         {"origin": "/"},
     ]
     listed = frame(spark, schemas.SITE_LIST, ({"line_no": n} | row for n, row in enumerate(lines)))
-    stored = registry_of(site("same"), site("changed", "A", None), site("changed", "B", False), site("x"))
+    stored = registry_of(
+        site("same"), site("changed", "A", None), site("changed", "B", False), site("x")
+    )
     assert_rows(
         registry.registry_diff(listed, stored),
         ("changed", "changed", "dealer_name,is_active"),
@@ -31,7 +33,9 @@ def test_misspelt_origins_are_offered_the_sources_spellings(source_of, registry_
     months = (202511, 202601, 202601)
     source = source_of(
         *(measured(month, "https://a.example", None) for month in months),
-        *(measured(202512, o) for o in ("http://www.a.example", "https://a.example:8443", "http://")),
+        measured(202512, "http://www.a.example"),
+        measured(202512, "https://a.example:8443"),
+        measured(202512, "http://"),
     )
     sites = registry_of(
         *[site(" HTTPS://WWW.A.example/")] * 2,
@@ -81,12 +85,13 @@ def test_reconciliation_gives_the_first_finding_that_applies(fact_of, source_of,
     agrees, doubled = measured(202601, "agrees", None), measured(202601, "doubled", lcp=1)
     fact = fact_of(agrees, doubled, measured(202601, "restated", lcp=1), measured(202601, "off"))
     source = source_of(
-        *(agrees, doubled, measured(202601, "off"), measured(202601, "new"), measured(202602, "new")),
+        *(agrees, doubled, measured(202601, "off")),
+        *(measured(month, "new") for month in (202601, 202602)),
         *[measured(202601, "restated", lcp=2)] * 2,
     )
     active = map(site, ("agrees", "doubled", "doubled", "restated", "new"))
     assert_rows(
-        quality.fact_source_reconcile(fact, source, registry_of(*active, site("off", is_active=False))),
+        quality.fact_source_reconcile(fact, source, registry_of(*active, site("off", None, False))),
         (202601, "doubled", "phone", "count_differs", 1, 2),
         (202601, "restated", "phone", "restated", 1, 2),
         (202601, "off", "phone", "surplus", 1, 0),

@@ -61,7 +61,8 @@ def test_upgrades_compare_versions_as_text(fact_of):
 
 def test_recovery_may_cross_a_gap_but_a_regression_may_not(fact_of):
     fact = fact_of(
-        *series("a", {202510: 2500, 202511: 4001, 202512: None, 202601: 3000, 202603: 1, 202604: 5000}),
+        *series("a", {202510: 2500, 202511: 4001, 202512: None}),
+        *series("a", {202601: 3000, 202603: 1, 202604: 5000}),
         *series("a", {202511: 1}),
         *series("gap", {202510: 1, 202512: 9000}),
     )
@@ -83,7 +84,8 @@ def test_a_spike_is_strictly_above_its_recent_median(fact_of):
 
 
 def test_attribute_periods_span_gaps_and_tell_null_from_empty(fact_of):
-    names = [(202501, None), (202503, None), (202504, ""), (202504, "Z"), (202504, None), (202505, None)]
+    months = (202501, 202503, 202504, 202504, 202504, 202505)
+    names = zip(months, (None, None, "", "Z", None, None))
     fact = fact_of(*(measured(month, "a", None, dealer_name=name) for month, name in names))
     periods = history.site_attribute_history(fact)
     assert_rows(
@@ -122,7 +124,8 @@ def test_each_group_lists_its_five_worst_with_ties_by_origin(fact_of):
         *(measured(202601, "loner", lcp=99, dealer_group=group) for group in ("", None)),
     )
     places = enumerate([("g", 9.0), ("b", 5.0), ("c", 5.0), ("d", 5.0), ("e", 5.0)], start=1)
-    assert_rows(rankings.worst_sites_per_group(fact), *((202601, "G", "lcp", n, *p) for n, p in places))
+    expected = ((202601, "G", "lcp", place, *entry) for place, entry in places)
+    assert_rows(rankings.worst_sites_per_group(fact), *expected)
 
 
 def test_groups_with_equal_rates_share_a_place(fact_of):
@@ -144,7 +147,7 @@ def test_groups_with_equal_rates_share_a_place(fact_of):
 
 
 def test_a_row_counts_once_under_each_tag_of_its_site(fact_of, registry_of):
-    fact = fact_of(*[measured(202601, "a", **PASSING)] * 2, measured(202601, "b"), measured(202601, "c"))
+    fact = fact_of(*[measured(202601, "a", **PASSING)] * 2, *(measured(202601, o) for o in "bc"))
     registry = registry_of(
         site("a", tags="x, x,,X"),
         site("a", tags="x"),
@@ -153,7 +156,9 @@ def test_a_row_counts_once_under_each_tag_of_its_site(fact_of, registry_of):
         site("c", is_active=None, tags="x"),
     )
     assert_rows(
-        cohorts.pass_rate_by_tag(fact, registry), ("x", 202601, 3, 2, 66.7), ("X", 202601, 2, 1, 100.0)
+        cohorts.pass_rate_by_tag(fact, registry),
+        ("x", 202601, 3, 2, 66.7),
+        ("X", 202601, 2, 1, 100.0),
     )
 
 
@@ -176,7 +181,9 @@ def test_the_fleet_is_set_against_the_web_without_doubling(source_of, registry_o
 
 def test_tied_sites_share_their_rank_on_the_web(source_of, registry_of):
     values = [("a", 100), ("a", 300), ("tied", 200), ("fast", 1), ("slow", 900), ("blank", None)]
-    source = source_of(*(measured(202601, o, lcp=lcp) for o, lcp in values), measured(202512, "x", lcp=1))
+    source = source_of(
+        *(measured(202601, origin, lcp=lcp) for origin, lcp in values), measured(202512, "x", lcp=1)
+    )
     registry = registry_of(site("a"), site("a"), site("slow"), site("blank"))
     assert_rows(
         web.site_web_percentile(source, registry),

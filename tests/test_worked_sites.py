@@ -15,7 +15,8 @@ def test_ratings_on_and_just_past_the_limits(fact_of):
     fact = fact_of(on_limits, on_limits, measured(202601, "b", lcp=1800, inp=500.0001))
     labels = ("good", "good", "good", "needs_improvement", "poor")
     rated = (202601, "a", None, *labels, 1, 1, 1, 0, 0, 0, 1, 0, "PASS")
-    partly = (202601, "b", "phone", "good", "poor", None, None, None, 1, 0, 0, 0, 0, 1, 0, 0, "FAIL")
+    labels = ("good", "poor", None, None, None)
+    partly = (202601, "b", "phone", *labels, 1, 0, 0, 0, 0, 1, 0, 0, "FAIL")
     assert_rows(ratings.metric_ratings(fact), rated, rated, partly)
 
 
