@@ -61,7 +61,7 @@ def _passages(corpus: DataFrame, alignments: DataFrame, width: int) -> DataFrame
 
 
 def _checked(aligned: DataFrame, width: int) -> DataFrame:
-    """Add the item's ``places`` that an alignment covers, and whether a slot there was ``changed``."""
+    """Add the item's ``places`` that an alignment covers, and whether any is ``changed``."""
 
     def original(place: Column) -> Column:
         return F.get("words", place)

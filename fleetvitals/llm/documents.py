@@ -42,7 +42,7 @@ def one_row_per_id(rows: DataFrame, id_col: str, greatest: Column) -> DataFrame:
 
 def corpus_of(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The input of a corpus operator: ``text`` and a unique, non-null ``doc_id``."""
-    corpus = rows.select(text_of(text_col).alias("text"), named(id_col).cast("long").alias("doc_id"))
+    corpus = rows.select(text_of(text_col), named(id_col).cast("long")).toDF("text", "doc_id")
     return one_row_per_id(corpus.where("doc_id IS NOT NULL"), "doc_id", F.col("text"))
 
 

@@ -83,7 +83,7 @@ def extract_main_text(
     """
     winners = checkpoint(winning_paths(pages, url_col, html_col, min_share, min_votes))
     row = F.struct(*map(named, pages.columns))
-    guided = lookup_join(pages.select(_host(url_col).alias("host"), row.alias("row")), winners, "host")
+    guided = lookup_join(pages.select(_host(url_col), row).toDF("host", "row"), winners, "host")
     paths = unused_name()
     guided = guided.select("row.*", F.col("paths").alias(paths))
     extracted = with_text_columns(guided, _extract, "text string", text_of(html_col), named(paths))

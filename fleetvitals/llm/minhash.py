@@ -79,7 +79,7 @@ class MinHash:
         return least
 
     def sketches(self, texts: pa.Array, ids: pa.Array) -> Columns:
-        """Per text: its id, the size and a 128-bit digest of its set, and a bucket for each band."""
+        """Per text: its id, the size and a 128-bit digest of its set, and a bucket per band."""
         sets = self.shingle_sets(texts)
         signatures = np.array([self.signature(shingles) for shingles in sets], np.uint64)
         buckets = mix(np.arange(1, self.bands + 1, dtype=np.uint64))

@@ -117,7 +117,8 @@ def nearest_neighbours(
     best, searched = small_frame(vectors.sparkSession, [], f"{_FOUND}, rank long"), 0
     while searched < shards:
         wave = range(searched, min(max(searched, 1) * _WAVE_GROWTH, shards))
-        radii = best.where(F.col("rank") == search.k).selectExpr("query_id AS id", "score AS radius")
+        radii = best.where(F.col("rank") == search.k)
+        radii = radii.selectExpr("query_id AS id", "score AS radius")
         bounded = queries.join(radii, "id", "left").fillna(math.inf, ["radius"])
         found = _search_wave(members, bounded, wave, blocks, search).union(best.drop("rank"))
         best = checkpoint(top_per_group(found, ["query_id"], ["score", "vec_id"], search.k, "rank"))
@@ -129,4 +130,5 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     compared = exact.join(hits, ["query_id", "vec_id"], "left")
-    return compared.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
+    hit, wanted = compared.agg(F.count("hit"), F.count("*")).first()
+    return hit / wanted if wanted else 1.0

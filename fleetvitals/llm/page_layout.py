@@ -119,7 +119,7 @@ class PageLayout:
         self._current = _Element("body")
         self._elements, self._open, self._block = [self._current], Counter(), 0
         self._runs: list[tuple[int, _Element, str]] = []
-        parts = _MARKUP.split(markup.removeprefix("﻿"))
+        parts = _MARKUP.split(markup.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
             if tag and (tag := tag.lower()) not in _ROOTS:
@@ -158,11 +158,12 @@ class PageLayout:
             return
         step, is_furniture, is_header = _describe(tag, attributes)
         in_article, in_code = self._open["article"] > 0, self._open["pre"] or self._open["code"]
+        path = self._current.path
         self._current = _Element(
             tag,
             self._current,
             self._innermost_block(),
-            (*self._current.path, step)[-_PATH_STEPS:] if tag in _CONTAINERS else self._current.path,
+            (*path, step)[-_PATH_STEPS:] if tag in _CONTAINERS else path,
             in_article,
             is_furniture=(is_furniture and not in_code) or (is_header and not in_article),
             holds_article=tag == "main" or (tag == "h1" and in_article),

@@ -68,7 +68,7 @@ class Lattice:
         return counts, before, self._forward[before] + junctions
 
     def _viterbi(self, depths: np.ndarray) -> np.ndarray:
-        """Fill in forward scores and back pointers, all nodes at one depth of their chunks at once."""
+        """Fill in forward scores and back pointers, for one depth of all chunks at a time."""
         self._forward, self._back = self._model.scores[self._pieces], np.full(len(depths), -1)
         margins, order = np.full(len(depths), np.inf), np.argsort(depths, kind="stable")
         for first, last in pairwise(np.cumsum(np.bincount(depths)).tolist()):
@@ -105,7 +105,7 @@ class Lattice:
         return lists(np.append(0, chunk_ends), ids[kept])
 
     def _edges(self, node: int) -> Iterator[tuple[int, float]]:
-        """The nodes that precede ``node``, each with what coming that way loses against the best."""
+        """The nodes that precede ``node``, each with what that way loses against the best."""
         block, index = divmod(node, _NODES_AT_ONCE)
         if self._edge_block is None or self._edge_block[0] != block:
             nodes = np.arange(node - index, min(node - index + _NODES_AT_ONCE, len(self._back)))

@@ -71,7 +71,7 @@ class PieceModel:
 
     def __init__(self, path: str):
         fields = list(_fields(Path(path).read_bytes()))
-        trainer, normalizer = (dict(_fields(dict(fields)[spec])) for spec in (_TRAINER, _NORMALIZER))
+        trainer, normalizer = (dict(_fields(dict(fields)[n])) for n in (_TRAINER, _NORMALIZER))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
         texts = [piece[_TEXT].decode().replace(SPACE_MARK, " ") for piece in pieces]
         kinds = [piece.get(_KIND, _NORMAL) for piece in pieces]
@@ -128,7 +128,7 @@ class PieceModel:
         return states, self._piece_at[states]
 
     def _merges(self, text: str) -> Iterator[tuple[int, int]]:
-        """The merges that BPE makes in a short text: the junction that each closes, and its rank."""
+        """The merges that BPE makes in a short text: the junction each closes, and its rank."""
         cuts, rank_of = list(range(len(text) + 1)), self._ranks.get
         while len(cuts) > 2:
             ranks = [rank_of(text[start:end], math.inf) for start, end in zip(cuts, cuts[2:])]

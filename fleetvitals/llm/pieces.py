@@ -29,7 +29,9 @@ _REMEMBERED_LISTS, _LONGEST_REMEMBERED = 50_000, 64
 
 _ENCODED = """
     piece_ids array<int>, piece_score double,
-    alternatives array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>
+    alternatives array<struct<
+        score: double, edits: array<struct<start: int, end: int, ids: array<int>>>
+    >>
 """
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -123,7 +125,7 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 def _encode(segmenter: Broadcast, n_best: int, texts: pa.Array) -> Columns:

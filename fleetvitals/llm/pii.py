@@ -113,7 +113,8 @@ class Recogniser:
                 yield Span(self.kind, *match.span(), self._score(text, *match.span()))
 
     def _score(self, text: str, start: int, end: int) -> float:
-        around = f"{text[max(start - _CONTEXT_BEFORE, 0) : start]} {text[end : end + _CONTEXT_AFTER]}"
+        before = text[max(start - _CONTEXT_BEFORE, 0) : start]
+        around = f"{before} {text[end : end + _CONTEXT_AFTER]}"
         words = set(_WORD.findall(around.lower()))
         support = 0 if words.isdisjoint(self.supporting_words.split()) else _SUPPORT
         doubt = 0 if words.isdisjoint(_DOUBTING_WORDS) else _DOUBT

@@ -49,7 +49,8 @@ def hypergeometric(good: Column, bad: Column, draws: Column, key: Column) -> Col
         noisy = state["log_weight"] - F.log(-F.log(_uniform(key, value)))
         ratio = (good - value) / (value + 1) * (draws - value) / (bad - draws + value + 1)
         best = F.greatest(state["best"], F.struct(noisy.alias("noisy"), value.alias("value")))
-        return F.struct((state["log_weight"] + F.log(ratio)).alias("log_weight"), best.alias("best"))
+        log_weight = state["log_weight"] + F.log(ratio)
+        return F.struct(log_weight.alias("log_weight"), best.alias("best"))
 
     nothing = F.struct(F.lit(-math.inf).alias("noisy"), lowest.alias("value"))
     start = F.struct(F.lit(0.0).alias("log_weight"), nothing.alias("best"))
@@ -71,7 +72,7 @@ def _multivariate_hypergeometric(urn: Column, draws: Column, key: Column) -> Col
         drawn = hypergeometric(good, bad, wanted, F.xxhash64(key, F.size(taken)))
         # Mapping over a list of one names the draw, so that it is worked out only once.
         return F.transform(
-            F.array(drawn), lambda count: state_of(F.array_append(taken, count), bad, wanted - count)
+            F.array(drawn), lambda n: state_of(F.array_append(taken, n), bad, wanted - n)
         )[0]
 
     start = state_of(F.array().cast("array<long>"), _sum(urn), draws)
@@ -111,7 +112,9 @@ def communication_matrix(sizes: DataFrame, partitions: int, shards: int, seed: i
 def _shard_ends(sends: Column) -> Column:
     """The running totals of a line of the matrix, after a leading 0."""
     start = F.array(F.lit(0).cast("long"))
-    return F.aggregate(sends, start, lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n))
+    return F.aggregate(
+        sends, start, lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n)
+    )
 
 
 def _routed(ranked: DataFrame, shards: int, pieces: int, seed: int) -> DataFrame:

@@ -64,7 +64,8 @@ class SparseSuffixes:
         seeds = gram_hashes(words.hashes(), self.seed_words)
         keyed = seeds & ~_POSITION | np.arange(len(seeds), dtype=np.uint64)
         windows = ranges(words.offsets[:-1], np.maximum(words.counts - self.min_words + 1, 0))
-        anchors = (_sliding_min(keyed, self._seeds_per_window)[windows] & _POSITION).astype(np.int64)
+        least = _sliding_min(keyed, self._seeds_per_window)[windows]
+        anchors = (least & _POSITION).astype(np.int64)
         first, last = np.diff(anchors, prepend=-1) != 0, np.diff(anchors, append=-1) != 0
         anchors = anchors[first]
         return anchors, seeds[anchors], windows[first], windows[last] + self.min_words

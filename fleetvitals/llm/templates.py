@@ -59,7 +59,7 @@ def is_slot(entry: Column) -> Column:
 
 
 def with_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by two lists of equal length: lower-case ``words`` and their ``template``."""
+    """Replace ``text`` by two equally long lists: lower-case ``words`` and their ``template``."""
     return (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
@@ -79,7 +79,8 @@ def window_hashes(templated: DataFrame, key: str, width: int) -> DataFrame:
         return [F.get(column, F.col("start") + step) for step in range(width)]
 
     slots = reduce(add, (is_slot(entry).cast("int") for entry in entries("template")))
-    window = F.when(2 * slots <= width, F.xxhash64(*entries("template")))
+    by_template, by_words = F.xxhash64(*entries("template")), F.xxhash64(*entries("words"))
+    window = F.when(2 * slots <= width, by_template).otherwise(by_words)
     last = F.size("words") - width
     starts = templated.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return starts.select(key, "start", window.otherwise(F.xxhash64(*entries("words"))).alias("window"))
+    return starts.select(key, "start", window.alias("window"))

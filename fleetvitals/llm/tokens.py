@@ -28,7 +28,7 @@ _NOT_SPACE = ~byte_set(ASCII_SPACE)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, or lists of ids, each ``SLICE_BYTES`` and one row at most."""
+    """Consecutive ranges of whole texts or lists, each of one row and ``SLICE_BYTES`` at most."""
     size_of = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
     sizes = size_of(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))

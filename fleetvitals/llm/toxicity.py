@@ -131,7 +131,8 @@ def _learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> L
 
 def _fit_calibrated_trees(examples: DataFrame, seed: int) -> PipelineModel:
     held_back = F.col("fold") == _CALIBRATION_FOLD
-    trees = GBTClassifier(featuresCol=_FEATURES, seed=seed, **_TREES).fit(examples.where(~held_back))
+    boosting = GBTClassifier(featuresCol=_FEATURES, seed=seed, **_TREES)
+    trees = boosting.fit(examples.where(~held_back))
     trees = trees.setProbabilityCol(_PROBABILITY).setPredictionCol("").setRawPredictionCol("")
 
     # One imagined example at each end keeps the map rising when the fold lacks a class.

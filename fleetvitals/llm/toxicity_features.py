@@ -53,7 +53,7 @@ _MASKS = "@$*!#"
 _WORD_BYTES = byte_set((string.ascii_letters + string.digits + _MASKS).encode())
 _WORD_BYTES[128:] = True
 _PUNCTUATION = byte_set(string.punctuation.encode())
-_QUOTES = "«»“”„‘’…¡¿–— "
+_QUOTES = "«»“”„‘’…¡¿–—\u00a0"
 _OBFUSCATED = r"\pL[0-9@$*!#]+\pL|^[015$]\pL{3}"
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 
@@ -147,7 +147,8 @@ def features_of(texts: pa.Array, lexicon: LearnedLexicon, folds: np.ndarray) ->
         return flagged / np.maximum(tokens.counts, 1)
 
     def per_byte(flags: np.ndarray) -> np.ndarray:
-        return np.diff(np.flatnonzero(flags).searchsorted(offsets)) / np.maximum(np.diff(offsets), 1)
+        flagged = np.diff(np.flatnonzero(flags).searchsorted(offsets))
+        return flagged / np.maximum(np.diff(offsets), 1)
 
     listed = [words.among(members) for members in LEXICONS.values()]
     whole, *stems = map(lexicon.lookup, words.terms())

@@ -18,10 +18,10 @@ ODD_TEXTS = [
     "one",
     "  two  spaces,\ttabs\n\nand line ends \n",
     "nul\x00byte and \x1c separators\x85",
-    "no-break space,   em space and 　 wide space",
-    "naïve café, Straße, İstanbul, é",
+    "no-break\u00a0space, \u2003 em space and \u3000 wide space",
+    "naïve café, Straße, İstanbul, e\u0301",
     "日本語のテキストには空白がありません。",
-    "emoji 👩‍👩‍👧 and 𝔸stral",
+    "emoji 👩\u200d👩\u200d👧 and 𝔸stral",
     "it's they'll I'M 12,345.6789 <s> </s>",
     "a" * 3000,
     " " * 70 + "indented",

@@ -13,7 +13,9 @@ from tests.builders import plan_of
 from tests.llm.builders import ODD_TEXTS, by_id, documents, prose
 
 ITEMS = "item_id long, text string"
-STORY = "{a} walks {x} {u} to the market and {b} rides {y} {v} to the harbour. How far is {c} behind?"
+STORY = (
+    "{a} walks {x} {u} to the market and {b} rides {y} {v} to the harbour. How far is {c} behind?"
+)
 QUESTION = STORY.format(a="Tom", x=3, u="km", b="Ann", y="12.5", v="km", c="Tom")
 FIGURES = "1 2 3 5 8 13 21 34 55 89 144 233 377 610 987"
 SHORT = "Name the largest moon of the planet with rings."

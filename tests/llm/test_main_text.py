@@ -21,13 +21,14 @@ CLUTTERED = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style>
 <script>document.write("</p><p>script")</script></head><body class="has-sidebar">
 <header><h1>Site name</h1></header><div id="cookie-notice"><p>We use cookies.</p></div>
 <ul class="mainMenu"><li><a href="/">Home</a><li><a href="/b">Blog</a></ul>
-<main><article class="post-17 tag-social"><header><h1 id="social-life">Fish &amp; chips</h1></header>
+<main><article class="post-17 tag-social">
+<header><h1 id="social-life">Fish &amp; chips</h1></header>
 <div class="body"><p title="a > b">First   <b>bold</b>ly,
  with a <a href=x>link</a>.<p>Caf&eacute;&nbsp;&#8364;5<br>&lt;p&gt; 1 < 2<!-- <p>no --></p>
 <div class="ad-slot">Buy now</div><p hidden>Unseen</p><ul><li>One<li>Two</ul>
 <pre><span class="comment"># code</span></pre><form><input><button>Send</button></form></div>
 <section class="comments"><article><p>A reader's comment, longer than all the rest of this page put
-together, as comments often are, and then some more words to make sure of it.</p></article></section>
+together, as comments often are, and then some more words to be sure.</p></article></section>
 </article></main><aside><p>Other stories</p></aside><footer>&copy; Someone</footer>"""
 
 
@@ -39,7 +40,10 @@ def own_text(markup):
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        (CLUTTERED, "Fish & chips\nFirst boldly, with a link.\nCafé €5 <p> 1 < 2\nOne\nTwo\n# code"),
+        (
+            CLUTTERED,
+            "Fish & chips\nFirst boldly, with a link.\nCafé €5 <p> 1 < 2\nOne\nTwo\n# code",
+        ),
         ("just text", "just text"),
         ("<nav>Menu</nav><footer>Only furniture</footer>", ""),
         ("<div><a href=a>Only</a> <a href=b>links</a></div>", ""),
@@ -54,7 +58,9 @@ def test_one_page_on_its_own(markup, expected):
     assert own_text(markup) == expected
 
 
-TAGS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <article> <nav> <br> <b/> <!-- --> < > = \" x".split()
+TAGS = """
+    <p> </p> <div> </div> <a> </a> <li> <td> <tr> <article> <nav> <br> <b/> <!-- --> < > = " x
+""".split()
 
 
 @given(st.lists(st.sampled_from(TAGS), max_size=30).map("".join))
@@ -67,7 +73,7 @@ def test_deep_and_unclosed_markup_takes_linear_time():
     started = time.process_time()
     assert own_text("<article>" + "<div><b>word</i>" * 30_000).count("\n") == 29_999
     assert own_text("<b>" * 30_000 + "<p>x</p>" * 30_000 + "<a b='" * 30_000).count("x") == 30_000
-    assert own_text(f"<p>a&#{'1' * 5000};b&#{'0' * 5000}65;") == "a�bA"
+    assert own_text(f"<p>a&#{'1' * 5000};b&#{'0' * 5000}65;") == "a\ufffdbA"
     assert time.process_time() - started < 20
 
 
@@ -95,7 +101,7 @@ def test_a_host_outvotes_a_page_whose_article_is_short(request, session):
 
 def test_the_articles_of_the_sample(spark, sample):
     def article(markup):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
         lines = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in blocks)
         return "\n".join(" ".join(words) for words in lines if words)
 

@@ -56,7 +56,8 @@ def test_the_signature_is_the_least_rank_under_each_turn_of_one_permutation():
     (shingles,) = minhash.shingle_sets(pa.array([" ".join(prose(1, 3000))]))
     places, ranks = permutation(0)[shingles % RING], permutation(1)
     assert np.array_equal(np.sort(ranks), np.arange(RING))
-    assert minhash.signature(shingles).tolist() == [np.roll(ranks, -k)[places].min() for k in range(12)]
+    expected = [np.roll(ranks, -turn)[places].min() for turn in range(12)]
+    assert minhash.signature(shingles).tolist() == expected
 
 
 def test_signatures_agree_as_often_as_sets_overlap():

@@ -92,4 +92,4 @@ def test_a_repeated_id_is_one_document_with_its_greatest_text(results):
     _, groups = results["near_duplicate_groups"][0].result()
     assert sorted(groups) == [(1, 56, 1, True), (2, 0, 2, True), (3, 1, 3, True)]
     _, passages = results["remove_repeated_passages"][0].result()
-    assert [row.text for row in sorted(passages)] == [TEXT, "", "c�"]
+    assert [row.text for row in sorted(passages)] == [TEXT, "", "c\ufffd"]

@@ -61,7 +61,8 @@ def unigram_file(folder, trims_spaces=False):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        figures = b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        return field(1, field(1, text.encode()) + figures)
 
     chance = random.Random(0)
     spellings = ("".join(p) for size in (1, 2, 3) for p in itertools.product("ab▁", repeat=size))
@@ -101,10 +102,12 @@ def test_the_n_best_are_the_best_of_all_segmentations(model, segmenter, library,
     def score(ids):
         return model.scores[ids].sum() + model.junction_scores(ids[:-1], ids[1:]).sum()
 
-    every = {tuple(ids): score(np.array(ids)) for ids in segmentations(f" {text}".replace(" ", "▁"))}
+    marked = f" {text}".replace(" ", "▁")
+    every = {tuple(ids): score(np.array(ids)) for ids in segmentations(marked)}
     found = n_best(segmenter, text, n)
-    assert [score for score, _ in found] == pytest.approx(sorted(every.values())[::-1][:n], abs=1e-4)
-    assert [score for score, _ in found] == pytest.approx([every[*ids] for _, ids in found], abs=1e-4)
+    scores = pytest.approx([score for score, _ in found], abs=1e-4)
+    assert sorted(every.values(), reverse=True)[:n] == scores
+    assert [every[*ids] for _, ids in found] == scores
     assert len({tuple(ids) for _, ids in found}) == len(found)
 
 
@@ -130,7 +133,8 @@ def test_results_do_not_depend_on_batches_or_memory(model, segmenter, sample_tex
 
 def test_odd_and_very_long_texts_make_the_round_trip(spark, codec, library):
     texts = [*ODD_TEXTS, " ".join(prose(1, 400_000))]
-    result = codec.decode(codec.encode(documents(spark, texts), n_best=2)).toArrow().sort_by("doc_id")
+    encoded = codec.encode(documents(spark, texts), n_best=2)
+    result = codec.decode(encoded).toArrow().sort_by("doc_id")
     assert result["piece_ids"].to_pylist() == [library.encode(text or "") for text in texts]
     assert result["decoded"].to_pylist() == [text or "" for text in texts]
 

@@ -41,7 +41,7 @@ def found_in(text):
     return [(s.kind, text[s.start : s.end], s.score) for s in pii.spans_of(pa.array([text]))[0]]
 
 
-FRAGMENTS = [*"@.+- ()_%aé0", "1.", "25", "256", "b.c", "x@y.z", "1.2.3.4", "+1 ", "4111 1111", "0000"]
+FRAGMENTS = [*"@.+- ()_%aé0", *"1.,25,256,b.c,x@y.z,1.2.3.4,+1 ,4111 1111,0000".split(",")]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))

@@ -28,7 +28,11 @@ def brute_force(texts, width):
             repeated[doc].update(range(start, start + width))
             removed[doc].update(range(start, start + width) if nth else ())
     return [
-        (len(repeated[doc]), len(removed[doc]), [w for n, w in enumerate(own) if n not in removed[doc]])
+        (
+            len(repeated[doc]),
+            len(removed[doc]),
+            [word for n, word in enumerate(own) if n not in removed[doc]],
+        )
         for doc, own in enumerate(words)
     ]
 
@@ -39,7 +43,8 @@ def outcomes(result):
 
 def test_the_first_occurrence_stays_and_spans_count_code_points(spark):
     texts = ["é a b c d x", "👩 a  b\nc d\ty", "a b c", "A b c d", "p q r s - p q r s"]
-    result = sorted(remove_repeated_passages(documents(spark, texts), SparseSuffixes(4, 2)).collect())
+    rows = documents(spark, texts)
+    result = sorted(remove_repeated_passages(rows, SparseSuffixes(4, 2)).collect())
     assert result == [
         (0, 4, 0, [(2, 9)], [], "é a b c d x"),
         (1, 4, 4, [(2, 10)], [(2, 10)], "👩 y"),
@@ -65,7 +70,7 @@ def test_tangled_repeats_across_many_stretches(no_broadcast, width, seed_words):
 def test_fifty_words_in_most_documents_go_and_forty_nine_stay(spark):
     long, short, huge = prose(1, 50), prose(2, 49), prose(3, 40_000)
     words = [
-        [*prose(10 + n, n % 40), *(long if n % 3 else [f"x{n}", *short, f"y{n}"]), *prose(-n, n % 7)]
+        prose(10 + n, n % 40) + (long if n % 3 else [f"x{n}", *short, f"y{n}"]) + prose(-n, n % 7)
         for n in range(600)
     ]
     texts = list(map(" ".join, [*words, huge, edited(huge, 4, 500)]))

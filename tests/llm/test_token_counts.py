@@ -32,7 +32,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     assert count_merges("", {}) == 0
 
 
-FRAGMENTS = st.sampled_from([*" \n\t  a.,1é'", "  ", "'s", " the", "<|endoftext|>", "<|"])
+FRAGMENTS = st.sampled_from([*" \n\t\u00a0\u2003a.,1é'", "  ", "'s", " the", "<|endoftext|>", "<|"])
 
 
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=2), max_size=12).map("".join), max_size=4))

@@ -10,7 +10,7 @@ from fleetvitals.llm import tokens
 from fleetvitals.llm.tokens import Tokens
 
 
-@given(st.lists(st.text("ab é日\n\t\x1c ", max_size=12), max_size=6))
+@given(st.lists(st.text("ab é日\n\t\x1c\u00a0", max_size=12), max_size=6))
 @settings(deadline=None)
 def test_words_are_what_ascii_white_space_separates(texts):
     words = Tokens.words(pa.array(["sliced off", *texts])[1:])

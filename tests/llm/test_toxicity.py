@@ -19,7 +19,7 @@ SLANG = ["zorbling", "zorblers", "grakt", "vlemsy"]
 def features(*texts, fold=1):
     lexicon = LearnedLexicon(pa.array(["grakt", "zorb-"]), np.array([[0, 0.75], [0.25, 0.5]]))
     rows = features_of(pa.array(texts), lexicon, np.full(len(texts), fold))
-    return [{name: value for name, value in zip(FEATURES, row, strict=True) if value} for row in rows]
+    return [{name: x for name, x in zip(FEATURES, row, strict=True) if x} for row in rows]
 
 
 def test_features_of_a_hand_worked_text():
@@ -52,7 +52,7 @@ def test_features_stay_within_their_text_and_their_fold():
 @pytest.fixture(scope="module")
 def model(spark):
     """Learned from slang that no fixed list holds, with one toxic text copied sixty times."""
-    texts = [prose(n, 40 + n % 37, 300) + (SLANG[n % 3 :][:2] if n % 5 == 0 else []) for n in range(400)]
+    texts = [prose(n, 40 + n % 37, 300) + SLANG[n % 3 :][:2] * (n % 5 == 0) for n in range(400)]
     texts += [["harmless", *prose(0, 40, 300), *SLANG]] * 60
     labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(460)]
     labels += [(0, 0), (1, None), (None, 1), (9999, 1)]
@@ -63,11 +63,12 @@ def test_slang_is_learned_but_not_the_words_of_a_much_copied_text(spark, model):
     terms = set(model.lexicon.terms.to_pylist())
     assert terms >= set(SLANG) and "harmless" not in terms
     texts = [prose(-1, 40, 300) + extra for extra in (SLANG[:2], ["harmless"], [])]
-    assert by_id(model.drop_toxic(documents(spark, texts)), "text") == list(map(" ".join, texts[1:]))
+    kept = model.drop_toxic(documents(spark, texts))
+    assert by_id(kept, "text") == list(map(" ".join, texts[1:]))
 
 
 def test_odd_texts_get_a_probability_and_clashing_columns_pass(spark, model):
-    clashing = ["features", "label", "prediction", "probability", "rawPrediction", "raw", "toxicity"]
+    clashing = "features label prediction probability rawPrediction raw toxicity".split()
     rows = documents(spark, [*ODD_TEXTS, prose(1, 400_000, 300)])
     scored = model.score(rows.selectExpr("*", *(f"'kept' AS {name}" for name in clashing)))
     assert scored.columns == [*rows.columns, *clashing]
