@@ -6,6 +6,8 @@ A null text is treated as empty and stays, rows that repeat an id are reduced to
 duplicates, and no documents give an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from fleetvitals.llm.decontamination import decontaminate
 from fleetvitals.llm.near_duplicates import drop_near_duplicates
 from fleetvitals.llm.pii import redact_personal_data
 from fleetvitals.llm.queries import read_table, toxicity_model, with_checked_pieces
-from fleetvitals.session import scratch_folder
+from fleetvitals.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
