@@ -37,7 +37,7 @@ def sift(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, D
     wanted = keys.select(fingerprint.alias("_wanted"))
     if not _fits_broadcast(wanted, key_count):
         return rows, rows.where(F.lit(False))
-    wanted, is_wanted = F.broadcast(wanted), fingerprint == F.col("_wanted")
+    wanted, is_wanted = F.broadcast(wanted), fingerprint == wanted["_wanted"]
     return rows.join(wanted, is_wanted, "left_semi"), rows.join(wanted, is_wanted, "left_anti")
 
 

@@ -216,8 +216,8 @@ class PartitionedTable(Table):
             return
         self._finish_rewrites()
         written, filled = Observation(), F.collect_set(self.partition_column).alias("filled")
-        wanted = self._laid_out(self._within(rows, partitions))
-        self._insert(wanted.observe(written, filled), overwrite=True)
+        wanted = self._within(rows, partitions).observe(written, filled)
+        self._insert(self._laid_out(wanted), overwrite=True)
         self.drop(set(partitions).difference(written.get["filled"]))
 
     def drop(self, partitions: Collection[int]) -> None:

@@ -7,26 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "cwv_monthly",
-    "device_summary",
-    "origins",
-    "registry_export",
-    "registry_additions",
-    "registry_files",
-    "query_jobs",
-)
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``folder``."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder, f"{table}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
