@@ -5,8 +5,8 @@ Operators come in two shapes.
 * Row operators return their input with columns added. An added column replaces an input column
   of the same name, every other column passes through, and repeated rows stay repeated.
 * Corpus operators compare documents with each other and return rows keyed by ``doc_id``. They
-  read only the id and the text. Rows without an id take no part, and rows that repeat an id
-  count once, with the greatest of their texts.
+  read only the integer id and the text. Rows without an id take no part, and rows that repeat an
+  id count once, with the greatest of their texts.
 
 In both, a null text is an empty one, bytes that are not UTF-8 read as U+FFFD, texts are processed
 whole however long they are, and an empty table gives an empty result with the usual columns.

@@ -140,7 +140,8 @@ def shuffle_into_shards(
     """Shuffle ``rows`` and add their ``shard`` and their ``slot`` in it, both gapless from 0.
 
     Shard sizes are at most one row apart, and every such arrangement is equally likely. A shard
-    is permuted in pieces of about ``rows_per_sort`` rows, so no task holds a whole shard.
+    is permuted in pieces of about ``rows_per_sort`` rows, so no task holds a whole shard. The ids
+    are counted before the rows move, so checkpoint an input that is not the same on every read.
 
     Every row gets a place of its own, whatever its text and even if it repeats another or has a
     null id. Ids only spread the rows over source partitions, so most should be distinct. All

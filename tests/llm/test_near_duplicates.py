@@ -11,6 +11,8 @@ import pytest
 from fleetvitals.llm import near_duplicates, queries
 from fleetvitals.llm.minhash import RING, MinHash, permutation
 from fleetvitals.llm.near_duplicates import near_duplicate_groups
+from fleetvitals.sql import equivalent_sql
+from tests.comparison import assert_matches_sql
 from tests.llm.builders import ODD_TEXTS, documents, edited, prose
 
 
@@ -98,6 +100,8 @@ def test_a_huge_family_takes_few_comparisons(spark, monkeypatch):
 
 
 def test_the_sample_is_grouped_exactly(spark, sample, sample_texts):
-    groups = sorted(queries.near_duplicate_components(spark, sample).collect())
+    result = queries.near_duplicate_components(spark, sample)
+    assert_matches_sql(result, equivalent_sql("llm", "near_duplicate_components"), sample)
+    groups = sorted(result.collect())
     assert groups == brute_force(sample_texts, 4)
     assert not all(row.kept for row in groups)
