@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetvitals.llm.documents import corpus_of, with_findings
 from fleetvitals.llm.suffixes import SparseSuffixes
 from fleetvitals.llm.workers import Columns, map_slices
+from fleetvitals.operators.joins import join_summary
 from fleetvitals.session import checkpoint
 
 _WORD = re.compile(r"\S+", re.ASCII)
@@ -32,8 +33,9 @@ _RESULT = f"""
 def _suffix_array(corpus: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     anchors = checkpoint(map_slices(corpus, suffixes.seeds, "doc_id long, seeds array<long>"))
     anchors = anchors.select("doc_id", F.posexplode("seeds").alias("ordinal", "seed"))
-    recurring = anchors.join(anchors.groupBy("seed").count().where("count > 1"), "seed", "left_semi")
-    wanted = checkpoint(recurring.groupBy("doc_id").agg(F.collect_list("ordinal").alias("ordinals")))
+    recurring = join_summary(anchors, anchors.groupBy("seed").count().where("count > 1"), "seed")
+    ordinals = F.collect_list("ordinal").alias("ordinals")
+    wanted = checkpoint(recurring.groupBy("doc_id").agg(ordinals))
     entries = map_slices(
         with_findings(corpus, wanted).select("text", "doc_id", "ordinals"),
         suffixes.entries,
@@ -48,8 +50,10 @@ def _marks(suffix_array: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     schema = "doc_id long, start int, end int, is_copy boolean, fingerprint binary"
     found = checkpoint(map_slices(suffix_array, suffixes.marks, schema))
     undecided, place = found.where("fingerprint IS NOT NULL"), F.struct("doc_id", "start")
-    firsts = undecided.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    decided = undecided.join(firsts.where("n > 1"), "fingerprint")
+    firsts = undecided.groupBy("fingerprint").agg(
+        F.min(place).alias("first"), F.count("*").alias("n")
+    )
+    decided = join_summary(undecided, firsts.where("n > 1"), "fingerprint")
     decided = decided.withColumn("is_copy", place != F.col("first")).select(*found.columns)
     return (
         found.where("fingerprint IS NULL")
@@ -77,7 +81,7 @@ def _outcome(text: str, marks: list[dict]) -> tuple:
     edges = [0, *(words[word][0] for passage in removed for word in passage), len(text)]
     return (
         *(sum(end - start for start, end in passages) for passages in (repeated, removed)),
-        *([(words[a][0], words[b - 1][1]) for a, b in passages] for passages in (repeated, removed)),
+        *([(words[a][0], words[b - 1][1]) for a, b in ranges] for ranges in (repeated, removed)),
         "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])),
     )
 
