@@ -38,7 +38,8 @@ def site_status(
     """Per site: its mean core p75 in its newest month; null if no selected device was measured."""
     selected = {m.p75: F.when(F.col("device").isin(list(devices)), F.col(m.p75)) for m in CORE}
     means = (vitals.panel_mean(m).alias(f"{m.p75}_{m.unit}" if m.unit else m.p75) for m in CORE)
-    return site_latest(of_site(fact, origin).withColumns(selected), [], *means).drop("yyyymm")
+    months = fact.withColumns(selected).groupBy("origin", "yyyymm").agg(*means)
+    return site_latest(months, origin).drop("yyyymm")
 
 
 def site_overview(
@@ -112,8 +113,27 @@ def traffic_weighted_experience(
 
 def site_device_breakdown(fact: DataFrame, origin: str | None = None) -> DataFrame:
     """Per site and device: the five p75 values in the site's newest month."""
-    means = (vitals.panel_mean(m).alias(m.p75) for m in METRICS)
-    return site_latest(of_site(fact, origin), ["device"], *means).where("device IS NOT NULL")
+    # The usual devices are aggregated side by side, so a site and month shuffles as one row.
+    device = F.col("device")
+    unusual = F.when(~device.isin(list(DEVICES)), device)
+
+    def figures(is_own: Column) -> Column:
+        means = (
+            exact.rounded(exact.mean(F.when(is_own, F.col(m.p75))), m.panel_decimals).alias(m.p75)
+            for m in METRICS
+        )
+        return F.when(F.bool_or(is_own), F.struct(*means))
+
+    months = fact.groupBy("origin", "yyyymm", unusual.alias("unusual")).agg(
+        F.array(*(figures(device == name) for name in (*DEVICES, unusual))).alias("figures")
+    )
+    names = F.array(*map(F.lit, DEVICES), "unusual").alias("device")
+    return (
+        site_latest(months, origin)
+        .select("origin", "yyyymm", F.inline(F.arrays_zip(names, "figures")))
+        .where("figures IS NOT NULL")
+        .select("origin", "device", "yyyymm", "figures.*")
+    )
 
 
 def site_navigation_mix(
@@ -127,8 +147,9 @@ def site_navigation_mix(
 
     whole = sum(map(F.col, SHOWN_NAVIGATION_TYPES))
     shares = {kind: {"share": F.col(kind) * 100 / whole} for kind in SHOWN_NAVIGATION_TYPES}
+    months = fact.groupBy("origin", "yyyymm").agg(*map(amount, SHOWN_NAVIGATION_TYPES))
     return (
-        site_latest(of_site(fact, origin), [], *map(amount, SHOWN_NAVIGATION_TYPES))
+        site_latest(months, origin)
         .where(whole > 0)
         .select("origin", "yyyymm", vitals.as_rows("nav_type", shares))
         .select("origin", "nav_type", "yyyymm", "share")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.months import check_month
@@ -81,15 +81,15 @@ def newest_months(fact: DataFrame) -> DataFrame:
     return fact.groupBy("origin").agg(F.max("yyyymm").alias("yyyymm"))
 
 
-def site_latest(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """The aggregates ``figures`` per site and ``keys``, in the site's own newest month.
+def site_latest(fact: DataFrame, origin: str | None = None) -> DataFrame:
+    """The rows of each site's own newest month, which may be older than the table's.
 
-    That month may be older than the table's. The history is read once and aggregated before it
-    is ranked, so even a site with very many rows brings only a few to the window.
+    The history is read once, and each task drops the older months that it holds. For all sites,
+    aggregate per site and month first, so that a site with very many rows brings only a few.
     """
     recency = F.rank().over(Window.partitionBy("origin").orderBy(F.desc("yyyymm")))
-    months = rows.groupBy("origin", *keys, "yyyymm").agg(*figures)
-    return months.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+    ranked = of_site(fact, origin).withColumn("_recency", recency)
+    return ranked.where("_recency = 1").drop("_recency")
 
 
 def active_sites(registry: DataFrame) -> DataFrame:

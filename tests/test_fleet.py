@@ -179,7 +179,7 @@ def test_the_document_holds_the_report_as_data_and_as_text(fact, registry):
         "Measured: 5 sites of 2 active (250.0%)",
         "LCP: 33.3% good (-41.7 pp, worse), mean p75 4,234ms (+1,859ms, worse)",
     ]
-    assert lines["Fell from good to poor"][2] == "CLS: 1, led by a (phone): 0.100 → 0.260"
+    assert lines["Fell from good to poor"][2] == "CLS: 1, led by a (phone): 0.100 → 0.260 (+0.160)"
     assert "LCP 1. d (no device): 9,000ms" in lines["Worst sites"]
     assert lines["Dashboards"] == ["Overview: https://dashboards.example/overview"]
     assert all(line in report["text"] for section in lines.values() for line in section)

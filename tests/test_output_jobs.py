@@ -50,7 +50,7 @@ def test_stored_panels_and_report_tables_hold_what_their_sql_states(spark, wareh
         **dashboards.refresh_site_drilldown(warehouse, fact),
         **report.write_report(warehouse, fact, registry),
     }
-    stored |= {"change_digest": stored["digest"], "worst_per_metric": stored["worst"]}
+    stored |= {"change_digest": stored["digest"].drop("moves"), "worst_per_metric": stored["worst"]}
     stated = set(stored) & set(queries_with_sql("operators"))
     assert len(stated) == 13
     for name in stated:
