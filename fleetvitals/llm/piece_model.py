@@ -153,7 +153,9 @@ class PieceModel:
     @cached_property
     def _junction_cache(self) -> tuple[np.ndarray, np.ndarray]:
         """Keys and scores in a table of fixed size, where a new pair displaces an old one."""
-        return np.full(_CACHED_JUNCTIONS, -1), np.zeros(_CACHED_JUNCTIONS, np.float32)
+        # Key 0 stands for two unknown characters, which do score 0.
+        keys = np.zeros(_CACHED_JUNCTIONS, np.min_scalar_type(len(self.scores) ** 2))
+        return keys, np.zeros(_CACHED_JUNCTIONS, np.float32)
 
     def junction_scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray | float:
         """What it costs for each of the ``right`` pieces to follow the ``left`` one."""

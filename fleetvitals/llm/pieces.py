@@ -24,8 +24,8 @@ from fleetvitals.llm.tokens import Tokens, lists, utf8
 from fleetvitals.llm.workers import Columns, with_text_columns
 
 # What a worker remembers between batches: best paths of recent chunks, and some n-best lists.
-_REMEMBERED_BYTES = 24 * 2**20
-_REMEMBERED_LISTS, _LONGEST_REMEMBERED = 50_000, 64
+_REMEMBERED_BYTES = 12 * 2**20
+_REMEMBERED_LISTS, _LONGEST_REMEMBERED = 25_000, 64
 
 _ENCODED = """
     piece_ids array<int>, piece_score double,

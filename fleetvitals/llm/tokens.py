@@ -16,7 +16,7 @@ import xxhash
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 
 def byte_set(members: bytes) -> np.ndarray:

@@ -54,6 +54,15 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _slice_by_slice(
+    function: Callable[..., Columns], columns: Sequence[pa.Array], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for part in slices(columns[0]):
+        yield _batch(function(*(column[part] for column in columns)), schema)
+        # A worker serves many operators in turn, and Arrow would keep the peak of each for good.
+        pa.default_memory_pool().release_unused()
+
+
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
@@ -71,10 +80,8 @@ def with_text_columns(
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            arguments = batch.flatten()
-            for part in slices(arguments[0]):
-                made = function(*(argument[part] for argument in arguments))
-                yield _batch(made, arrow_schema).to_struct_array()
+            for made in _slice_by_slice(function, batch.flatten(), arrow_schema):
+                yield made.to_struct_array()
 
     # The function is deterministic. Saying otherwise stops the optimiser from copying it into a
     # later filter, which would run it twice.
@@ -93,8 +100,7 @@ def map_slices(rows: DataFrame, function: Callable[..., Columns], schema: str) -
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
-                yield _batch(function(*batch[part].columns), arrow_schema)
+            yield from _slice_by_slice(function, batch.columns, arrow_schema)
 
     return rows.mapInArrow(evaluate, struct)
 
