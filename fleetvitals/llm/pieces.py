@@ -27,6 +27,9 @@ from fleetvitals.llm.workers import Columns, with_text_columns
 _REMEMBERED_BYTES = 12 * 2**20
 _REMEMBERED_LISTS, _LONGEST_REMEMBERED = 25_000, 64
 
+# A lattice takes a few kilobytes a chunk.
+_CHUNKS_AT_ONCE = 8192
+
 _ENCODED = """
     piece_ids array<int>, piece_score double,
     alternatives array<struct<
@@ -55,7 +58,8 @@ class Segmenter:
         wanted = pc.is_in(self._known["chunk"], chunks)
         found = self._known.filter(wanted)
         unseen = chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"])))
-        found = pa.concat_batches([found, self._solve(unseen)])
+        blocks = (unseen.slice(n, _CHUNKS_AT_ONCE) for n in range(0, len(unseen), _CHUNKS_AT_ONCE))
+        found = pa.concat_batches([found, *map(self._solve, blocks)])
         known = pa.concat_batches([found, self._known.filter(pc.invert(wanted))])
         self._known = known[: len(known) * _REMEMBERED_BYTES // max(known.nbytes, 1)]
         return found.take(pc.index_in(chunks, found["chunk"]))

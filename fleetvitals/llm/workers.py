@@ -22,6 +22,10 @@ from fleetvitals.sources.files import write_bytes
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+# Spark's default batch of documents is tens of megabytes, and both the JVM, off its heap, and the
+# worker hold several copies. A session that has not chosen a size gets this one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_000_000
+
 _SHIPPED_TO = weakref.WeakSet()
 
 
@@ -64,7 +68,10 @@ def _slice_by_slice(
 
 
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     return struct, to_arrow_schema(struct)
 
