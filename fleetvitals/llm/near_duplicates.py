@@ -18,12 +18,16 @@ from fleetvitals.llm.documents import corpus_of, one_row_per_id, text_of, withou
 from fleetvitals.llm.minhash import MinHash
 from fleetvitals.llm.workers import map_cells, map_slices
 from fleetvitals.operators.graph import connected_components
-from fleetvitals.operators.joins import lookup_join
+from fleetvitals.operators.joins import join_summary, lookup_join
+from fleetvitals.operators.slices import stack
 from fleetvitals.session import checkpoint
 
 # One comparison takes residents with about this many shingles in all, and visitors with as many.
 BLOCK_SHINGLES = 2**16
 
+_SKETCHES = "doc_id long, size long, digest binary, buckets array<long>"
+_SETS = "doc_id long, shingles array<long>"
+
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
     """A row per document and bucket that it shares.
@@ -34,19 +38,20 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
     entries = representatives.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     central = F.sum(F.floor(F.log2("count") * 1024)).over(Window.partitionBy("doc_id"))
-    return entries.join(shared, "bucket").withColumn("central", central).drop("count")
+    return join_summary(entries, shared, "bucket").withColumn("central", central).drop("count")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
-    """Per candidate, its most central pivot as ``home`` and the one it meets most as ``closest``."""
+    """Per candidate: its most central pivot, ``home``, and the one it meets most, ``closest``."""
     pivots = members.groupBy("bucket").agg(F.max(F.struct("central", "doc_id")).alias("pivot"))
     other = F.when(F.col("pivot.doc_id") != F.col("doc_id"), F.struct("count", "pivot"))
     return (
-        members.join(pivots, "bucket")
+        join_summary(members, pivots, "bucket")
         .groupBy("doc_id", "size", "pivot")
         .count()
         .groupBy("doc_id", "size")
-        .agg(F.max("pivot")["doc_id"].alias("home"), F.max(other)["pivot"]["doc_id"].alias("closest"))
+        .agg(F.max("pivot").alias("home"), F.max(other)["pivot"].alias("closest"))
+        .selectExpr("doc_id", "size", "home.doc_id AS home", "closest.doc_id AS closest")
     )
 
 
@@ -64,10 +69,9 @@ def _verified_links(
     """
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     one_part = F.array(F.pmod(F.xxhash64("doc_id", "block"), "parts"))
+    everyone = stack(residents.select("doc_id", "block", "label"), visits.select("doc_id", "block"))
     cells = (
-        residents.select("doc_id", "block", "label")
-        .unionByName(visits.select("doc_id", "block"), allowMissingColumns=True)
-        .join(_parts(visits, "block", block_shingles), "block")
+        join_summary(everyone, _parts(visits, "block", block_shingles), "block")
         .withColumn("part", F.explode(F.when(F.isnull("label"), one_part).otherwise(every_part)))
         .join(sets, "doc_id")
     )
@@ -89,11 +93,9 @@ def _unsettled(
         .where("mixed")
     )
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return (
-        labelled.join(members.join(mixed, "bucket", "left_semi"), "doc_id", "left_semi")
-        .join(_parts(pivots, "home", block_shingles), "home")
-        .select("doc_id", "size", "label", block.alias("block"))
-    )
+    unsettled = labelled.join(join_summary(members, mixed, "bucket"), "doc_id", "left_semi")
+    housed = join_summary(unsettled, _parts(pivots, "home", block_shingles), "home")
+    return housed.select("doc_id", "size", "label", block.alias("block"))
 
 
 def _prefixes(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -111,7 +113,7 @@ def _prefixes(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     return (
-        held.join(contested, "shingle")
+        join_summary(held, contested, "shingle")
         .withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
         .where(100 * F.col("overlap") >= percent * F.col("size"))
         .withColumn("reach", F.expr(f"overlap * {100 + percent} DIV {percent} - size"))
@@ -137,11 +139,10 @@ def _remaining_visits(prefixes: DataFrame) -> DataFrame:
     blocks = entries.groupBy("shingle", "block").agg(
         F.min("label").alias("first_label"), F.max("label").alias("last_label"), *bounds
     )
+    outsiders = join_summary(prefixes, majorities, "shingle")
+    outsiders = outsiders.where(in_range & F.expr("label != majority"))
     return (
-        prefixes.join(majorities, "shingle")
-        .where(in_range & F.expr("label != majority"))
-        .select("shingle", "doc_id", "size", "reach", "label")
-        .join(blocks, "shingle")
+        join_summary(outsiders.drop("block", "smallest", "furthest"), blocks, "shingle")
         .where(in_range & F.expr("label != first_label OR label != last_label"))
         .select("doc_id", "size", "block")
         .distinct()
@@ -151,11 +152,11 @@ def _remaining_visits(prefixes: DataFrame) -> DataFrame:
 def _groups(
     corpus: DataFrame, representatives: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
-    """For every linked representative but its group's first, (``high``, ``low``): it and that one."""
+    """Each linked representative as ``high``, with the first of its group as ``low``."""
     members = checkpoint(_bucket_members(representatives))
     pivots = checkpoint(_pivots(members))
     candidates = lookup_join(corpus, pivots.select("doc_id"), "doc_id").select("text", "doc_id")
-    sets = checkpoint(map_slices(candidates, minhash.full_sets, "doc_id long, shingles array<long>"))
+    sets = checkpoint(map_slices(candidates, minhash.full_sets, _SETS))
 
     visits = pivots.withColumn("block", F.explode(F.array_distinct(F.array("home", "closest"))))
     alone = pivots.selectExpr("doc_id", "doc_id AS block", "doc_id AS label")
@@ -163,7 +164,8 @@ def _groups(
     groups = connected_components(links)
 
     unsettled = checkpoint(_unsettled(members, pivots, groups, block_shingles))
-    visits = checkpoint(_remaining_visits(checkpoint(_prefixes(unsettled, sets, minhash.min_percent))))
+    prefixes = checkpoint(_prefixes(unsettled, sets, minhash.min_percent))
+    visits = checkpoint(_remaining_visits(prefixes))
     links = _verified_links(visits, unsettled, sets, minhash, block_shingles)
     return connected_components(groups.unionByName(links))
 
@@ -184,8 +186,7 @@ def near_duplicate_groups(
     an empty table gives no rows. ``block_shingles`` sizes the tasks and not the result.
     """
     corpus = corpus_of(rows, id_col, text_col)
-    sketch = "doc_id long, size long, digest binary, buckets array<long>"
-    sketches = checkpoint(map_slices(corpus, minhash.sketches, sketch))
+    sketches = checkpoint(map_slices(corpus, minhash.sketches, _SKETCHES))
     representatives = (
         sketches.where("size > 0")
         .groupBy("digest", "size")
@@ -196,8 +197,9 @@ def near_duplicate_groups(
         "digest", F.coalesce("low", "doc_id").alias("component_id")
     )
     return (
-        sketches.join(components, "digest", "left")
-        .selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id")
+        join_summary(sketches, components, "digest", "left")
+        .select("doc_id", "size", F.coalesce("component_id", "doc_id"))
+        .toDF("doc_id", "n_shingles", "component_id")
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
