@@ -19,7 +19,7 @@ def clean(number):
 
 
 def folder_with(spark, folder, texts, labels):
-    rows = [(doc_id, text, None, "web", text and len(text)) for doc_id, text in texts]
+    rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts]
     tables = {
         "documents": small_frame(spark, rows, DOCUMENTS),
         "labels": small_frame(spark, labels, "doc_id long, toxic int"),
