@@ -7,10 +7,11 @@ number of symbols less the number of merges, in O(n log n) time even for one eno
 
 import json
 import re
+import string
 from collections.abc import Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +24,13 @@ from fleetvitals.llm.documents import text_of
 from fleetvitals.llm.tokens import ASCII_SPACE, Tokens, byte_set, utf8
 from fleetvitals.llm.workers import Columns, with_text_columns
 
-# A worker remembers the counts of this many chunks, and as many words: about 60 MB for each.
-_REMEMBERED = 500_000
+# A worker remembers the counts of this many chunks, in about 100 MB.
+_REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
 
 # The first bytes of all Unicode white space in UTF-8.
 _SPACE_STARTS = ASCII_SPACE + b"\xc2\xe1\xe2\xe3"
+_LETTERS, _STOPS = byte_set(string.ascii_letters.encode()), b".,;:!?\n"
 
 
 def count_merges(word: str, ranks: dict[tuple[str, str], int]) -> int:
@@ -62,14 +64,6 @@ def count_merges(word: str, ranks: dict[tuple[str, str], int]) -> int:
     return merges
 
 
-def _remember(counts: dict[str, int], key: str, count: int) -> int:
-    if len(counts) >= _REMEMBERED:
-        counts.clear()
-    if len(key) <= _LONGEST_REMEMBERED:
-        counts[key] = count
-    return count
-
-
 class TokenCounter:
     """Counts by one vocabulary's ``merges``. Each of the ``special`` strings is a single token."""
 
@@ -78,11 +72,11 @@ class TokenCounter:
         longest_first = sorted(special, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._may_be_gap = byte_set(_SPACE_STARTS + bytes(token.encode()[0] for token in special))
+        self._stops = byte_set(_STOPS) & ~byte_set("".join(special).encode())
         # Regex engines disagree on which recent characters are letters, so words are split by
         # the engine that the vocabulary is used with.
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._chunks: dict[str, int] = {}
-        self._words: dict[str, int] = {}
+        self._known: dict[str, int] = {}
 
     @classmethod
     def from_file(cls, path: str) -> "TokenCounter":
@@ -104,24 +98,33 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        # A space before anything but white space or a special token always starts a word, so
-        # the chunks between such spaces can be counted apart, each distinct one once.
         data, offsets = utf8(texts)
-        begins = (data == ord(" ")) & ~np.roll(self._may_be_gap[data], -1)
-        begins[offsets[offsets > 0] - 1] = False
-        chunks, known = Tokens.cut(data, offsets, begins), self._chunks.get
+        chunks, known = Tokens.cut(data, offsets, self._word_starts(data, offsets)), self._known.get
         counts = [known(chunk) or self._count_chunk(chunk) for chunk in chunks.strings()]
+        if len(self._known) > _REMEMBERED:
+            # Common chunks were met early, so it is the later half that goes.
+            self._known = dict(islice(self._known.items(), _REMEMBERED // 2))
         return chunks.totals(np.array(counts, np.int64))
 
+    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Bytes that start a word in any context, so that the chunks between count apart.
+
+        They are a space before anything but white space or a special token, and a stop after a
+        letter.
+        """
+        spaces = (data == ord(" ")) & ~np.roll(self._may_be_gap[data], -1)
+        spaces[offsets[offsets > 0] - 1] = False
+        return spaces | (self._stops[data] & np.roll(_LETTERS[data], 1))
+
     def _count_chunk(self, chunk: str) -> int:
-        ordinary, words = self._special.split(chunk), self._words
+        ordinary = self._special.split(chunk)
         count = len(ordinary) - 1
         for part in ordinary:
             for word, _ in self._splitter.pre_tokenize_str(part):
-                count += words.get(word) or _remember(
-                    words, word, len(word) - count_merges(word, self._ranks)
-                )
-        return _remember(self._chunks, chunk, count)
+                count += len(word) - count_merges(word, self._ranks)
+        if len(chunk) <= _LONGEST_REMEMBERED:
+            self._known[chunk] = count
+        return count
 
 
 def _count(counter: Broadcast, texts: pa.Array) -> Columns:
