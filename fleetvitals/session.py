@@ -44,9 +44,9 @@ def build_session(
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which so reach no job on another thread."""
-    session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for name, value in (*inherited, *settings.items()):
+    # A clone also inherits what a running session refuses to set, such as spark.checkpoint.dir.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
