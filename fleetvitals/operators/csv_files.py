@@ -9,8 +9,15 @@ is taken within bands of lines and then over the bands, so a file of any size is
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.csv_lines import column_positions, site_columns, split_fields
+from fleetvitals.operators.csv_lines import (
+    column_positions,
+    fields_of,
+    is_well_quoted,
+    site_columns,
+    without_return,
+)
 from fleetvitals.operators.slices import stack
+from fleetvitals.session import checkpoint
 
 BAD_QUOTING, NO_ORIGIN, TOO_WIDE, LOADED = "bad_quoting", "no_origin", "too_wide", "loaded"
 
@@ -25,49 +32,47 @@ def _before(value: Column | str, keys: list[str], order: str) -> Column:
 
 
 def _banded(lines: DataFrame) -> DataFrame:
-    """Each line's ``text``, and the parity of the quotes before it in its band as ``flipped``."""
+    """Each line's ``text``, whether it is a ``turn``, and its band's ``turns_before`` it.
+
+    A turn is a line with an odd number of quotes, which leads into a quoted field or out of one.
+    """
     line = F.coalesce("line", F.lit(""))
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("first_line"))
     unmarked = F.when(F.expr("line_no = first_line"), F.regexp_replace(line, r"\A\x{FEFF}", ""))
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     return (
         lines.join(first_lines, "file_id")
-        .withColumn("line", unmarked.otherwise(line))
-        .withColumn("text", F.regexp_replace("line", r"\r\z", ""))
-        .withColumn("band", F.floor(F.col("line_no") / _BAND_LINES))
-        .withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'))))
-        .withColumn("flipped", _before("quotes", _BAND, "line_no") % 2)
+        .select("file_id", "line_no", unmarked.otherwise(line).alias("line"))
+        .withColumns({"band": F.floor(F.col("line_no") / _BAND_LINES), "turn": quotes % 2})
+        .withColumn("turns_before", _before("turn", _BAND, "line_no"))
+        .withColumn("text", without_return(F.col("line")))
     )
 
 
 def _bands(banded: DataFrame) -> DataFrame:
-    """Per band: whether it starts ``inside`` quotes, the records before it, its file's first fault.
+    """Per band: the ``earlier_turns`` of its file, and the file's first ``bad_line``.
 
-    A band is summed up for both ways that it could start, and the sum over bands then picks one.
+    A band is checked for both ways that it could start, and the sum over bands then picks one.
     """
 
-    def figures(band_inside: int) -> Column:
-        inside = (F.col("flipped") + band_inside) % 2
+    def first_fault(band_inside: int) -> Column:
+        inside = (F.col("turns_before") + band_inside) % 2
         opening = F.when(inside == 1, '"').otherwise("")
-        closing = F.when((inside + F.col("quotes")) % 2 == 1, '"').otherwise("")
-        is_bad = split_fields(F.concat(opening, "text", closing)).isNull()
-        first_bad = F.min(F.when(is_bad, F.col("line_no")))
-        return F.struct(F.count_if(inside == 0).alias("records"), first_bad.alias("bad_line"))
+        closing = F.when(inside != F.col("turn"), '"').otherwise("")
+        return F.min(F.when(~is_well_quoted(F.concat(opening, "text", closing)), F.col("line_no")))
 
-    file, actual = Window.partitionBy("file_id"), F.get("either", F.col("inside").cast("int"))
-    unclosed = F.when(F.sum("quotes").over(file) % 2 == 1, F.max("last_odd_line").over(file))
+    file = Window.partitionBy("file_id")
+    fault = F.min(F.get("faults", (F.col("earlier_turns") % 2).cast("int"))).over(file)
+    unclosed = F.when(F.sum("turns").over(file) % 2 == 1, F.max("last_turn").over(file))
     return (
         banded.groupBy(*_BAND)
         .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max(F.when(F.col("quotes") % 2 == 1, F.col("line_no"))).alias("last_odd_line"),
-            F.array(figures(0), figures(1)).alias("either"),
-        )
-        .withColumn("inside", _before("quotes", ["file_id"], "band") % 2)
-        .select(
-            *(*_BAND, "inside"),
-            _before(actual["records"], ["file_id"], "band").alias("records_before"),
-            F.coalesce(F.min(actual["bad_line"]).over(file), unclosed).alias("bad_line"),
+            F.sum("turn").alias("turns"),
+            F.max(F.when(F.col("turn") == 1, F.col("line_no"))).alias("last_turn"),
+            F.array(first_fault(0), first_fault(1)).alias("faults"),
         )
+        .withColumn("earlier_turns", _before("turns", ["file_id"], "band"))
+        .select(*_BAND, "earlier_turns", F.coalesce(fault, unclosed).alias("bad_line"))
     )
 
 
@@ -76,21 +81,26 @@ def csv_records(lines: DataFrame, keep_quoted_returns: bool = False) -> DataFram
 
     A badly quoted file has a single row instead, with the line at fault and null fields. A
     carriage return before a line feed is dropped, also within quotes unless told otherwise.
+    Only the records of several lines, each from one turn to the next, are shuffled together.
     """
     banded = _banded(lines)
-    bands = _bands(banded)
-    starts_record = ((F.col("flipped") + F.col("inside") + 1) % 2).cast("long")
-    ends_inside = (F.col("flipped") + F.col("inside") + F.col("quotes")) % 2 == 1
+    bands = checkpoint(_bands(banded))
+    sound = banded.join(bands.where("bad_line IS NULL"), _BAND)
+    turns = F.col("earlier_turns") + F.col("turns_before")
+    ends_inside = (turns + F.col("turn")) % 2 == 1
+    is_record = (turns % 2 == 0) & ~ends_inside
+
     text = F.when(ends_inside & keep_quoted_returns, F.col("line")).otherwise(F.col("text"))
-    record = F.col("records_before") + _before(starts_record, _BAND, "line_no") + starts_record
     parts = F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))
-    records = (
-        banded.join(bands.where("bad_line IS NULL"), _BAND)
-        .withColumn("record", record)
-        .groupBy("file_id", "record")
+    rejoined = (
+        sound.where(~is_record)
+        .groupBy("file_id", F.floor(turns / 2).alias("record"))
         .agg(F.min("line_no").alias("line_no"), F.array_join(parts["text"], "\n").alias("text"))
+    )
+    records = (
+        stack(sound.where(is_record), rejoined)
         .where("text != ''")
-        .select("file_id", "line_no", split_fields(F.col("text")).alias("fields"))
+        .select("file_id", "line_no", fields_of(F.col("text")).alias("fields"))
     )
     faults = bands.selectExpr("file_id", "bad_line AS line_no").where("line_no IS NOT NULL")
     return stack(records, faults.distinct())

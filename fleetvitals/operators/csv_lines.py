@@ -17,12 +17,20 @@ _WELL_QUOTED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|{_PLAIN}),)*+\z'
 _NEXT_FIELD = rf'"?+((?<="){_INSIDE_QUOTES}|{_PLAIN})"?+,'
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quote of the line opens a field, closes one or is doubled within one."""
+    return ~line.contains('"') | F.concat(line, F.lit(",")).rlike(_WELL_QUOTED)
+
+
+def fields_of(line: Column) -> Column:
+    """The fields, without their outer quotes, of a line that is known to be well quoted."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields without their outer quotes; null if the quoting is bad."""
-    terminated = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(_WELL_QUOTED), F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD))
-    )
+    """``fields_of`` any line; null if the quoting is bad."""
+    return F.when(is_well_quoted(line), fields_of(line))
 
 
 def column_positions(header: str) -> Column:
@@ -40,10 +48,13 @@ def site_columns() -> list[Column]:
     return [value(index).alias(name) for index, name in enumerate(SITE_LIST_COLUMNS)]
 
 
+def without_return(line: Column) -> Column:
+    """The line without the one carriage return that may end it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _without_line_end(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    shortened = F.left(line, F.length(line) - 1)
-    return lines.withColumn("text", F.when(line.endswith("\r"), shortened).otherwise(line))
+    return lines.withColumn("text", without_return(F.col("line")))
 
 
 def usable_headers(lines: DataFrame) -> DataFrame:
