@@ -7,7 +7,8 @@ of all rows. Each partition permutes its rows and cuts them by its line of the m
 are exchanged, and each shard permutes what it received.
 
 Source partitions are hash buckets and all randomness is a hash of the seed, so the result depends
-on neither the file layout nor the cluster, and a retried task repeats its output.
+on neither the file layout nor the cluster, and a retried task repeats its output. Only a bucket
+that one id overfills is dealt out again, by where its rows lie in the input.
 """
 
 import math
@@ -130,6 +131,26 @@ def _routed(ranked: DataFrame, shards: int, pieces: int, seed: int) -> DataFrame
     )
 
 
+def _evened_out(source: DataFrame, partitions: int, most_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``source`` with its overfull partitions dealt over all, and the ``rows`` that each then has.
+
+    No hash tells exact copies apart, so they go by position, which a checkpoint fixes for retries.
+    """
+
+    def sizes_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("partition").agg(F.count("*").alias("rows"))
+
+    sizes = checkpoint(sizes_of(source))
+    overfull = [row.partition for row in sizes.where(F.col("rows") > most_rows).collect()]
+    if not overfull:
+        return source, sizes
+    moves = F.col("partition").isin(overfull)
+    anywhere = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(partitions))
+    moved = checkpoint(source.where(moves).withColumn("partition", anywhere))
+    source = source.where(~moves).unionByName(moved)
+    return source, sizes_of(source)
+
+
 def shuffle_into_shards(
     rows: DataFrame,
     shards: int,
@@ -144,8 +165,8 @@ def shuffle_into_shards(
     are counted before the rows move, so checkpoint an input that is not the same on every read.
 
     Every row gets a place of its own, whatever its text and even if it repeats another or has a
-    null id. Ids only spread the rows over source partitions, so most should be distinct. All
-    columns pass through, an old ``shard`` or ``slot`` is replaced, and no rows give no rows.
+    null id, and an id that most rows share is split over all source partitions. All columns pass
+    through, an old ``shard`` or ``slot`` is replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -159,7 +180,7 @@ def shuffle_into_shards(
         F.struct(*(named(name) for name, _ in payload)).alias("row"),
     )
 
-    sizes = source.groupBy("partition").agg(F.count("*").alias("rows"))
+    source, sizes = _evened_out(source, partitions, 2 * rows_per_sort)
     matrix = communication_matrix(sizes, partitions, shards, seed)
     matrix = checkpoint(matrix.select("partition", _shard_ends(F.col("sends")).alias("ends")))
 

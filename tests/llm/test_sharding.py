@@ -74,6 +74,21 @@ def test_repeats_and_null_ids_get_places_and_files_are_in_slot_order(spark, tmp_
         assert slots == sorted(slots)
 
 
+def test_an_id_with_a_third_of_the_rows_is_split(spark, monkeypatch):
+    seen = []
+
+    def noting_sizes(sizes, *arguments):
+        seen.extend(listing(sizes, "rows"))
+        return communication_matrix(sizes, *arguments)
+
+    monkeypatch.setattr(sharding, "communication_matrix", noting_sizes)
+    table = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS doc_id")
+    shuffled = shuffle_into_shards(table, 4, rows_per_sort=50).collect()
+    assert sum(seen) == 9000 and max(seen) <= 50
+    assert Counter(row.doc_id for row in shuffled) == Counter(listing(table, "doc_id"))
+    assert sorted(row[1:] for row in shuffled) == [divmod(n, 2250) for n in range(9000)]
+
+
 def test_the_manifest_of_the_sample(spark, sample, sample_texts):
     manifest = sorted(queries.shard_manifest(spark, sample).collect())
     assert [row.size for row in manifest] == [len(text.encode()) + 8 for text in sample_texts]
