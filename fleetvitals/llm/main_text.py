@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetvitals.llm.documents import named, text_of, unused_name
 from fleetvitals.llm.page_layout import PageLayout
 from fleetvitals.llm.workers import Columns, map_slices, with_text_columns
-from fleetvitals.operators.joins import lookup_join
+from fleetvitals.operators.joins import join_summary, lookup_join
 from fleetvitals.session import checkpoint
 
 MIN_SHARE = 0.2
@@ -59,7 +59,7 @@ def winning_paths(
     enough = F.greatest(F.lit(min_votes), min_share * F.col("total"))
     wins = (F.col("host") != "") & (F.col("votes") >= enough)
     winners = F.sort_array(F.collect_list(F.when(wins, F.struct(-F.col("votes"), "path"))))
-    return votes.join(totals, "host").groupBy("host").agg(
+    return join_summary(votes, totals, "host").groupBy("host").agg(
         F.array_join(winners["path"], " ").alias("paths")
     )
 
