@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.documents import corpus_of, named, text_of, unused_name
@@ -129,19 +129,27 @@ def _learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> L
     return LearnedLexicon(learned["term"].combine_chunks(), strengths)
 
 
+def _wired(trees: GBTClassificationModel) -> GBTClassificationModel:
+    """The trees, set to read and write this process's working columns and no others."""
+    trees = trees.setFeaturesCol(_FEATURES).setProbabilityCol(_PROBABILITY)
+    return trees.setPredictionCol("").setRawPredictionCol("")
+
+
+def _chained(trees: GBTClassificationModel, calibration: IsotonicRegressionModel) -> PipelineModel:
+    calibration = calibration.setFeaturesCol(_PROBABILITY).setFeatureIndex(1)
+    return PipelineModel([_wired(trees), calibration.setPredictionCol(_CALIBRATED)])
+
+
 def _fit_calibrated_trees(examples: DataFrame, seed: int) -> PipelineModel:
     held_back = F.col("fold") == _CALIBRATION_FOLD
     boosting = GBTClassifier(featuresCol=_FEATURES, seed=seed, **_TREES)
-    trees = boosting.fit(examples.where(~held_back))
-    trees = trees.setProbabilityCol(_PROBABILITY).setPredictionCol("").setRawPredictionCol("")
+    trees = _wired(boosting.fit(examples.where(~held_back)))
 
     # One imagined example at each end keeps the map rising when the fold lacks a class.
     ends = small_frame(examples.sparkSession, [(0.0, 0), (1.0, 1)], "raw double, label int")
     raw = F.round(vector_to_array(F.col(_PROBABILITY))[1], _CALIBRATION_DECIMALS)
     outcomes = trees.transform(examples.where(held_back)).select(raw.alias("raw"), "label")
-    calibration = IsotonicRegression(featuresCol="raw", predictionCol=_CALIBRATED)
-    calibration = calibration.fit(outcomes.union(ends))
-    return PipelineModel([trees, calibration.setFeaturesCol(_PROBABILITY).setFeatureIndex(1)])
+    return _chained(trees, IsotonicRegression(featuresCol="raw").fit(outcomes.union(ends)))
 
 
 @dataclass(frozen=True)
@@ -174,6 +182,26 @@ class ToxicityModel:
         scored = self._scored(rows, text_col)
         return scored.where(F.col(_CALIBRATED) < threshold).drop(_CALIBRATED)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are scored without any labels."""
+        lexicon = None, None
+        if self.classifier is not None:
+            lexicon = self.lexicon.terms.to_pylist(), self.lexicon.strengths.ravel().tolist()
+        schema = "toxic_share double, terms array<string>, strengths array<float>"
+        small_frame(spark, [(self.toxic_share, *lexicon)], schema).write.parquet(f"{path}/lexicon")
+        if self.classifier is not None:
+            self.classifier.save(f"{path}/classifier")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` wrote to ``path``. It gives the same scores."""
+        toxic_share, terms, strengths = spark.read.parquet(f"{path}/lexicon").first()
+        if terms is None:
+            return cls(toxic_share)
+        strengths = np.array(strengths, np.float32).reshape(-1, _FOLDS + 1)
+        lexicon = LearnedLexicon(pa.array(terms, pa.string()), strengths)
+        return cls(toxic_share, lexicon, _chained(*PipelineModel.load(f"{path}/classifier").stages))
+
 
 def fit_toxicity_model(
     rows: DataFrame,

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetvitals.llm import queries
-from fleetvitals.llm.toxicity import fit_toxicity_model
+from fleetvitals.llm import queries, toxicity
+from fleetvitals.llm.toxicity import ToxicityModel, fit_toxicity_model
 from fleetvitals.llm.toxicity_features import FEATURES, LearnedLexicon, features_of
 from fleetvitals.session import small_frame
 from tests.llm.builders import ODD_TEXTS, by_id, documents, prose
@@ -76,6 +76,21 @@ def test_odd_texts_get_a_probability_and_clashing_columns_pass(spark, model):
         assert 0 <= row.toxicity < 0.7 and set(row[1:-1]) == {"kept"}
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path, monkeypatch):
+    rows = documents(spark, [*ODD_TEXTS, *(prose(-n, 40, 300) + SLANG[:n] for n in range(4))])
+    models = {"fitted": model, "constant": ToxicityModel(0.25)}
+    expected = {name: by_id(each.score(rows), "toxicity") for name, each in models.items()}
+    for name, each in models.items():
+        each.save(spark, str(tmp_path / name))
+
+    # Another process has other names for its working columns.
+    for column in ("_FEATURES", "_PROBABILITY", "_CALIBRATED"):
+        monkeypatch.setattr(toxicity, column, f"other{column}")
+    for name, scores in expected.items():
+        stored = ToxicityModel.load(spark, str(tmp_path / name))
+        assert by_id(stored.score(rows), "toxicity") == scores
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(0, 0)], 0.0), ([(0, 1)], 1.0)])
 def test_without_both_classes_the_score_is_constant(spark, labels, score):
     rows = documents(spark, ["some text", None])
