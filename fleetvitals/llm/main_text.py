@@ -3,7 +3,8 @@
 On its own, a page with a short article and a long teaser picks the wrong container. But a host
 builds its pages from a few templates, and most of its pages pick rightly. So every page votes for
 the generalised tag-and-class path of its best container, Spark counts the votes per host, and the
-pages are read again by their host's winning paths.
+pages are read again by their host's winning paths. A page also votes for the path with its last
+numbers left in, which wins only where they belong to the template, as those of a grid's columns do.
 """
 
 import pyarrow as pa
@@ -28,12 +29,14 @@ def _host(url_col: str) -> Column:
 
 
 def _vote(pages: pa.Array, hosts: pa.Array) -> Columns:
-    return hosts, [PageLayout(page).best_path() for page in pages.to_pylist()]
+    layouts = map(PageLayout, pages.to_pylist())
+    return hosts, *zip(*((layout.best_path(), layout.best_exact_path()) for layout in layouts))
 
 
 def _main_text(page: str, winners: str) -> str:
-    layout = PageLayout(page)
-    return next(filter(None, map(layout.text_at, [*winners.split(), layout.best_path()])), "")
+    layout, paths = PageLayout(page), winners.split()
+    texts = (layout.text_at(path, paths) for path in (*paths, layout.best_path()))
+    return next(filter(None, texts), "")
 
 
 def _extract(pages: pa.Array, winners: pa.Array) -> Columns:
@@ -50,12 +53,17 @@ def winning_paths(
     """For every ``host``, its winning ``paths``, separated by spaces, the most voted for first.
 
     A path wins with ``min_votes`` and ``min_share`` of its host's votes, so a host has at most
-    ``1 / min_share`` of them. Ties are in text order. Votes are summed before they are shuffled.
+    ``2 / min_share`` of them. Ties are in text order. Votes are summed before they are shuffled.
     """
     ballots = pages.select(text_of(html_col).alias("page"), _host(url_col).alias("host"))
-    ballots = map_slices(ballots, _vote, "host string, path string")
-    votes = checkpoint(ballots.groupBy("host", "path").agg(F.count("path").alias("votes")))
-    totals = votes.groupBy("host").agg(F.sum("votes").alias("total"))
+    ballots = map_slices(ballots, _vote, "host string, path string, exact string")
+    tally = checkpoint(ballots.groupBy("host", "path", "exact").agg(F.count("path").alias("votes")))
+    totals = tally.groupBy("host").agg(F.sum("votes").alias("total"))
+    votes = (
+        tally.withColumn("path", F.explode(F.array_distinct(F.array("path", "exact"))))
+        .groupBy("host", "path")
+        .agg(F.sum("votes").alias("votes"))
+    )
     enough = F.greatest(F.lit(min_votes), min_share * F.col("total"))
     wins = (F.col("host") != "") & (F.col("votes") >= enough)
     winners = F.sort_array(F.collect_list(F.when(wins, F.struct(-F.col("votes"), "path"))))

@@ -6,6 +6,7 @@ The reader forgives broken markup and takes time in proportion to the page, howe
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
@@ -34,6 +35,8 @@ _BLOCKS = _CONTAINERS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ROOTS = frozenset(("html", "head", "body"))
+# Without a name, two of these are no more likely to be parts of one article than any two boxes.
+_LAYOUT_TAGS = frozenset(("center", "div", "td"))
 
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -72,8 +75,8 @@ def _decoded(text: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A start tag's generalised path step, and whether it marks furniture or a header."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool, bool]:
+    """A start tag's label, its generalised path step, and if it marks furniture or a header."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "").split()
     # A heading's id repeats its words, and says nothing about its part in the page.
@@ -90,9 +93,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
     # Numbers and descriptive classes differ from page to page of one template.
-    names = (name for name in classes or ids if name.split("-")[0] not in _MODIFIERS)
-    step = ".".join([tag, *sorted({re.sub("[0-9]+", "*", name.lower()) for name in names})])
-    return step, is_furniture, tag == "header" or "header" in words
+    names = {name.lower() for name in classes or ids if name.split("-")[0] not in _MODIFIERS}
+    label = ".".join([tag, *sorted(names)])
+    step = ".".join([tag, *sorted({re.sub("[0-9]+", "*", name) for name in names})])
+    return label, step, is_furniture, tag == "header" or "header" in words
 
 
 @dataclass(slots=True, eq=False)
@@ -102,6 +106,7 @@ class _Element:
     block: "_Element | None" = None
     path: tuple[str, ...] = ("body",)
     in_article: bool = False
+    label: str = "body"
     is_furniture: bool = False
     holds_article: bool = False
     has_text: bool = False
@@ -111,6 +116,15 @@ class _Element:
     def score(self) -> float:
         return self.weight * (_ARTICLE_BONUS if self.tag == "article" else 1)
 
+    @property
+    def exact_path(self) -> str:
+        """The path with the numbers of its last step, which tell "col-8" from "col-4"."""
+        return ">".join((*self.path[:-1], self.label))
+
+
+def _best(containers: list[_Element]) -> _Element | None:
+    return max(containers, key=lambda element: element.score, default=None)
+
 
 class PageLayout:
     """A page without its furniture. A container scores its characters, less those in links."""
@@ -156,7 +170,7 @@ class PageLayout:
             self._add_text(" ")
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
-        step, is_furniture, is_header = _describe(tag, attributes)
+        label, step, is_furniture, is_header = _describe(tag, attributes)
         in_article, in_code = self._open["article"] > 0, self._open["pre"] or self._open["code"]
         path = self._current.path
         self._current = _Element(
@@ -165,6 +179,7 @@ class PageLayout:
             self._innermost_block(),
             (*path, step)[-_PATH_STEPS:] if tag in _CONTAINERS else path,
             in_article,
+            label,
             is_furniture=(is_furniture and not in_code) or (is_header and not in_article),
             holds_article=tag == "main" or (tag == "h1" and in_article),
         )
@@ -191,12 +206,29 @@ class PageLayout:
 
     def best_path(self) -> str | None:
         """The path of the container that scores highest, the first of equals; None without text."""
-        best = max(self._containers, key=lambda element: element.score, default=None)
+        best = _best(self._containers)
         return best and ">".join(best.path)
 
-    def text_at(self, path: str | None) -> str:
-        """The blocks of all containers at ``path``, one to a line."""
-        chosen = {element for element in self._containers if ">".join(element.path) == path}
+    def best_exact_path(self) -> str | None:
+        """``best_path`` with the numbers of its last step left in."""
+        best = _best(self._containers)
+        return best and best.exact_path
+
+    def _article_at(self, path: str | None, favoured: Collection[str]) -> set[_Element]:
+        rivals = [element for element in self._containers if ">".join(element.path) == path]
+        best = _best([element for element in rivals if element.exact_path in favoured] or rivals)
+        if best and best.label in _LAYOUT_TAGS:
+            return {best}
+        return {e for e in rivals if e.label == best.label or e.tag not in _LAYOUT_TAGS}
+
+    def text_at(self, path: str | None, favoured: Collection[str] = ()) -> str:
+        """The blocks of the article at ``path``, one to a line.
+
+        Several containers there are its parts if they are sections or boxes of one name. Of boxes
+        without a name or with different numbers the best is taken, first among those whose exact
+        path is ``favoured``.
+        """
+        chosen = self._article_at(path, favoured)
         for element in self._elements:
             if element.parent in chosen and not element.is_furniture:
                 chosen.add(element)

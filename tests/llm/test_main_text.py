@@ -31,6 +31,8 @@ CLUTTERED = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style>
 together, as comments often are, and then some more words to be sure.</p></article></section>
 </article></main><aside><p>Other stories</p></aside><footer>&copy; Someone</footer>"""
 
+STORY = "Words that go on. " * 20 + "End."
+
 
 def own_text(markup):
     layout = PageLayout(markup)
@@ -52,6 +54,11 @@ def own_text(markup):
         ("<div><section>One part</section><section>Another</section></div>", "One part\nAnother"),
         ("<article><p class=ad>Advert<p>Story</b></div></article><p", "Story"),
         ("<p>Cut off<script>var a", "Cut off"),
+        (f"<div>We use cookies</div><div><p>{STORY}</div><div>All rights reserved</div>", STORY),
+        (f"<table><tr><td>Our shop<td>{STORY}<tr><td>Imprint</table>", STORY),
+        (f"<div class=c1>Welcome</div><div class=c2>{STORY}</div>", STORY),
+        (f"<div class=part>{STORY}</div><div class=part>More</div>", f"{STORY}\nMore"),
+        (f"<section id=s1>{STORY}</section><section id=s2>More</section>", f"{STORY}\nMore"),
     ],
 )
 def test_one_page_on_its_own(markup, expected):
@@ -99,6 +106,15 @@ def test_a_host_outvotes_a_page_whose_article_is_short(request, session):
     assert by_id(extract_main_text(pages), "text", "page_id") == [text for _, _, text in rows]
 
 
+def test_a_host_knows_which_of_its_numbered_columns_holds_the_article(spark):
+    columns = [*[(STORY, "Teaser")] * 9, ("Brief.", STORY)]
+    markup = '<div class="col-4">{1}</div><div class="col-8"><p>{0}</p></div>'
+    rows = [(n, "https://a.example", markup.format(*texts)) for n, texts in enumerate(columns)]
+    pages = small_frame(spark, rows, PAGES)
+    assert winning_paths(pages).first().paths == "body>div.col-* body>div.col-8"
+    assert by_id(extract_main_text(pages), "text", "page_id") == [story for story, _ in columns]
+
+
 def test_the_articles_of_the_sample(spark, sample):
     def article(markup):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
