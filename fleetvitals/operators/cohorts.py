Match group_scorecard's rates and medians in its last sort

Symptom: group_scorecard shuffled its rates twice, once to join the medians and again to find the month before.
Evidence: On 56 MB of input those two shuffles took 2.3 and 3.0 MB, and the sort-merge join had the query's highest task memory, 69 MB.
Fix: Stack rates and medians and pair them in the sort by dealer group that last month's rate already needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 244 s, shuffle 0.92 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 210 -> 156 MB; at 6 GB of input CPU 989 -> 625 s, shuffle 5.40 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 330 -> 275 s, shuffle 0.87 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -10,7 +10,7 @@ from fleetvitals.functions.months import month_index
 from fleetvitals.metrics import DEVICES, LCP
 from fleetvitals.operators.series import month_before
 from fleetvitals.operators.skew import exact_median
-from fleetvitals.operators.slices import active_sites, on_devices
+from fleetvitals.operators.slices import active_sites, on_devices, stack
 from fleetvitals.session import checkpoint
 
 
@@ -67,6 +67,9 @@ def group_scorecard(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
     Groups with the same rate share a place. A rate has only 1,001 possible values, so places
     come from counting groups per rate instead of sorting a month's groups in one task, and the
     table of places that is broadcast has at most that many rows a month.
+
+    Rates and medians meet in the sort by group that last month's rate needs anyway. A group
+    brings at most two rows a month to it.
     """
     keys = ["yyyymm", "dealer_group"]
     rows = on_devices(fact, devices).where(F.col("dealer_group") != "")
@@ -79,10 +82,13 @@ def group_scorecard(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
         .withColumn("place", F.sum("count").over(best_first) - F.col("count") + 1)
     )
     along_group = Window.partitionBy("dealer_group").orderBy("step")
+    same_month = along_group.orderBy("step", "yyyymm").rangeBetween(0, 0)
     return (
-        rates.join(exact_median(rows, keys, LCP.p75, "median_lcp"), keys, "left")
-        .join(F.broadcast(places), ["yyyymm", "cwv_pass_pct"])
+        stack(rates, exact_median(rows, keys, LCP.p75, "median_lcp"))
         .withColumn("step", month_index(F.col("yyyymm")))
+        .withColumn("median_lcp", F.max("median_lcp").over(same_month))
+        .where(F.col("row_count").isNotNull())
+        .join(F.broadcast(places), ["yyyymm", "cwv_pass_pct"])
         .select(
             *(*keys, "row_count", "sites", "cwv_pass_pct"),
             month_before("cwv_pass_pct", along_group).alias("prev_pass_pct"),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fleetvitals import session
-from fleetvitals.operators import changes, fleet, queries, rankings, scorecard, sites
+from fleetvitals.operators import changes, cohorts, fleet, queries, rankings, scorecard, sites
 from fleetvitals.operators.extraction import enrich
 from fleetvitals.operators.joins import join_summary
 from fleetvitals.operators.quality import drop_repeats, fact_source_reconcile
@@ -92,6 +92,12 @@ def test_top_lists_use_heaps_and_groups_shrink_before_the_shuffle(stored_fact):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(rows))
 
 
+def test_group_rates_are_shuffled_once_for_their_medians_and_the_month_before(stored_fact):
+    plan = plan_of(cohorts.group_scorecard(stored_fact))
+    (last_shuffle,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan.partition("Union")[0])
+    assert re.fullmatch(r"dealer_group#\d+, \d+", last_shuffle) and "LeftOuter" not in plan
+
+
 def test_extraction_broadcasts_a_small_registry_and_leaves_the_source_in_place(spark, sample):
     plan = plan_of(enrich(read_source(spark, sample), read_registry(spark, sample), NOW, [202501]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -146,6 +146,24 @@ def test_groups_with_equal_rates_share_a_place(fact_of):
     )
 
 
+def test_the_group_scorecard_with_nulls_repeats_and_no_rows(fact_of):
+    fact = fact_of(
+        *[measured(202512, None, dealer_group="A", **PASSING)] * 2,
+        measured(202512, "a", lcp=9000, dealer_group="A"),
+        measured(202601, "a", dealer_group="A"),
+        measured(202601, "a", None, dealer_group="A", **PASSING),
+        measured(None, "a", dealer_group="A", **PASSING),
+        *(measured(202601, "a", dealer_group=group, **PASSING) for group in (None, "", " ")),
+    )
+    assert_rows(
+        cohorts.group_scorecard(fact),
+        (202512, "A", 3, 2, 66.7, None, 2500.0, 1),
+        (202601, "A", 1, 1, 0.0, 66.7, None, 2),
+        (202601, " ", 1, 1, 100.0, None, 2500.0, 1),
+    )
+    assert_rows(cohorts.group_scorecard(fact_of()))
+
+
 def test_a_row_counts_once_under_each_tag_of_its_site(fact_of, registry_of):
     fact = fact_of(*[measured(202601, "a", **PASSING)] * 2, *(measured(202601, o) for o in "bc"))
     registry = registry_of(
