Band only large groups for group_scorecard's median

Symptom: group_scorecard wrote 83 MB and read 93 MB of shuffle for 56 MB of input.
Evidence: The median cut every group into bands, yet 587,737 distinct values made 586,526 bands, so five shuffles (49 MB) reduced almost nothing.
Fix: Band only groups with over a tenth of a task's share of the rows, named by a broadcast of under ten hashes per task. The others are still counted before the shuffle, then take one window. Large groups add one scan of four columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 244 s, shuffle 0.92 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 210 -> 156 MB; at 6 GB of input CPU 989 -> 625 s, shuffle 5.40 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 330 -> 275 s, shuffle 0.87 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -84,7 +84,7 @@ def group_scorecard(fact: DataFrame, devices: Sequence[str] = DEVICES) -> DataFr
     along_group = Window.partitionBy("dealer_group").orderBy("step")
     same_month = along_group.orderBy("step", "yyyymm").rangeBetween(0, 0)
     return (
-        stack(rates, exact_median(rows, keys, LCP.p75, "median_lcp"))
+        stack(rates, exact_median(rows, keys, LCP.p75, "median_lcp", sizes=rates))
         .withColumn("step", month_index(F.col("yyyymm")))
         .withColumn("median_lcp", F.max("median_lcp").over(same_month))
         .where(F.col("row_count").isNotNull())

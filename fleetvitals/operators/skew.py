@@ -9,11 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.joins import sift
+from fleetvitals.operators.slices import stack
+from fleetvitals.session import task_count
+
 # A salted group is worked on in up to this many separate pieces.
 _LANES = 1024
 
 _BANDS_PER_E_FOLD = 256
 
+# A group is small if this many of its size fit into one task's even share of all rows.
+_GROUPS_PER_TASK = 10
+
 
 def top_per_group(
     rows: DataFrame,
@@ -49,9 +56,9 @@ def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("at"))
 
 
-def _running(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _running(counts: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Add the sum of ``at`` over a group's earlier rows as ``below``, and over all as ``total``."""
-    group = Window.partitionBy(*keys).orderBy(order)
+    group = Window.partitionBy(*keys).orderBy(*order)
     so_far, total = (
         F.sum("at").over(group.rowsBetween(Window.unboundedPreceding, last))
         for last in (Window.currentRow, Window.unboundedFollowing)
@@ -59,15 +66,15 @@ def _running(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return counts.withColumns({"below": so_far - F.col("at"), "total": total})
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct ``value``: how many rows are ``below`` it, ``at`` it and in ``total``.
-
-    These give exact ranks within a few huge groups, none of which is ever sorted whole. Values
-    are counted, then cut into narrow logarithmic bands. One window runs within each band and
-    another over the band totals, of which a group has a few thousand.
-    """
+def _with_band(counts: DataFrame, value: str) -> DataFrame:
+    """Add the number of the narrow logarithmic band that holds ``value``, as ``_band``."""
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    counts = _histogram(rows, keys, value).withColumn("_band", F.coalesce(band, F.lit(0)))
+    return counts.withColumn("_band", F.coalesce(band, F.lit(0)))
+
+
+def _counted_by_band(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``cumulative_counts`` with each group spread over many tasks."""
+    counts = _with_band(_histogram(rows, keys, value), value)
     banded = [*keys, "_band"]
     bands = _running(counts.groupBy(*banded).agg(F.sum("at").alias("at")), keys, "_band")
     return (
@@ -78,10 +85,41 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def _counted_whole(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The rows of ``_counted_by_band``, with each group's distinct values in one task."""
+    counts = _histogram(rows.dropna(subset=list(keys)), keys, value).repartition(*keys)
+    # Bands lead the order so that NaN has the same place in a small group as in a large one.
+    return _running(_with_band(counts, value), keys, "_band", value).drop("_band")
+
+
+def cumulative_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Per group and distinct ``value``: how many rows are ``below`` it, ``at`` it and in ``total``.
+
+    These give exact ranks within a few huge groups, none of which is ever sorted whole. Values
+    are counted, then cut into narrow logarithmic bands. One window runs within each band and
+    another over the band totals, of which a group has a few thousand. Null keys form no group.
+
+    A small group has about as many bands as values, so cutting it up only adds shuffles. Where
+    ``sizes`` gives each group's ``row_count``, small groups take a single window instead. They
+    are told apart by broadcasting the large ones, of which there are only a few for each task.
+    """
+    if sizes is None:
+        return _counted_by_band(rows, keys, value)
+    shares = _GROUPS_PER_TASK * task_count(rows.sparkSession)
+    is_large = F.col("row_count") > sizes.agg(F.sum("row_count") / shares).scalar()
+    large, small = sift(rows, sizes.where(is_large).select(*keys), shares)
+    return stack(_counted_by_band(large, keys, value), _counted_whole(small, keys, value))
+
+
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """Per group, the median of the non-null ``value`` in the column ``name``.
 
-    It is read off ``cumulative_counts``, so no task sees all values of a group.
+    It is read off ``cumulative_counts``, which also explains ``sizes``, so no task sees all values
+    of a large group.
     """
 
     def value_at(position: Column) -> Column:
@@ -90,7 +128,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     middle = (F.col("total") + 1) / 2
     median = (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
-    return cumulative_counts(rows, keys, value).groupBy(*keys).agg(median.alias(name))
+    return cumulative_counts(rows, keys, value, sizes).groupBy(*keys).agg(median.alias(name))
 
 
 def _with_group_aggregate(

@@ -1,6 +1,8 @@
 """The helpers for hot keys give exactly what the naive computation gives."""
 
+import math
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -8,7 +10,7 @@ import pytest
 
 from fleetvitals.operators import cohorts, identity, queries, skew
 from fleetvitals.operators.graph import connected_components
-from fleetvitals.session import small_frame
+from fleetvitals.session import small_frame, task_count
 from fleetvitals.sql import equivalent_sql
 from tests.awkward import write_tables
 from tests.builders import contents, listing, measured, plan_of, site
@@ -31,6 +33,17 @@ def test_cumulative_counts_equal_counting(spark, values):
         assert (below, at, total) == (sum(v < x for v in group), group.count(x), len(group))
 
 
+def test_knowing_the_sizes_of_groups_changes_no_count(spark, values):
+    odd = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.0001, 5.0, 5.0]
+    values = [*values, *((key, x) for key in (None, "", "a") for x in odd), ("nulls", None)]
+    rows = small_frame(spark, values, "key string, x double")
+    expected = repr(contents(skew.cumulative_counts(rows, ["key"], "x")))
+    for large in ("a", None):
+        sizes = [(key, 10**6 if key == large else 1) for key in dict(values)]
+        sizes = small_frame(spark, sizes, "key string, row_count long")
+        assert repr(contents(skew.cumulative_counts(rows, ["key"], "x", sizes))) == expected
+
+
 def test_exact_median(spark, values):
     rows = small_frame(spark, values, "key string, x double")
     assert dict(listing(skew.exact_median(rows, ["key"], "x", "median"))) == {
@@ -113,6 +126,19 @@ def test_the_median_of_a_hot_group_is_found_band_by_band(fact_of):
     assert "_band" in plan_of(scorecard)
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_only_a_large_group_is_shuffled_by_band(spark, fact_of, hot):
+    draw, count = random.Random(0), 20 * task_count(spark)
+    sizes = {f"G{n}": 2 + n % 2 for n in range(count)} | ({"hot": count} if hot else {})
+    lcp = {group: draw.choices(range(0, 5000, 100), k=size) for group, size in sizes.items()}
+    rows = (measured(202601, "a", lcp=x, dealer_group=group) for group in lcp for x in lcp[group])
+    scorecard = cohorts.group_scorecard(fact_of(*rows))
+    medians = {row.dealer_group: row.median_lcp for row in scorecard.collect()}
+    assert medians == {group: statistics.median(lcp[group]) for group in lcp}
+    as_run = plan_of(scorecard).partition("\n+- == Initial Plan ==")[0]
+    assert bool(re.search(r"Exchange hashpartitioning\([^)]*_band", as_run)) == hot
+
+
 def test_the_spellings_of_a_hot_host_are_matched_in_cells(source_of, registry_of):
     source = source_of(*(measured(202601, "https://a.example" + "/" * n) for n in range(300)))
     registry = registry_of(*(site("http://a.example" + "/" * n) for n in range(300)))
